@@ -10,6 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from toolscape.catalog import COLUMN_TYPES, COLUMNS
 from toolscape.definitions import sql_for
@@ -84,6 +85,19 @@ def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), SCHEMAS[name]))
 
 
+def failing(df: DataFrame) -> DataFrame:
+    """The same table, but computing any of its rows raises an error that says "broken task"."""
+    return df.where(F.raise_error(F.concat(F.lit("broken task "), F.spark_partition_id())).isNull())
+
+
+def write_files(folder: Path, files: Mapping[str, Iterable[str]], ending: str = "\n") -> str:
+    """Write text files, given by name and lines, into a folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_bytes("".join(line + ending for line in lines).encode())
+    return str(folder)
+
+
 def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     """Write a data folder in which the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -115,7 +129,7 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns and rows in any order, with floats equal to nine digits."""
-    assert actual.schema.names == expected.schema.names
+    assert actual.schema.names == expected.schema.names, f"{actual.schema.names} instead of {expected.schema.names}"
     found, wanted = rows_of(actual), rows_of(expected)
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
     for row, other in zip(found, wanted):

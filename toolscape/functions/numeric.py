@@ -21,6 +21,11 @@ def round_statistic(value: Column, places: int) -> Column:
     return F.rint(without_noise / float(10 ** (_NOISE_PLACES - places))) / float(10**places)
 
 
+def nan_to_null(value: Column) -> Column:
+    """The value as a double, or null where it is NaN."""
+    return F.nanvl(value.cast("double"), F.lit(None))
+
+
 def finite_or_null(value: Column) -> Column:
     """The value, or null where it is NaN or infinite."""
     return F.when(F.abs(value) < float("inf"), value)

@@ -20,7 +20,7 @@ from toolscape.operators.columns import union_all, where_known
 from toolscape.operators.grouping import summarise
 from toolscape.operators.imputation import MedianFill, fill_medians, fit_medians
 from toolscape.operators.joins import lookup_join
-from toolscape.plans.cleaning import load_tools
+from toolscape.plans.cleaning import PRICE_FILL, RATING_FILL, load_tools
 from toolscape.sources.parquet import publish, read_measured
 from toolscape.sources.scratch import materialize, scratch_path
 
@@ -94,8 +94,8 @@ class NumberModel:
         return {name: F.zeroifnull(value.cast("double")) for name, value in (figures | marks).items()} | vertical_marks()
 
 
-PRICE_MODEL = NumberModel(MedianFill(HIGHEST, by="category"), MAX_PRICE, log_scale=True)
-RATING_MODEL = NumberModel(MedianFill("rating"), MAX_RATING, log_scale=False)
+PRICE_MODEL = NumberModel(PRICE_FILL, MAX_PRICE, log_scale=True)
+RATING_MODEL = NumberModel(RATING_FILL, MAX_RATING, log_scale=False)
 
 
 def learned_price_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

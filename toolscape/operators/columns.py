@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from toolscape.functions.numeric import nan_to_null
+
 
 def require_columns(df: DataFrame, required: Sequence[str]) -> None:
     """Raise ``ValueError`` if a column is missing. Order, types and extras do not matter."""
@@ -17,7 +19,7 @@ def require_columns(df: DataFrame, required: Sequence[str]) -> None:
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Turn NaN into null. Spark would otherwise count it, and sort it above every number."""
     floats = [name for name, kind in df.dtypes if kind in ("double", "float")]
-    return df.withColumns({name: F.nanvl(F.col(f"`{name}`"), F.lit(None)) for name in floats})
+    return df.withColumns({name: nan_to_null(F.col(f"`{name}`")) for name in floats})
 
 
 def cast_types(df: DataFrame, types: Mapping[str, str]) -> DataFrame:

@@ -7,9 +7,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from toolscape.limits import max_task_rows
 from toolscape.operators.grouping import summarise
 from toolscape.operators.joins import lookup_join
-from toolscape.session import max_task_rows
 from toolscape.sources.scratch import Stored, materialize, store
 
 

@@ -6,7 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toolscape.functions.numeric import percent_of
+from toolscape.functions.numeric import nan_to_null, percent_of
+from toolscape.limits import reads_only_small_tables
 from toolscape.operators.columns import where_known
 from toolscape.operators.quantiles import group_medians
 
@@ -22,6 +23,9 @@ def summarise(df: DataFrame, by: Sequence[str], **measures: Column | Median) ->
     """One row per group, with the named aggregate expressions and medians in the order given."""
     rows = where_known(df, *by)
     medians = {name: measure.column for name, measure in measures.items() if isinstance(measure, Median)}
+    if medians and reads_only_small_tables(rows):
+        measures |= {name: F.median(nan_to_null(F.col(column))) for name, column in medians.items()}
+        medians = {}
     aggregates = [measure.alias(name) for name, measure in measures.items() if name not in medians]
     summary = rows.groupBy(*by).agg(*aggregates) if aggregates else rows.select(*by).distinct()
     if medians:

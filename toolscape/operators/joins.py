@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolscape.session import max_broadcast_bytes
+from toolscape.limits import small_table_bytes
 from toolscape.sources.scratch import Stored, store
 
 _HOT_KEY_SHARE = 0.001
@@ -22,7 +22,7 @@ def lookup_join(
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if stored.byte_count <= max_broadcast_bytes(df.sparkSession):
+    if stored.byte_count <= small_table_bytes(df.sparkSession):
         return _join(df, F.broadcast(stored.rows), keys, how, match_nulls)
     salted, copies = _salt_hot_keys(df, stored.rows, keys)
     return _join(salted, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")

@@ -1,9 +1,10 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``median`` and ``percentile`` gather all distinct values of a group in one task. Here the
-values are counted in cells instead. Running counts show which few cells hold a wanted rank, and
-only those are cut finer, until each holds one value. A pass shuffles cell counts and never rows.
-Ratings and counts settle in one pass, and a trillion distinct amounts in about three.
+Spark's ``percentile`` gathers all distinct values of a group in one task, so it is used only on
+inputs that are checked to be small. Otherwise the values are counted in cells. Running counts show
+which few cells hold a wanted rank, and only those are cut finer, until each holds one value. A pass
+shuffles cell counts and never rows. Ratings and counts settle in one pass, and a trillion distinct
+amounts in about three.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,13 +13,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toolscape.functions.numeric import magnitude
-from toolscape.operators.columns import melt, union_all
+from toolscape.functions.numeric import magnitude, nan_to_null
+from toolscape.limits import max_task_rows, reads_only_small_tables
+from toolscape.operators.columns import melt, union_all, where_known
 from toolscape.operators.joins import lookup_join
-from toolscape.session import max_task_rows
 from toolscape.sources.scratch import store
 
-_FIRST_PASS_RESOLUTION = 512
+# The first pass has under a million cells per group, and yet tells ratings of two decimals apart.
+_FIRST_PASS_RESOLUTION = 700
 _CELLS_PER_SPAN = 4096
 
 
@@ -32,19 +34,23 @@ def exact_quantiles(
     """Quantiles of several columns: ``by``, ``column_name``, ``value_count`` and one per probability.
 
     Null and NaN are skipped, and a group without values gets no row; a null key is a group.
-    ``weight`` names a column that says how many rows each row stands for. ``df`` is read several
-    times, so it should be cheap to scan.
+    ``weight`` names a column that says how many rows each row stands for. A large ``df`` is read
+    once per pass, so it should be cheap to scan.
     """
+    if not all(0 <= probability <= 1 for probability in probabilities.values()):
+        raise ValueError(f"Probabilities lie from 0 to 1: {probabilities}")
+    numbers = df.select(
+        *by,
+        (F.col(weight) if weight else F.lit(1)).alias("_weight"),
+        *(nan_to_null(F.col(name)).alias(name) for name in columns),
+    )
+    if reads_only_small_tables(df):
+        return _gathered_quantiles(numbers, by, columns, probabilities)
     groups = [*by, "column_name"]
     positions = {name: _position(probability) for name, probability in probabilities.items()}
-    weighted = df.withColumn("_weight", F.col(weight) if weight else F.lit(1))
-    values = melt(weighted, [*by, "_weight"], columns).where("value IS NOT NULL AND NOT isnan(value)")
-    if df.count() <= max_task_rows(df.sparkSession):
-        spans = _first_spans(values, groups, F.col("value"))
-    else:
-        spans = _narrowed_spans(values, groups, _holds_any(positions.values()))
-    picks = (_interpolate(position).alias(name) for name, position in positions.items())
-    return spans.groupBy(*groups, "value_count").agg(*picks)
+    values = where_known(melt(numbers, [*by, "_weight"], columns), "value")
+    spans = _narrowed_spans(values, groups, _holds_any(positions.values()))
+    return spans.groupBy(*groups, "value_count").agg(*(_interpolate(at).alias(name) for name, at in positions.items()))
 
 
 def group_medians(
@@ -52,9 +58,7 @@ def group_medians(
 ) -> DataFrame:
     """One row per group that has values. ``medians`` maps each output column to its source."""
     found = exact_quantiles(df, by, list(medians.values()), {"median": 0.5}, weight)
-    return found.groupBy(*by).agg(
-        *(of_column(source, "median").alias(name) for name, source in medians.items())
-    )
+    return found.groupBy(*by).agg(*(of_column(source, "median").alias(name) for name, source in medians.items()))
 
 
 def of_column(column: str, figure: str) -> Column:
@@ -62,43 +66,19 @@ def of_column(column: str, figure: str) -> Column:
     return F.max(F.when(F.col("column_name") == column, F.col(figure)))
 
 
-def _position(probability: float) -> str:
-    """SQL for a quantile's rank from 0. Multiplying before dividing keeps whole ranks whole."""
-    if not 0 <= probability <= 1:
-        raise ValueError(f"A probability lies from 0 to 1, not at {probability}")
-    share = Fraction(probability).limit_denominator(1_000_000)
-    return f"((value_count - 1) * {share.numerator} / {share.denominator})"
-
-
-def _holds_any(positions: Iterable[str]) -> Column:
-    """Whether a span holds the value just below or just above any of the positions."""
-    return F.expr(" OR ".join(f"({at} > _before - 1 AND {at} < _before + _size)" for at in positions))
-
-
-def _interpolate(position: str) -> Column:
-    below = f"max(IF(_before <= {position}, _low, NULL))"
-    above = f"max(IF(_before < {position} + 1, _low, NULL))"
-    fraction = f"({position} % 1)"
-    # Halfway is the plain mean of the two, which the general form can miss by the last bit.
-    return F.expr(
-        f"CASE WHEN {below} = {above} THEN {below}"
-        f" WHEN {fraction} = 0.5 THEN {below} / 2 + {above} / 2"
-        f" ELSE {below} + ({above} - {below}) * {fraction} END"
-    )
-
-
-def _spans(values: DataFrame, parent: Sequence[str], cell: Column) -> DataFrame:
-    """One span per occupied cell: its extremes, its size, and the size of the cells before it."""
-    cells = values.groupBy(*parent, cell.alias("_cell")).agg(
-        F.min("value").alias("_low"), F.max("value").alias("_high"), F.sum("_weight").alias("_size")
-    )
-    so_far = F.sum("_size").over(Window.partitionBy(*parent).orderBy("_low"))
-    return cells.withColumn("_before", so_far - F.col("_size")).drop("_cell")
-
+def _gathered_quantiles(
+    numbers: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Mapping[str, float]
+) -> DataFrame:
+    def figures(column: str) -> Column:
+        quantiles = F.percentile(column, list(map(float, probabilities.values())), F.col("_weight"))
+        return F.struct(
+            F.lit(column).alias("column_name"),
+            F.sum(F.when(F.isnotnull(column), F.col("_weight"))).alias("value_count"),
+            *(quantiles[index].alias(name) for index, name in enumerate(probabilities)),
+        )
 
-def _first_spans(values: DataFrame, groups: Sequence[str], cell: Column) -> DataFrame:
-    total = F.sum("_size").over(Window.partitionBy(*groups))
-    return _spans(values, groups, cell).withColumn("value_count", total)
+    grouped = numbers.groupBy(*by).agg(F.array(*map(figures, columns)).alias("_figures"))
+    return where_known(grouped.select(*by, F.inline("_figures")), "value_count")
 
 
 def _narrowed_spans(values: DataFrame, groups: Sequence[str], wanted: Column) -> DataFrame:
@@ -107,7 +87,8 @@ def _narrowed_spans(values: DataFrame, groups: Sequence[str], wanted: Column) ->
     finer = F.when(F.col("_size") <= max_task_rows(values.sparkSession), value).otherwise(
         F.rint((value - low) / (high - low) * _CELLS_PER_SPAN)
     )
-    spans = _first_spans(values, groups, magnitude(value, _FIRST_PASS_RESOLUTION))
+    spans = _spans(values, groups, magnitude(value, _FIRST_PASS_RESOLUTION))
+    spans = spans.withColumn("value_count", F.sum("_size").over(Window.partitionBy(*groups)))
     settled = []
     while True:
         kept = store(spans.where(wanted))
@@ -118,3 +99,30 @@ def _narrowed_spans(values: DataFrame, groups: Sequence[str], wanted: Column) ->
         nearby = lookup_join(values, kept.narrowed(unsettled), groups, "inner", match_nulls=True)
         spans = _spans(nearby.where(value.between(low, high)), [*groups, "value_count", "_offset"], finer)
         spans = spans.withColumn("_before", F.col("_before") + F.col("_offset")).drop("_offset")
+
+
+def _spans(values: DataFrame, parent: Sequence[str], cell: Column) -> DataFrame:
+    """One span per occupied cell: its extremes, its size, and the size of the cells before it."""
+    cells = values.groupBy(*parent, cell.alias("_cell")).agg(
+        F.min("value").alias("_low"), F.max("value").alias("_high"), F.sum("_weight").alias("_size")
+    )
+    so_far = Window.partitionBy(*parent).orderBy("_low").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return cells.withColumn("_before", F.sum("_size").over(so_far) - F.col("_size")).drop("_cell")
+
+
+def _position(probability: float) -> str:
+    """SQL for a quantile's rank from 0. Multiplying before dividing keeps whole ranks whole."""
+    share = Fraction(probability).limit_denominator(1_000_000)
+    return f"((value_count - 1) * {share.numerator} / {share.denominator})"
+
+
+def _holds_any(positions: Iterable[str]) -> Column:
+    """Whether a span holds the value just below or just above any of the positions."""
+    return F.expr(" OR ".join(f"({at} > _before - 1 AND {at} < _before + _size)" for at in positions))
+
+
+def _interpolate(position: str) -> Column:
+    below = f"max(IF(_before <= {position}, _low, NULL))"
+    above = f"max(IF(_before < {position} + 1, _low, NULL))"
+    fraction = f"({position} % 1)"
+    return F.expr(f"IF({below} = {above}, {below}, (1 - {fraction}) * {below} + {fraction} * {above})")

@@ -26,7 +26,9 @@ from toolscape.sources.tables import load, load_unchanged
 log = logging.getLogger(__name__)
 
 CONSTANT_FILLS = {"free_plan": False, STARTING: 0.0, "plan_count": 0, "features_count": 0}
-MEDIAN_FILLS = (MedianFill(HIGHEST, by="category", default=0.0), MedianFill("rating"))
+PRICE_FILL = MedianFill(HIGHEST, by="category", default=0.0)
+RATING_FILL = MedianFill("rating")
+MEDIAN_FILLS = (PRICE_FILL, RATING_FILL)
 
 TIERING = Tiering(TIER_EDGES, TIERS)
 TIER_COLUMNS = {"rating_tier": "rating", "features_tier": "features_count"}

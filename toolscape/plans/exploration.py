@@ -1,11 +1,14 @@
 """The exploratory analysis: from the four published tables to the table behind every chart."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from toolscape.plans import reports
 from toolscape.plans.cleaning import clean_catalog
 from toolscape.plans.marts import MARTS
 from toolscape.plans.refresh import clean_path, mart_path, rebuild_marts
+from toolscape.session import run_together
 from toolscape.sources.parquet import Published, publish, read_table
 from toolscape.sources.scratch import scratch_path, scratch_scope
 from toolscape.sources.tables import small_table
@@ -31,8 +34,12 @@ def explore(spark: SparkSession, marts_dir: str, report_dir: str) -> dict[str, P
         "free_vs_paid": lambda: reports.plan_segments(clean),
         "price_heatmap": lambda: reports.price_grid(clean),
     }
+
+    def write(name: str) -> Published:
+        return publish(builders[name](), f"{report_dir}/{name}.parquet")
+
     with scratch_scope(spark):
-        return {name: publish(build(), f"{report_dir}/{name}.parquet") for name, build in builders.items()}
+        return run_together(spark, {name: partial(write, name) for name in builders})
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

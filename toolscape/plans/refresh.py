@@ -8,6 +8,7 @@ import logging
 import time
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from toolscape.plans.deliveries import read_deliveries
 from toolscape.plans.marts import MARTS
 from toolscape.plans.quality import validate
 from toolscape.plans.reports import headline_figures, largest_categories, tier_totals
+from toolscape.session import run_together
 from toolscape.sources.csv import read_csv
 from toolscape.sources.files import Folder
 from toolscape.sources.parquet import Published, publish, read_table
@@ -117,15 +119,13 @@ def refresh_listings(
     with scratch_scope(spark):
         clean = write(clean_listings(listings), clean_path(spark, output_dir))
     marts = _publish_marts(clean.rows, output_dir, write)
-    refresh = Refresh(
-        raw_rows=listings.count(),
-        verdict=verdict,
-        clean=clean,
-        marts=marts,
-        headline=headline_figures(clean.rows).first(),
-        top_categories=[row for row in largest_categories(marts["mart_category"].rows).collect() if row.in_summary],
-        tier_totals=tier_totals(marts["mart_pricing"].rows).collect(),
-    )
+    summaries = {
+        "raw_rows": listings.count,
+        "headline": headline_figures(clean.rows).first,
+        "top_categories": largest_categories(marts["mart_category"].rows).where("in_summary").collect,
+        "tier_totals": tier_totals(marts["mart_pricing"].rows).collect,
+    }
+    refresh = Refresh(verdict=verdict, clean=clean, marts=marts, **run_together(spark, summaries))
     refresh.log()
     log.info("Refreshed in %.1f s", time.monotonic() - started)
     return refresh
@@ -138,9 +138,8 @@ def rebuild_marts(spark: SparkSession, output_dir: str) -> dict[str, Published]:
 
 def _publish_marts(clean: DataFrame, output_dir: str, write: Writer) -> dict[str, Published]:
     with scratch_scope(clean.sparkSession):
-        return {
-            name: write(build(clean).orderBy("sort_no"), mart_path(output_dir, name)) for name, build in MARTS.items()
-        }
+        marts = run_together(clean.sparkSession, {name: partial(build, clean) for name, build in MARTS.items()})
+        return {name: write(mart.orderBy("sort_no"), mart_path(output_dir, name)) for name, mart in marts.items()}
 
 
 def build_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -1,13 +1,5 @@
-WITH ${raw}, ${raw_checks},
-rules (expectation, column_name) AS (
-    VALUES ('unique', 'tool_name'), ('between', 'rating'), ('between', 'starting_price_usd'),
-           ('between', 'highest_plan_price_usd'), ('in_set', 'vertical'), ('in_set', 'free_plan'),
-           ('between', 'plan_count')
-)
-SELECT expectation, column_name, coalesce(success, true) AS success,
-    coalesce(COLUMNS('_count$'), 0),
-    unexpected_count / nullif(element_count - missing_count, 0) * 100 AS unexpected_percent
-FROM rules LEFT JOIN scorecard USING (expectation, column_name)
+WITH ${raw}, ${rule_results}
+SELECT * FROM rule_results
 UNION ALL
 SELECT 'exists', name, name IN (SELECT column_name FROM (DESCRIBE listings)), NULL, NULL, NULL, NULL
 FROM unnest(['tool_name', 'category', 'vertical', 'free_plan', 'starting_price_usd', 'highest_plan_price_usd',

@@ -1,9 +1,12 @@
-"""A Spark session set up for these jobs, and the two size limits that they read from it."""
+"""A Spark session set up for these jobs, and a way to run independent jobs on it side by side."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from typing import Any
 
-MAX_TASK_ROWS = "spark.toolscape.maxTaskRows"
-MAX_BROADCAST_BYTES = "spark.toolscape.maxBroadcastBytes"
+from pyspark import inheritable_thread_target
+from pyspark.sql import SparkSession
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -16,6 +19,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # No stream waits for the watermark to emit rows, so a batch without data has nothing to do.
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    # One refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -27,11 +32,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def max_task_rows(spark: SparkSession) -> int:
-    """The most rows of one group that a single task may be handed."""
-    return int(spark.conf.get(MAX_TASK_ROWS, "1000000"))
-
+def run_together(spark: SparkSession, jobs: Mapping[str, Callable[[], Any]]) -> dict[str, Any]:
+    """Run independent jobs at once, so that one's small last stages do not leave the cluster idle.
 
-def max_broadcast_bytes(spark: SparkSession) -> int:
-    """The largest table, in bytes of Parquet, that may be sent to every executor."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(16 * 1024**2)))
+    Returns their results by name once all have ended, or raises the first one's error.
+    """
+    in_session = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = {name: pool.submit(copy_context().run, in_session(job)) for name, job in jobs.items()}
+    return {name: job.result() for name, job in running.items()}

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from toolscape.functions.csv_fields import ends_inside_quotes
+from toolscape.limits import max_task_rows
 from toolscape.operators.joins import lookup_join
 from toolscape.operators.ranking import max_before, sum_before, with_running
-from toolscape.session import max_task_rows
 from toolscape.sources.files import Folder
 from toolscape.sources.scratch import materialize
 

@@ -10,6 +10,7 @@ from toolscape.sources.batches import BatchTable
 from toolscape.sources.csv import screen_files
 from toolscape.sources.lines import number_lines, scan_lines
 from toolscape.sources.scratch import scratch_scope
+from toolscape.sources.tables import small_table
 from toolscape.streaming.feed import StreamJob
 
 
@@ -37,6 +38,8 @@ class FileIngest(StreamJob):
 
     def result(self) -> DataFrame:
         """Each file's status, with its rows and distinct names as counted in the landing table."""
+        if not self.ledger.batch_ids():
+            return small_table(self.spark, [], "file_name string, status string, rows_landed bigint, name_count bigint")
         landed = summarise(
             self.landing.read(), ["file_name"], rows_landed=F.count("*"), name_count=F.count_distinct("tool_name")
         )
