@@ -42,5 +42,6 @@ def compare_selected(request: pytest.FixtureRequest) -> dict[tuple[Callable, str
     }
     with ThreadPoolExecutor(6) as pool:
         return {
-            (query, name): pool.submit(assert_matches_sql, sessions[name], query, folders[name]) for query, name in cases
+            (query, name): pool.submit(assert_matches_sql, sessions[name], query, folders[name])
+            for query, name in cases
         }

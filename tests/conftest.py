@@ -47,7 +47,7 @@ def odd_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables.everything())
 
 
-@pytest.fixture(params=["sample", "odd"])
+@pytest.fixture(params=["sf0.001", "sf0.01", "odd"])
 def data_dir(request, odd_dir) -> str:
-    """The sample tables and the odd ones in turn."""
-    return odd_dir if request.param == "odd" else sample_dir("sf0.01")
+    """The sample tables at two scales, and the odd ones, in turn."""
+    return odd_dir if request.param == "odd" else sample_dir(request.param)

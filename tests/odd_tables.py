@@ -72,6 +72,9 @@ def delivered_files() -> dict[str, list[str]]:
         "marked.csv": ["\ufeff" + HEADER + ',notes,"a ""b""",notes,rating', record('5" disk') + ",x,y,z,oops"],
         "tokens.csv": [HEADER, '"NA",#N/A N/A,"",null,nan,"<NA>",None,-1.#IND,NULL,n/a', ",,,,,,,,,", " "],
         "header only.csv": [HEADER],
+        "sent.csv": [HEADER, record("J"), record("K")],
+        "sent again.csv": [HEADER, record("K"), "", record("J")],
+        "sent with more.csv": [HEADER, record("J"), record("K"), record("K"), record("K")],
         "_blank": ["", ""],
         "recased.csv": [HEADER.replace("rating", "Rating"), record("C")],
         "broken/header.csv": ['"' + HEADER, record("D")],

@@ -50,7 +50,8 @@ def five_tools(spark):
         ("D", "payments", "Business", False, 50.0, 200.0, 2, 4.2, 12),
         ("E", "chat", "AI", False, 20.0, 120.0, 2, 4.8, 20),
     ]
-    return clean_listings(table(spark, "listings", (dict(zip(COLUMNS, row), listing_id=n) for n, row in enumerate(rows))))
+    listings = (dict(zip(COLUMNS, row), listing_id=n) for n, row in enumerate(rows))
+    return clean_listings(table(spark, "listings", listings))
 
 
 def test_category_mart(five_tools):

@@ -31,7 +31,8 @@ def test_lines_are_numbered_in_file_order_however_they_are_split(finely_split, t
 
 def test_quoted_line_breaks_survive_a_round_trip(finely_split, tmp_path):
     dice = random.Random(0)
-    texts = ["".join(dice.choices(["a", '"', ",", "\n", "\n", "\r\n", " "], k=dice.randrange(1, 12))) for _ in range(150)]
+    pieces = ["a", '"', ",", "\n", "\n", "\r\n", " "]
+    texts = ["".join(dice.choices(pieces, k=dice.randrange(1, 12))) for _ in range(150)]
     with open(tmp_path / "in.csv", "w", newline="") as file:
         csv.writer(file).writerows([("text", "n"), *zip(texts, range(150))])
         file.write('5" disk,150\r\n')
@@ -40,7 +41,8 @@ def test_quoted_line_breaks_survive_a_round_trip(finely_split, tmp_path):
 
 
 def test_parts_are_bound_by_their_own_headers(spark, tmp_path):
-    folder = write_files(tmp_path, {"1.csv": ["\ufeffn,text,extra", "1,a,x", "2"], "2.csv": ["", '"text",n', "N/A,3.9"]})
+    parts = {"1.csv": ["\ufeffn,text,extra", "1,a,x", "2"], "2.csv": ["", '"text",n', "N/A,3.9"]}
+    folder = write_files(tmp_path, parts)
     assert [row[1:] for row in rows_of(read_csv(spark, folder, TYPES))] == [(1, "a"), (2, None), (3, None)]
 
 

@@ -1,7 +1,6 @@
 """Each estimate keeps within its stated error of the exact figure."""
 
 import numpy as np
-import pandas as pd
 import pytest
 
 from tests import brute_force
@@ -51,9 +50,9 @@ def test_monthly_quartiles(distributed, data_dir):
 def test_distinct_tools(distributed, data_dir):
     updates = brute_force.updates(data_dir).dropna(subset="tool_name")
     expected = {
-        (vertical, period, grain): pytest.approx(names.nunique(), rel=0.05)
+        (vertical, period, grain): pytest.approx(rows.tool_name.nunique(), rel=0.05)
         for grain, form in {"day": "%Y-%m-%d", "month": "%Y-%m", "all": "all"}.items()
-        for (vertical, period), names in updates.tool_name.groupby([updates.vertical, updates.received_at.dt.strftime(form)])
+        for (vertical, period), rows in updates.groupby(["vertical", updates.received_at.dt.strftime(form)])
     }
     assert {row[:3]: row[3] for row in estimates.approx_distinct_tools(distributed, data_dir).collect()} == expected
 

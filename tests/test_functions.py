@@ -96,9 +96,13 @@ def test_name_keys_agree_with_python(spark):
 
 
 def test_website_keys_and_hosts(spark):
-    urls = [None, "junk", " HTTPS://WWW.A.example/x//?q#f ", "www.www.a.test", "http://a.test:80/", "x/y.z", "https://?.x"]
-    assert_maps(spark, "string", text.website_key, {url: brute_force.website_key(url) for url in urls})
-    assert evaluate(spark, "string", urls, text.website_host) == [None, None, "a.example", "www.a.test", "a.test", None, None]
+    hosts = dict.fromkeys([None, "junk", "x/y.z", "https://?.x", "www.local"]) | {
+        " HTTPS://WWW.A.example/x//?q#f ": "a.example",
+        "www.www.a.test": "www.a.test",
+        "http://a.test:80/": "a.test",
+    }
+    assert_maps(spark, "string", text.website_host, hosts)
+    assert_maps(spark, "string", text.website_key, {url: brute_force.website_key(url) for url in hosts})
 
 
 def test_fields_are_split_strictly(spark):

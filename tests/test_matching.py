@@ -10,7 +10,7 @@ from tests.support import listing, rows_of, sample_dir, update, write_tables
 from toolscape.catalog import HIGHEST, STARTING
 from toolscape.plans.golden import golden_product_records
 from toolscape.plans.market import similar_tools
-from toolscape.plans.matching import name_variant_groups, near_duplicate_names, product_clusters
+from toolscape.plans.matching import category_spelling_fixes, name_variant_groups, near_duplicate_names, product_clusters
 from toolscape.sources.parquet import read_table
 
 
@@ -37,6 +37,18 @@ def test_near_duplicates(spark, data_dir):
     assert rows_of(near_duplicate_names(spark, data_dir)) == sorted(expected)
 
 
+def test_small_variants_of_a_category_point_to_the_large_one(spark, tmp_path):
+    sizes = {"help-desk": 10, "Help Desk": 2, "helpdsk": 1, "help-disk": 3}
+    sizes |= {"crm": 9, "CRM ": 1, "cry": 1, "-": 9, "": 1}
+    categories = [category for category, size in sizes.items() for _ in range(size)] + [None]
+    data_dir = write_tables(tmp_path, listings=[listing(n, str(n), category=name) for n, name in enumerate(categories)])
+    assert rows_of(category_spelling_fixes(spark, data_dir)) == [
+        ("CRM ", 1, "crm", 9),
+        ("Help Desk", 2, "help-desk", 10),
+        ("helpdsk", 1, "help-desk", 10),
+    ]
+
+
 def test_clusters(either, data_dir):
     listings = brute_force.listings(data_dir)
     keys = (listings.tool_name.map(brute_force.name_key), listings.website.map(brute_force.website_key))
@@ -58,7 +70,8 @@ def test_closest_competitors(spark, data_dir):
         for place, distance in enumerate(distances, 1)
     }
     found = similar_tools(spark, data_dir).toPandas()
-    assert len(found) == len(found[found.listing_id != found.neighbor_id].drop_duplicates(["listing_id", "neighbor_id"]))
+    assert (found.listing_id != found.neighbor_id).all()
+    assert not found.duplicated(["listing_id", "neighbor_id"]).any()
     assert dict(zip(zip(found.listing_id, found.sort_no), found.distance)) == pytest.approx(expected)
     gaps = points.loc[found.listing_id].to_numpy() - points.loc[found.neighbor_id].to_numpy()
     np.testing.assert_allclose(np.linalg.norm(gaps, axis=1), found.distance, atol=1e-12)
@@ -78,12 +91,13 @@ def test_golden_records_join_what_belongs_together_and_nothing_else(either, tmp_
         listing(9, None),
     ]
     repriced = update(1, "Acme Desk", "02-01", website="https://acme.example", starting=12.0, rating=8.8)
-    data_dir = write_tables(tmp_path / "in", listings=listings, listing_updates=[repriced] * 2 + [update(2, "New", "02-02")])
+    updates = [repriced, repriced, update(2, "New", "02-02")]
+    data_dir = write_tables(tmp_path / "in", listings=listings, listing_updates=updates)
     golden = {row.product_id: row for row in golden_product_records(either, data_dir, tmp_path).collect()}
     assert sorted(golden) == [*(f"catalog:{n}" for n in (1, 5, 6, 7, 8, 9)), "update:2"]
     acme = golden["catalog:1"]
-    assert (acme.tool_name, acme.category, acme.vertical, acme[STARTING], acme.rating) == ("Acme Desk", "crm", "Business", 12, 4.5)
-    assert (acme.listing_count, acme.update_count) == (4, 1)
+    assert (acme.tool_name, acme.category, acme.vertical) == ("Acme Desk", "crm", "Business")
+    assert (acme[STARTING], acme.rating, acme.listing_count, acme.update_count) == (12, 4.5, 4, 1)
 
 
 def test_every_record_belongs_to_one_golden_record(spark, tmp_path):

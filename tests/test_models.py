@@ -35,7 +35,7 @@ def test_robust_lines_reach_the_least_loss(spark, data_dir):
 
 
 def test_robust_lines_through_very_few_points(spark, tmp_path):
-    points = [("AI", 7, 1.0), ("AI", 7, 4.0), ("AI", 7, 9.0), ("Crypto", 3, 4.0), ("Business", 0, 1.0), ("Business", 2, 9.0)]
+    points = [("AI", 7, y) for y in (1.0, 4.0, 9.0)] + [("Business", 0, 1.0), ("Business", 2, 9.0), ("Crypto", 3, 4.0)]
     rows = [listing(n, str(n), vertical=vertical, features=x, rating=y) for n, (vertical, x, y) in enumerate(points)]
     assert [row[2:] for row in rows_of(robust_rating_trend(spark, write_tables(tmp_path, listings=rows)))] == [
         pytest.approx((0, 4, 0.25 * 7.75 / 3)),
@@ -50,17 +50,21 @@ def test_price_drivers_agree_with_numpy(spark, data_dir):
     tools = tools[tools[HIGHEST].between(0, 10_000) & tools.rating.between(0, 5)]
     fits = price_drivers(spark, data_dir).collect()
     assert len(fits) == 3
-    for vertical, *figures in fits:
+    for vertical, tool_count, *figures in fits:
         rows = tools[tools.vertical == vertical]
         design, target = np.c_[np.ones(len(rows)), rows[inputs].to_numpy(float)], np.log1p(rows[HIGHEST])
         solution, _, rank, _ = np.linalg.lstsq(design, target)
         explained = 1 - np.var(target - design @ solution) / np.var(target)
-        expected = [*solution, explained] if rank == design.shape[1] else [None] * 6
-        assert figures == pytest.approx([len(rows), *expected], rel=1e-8)
+        assert tool_count == len(rows)
+        assert figures == (pytest.approx([*solution, explained], rel=1e-8) if rank == design.shape[1] else [None] * 6)
 
 
 def test_price_drivers_without_a_unique_solution(spark, tmp_path):
-    flaws = {"AI": lambda n: {"features": 2 * n + 1}, "Business": lambda n: {"free": True}, "Crypto": lambda n: {"highest": 0.0}}
+    flaws = {
+        "AI": lambda n: {"features": 2 * n + 1},
+        "Business": lambda n: {"free": True},
+        "Crypto": lambda n: {"highest": 0.0},
+    }
     rows = [
         listing(10 * place + n, f"{vertical}{n}", vertical=vertical, **varied | flaw(n))
         for place, (vertical, flaw) in enumerate(flaws.items())
@@ -118,7 +122,8 @@ def test_learned_prices_beat_the_category_median(spark, scale):
     tools, found = brute_force.tools(sample_dir(scale)), by_listing(learned_price_fill(spark, sample_dir(scale)))
     train, test = tools[found.split == "train"], tools[found.split == "test"]
     median = test.category.map(train.groupby("category")[HIGHEST].median()).fillna(train[HIGHEST].median())
-    learned, plain = ((np.log1p(guess) - np.log1p(test[HIGHEST])).abs().mean() for guess in (found.predicted_price, median))
+    truth = np.log1p(test[HIGHEST])
+    learned, plain = ((np.log1p(guess) - truth).abs().mean() for guess in (found.predicted_price, median))
     assert learned <= 0.9 * plain
     assert found.predicted_price.between(0, 10_000).all()
 
@@ -164,6 +169,8 @@ def test_one_tool_is_enough_to_learn_from(spark, tmp_path, query, value):
     assert row[2] == pytest.approx(value)
 
 
-@pytest.mark.parametrize("query", [*LEARNED_FILLS, free_plan_probability, market_segments, price_drivers, robust_rating_trend])
+@pytest.mark.parametrize(
+    "query", [*LEARNED_FILLS, free_plan_probability, market_segments, price_drivers, robust_rating_trend]
+)
 def test_no_listings_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []

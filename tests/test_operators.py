@@ -42,7 +42,8 @@ def test_counts_are_truncated_when_cast(spark):
 
 
 def test_deduplication_keeps_whole_rows_and_a_null_key(spark):
-    rows = small_table(spark, [(3, "a", "z"), (1, "a", None), (4, None, "x"), (2, None, "y")], "id int, k string, v string")
+    values = [(3, "a", "z"), (1, "a", None), (4, None, "x"), (2, None, "y")]
+    rows = small_table(spark, values, "id int, k string, v string")
     assert rows_of(first_per_key(rows, ["k"], ["id"], n=F.count("*"))) == [(1, "a", None, 2), (2, None, "y", 2)]
     assert rows_of(last_per_key(rows, ["k"], ["id"])) == [(3, "a", "z"), (4, None, "x")]
 
@@ -108,7 +109,8 @@ def test_components_of_chains_stars_and_loops(either, dice):
     chain = dice.sample(range(-100, 100), 80)
     edges = [*zip(chain, chain[1:]), *((500, leaf) for leaf in range(501, 540)), (900, 901), (901, 900), (901, 901)]
     found = connected_components(small_table(either, [*edges, (999, 999), (998, None)], "a bigint, b bigint"))
-    assert rows_of(found) == sorted(brute_force.lowest_connected({node for edge in edges for node in edge}, edges).items())
+    nodes = {node for edge in edges for node in edge}
+    assert rows_of(found) == sorted(brute_force.lowest_connected(nodes, edges).items())
 
 
 def test_all_one_edit_pairs_are_found_once(spark):
@@ -128,7 +130,8 @@ def test_frontier_agrees_with_comparing_all_pairs(either, dice, counts):
         return one != other and one[0] == other[0] and one[1] <= other[1] and one[2] >= other[2] and one[3] >= other[3]
 
     rows = [point() for _ in range(250)]
-    found = pareto_frontier(small_table(either, rows, "g string, cost int, score int, n bigint"), ["g"], "cost", "score", "n")
+    table = small_table(either, rows, "g string, cost int, score int, n bigint")
+    found = pareto_frontier(table, ["g"], "cost", "score", "n")
     assert rows_of(found) == sorted(row for row in rows if not any(beats(rival, row) for rival in rows))
 
 

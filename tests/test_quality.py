@@ -15,7 +15,8 @@ def test_a_rule_passes_exactly_at_its_tolerance(spark, bad, success):
 
 def test_rules_on_an_absent_column_fail_without_counts(spark):
     report = check_rules(spark.range(3), [Exists("x"), Unique("x"), InSet("x", [1]), Exists("id")])
-    assert rows_of(report.select("column_name", "success", "element_count")) == [("id", True, None)] + [("x", False, None)] * 3
+    results = rows_of(report.select("column_name", "success", "element_count"))
+    assert results == [("id", True, None)] + [("x", False, None)] * 3
 
 
 @pytest.mark.parametrize(("per_group", "unexpected"), [(False, [("a", 3), ("b", 0)]), (True, [("a", 2), ("b", 0)])])

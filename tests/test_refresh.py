@@ -70,7 +70,8 @@ def test_the_earliest_accepted_delivery_wins(spark, tmp_path, arrival, winner):
     line_ids = arrival and small_table(spark, ids, "file_name string, line_no bigint, line_id bigint")
     refresh = refresh_from_deliveries(spark, write_files(tmp_path / "in", files), tmp_path / "marts", line_ids)
     assert rows_of(refresh.clean.rows.select("tool_name", "category")) == [("A", winner)]
-    assert sorted(pd.read_parquet(tmp_path / "delivery_ledger.parquet").status) == ["loaded", "loaded", "missing_columns"]
+    ledger = pd.read_parquet(tmp_path / "delivery_ledger.parquet")
+    assert sorted(ledger.status) == ["loaded", "loaded", "missing_columns"]
 
 
 def test_later_jobs_need_the_published_tables(spark, tmp_path):

@@ -16,20 +16,17 @@ def name_key(name: Column) -> Column:
 
 def website_key(website: Column) -> Column:
     """A URL without scheme, ``www.``, query, fragment or closing slashes; null without a dot."""
-    return _if_dotted(F.rtrim(_address_up_to(website, "?#"), F.lit("/")))
+    return F.rtrim(_dotted_address(website, stops="?#"), F.lit("/"))
 
 
 def website_host(website: Column) -> Column:
     """A URL's lower-case host without ``www.`` or port; null without a dot."""
-    return _if_dotted(_address_up_to(website, "/?#:"))
+    return _dotted_address(website, stops="/?#:")
 
 
-def _address_up_to(website: Column, stops: str) -> Column:
-    return F.regexp_extract(F.trim(F.lower(website)), rf"\A(?:https?://)?(?:www\.)?([^{stops}]*)", 1)
-
-
-def _if_dotted(address: Column) -> Column:
-    return F.when(address.contains("."), address)
+def _dotted_address(website: Column, stops: str) -> Column:
+    pattern = rf"\A(?:https?://)?+(?:www\.)?+([^.{stops}]*+\.[^{stops}]*+)"
+    return F.nullif(F.regexp_extract(F.trim(F.lower(website)), pattern, 1), F.lit(""))
 
 
 def _nfkc(text: Column) -> Column:

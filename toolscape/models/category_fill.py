@@ -1,20 +1,19 @@
 """Suggest a category for the tools that have none, and that would otherwise drop out of the marts.
 
-The model is a decision list. Each *clue*, such as a word of the name within a vertical or the host of
-the website, points to the category that it most often came with, and a tool follows its surest clue.
+The model is a decision list. Each *clue*, such as a word of the name or a range of figures within
+a vertical, points to the category that it most often came with, and a tool follows its surest clue.
 There is one row per clue, so neither training nor scoring grows with the number of categories.
 """
 
 import logging
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolscape.catalog import STARTING
 from toolscape.functions.numeric import magnitude
-from toolscape.functions.text import website_host
 from toolscape.models.holdout import part, with_split
-from toolscape.operators.columns import where_known
 from toolscape.operators.grouping import summarise
 from toolscape.operators.joins import lookup_join
 from toolscape.plans.cleaning import load_tools
@@ -23,29 +22,36 @@ from toolscape.sources.scratch import materialize, scratch_path
 
 log = logging.getLogger(__name__)
 
-INPUT_COLUMNS = ("tool_name", "vertical", STARTING, "rating", "features_count", "website")
+INPUT_COLUMNS = ("tool_name", "vertical", STARTING, "rating", "features_count")
 
 # A clue's confidence is reckoned as if it had also misled this many times.
 _PRIOR_MISSES = 2
+# Every tool has this clue, so every tool gets an answer. All other clues are hashes.
+_ANY_TOOL = 0
 
 
 def train_categories(tools: DataFrame, path: str) -> None:
-    """Learn from tools that have a category, and publish each clue's best category and confidence."""
-    counts = summarise(_clues(tools, "category"), ["clue", "category"], tools=F.count("*"))
+    """Learn from tools that have a category, and publish each clue's best category and confidence.
+
+    Most words are brand names that occur once. They would predict nothing, and are left out.
+    """
+    counts = summarise(tools.select("category", _clues()), ["clue", "category"], tools=F.count("*"))
     rules = summarise(
         counts,
         ["clue"],
         suggestion=F.min_by("category", F.struct(-F.col("tools"), "category")),
         confidence=F.max("tools") / (F.sum("tools") + _PRIOR_MISSES),
+        support=F.sum("tools"),
     )
-    publish(rules, path)
+    publish(rules.where((F.col("support") > 1) | (F.col("clue") == _ANY_TOOL)), path)
 
 
-def predict_categories(tools: DataFrame, path: str) -> DataFrame:
-    """Add ``predicted_category`` from the model published at ``path``; null if that is empty."""
-    matches = lookup_join(_clues(tools, "listing_id"), read_measured(tools.sparkSession, path), ["clue"], "inner")
+def predict_categories(tools: DataFrame, path: str, keep: Sequence[str] = ()) -> DataFrame:
+    """``listing_id``, ``keep`` and the ``predicted_category`` of the model at ``path``; null if that is empty."""
+    rules = read_measured(tools.sparkSession, path)
+    matches = lookup_join(tools.select("listing_id", *keep, _clues()), rules, ["clue"])
     surest = F.max_by("suggestion", F.struct("confidence", "suggestion"))
-    return tools.join(summarise(matches, ["listing_id"], predicted_category=surest), "listing_id", "left")
+    return matches.groupBy("listing_id", *keep).agg(surest.alias("predicted_category"))
 
 
 def learned_category_fill(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -54,26 +60,18 @@ def learned_category_fill(spark: SparkSession, data_dir: str, output_dir: str |
     tools = materialize(load_tools(spark, data_dir, ["listing_id", "category", *INPUT_COLUMNS]))
     tools = with_split(tools, F.isnotnull("category"))
     train_categories(part(tools, "train"), path)
-    filled = F.coalesce("category", "predicted_category").alias("filled_category")
-    result = materialize(predict_categories(tools, path).select("listing_id", "split", "predicted_category", filled))
-    accuracy = part(result, "test").agg(F.expr("avg(int(predicted_category = filled_category))")).first()[0]
+    predicted = materialize(predict_categories(tools, path, keep=["split", "category"]))
+    accuracy = part(predicted, "test").agg(F.expr("avg(int(predicted_category = category))")).first()[0]
     log.info("Test accuracy on category: %s", accuracy)
-    return result
+    filled = F.coalesce("category", "predicted_category").alias("filled_category")
+    return predicted.select("listing_id", "split", "predicted_category", filled)
 
 
-def _clues(tools: DataFrame, keep: str) -> DataFrame:
-    """One row per tool and hashed clue. Every tool has the clue "any", so every tool gets an answer."""
+def _clues() -> Column:
+    """One row per ``clue`` of a tool."""
     vertical = F.col("vertical")
     words = F.regexp_extract_all(F.lower(F.coalesce("tool_name", F.lit(""))), F.lit(r"\p{L}+"), 0)
-    host = website_host(F.col("website"))
     figures = (magnitude(F.col(STARTING)), F.rint(F.col("rating") * 4), magnitude(F.col("features_count"), 3))
-    clues = F.concat(
-        F.array(
-            F.xxhash64(F.lit("any")),
-            F.xxhash64(F.lit("vertical"), vertical),
-            F.xxhash64(F.lit("figures"), vertical, *figures),
-            F.when(host.isNotNull(), F.xxhash64(F.lit("host"), host)),
-        ),
-        F.transform(F.array_distinct(words), lambda word: F.xxhash64(F.lit("word"), word, vertical)),
-    )
-    return where_known(tools.select(keep, F.explode(clues).alias("clue")), "clue")
+    general = F.array(F.lit(_ANY_TOOL), F.xxhash64(vertical), F.xxhash64(vertical, F.lit("figures"), *figures))
+    by_word = F.transform(F.array_distinct(words), lambda word: F.xxhash64(vertical, F.lit("word"), word))
+    return F.explode(F.concat(general, by_word)).alias("clue")

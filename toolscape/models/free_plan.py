@@ -1,18 +1,16 @@
 """The chance that a tool offers a free plan, as an alternative to taking an unknown flag as false."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolscape.functions.numeric import log_amount
-from toolscape.models.linear import Weights, linear_score, save_weights, vertical_marks, weights_of
-from toolscape.operators.grouping import summarise
+from toolscape.models.linear import Weights, linear_score, vertical_marks, weight_table
+from toolscape.operators.regression import logistic_weights
 from toolscape.plans.cleaning import load_tools
+from toolscape.sources.parquet import publish
 from toolscape.sources.scratch import materialize, scratch_path
 
-_TOLERANCE = 1e-15
-_MAX_ITERATIONS = 500
+PENALTY = 1.0
 
 
 def _inputs() -> dict[str, Column]:
@@ -24,34 +22,17 @@ def _inputs() -> dict[str, Column]:
 
 
 def fit_free_plan(tools: DataFrame) -> Weights:
-    """Logistic weights that minimise the summed log loss plus half their summed squares.
-
-    The intercept is not penalised. Tools with equal inputs are counted first, so the optimiser
-    iterates over a few thousand cells. There are no weights unless both flags occur.
-    """
+    """The weights of a ridge logistic model of the known flags; none unless both flags occur."""
     inputs = _inputs()
-    cells = materialize(summarise(tools.withColumns(inputs), [*inputs, "free_plan"], tools=F.count("*")))
-    per_flag = cells.groupBy("free_plan").agg(F.sum("tools").alias("tools")).collect()
-    if len(per_flag) < 2:
-        return {}
-    examples = cells.select(
-        array_to_vector(F.array(*inputs)).alias("features"), F.col("free_plan").cast("double").alias("label"), "tools"
-    )
-    # Spark minimises the mean loss, so the penalty is divided by the number of tools as well.
-    learner = LogisticRegression(
-        weightCol="tools",
-        regParam=1 / sum(flag.tools for flag in per_flag),
-        standardization=False,
-        tol=_TOLERANCE,
-        maxIter=_MAX_ITERATIONS,
-    )
-    return weights_of(learner.fit(examples), list(inputs))
+    weights = logistic_weights(tools.withColumns(inputs), list(inputs), "free_plan", PENALTY)
+    return dict(zip(["intercept", *inputs], weights))
 
 
 def free_plan_probability(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each tool's chance of a free plan, from its plans, features and vertical. Publishes the weights."""
-    tools = materialize(load_tools(spark, data_dir, ["listing_id", "vertical", "free_plan", "plan_count", "features_count"]))
+    columns = ["listing_id", "vertical", "free_plan", "plan_count", "features_count"]
+    tools = materialize(load_tools(spark, data_dir, columns))
     weights = fit_free_plan(tools)
-    save_weights(spark, weights, f"{output_dir or scratch_path(spark)}/free_plan_weights.parquet")
+    publish(weight_table(spark, weights), f"{output_dir or scratch_path(spark)}/free_plan_weights.parquet")
     probability = 1 / (1 + F.exp(-linear_score(_inputs(), weights)))
     return tools.select("listing_id", "free_plan", probability.alias("probability"))

@@ -9,7 +9,8 @@ HELD_OUT_EVERY = 5
 def with_split(tools: DataFrame, labelled: Column) -> DataFrame:
     """Add ``split``: test for every fifth id among the labelled tools, train for the others, else unlabelled."""
     held_out = F.col("listing_id") % HELD_OUT_EVERY == 0
-    return tools.withColumn("split", F.when(labelled & held_out, "test").when(labelled, "train").otherwise("unlabelled"))
+    split = F.when(labelled & held_out, "test").when(labelled, "train").otherwise("unlabelled")
+    return tools.withColumn("split", split)
 
 
 def part(tools: DataFrame, split: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from toolscape.catalog import HIGHEST, MAX_PRICE, MAX_RATING, NUMERIC_COLUMNS, STARTING
 from toolscape.functions.numeric import clamp, log_amount
 from toolscape.models.holdout import part, with_split
-from toolscape.models.linear import Weights, linear_score, vertical_marks, weight_table, weights_of
+from toolscape.models.linear import Weights, linear_score, vertical_marks, weight_table
 from toolscape.operators.columns import union_all, where_known
 from toolscape.operators.grouping import summarise
 from toolscape.operators.imputation import MedianFill, fill_medians, fit_medians
@@ -91,7 +91,8 @@ class NumberModel:
         del figures[self.column]
         marks = {"free_plan": F.col("free_plan"), "is_paid": F.col(STARTING) > 0, "one_plan": F.col("plan_count") == 1}
         marks |= {f"no_{name}": value.isNull() for name, value in figures.items()}
-        return {name: F.zeroifnull(value.cast("double")) for name, value in (figures | marks).items()} | vertical_marks()
+        inputs = figures | marks | vertical_marks()
+        return {name: F.zeroifnull(value.cast("double")) for name, value in inputs.items()}
 
 
 PRICE_MODEL = NumberModel(PRICE_FILL, MAX_PRICE, log_scale=True)
@@ -124,4 +125,5 @@ def _fit_ridge(tools: DataFrame, inputs: dict[str, Column], label: Column) -> We
     if tools.isEmpty():
         return {}
     examples = tools.select(array_to_vector(F.array(*inputs.values())).alias("features"), label.alias("label"))
-    return weights_of(LinearRegression(solver="normal", regParam=_RIDGE).fit(examples), list(inputs))
+    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+    return {"intercept": model.intercept, **dict(zip(inputs, model.coefficients.toArray().tolist()))}

@@ -32,23 +32,24 @@ def k_means(points: DataFrame, axes: Sequence[str], k: int) -> tuple[DataFrame,
     """Cluster standardised points into ``k`` segments, or as many as there are distinct points.
 
     Returns the points with their ``segment``, from 1, and their ``distance`` from its mean; and
-    a table of each segment's ``size`` and mean.
+    a table of each segment's ``size`` and mean. ``points`` is read several times.
     """
     centres = _trained_centres(points, axes, k)
     segments = _summaries(points, axes, centres)
     while 0 < len(segments) < k:
-        gap, *outlier = points.agg(F.max(F.struct(_nearest(axes, centres)["square"], *axes))).first()[0]
+        gap, *outlier = _assign(points, axes, centres).agg(F.max(F.struct("square", *axes))).first()[0]
         if gap == 0:
             break
         centres = [*(centres[segment.centre] for segment in segments), outlier]
         segments = _summaries(points, axes, centres)
 
-    means = ", ".join(f"mean_{axis} double" for axis in axes)
+    means = [f"mean_{axis}" for axis in axes]
     numbered = [(number, *segment) for number, segment in enumerate(segments, start=1)]
-    table = small_table(points.sparkSession, numbered, f"segment int, centre int, size bigint, {means}")
-    distance = F.sqrt(sum((F.col(axis) - F.col(f"mean_{axis}")) ** 2 for axis in axes))
-    assigned = points.withColumn("centre", _nearest(axes, centres)["centre"]).join(F.broadcast(table), "centre")
-    return assigned.select(*points.columns, "segment", distance.alias("distance")), table.drop("centre")
+    schema = ", ".join(["segment int", "centre int", "size bigint", *(f"{mean} double" for mean in means)])
+    table = small_table(points.sparkSession, numbered, schema)
+    assigned = _assign(points, axes, centres).join(F.broadcast(table), "centre", "left")
+    distance = F.sqrt(_squared_distance(axes, means)).alias("distance")
+    return assigned.select(*points.columns, "segment", distance), table.drop("centre")
 
 
 def _trained_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[list[float]]:
@@ -61,14 +62,18 @@ def _trained_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[lis
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
-def _nearest(axes: Sequence[str], centres: Sequence[Sequence[float]]) -> Column:
-    """The ``square`` of the distance to the nearest centre, and that ``centre``'s index."""
-    squares = (" + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(axes, centre)) for centre in centres)
-    options = (f"struct({square} AS square, {index} AS centre)" for index, square in enumerate(squares))
-    return F.expr(f"array_min(array({', '.join(options)}))")
+def _squared_distance(axes: Sequence[str], place: Sequence[str]) -> Column:
+    return F.expr(" + ".join(f"({axis} - {at}) * ({axis} - {at})" for axis, at in zip(axes, place)))
+
+
+def _assign(points: DataFrame, axes: Sequence[str], centres: Sequence[Sequence[float]]) -> DataFrame:
+    """Add the index of each point's nearest ``centre``, and the ``square`` of its distance from it."""
+    squares = F.array(*(_squared_distance(axes, [f"{at!r}D" for at in centre]) for centre in centres))
+    return points.withColumn("_squares", squares).selectExpr(
+        "*", "array_min(_squares) AS square", "int(array_position(_squares, array_min(_squares))) - 1 AS centre"
+    )
 
 
 def _summaries(points: DataFrame, axes: Sequence[str], centres: Sequence[Sequence[float]]) -> list[Row]:
     """The size and mean of each centre's points: at most one row per centre."""
-    grouped = points.groupBy(_nearest(axes, centres)["centre"].alias("centre"))
-    return sorted(grouped.agg(F.count("*"), *map(F.avg, axes)).collect())
+    return sorted(_assign(points, axes, centres).groupBy("centre").agg(F.count("*"), *map(F.avg, axes)).collect())

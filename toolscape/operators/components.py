@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolscape.limits import max_task_rows
-from toolscape.operators.grouping import summarise
+from toolscape.operators.grouping import repeated_values
 from toolscape.operators.joins import lookup_join
 from toolscape.sources.scratch import Stored, materialize, store
 
@@ -30,8 +30,7 @@ def link_by_keys(df: DataFrame, row_id: str, keys: Sequence[str]) -> DataFrame:
 
 def shared_values(df: DataFrame, key: Sequence[str], row_id: str) -> DataFrame:
     """The non-null values of a key that several rows hold, each with their lowest id as ``hub``."""
-    groups = summarise(df, key, hub=F.min(row_id), _last=F.max(row_id))
-    return groups.where(F.col("hub") < F.col("_last")).drop("_last")
+    return repeated_values(df, key, hub=F.min(row_id)).drop("occurrences")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from toolscape.functions.numeric import percent_of
 from toolscape.operators.columns import nan_as_null, union_all, where_known
-from toolscape.operators.grouping import summarise
+from toolscape.operators.grouping import repeated_values, summarise
 from toolscape.operators.joins import lookup_join
 from toolscape.operators.ranking import top_per_group
 
@@ -157,7 +157,7 @@ def violations(df: DataFrame, rules: Sequence[ValueRule], keep: Sequence[str]) -
         found.append(where_known(rows.select(*keep, F.inline(F.array(*on_row))), "problem"))
     for rule in rules:
         if isinstance(rule, Unique):
-            repeated = _repeated_values(rows, rule.column).select(rule.column)
+            repeated = repeated_values(rows, [rule.column]).select(rule.column)
             narrow = rows.select(*dict.fromkeys([*keep, rule.column]))
             offenders = lookup_join(narrow, repeated, [rule.column], "semi")
             found.append(offenders.select(*keep, F.inline(F.array(_finding(rule, problem=F.lit("repeated"))))))
@@ -170,7 +170,7 @@ def frequent_offenders(df: DataFrame, rules: Sequence[ValueRule], k: int) -> Dat
     counted = []
     for rule in rules:
         if isinstance(rule, Unique):
-            values = _repeated_values(rows, rule.column)
+            values = repeated_values(rows, [rule.column])
         else:
             values = summarise(rows.where(rule.problem().isNotNull()), [rule.column], occurrences=F.count("*"))
         value, nothing = F.col(rule.column), F.lit(None)
@@ -202,9 +202,5 @@ def _refund_single_values(df: DataFrame, column: str, by: Sequence[str], per_gro
     return summarise(singles, by, unexpected_count=-F.count("*"))
 
 
-def _repeated_values(df: DataFrame, column: str) -> DataFrame:
-    return summarise(df, [column], occurrences=F.count("*")).where(F.col("occurrences") > 1)
-
-
 def _finding(rule: ValueRule, **details: Column) -> Column:
     return F.struct(F.lit(rule.column).alias("column_name"), *(item.alias(name) for name, item in details.items()))

@@ -50,6 +50,11 @@ def distinct_values(df: DataFrame, column: str, order: str) -> DataFrame:
     return summarise(df, [column], first_seen=F.min(order))
 
 
+def repeated_values(df: DataFrame, by: Sequence[str], **measures: Column) -> DataFrame:
+    """The keys that stand on more than one row, with their ``occurrences`` and any other aggregates."""
+    return summarise(df, by, occurrences=F.count("*"), **measures).where(F.col("occurrences") > 1)
+
+
 def share_of_group(count: str, by: Sequence[str]) -> Column:
     """A count as a percentage of its group's total. For aggregated tables with few rows per group."""
     return percent_of(F.col(count), F.sum(count).over(Window.partitionBy(*by)))

@@ -1,7 +1,7 @@
-"""Regressions for a handful of groups at once.
+"""Regressions that MLlib lacks, or does not solve to full precision or for several groups at once.
 
-Spark reduces the rows to a few sums per group, and only those are collected and solved. Callers name
-the groups, which bounds what is collected.
+Spark reduces the rows to a few sums, and only those are collected and solved. Where there are
+groups the caller names them, which bounds what is collected.
 """
 
 import logging
@@ -28,6 +28,7 @@ _COLLINEAR = 1e-11
 # descends, and 0 is Newton's method, which finishes at once when it is close.
 _DAMPINGS = (1, 0.5, 0.25, 0.1, 0.01, 1e-3, 1e-5, 0)
 _LOSS_TOLERANCE = 1e-13
+_STEP_TOLERANCE = 1e-7
 _MAX_PASSES = 200
 
 
@@ -72,9 +73,7 @@ def _solve(moments: Row) -> LinearFit:
     undetermined = LinearFit(moments.row_count, None, [None] * (size - 1), None)
     if not all(moments.varying[:-1]):
         return undetermined
-    covariance = np.zeros((size, size))
-    covariance[np.triu_indices(size)] = moments.covariances
-    covariance += np.triu(covariance, 1).T
+    covariance = _symmetric(moments.covariances, size)
     scale = np.sqrt(np.diag(covariance)[:-1])
     correlation = covariance[:-1, :-1] / np.outer(scale, scale)
     if np.linalg.eigvalsh(correlation)[0] < _COLLINEAR:
@@ -85,6 +84,60 @@ def _solve(moments: Row) -> LinearFit:
     return LinearFit(moments.row_count, float(intercept), coefficients.tolist(), explained)
 
 
+def _symmetric(upper_triangle: Sequence[float], size: int) -> np.ndarray:
+    matrix = np.zeros((size, size))
+    matrix[np.triu_indices(size)] = upper_triangle
+    return matrix + np.triu(matrix, 1).T
+
+
+def logistic_weights(df: DataFrame, inputs: Sequence[str], flag: str, penalty: float) -> list[float]:
+    """The intercept and weights with the least summed log loss plus ``penalty`` / 2 times the squared weights.
+
+    Rows with equal inputs are counted first, and Newton's method takes about six passes over those
+    counts. The list is empty unless the flag is both true and false somewhere.
+    """
+    cells = summarise(df, inputs, yes=F.count_if(flag), no=F.count_if(~F.col(flag)))
+    cells = materialize(cells.select("yes", "no", F.array(F.lit(1.0), *inputs).alias("x")))
+    if not all(cells.agg(F.sum("yes"), F.sum("no")).first()):
+        return []
+    ridge = np.diag([0.0] + [penalty] * len(inputs))
+    weights, step, least_loss = np.zeros(len(ridge)), np.zeros(len(ridge)), np.inf
+    for _ in range(_MAX_PASSES):
+        trial = weights + step
+        loss, pull, curvature = _logistic_sums(cells, trial)
+        loss += trial @ ridge @ trial / 2
+        if loss <= least_loss * (1 + _LOSS_TOLERANCE):
+            weights, least_loss = trial, loss
+            step = np.linalg.solve(_symmetric(curvature, len(ridge)) + ridge, pull - ridge @ weights)
+        else:
+            step /= 2
+        if np.abs(step).max() < _STEP_TOLERANCE:
+            break
+    else:
+        log.warning("The logistic fit was still improving after %d passes", _MAX_PASSES)
+    return (weights + step).tolist()
+
+
+def _logistic_sums(cells: DataFrame, weights: np.ndarray) -> Row:
+    """The log loss at some weights, minus its gradient, and the upper triangle of its Hessian."""
+    terms = range(len(weights))
+    score = " + ".join(f"x[{term}] * w[{term}]" for term in terms)
+    pull = (f"sum((yes - n * chance) * x[{term}])" for term in terms)
+    pairs = combinations_with_replacement(terms, 2)
+    curvature = (f"sum(n * chance * (1 - chance) * x[{one}] * x[{other}])" for one, other in pairs)
+    return (
+        cells.withColumn("w", F.lit(weights))
+        .selectExpr("*", "yes + no AS n", f"{score} AS score")
+        .selectExpr("*", "1 / (1 + exp(-score)) AS chance")
+        .selectExpr(
+            "sum(n * log1p(exp(-abs(score))) + IF(score > 0, no, yes) * abs(score))",
+            f"array({', '.join(pull)})",
+            f"array({', '.join(curvature)})",
+        )
+        .first()
+    )
+
+
 def huber_lines(
     df: DataFrame, by: str, groups: Sequence[str], x: str, y: str, threshold: float
 ) -> dict[str, RobustLine]:
@@ -107,13 +160,13 @@ def huber_lines(
     for _ in range(_MAX_PASSES):
         if not trials:
             break
-        improved = [
-            line
-            for line in _best_trials(points, trials, threshold)
-            if line.name not in best or line.loss < best[line.name].loss * (1 - _LOSS_TOLERANCE)
-        ]
-        best |= {line.name: line for line in improved}
-        trials = [trial for line in improved for trial in _next_trials(line)]
+        winners, trials = _best_trials(points, trials, threshold), []
+        for line in winners:
+            loss_before = best[line.name].loss if line.name in best else np.inf
+            if line.loss <= loss_before * (1 + _LOSS_TOLERANCE):
+                best[line.name] = line
+            if line.loss < loss_before * (1 - _LOSS_TOLERANCE):
+                trials += _next_trials(line)
     else:
         log.warning("The robust fit was still improving after %d passes", _MAX_PASSES)
     return {

@@ -101,15 +101,13 @@ def trend_line(df: DataFrame, by: Sequence[str], x: str, y: str) -> DataFrame:
 def correlations(df: DataFrame, by: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """One row per group and pair of columns, correlated over the rows that have both values."""
     pairs = (
-        F.struct(
-            F.lit(first).alias("column_a"),
-            F.lit(second).alias("column_b"),
-            F.regr_count(first, second).alias("pair_count"),
-            correlation(first, second).alias("correlation"),
-        )
+        f"named_struct('column_a', '{first}', 'column_b', '{second}', 'a', double({first}), 'b', double({second}))"
         for first, second in combinations(sorted(columns), 2)
     )
-    return summarise(df, by, _pairs=F.array(*pairs)).select(*by, F.inline("_pairs"))
+    # A row per pair keeps the aggregation narrow enough for Spark to generate code for it.
+    paired = df.selectExpr(*by, f"inline(array({', '.join(pairs)}))")
+    figures = {"pair_count": F.regr_count("a", "b"), "correlation": correlation("a", "b")}
+    return summarise(paired, [*by, "column_a", "column_b"], **figures)
 
 
 def pivot_median(df: DataFrame, index: str, across: str, columns: Mapping[str, str], value: str) -> DataFrame:

@@ -2,37 +2,63 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from toolscape.operators.grouping import repeated_values
+from toolscape.operators.joins import lookup_join
 from toolscape.sources.scratch import materialize
 
 
 def one_edit_pairs(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Each group's pairs ``text_a``, ``text_b`` that differ by one inserted, deleted or replaced code point.
 
-    Every string is hashed whole and once with each code point deleted. A replacement leaves two
-    strings equal after a deletion at the same place; an insertion makes a deletion equal to a whole
-    string. So every match is a true pair, and the work is linear in text and result, whatever the
-    size of a group. Each pair appears once, in no particular order.
+    Strings are hashed whole and with single code points deleted. A replacement leaves two strings
+    equal after a deletion at the same place; an insertion makes a deletion equal to a whole string.
+    So every match is a true pair, and the work is linear in text and result, whatever the size of a
+    group. Each pair appears once, in no particular order.
     """
     texts = df.select(*by, F.col(column).alias("text")).distinct()
     texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
     shortened = F.expr("IF(place = 0, text, left(text, place - 1) || substr(text, place + 1))")
-    variants = texts.withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text")))).select(
-        "id", "place", F.xxhash64(*by, shortened).alias("variant")
-    )
-    shared = materialize(
-        variants.withColumn("copies", F.count("*").over(Window.partitionBy("variant"))).where(F.col("copies") > 1)
-    )
+    variants = _possible_edits(texts, by).select("id", "place", F.xxhash64(*by, shortened).alias("variant"))
+    # The texts are distinct, so a variant has at most one copy per place and letter of the alphabet.
+    copies = F.count("*").over(Window.partitionBy("variant"))
+    shared = materialize(variants.withColumn("copies", copies).where(F.col("copies") > 1))
+
     deletions = shared.where("place > 0").selectExpr("variant", "place", "id AS id_a")
     wholes = shared.where("place = 0").selectExpr("variant", "id AS id_b")
     replaced = deletions.join(deletions.withColumnRenamed("id_a", "id_b"), ["variant", "place"]).where("id_a < id_b")
-    pairs = replaced.unionByName(deletions.join(wholes, "variant")).select("id_a", "id_b").distinct()
+    pairs = replaced.drop("place").unionByName(deletions.drop("place").join(wholes, "variant"))
     # Matching the groups and measuring the distance once more rules out hash collisions.
     return (
-        pairs.join(texts.withColumnsRenamed({"id": "id_a", "text": "text_a"}), "id_a")
+        pairs.select("id_a", "id_b")
+        .distinct()
+        .join(texts.withColumnsRenamed({"id": "id_a", "text": "text_a"}), "id_a")
         .join(texts.withColumnsRenamed({"id": "id_b", "text": "text_b"}), ["id_b", *by])
         .where(F.levenshtein("text_a", "text_b", 1) == 1)
         .select(*by, "text_a", "text_b")
     )
+
+
+def _possible_edits(texts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """One row per text and ``place`` at which it may differ from another; 0 if it may be the shorter one.
+
+    One edit leaves the other half of a string intact. So a place matters only if the half that it
+    is not in recurs in another text of fitting length, which rules out most.
+    """
+
+    def half(side: str, length: str, first: str, last: str) -> Column:
+        size = f"{length} DIV 2" if side == "left" else f"{length} - {length} DIV 2"
+        intact = F.xxhash64(*by, F.lit(side), F.expr(length), F.expr(f"{side}(text, int({size}))"))
+        return F.struct(intact.alias("half"), F.expr(f"int({first}) AS first"), F.expr(f"int({last}) AS last"))
+
+    halves = F.array(
+        half("left", "size", "size DIV 2 + 1", "size"),
+        half("right", "size", "1", "size DIV 2"),
+        half("left", "(size + 1)", "0", "0"),
+        half("right", "(size + 1)", "0", "0"),
+    )
+    halved = texts.withColumn("size", F.length("text")).select(*texts.columns, F.inline(halves))
+    recurring = lookup_join(halved, repeated_values(halved, ["half"]).select("half"), ["half"], "semi")
+    return recurring.where("first <= last").withColumn("place", F.explode(F.sequence("first", "last")))

@@ -44,9 +44,8 @@ def approx_quantile_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     tier = quantile_tier(F.col("value"), [F.col(edge) for edge in edges], TIERS)
     tiered = lookup_join(values, summarise(values, ["column_name"], **edges), ["column_name"]).withColumn("tier", tier)
     counts = {f"{label.lower()}_count": F.count_if(F.col("tier") == label) for label in TIERS}
-    return summarise(
-        tiered, ["column_name"], value_count=F.count("*"), low_cut=F.max("low_cut"), high_cut=F.max("high_cut"), **counts
-    )
+    shown_cuts = {name: F.max(name) for name in ("low_cut", "high_cut")}
+    return summarise(tiered, ["column_name"], value_count=F.count("*"), **shown_cuts, **counts)
 
 
 def daily_value_sketches(updates: DataFrame) -> DataFrame:
@@ -91,9 +90,9 @@ def daily_name_sketches(updates: DataFrame) -> DataFrame:
 
 def distinct_tools_by_period(sketches: DataFrame) -> DataFrame:
     """The estimated number of names per vertical by day, month and overall, from ``daily_name_sketches`` alone."""
-    periods = F.expr("stack(3, string(day), 'day', date_format(day, 'yyyy-MM'), 'month', 'all', 'all') AS (period, grain)")
+    periods = "stack(3, string(day), 'day', date_format(day, 'yyyy-MM'), 'month', 'all', 'all') AS (period, grain)"
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return summarise(sketches.select("*", periods), ["vertical", "period", "grain"], tool_estimate=estimate)
+    return summarise(sketches.selectExpr("*", periods), ["vertical", "period", "grain"], tool_estimate=estimate)
 
 
 def approx_distinct_tools(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,8 +4,11 @@ Records with the same normalised name and web page form a *profile*. Two profile
 their evidence reaches ``MATCH_SCORE``: an anchor (the same name, the same page, or names one typo
 apart) plus whatever else agrees. A shared name or page alone is not enough, so namesakes and
 products that only link to the same store front stay apart.
+
+Most records match no other. Those are never shuffled with their figures.
 """
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +16,15 @@ from pyspark.sql import functions as F
 
 from toolscape.catalog import COLUMNS, HIGHEST, MAX_PRICE, MAX_RATING, STARTING, VERTICALS
 from toolscape.functions.binning import map_labels
-from toolscape.functions.text import name_key, website_host, website_key
+from toolscape.functions.text import name_key, website_key
 from toolscape.operators.columns import nan_as_null, union_all, where_known
 from toolscape.operators.components import connected_components, shared_values
 from toolscape.operators.joins import lookup_join
 from toolscape.operators.typos import one_edit_pairs
 from toolscape.plans.matching import MIN_TYPO_LENGTH
+from toolscape.session import run_together
 from toolscape.sources.parquet import publish
-from toolscape.sources.scratch import materialize, scratch_path, scratch_scope, store
+from toolscape.sources.scratch import materialize, scratch_path, scratch_scope
 from toolscape.sources.tables import load_unchanged
 
 MATCH_SCORE = 6
@@ -29,38 +33,26 @@ SUPPORT_POINTS = {"host": 3, "category": 1, STARTING: 1, "plan_count": 1, "featu
 
 VOTED_COLUMNS = ("tool_name", "category", "vertical", "website")
 MEASURED_COLUMNS = tuple(name for name in COLUMNS if name not in VOTED_COLUMNS)
+GOLDEN_COLUMNS = ("product_id", *COLUMNS, "listing_count", "update_count", "last_observed_at")
 
 
-def match_records(listings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Every listing and update once, with a ``product`` number that holds for this run only."""
-    records = materialize(_records(listings, updates))
-    supports = (_newest(name) for name in SUPPORT_POINTS)
-    profiles = records.groupBy("profile", "name", "page").agg(*supports)
-    profiles = materialize(profiles.withColumn("node", F.monotonically_increasing_id()))
-    edges = union_all(_supported_links(block, anchor) for anchor, block in _anchored_blocks(profiles).items())
-    products = lookup_join(profiles, connected_components(edges), ["node"]).select(
-        "profile", F.coalesce("label", "node").alias("product")
-    )
-    return materialize(lookup_join(records, products, ["profile"]).drop("profile"))
-
+def resolve_products(listings: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The golden records, and a table of the ``product_id`` of every ``source`` and ``source_id``.
 
-def merge_records(matched: DataFrame) -> DataFrame:
-    """One row per product, named after its earliest record.
-
-    Figures change, so each is the newest plausible one. Texts get misspelt, so each is put to a vote.
+    A product's id names its earliest record, as in ``catalog:17``.
     """
-    products = matched.groupBy("product").agg(
-        F.min(F.when(F.col("source") == "catalog", F.col("source_id"))).alias("first_listing"),
-        F.min("source_id").alias("first_record"),
-        F.count_if(F.col("source") == "catalog").alias("listing_count"),
-        F.count_if(F.col("source") == "update").alias("update_count"),
-        F.max("observed_at").alias("last_observed_at"),
-        *(_newest(name) for name in MEASURED_COLUMNS),
-    )
-    product_id = F.expr("coalesce('catalog:' || first_listing, 'update:' || first_record)").alias("product_id")
-    return products.join(_elected_texts(matched), "product", "left").select(
-        "product", product_id, *COLUMNS, "listing_count", "update_count", "last_observed_at"
+    records = _with_product(materialize(_records(listings, updates)))
+    matched = materialize(where_known(records, "product"))
+    merged = materialize(_merge(matched))
+    alone = records.where(F.isnull("product")).selectExpr(
+        "*",
+        "source || ':' || source_id AS product_id",
+        "bigint(source = 'catalog') AS listing_count",
+        "bigint(source = 'update') AS update_count",
+        "observed_at AS last_observed_at",
     )
+    members = union_all([lookup_join(matched, merged.select("product", "product_id"), ["product"]), alone])
+    return union_all([merged, alone]).select(*GOLDEN_COLUMNS), members.select("source", "source_id", "product_id")
 
 
 def golden_product_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -68,15 +60,13 @@ def golden_product_records(spark: SparkSession, data_dir: str, output_dir: str |
     root = output_dir or scratch_path(spark)
     listings, updates = (load_unchanged(spark, data_dir, name) for name in ("listings", "listing_updates"))
     with scratch_scope(spark):
-        matched = match_records(listings, updates)
-        golden = materialize(merge_records(matched))
-        members = lookup_join(matched, golden.select("product", "product_id"), ["product"])
-        publish(members.select("source", "source_id", "product_id"), f"{root}/product_members.parquet")
-        return publish(golden.drop("product"), f"{root}/golden_products.parquet").rows
+        golden, members = resolve_products(listings, updates)
+        publish(members, f"{root}/product_members.parquet")
+        return publish(golden, f"{root}/golden_products.parquet").rows
 
 
 def _records(listings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Both sources in one shape, with comparison keys, and with implausible values blanked."""
+    """Both sources in one shape, numbered, with comparison keys, and with implausible values blanked."""
     from_catalog = listings.selectExpr("'catalog' AS source", "listing_id AS source_id", *COLUMNS)
     from_feed = updates.selectExpr("'update' AS source", "update_id AS source_id", "observed_at", *COLUMNS)
     plausible = {
@@ -89,47 +79,58 @@ def _records(listings: DataFrame, updates: DataFrame) -> DataFrame:
         "website": F.isnotnull("page"),
     }
     verticals = {vertical.lower(): vertical for vertical in VERTICALS}
-    # Without both keys, nothing says that two records are the same: each is a profile of its own.
-    profile = F.expr(r"coalesce(name || '\n' || page, source || ':' || source_id)")
     return (
         nan_as_null(union_all([from_catalog, from_feed.distinct()]))
         .withColumns({"name": name_key(F.col("tool_name")), "page": website_key(F.col("website"))})
+        .withColumn("record", F.monotonically_increasing_id())
         .withColumns({name: F.when(condition, F.col(name)) for name, condition in plausible.items()})
         .withColumn("vertical", map_labels(F.lower(F.trim("vertical")), verticals))
-        .withColumns({"host": website_host(F.col("page")), "profile": profile})
     )
 
 
+def _with_product(records: DataFrame) -> DataFrame:
+    """Add ``product``, a number that the records of one product share; null for a record on its own."""
+    identity = ["name", "page"]
+    grouped = lookup_join(records, shared_values(records, identity, "record"), identity)
+    grouped = grouped.withColumn("node", F.coalesce("hub", "record"))
+    figures = [name for name in SUPPORT_POINTS if name in COLUMNS]
+    of_several = where_known(grouped, "hub").groupBy("node", *identity).agg(*map(_newest, figures))
+    of_one = grouped.where(F.isnull("hub")).select(of_several.columns)
+    profiles = materialize(of_several.union(of_one)).withColumn("host", F.substring_index("page", "/", 1))
+    searches = {anchor: partial(_supported_links, profiles, anchor) for anchor in ANCHOR_POINTS}
+    components = connected_components(union_all(run_together(records.sparkSession, searches).values()))
+    return lookup_join(grouped, components, ["node"]).withColumn("product", F.coalesce("label", "hub"))
+
+
 def _newest(column: str) -> Column:
     recency = F.when(F.isnotnull(column), F.struct("observed_at", "source", "source_id"))
     return F.max_by(column, recency).alias(column)
 
 
-def _anchored_blocks(profiles: DataFrame) -> dict[str, DataFrame]:
-    """For each kind of anchor, the profiles that share one with another, under a common ``block``."""
-    blocks = {}
-    for anchor in ("name", "page"):
+def _blocks(profiles: DataFrame, anchor: str) -> DataFrame:
+    """The profiles that share an anchor with another, under a common ``block``."""
+    if anchor != "typo":
         shared = shared_values(profiles, [anchor], "node").withColumnRenamed("hub", "block")
-        blocks[anchor] = lookup_join(profiles, shared, [anchor], "inner")
+        return lookup_join(profiles, shared, [anchor], "inner")
     typos = one_edit_pairs(profiles.where(F.length("name") >= MIN_TYPO_LENGTH), [], "name")
-    pair = F.array("text_a", "text_b")
-    blocks["typo"] = lookup_join(profiles, typos.select(pair.alias("block"), F.explode(pair).alias("name")), ["name"], "inner")
-    return blocks
+    numbered = typos.withColumn("block", F.monotonically_increasing_id())
+    names = numbered.selectExpr("block", "explode(array(text_a, text_b)) AS name")
+    return lookup_join(profiles, names, ["name"], "inner")
 
 
-def _supported_links(block: DataFrame, anchor: str) -> DataFrame:
-    """Edges that connect every two profiles of a block whose evidence reaches the score.
+def _supported_links(profiles: DataFrame, anchor: str) -> DataFrame:
+    """Edges that connect every two profiles with this anchor whose evidence reaches the score.
 
     Profiles that agree on one sufficient set of columns all match, so each is linked to the first of
-    them. That yields the same products as scoring all pairs, at a cost linear in the block's size.
+    them. That yields the same products as scoring all pairs, at a cost linear in a block's size.
     """
     proofs = (
-        F.when(F.least(*map(F.isnotnull, columns), F.lit(True)), F.to_json(F.struct(*columns)))
+        f"IF({' AND '.join(f'isnotnull({name})' for name in columns)}, to_json(struct({', '.join(columns)})), NULL)"
         for columns in _sufficient_support(anchor)
     )
-    claims = where_known(block.select("node", "block", F.explode(F.array(*proofs)).alias("proof")), "proof")
-    hubs = store(shared_values(claims, ["block", "proof"], "node"))
-    return lookup_join(claims, hubs, ["block", "proof"], "inner").select("node", "hub")
+    claims = _blocks(profiles, anchor).selectExpr("node", "block", f"explode(array({', '.join(proofs)})) AS proof")
+    claims, evidence = materialize(where_known(claims, "proof")), ["block", "proof"]
+    return lookup_join(claims, shared_values(claims, evidence, "node"), evidence, "inner").select("node", "hub")
 
 
 def _sufficient_support(anchor: str) -> list[tuple[str, ...]]:
@@ -144,16 +145,26 @@ def _sufficient_support(anchor: str) -> list[tuple[str, ...]]:
     return sufficient
 
 
+def _merge(matched: DataFrame) -> DataFrame:
+    """One row per product. Figures change, so each is the newest; texts get misspelt, so each is voted on."""
+    earliest = F.min(F.struct("source", "source_id"))
+    products = matched.groupBy("product").agg(
+        F.concat_ws(":", earliest["source"], earliest["source_id"]).alias("product_id"),
+        F.count_if(F.col("source") == "catalog").alias("listing_count"),
+        F.count_if(F.col("source") == "update").alias("update_count"),
+        F.max("observed_at").alias("last_observed_at"),
+        *map(_newest, MEASURED_COLUMNS),
+    )
+    return products.join(_elected_texts(matched), "product", "left")
+
+
 def _elected_texts(matched: DataFrame) -> DataFrame:
     """Each product's most common texts. A record counts double if its page spells out its name."""
-    confirmed = F.col("page").contains(F.regexp_extract("name", r"\A\S+", 0))
+    confirmed = F.col("page").contains(F.substring_index("name", " ", 1))
     ballots = matched.withColumn("votes", F.when(confirmed, 2).otherwise(1)).unpivot(
         ["product", "votes", "observed_at", "source_id"], list(VOTED_COLUMNS), "column", "text"
     )
-    tallies = where_known(ballots, "text").groupBy("product", "column", "text").agg(
-        F.struct(F.sum("votes"), F.max("observed_at"), -F.min("source_id"), "text").alias("standing")
-    )
-    winners = (
-        F.max(F.when(F.col("column") == name, F.col("standing")))["text"].alias(name) for name in VOTED_COLUMNS
-    )
+    standing = F.struct(F.sum("votes"), F.max("observed_at"), -F.min("source_id"), "text")
+    tallies = where_known(ballots, "text").groupBy("product", "column", "text").agg(standing.alias("standing"))
+    winners = (F.max(F.when(F.col("column") == name, F.col("standing")))["text"].alias(name) for name in VOTED_COLUMNS)
     return tallies.groupBy("product").agg(*winners)

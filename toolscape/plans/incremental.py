@@ -135,7 +135,9 @@ def _category_mart(tally: DataFrame) -> DataFrame:
     return with_position(mart, largest_first()).orderBy("sort_no")
 
 
-CATEGORY_MART = TalliedMart("mart_category", ("category", "vertical", *_MEDIAN_COLUMNS), _category_parts, _category_mart)
+CATEGORY_MART = TalliedMart(
+    "mart_category", ("category", "vertical", *_MEDIAN_COLUMNS), _category_parts, _category_mart
+)
 
 
 def incremental_mart_refresh(

@@ -1,4 +1,4 @@
-"""Listings of one product that exact deduplication misses: variants, typos and rebrandings."""
+"""What exact comparison misses: variants and typos of names and categories, and rebranded products."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from toolscape.functions.text import name_key, website_key
 from toolscape.operators.columns import where_known
 from toolscape.operators.components import link_by_keys
-from toolscape.operators.grouping import summarise
+from toolscape.operators.grouping import repeated_values, summarise
 from toolscape.operators.joins import lookup_join
 from toolscape.operators.typos import one_edit_pairs
 from toolscape.plans.cleaning import load_tools
@@ -15,23 +15,23 @@ from toolscape.sources.tables import load_unchanged
 
 # In a shorter name, one changed letter usually makes another word rather than a typo.
 MIN_TYPO_LENGTH = 5
+VARIANT_SIZE_RATIO = 5
 
 
 def name_variant_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of names that differ only in case, spacing or Unicode form."""
-    listings = where_known(load_unchanged(spark, data_dir, "listings"), "tool_name")
-    spellings = listings.groupBy("tool_name", "category").agg(
-        F.count("*").alias("listings"), F.min("listing_id").alias("first_id")
+    keyed = materialize(
+        load_unchanged(spark, data_dir, "listings").select(
+            "listing_id", "tool_name", "category", name_key(F.col("tool_name")).alias("key")
+        )
     )
-    keyed = materialize(spellings.withColumn("key", name_key(F.col("tool_name"))))
-    repeated = summarise(keyed, ["key"], rows=F.count("*")).where(F.col("rows") > 1)
     groups = summarise(
-        lookup_join(keyed, repeated, ["key"], "semi"),
+        lookup_join(keyed, repeated_values(keyed, ["key"]), ["key"], "semi"),
         ["key"],
-        first_listing_id=F.min("first_id"),
-        first_name=F.min_by("tool_name", "first_id"),
+        first_listing_id=F.min("listing_id"),
+        first_name=F.min_by("tool_name", "listing_id"),
         spelling_count=F.count_distinct("tool_name"),
-        listing_count=F.sum("listings"),
+        listing_count=F.count("*"),
         category_count=F.count_distinct("category"),
     )
     return groups.where(F.col("spelling_count") > 1).drop("key")
@@ -55,6 +55,26 @@ def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def category_spelling_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The categories that look like a misspelling of a far larger one, and so split its row in the marts.
+
+    A category is taken for a variant if, with case, spacing and punctuation ignored, it equals one
+    at least five times its size or is a single typo from it. The largest such category is suggested.
+    """
+    sizes = summarise(load_tools(spark, data_dir, ["category"]), ["category"], tool_count=F.count("*"))
+    key = F.regexp_replace(name_key(F.col("category")), r"[^\p{L}\p{N}]", "")
+    categories = materialize(sizes.withColumn("key", key)).where(F.col("key") != "")
+    standing = F.struct((-F.col("tool_count")).alias("rank"), "category", "tool_count")
+    leaders = summarise(categories, ["key"], leader=F.min(standing))
+    typos = one_edit_pairs(categories.where(F.length("key") >= MIN_TYPO_LENGTH), [], "key")
+    both_ways = typos.selectExpr("stack(2, text_a, text_b, text_b, text_a) AS (misspelt, key)")
+    offers = leaders.union(both_ways.join(leaders, "key").select("misspelt", "leader"))
+    matched = categories.join(summarise(offers, ["key"], best=F.min("leader")), "key")
+    return matched.where(F.col("best.tool_count") >= VARIANT_SIZE_RATIO * F.col("tool_count")).selectExpr(
+        "category", "tool_count", "best.category AS suggested_category", "best.tool_count AS suggested_tool_count"
+    )
+
+
 def product_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's cluster: all listings that a chain of shared names and websites connects."""
     keys = load_unchanged(spark, data_dir, "listings").select(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolscape.catalog import COLUMNS, HIGHEST, MAX_PRICE, MAX_RATING, STARTING, VERTICALS
-from toolscape.operators.columns import require_columns, union_all, where_known
+from toolscape.operators.columns import require_columns, union_all
 from toolscape.operators.expectations import (
     COUNTS,
     Between,
@@ -17,7 +17,8 @@ from toolscape.operators.expectations import (
     log_verdict,
     violations,
 )
-from toolscape.operators.grouping import summarise
+from toolscape.operators.grouping import repeated_values, summarise
+from toolscape.operators.joins import lookup_join
 from toolscape.operators.profiling import check_rule_table, profile_columns
 from toolscape.plans.cleaning import load_filled_tools
 from toolscape.sources.scratch import materialize
@@ -91,9 +92,10 @@ def unexpected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which names repeat, which of their listings survives, and whether the copies disagree."""
-    listings = where_known(load(spark, data_dir, "listings"), "tool_name")
-    variants = listings.groupBy(*COLUMNS).agg(F.count("*").alias("copies"), F.min("listing_id").alias("first_id"))
-    names = summarise(
+    listings = load(spark, data_dir, "listings")
+    copies = lookup_join(listings, repeated_values(listings, ["tool_name"]), ["tool_name"], "semi")
+    variants = copies.groupBy(*COLUMNS).agg(F.count("*").alias("copies"), F.min("listing_id").alias("first_id"))
+    return summarise(
         variants,
         ["tool_name"],
         listing_count=F.sum("copies"),
@@ -102,7 +104,6 @@ def duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
         category_count=F.count_distinct("category"),
         conflicting=F.count("*") > 1,
     )
-    return names.where(F.col("listing_count") > 1)
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -235,7 +235,8 @@ def tier_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tier_shares_in_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same shares, numbered by vertical and then from the cheapest tier to the dearest."""
-    return with_position(tier_shares(spark, data_dir), ["vertical", label_position(F.col("pricing_tier"), PRICING_TIERS)])
+    order = ["vertical", label_position(F.col("pricing_tier"), PRICING_TIERS)]
+    return with_position(tier_shares(spark, data_dir), order)
 
 
 def first_tools(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from datetime import date
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from toolscape.catalog import NUMERIC_COLUMNS, STARTING
-from toolscape.functions.dates import utc_month, utc_week
+from toolscape.catalog import COLUMNS, NUMERIC_COLUMNS, STARTING
+from toolscape.functions.dates import utc_day, utc_month, utc_week
 from toolscape.operators.columns import fill_constants, nan_as_null, union_all, where_known
 from toolscape.operators.dedup import last_per_key
-from toolscape.operators.grouping import share_of_group, summarise
+from toolscape.operators.grouping import Median, share_of_group, summarise
 from toolscape.operators.history import versions
 from toolscape.operators.quantiles import exact_quantiles
 from toolscape.operators.statistics import distribution_distance
@@ -28,6 +28,9 @@ from toolscape.sources.tables import load_unchanged
 RECENCY = ("observed_at", "update_id")
 ARRIVAL = ("received_at", "update_id")
 
+# The monitors leave out an update that is received longer than this after it was observed.
+MAX_DELAY_HOURS = 48
+
 SNAPSHOT_COLUMNS = ("month_start", "vertical", "pricing_tier", "tool_count", "share_pct", "median_price")
 
 
@@ -36,6 +39,11 @@ def usable_updates(updates: DataFrame) -> DataFrame:
     return where_known(nan_as_null(updates), "tool_name", "observed_at")
 
 
+def delay_hours() -> Column:
+    """How long after its observation an update was received; negative if the sender's clock ran ahead."""
+    return F.expr("(unix_micros(received_at) - unix_micros(observed_at)) / 3600e6")
+
+
 def load_updates(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
     """A data folder's usable updates, with name, time, id and the given columns."""
     return usable_updates(load_unchanged(spark, data_dir, "listing_updates")).select("tool_name", *RECENCY, *columns)
@@ -117,3 +125,35 @@ def update_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     updates = load_updates(spark, data_dir, NUMERIC_COLUMNS).withColumn("week_start", utc_week("observed_at"))
     weekly = last_per_key(updates, ["week_start", "tool_name"], RECENCY)
     return distribution_distance(weekly, ["week_start"], load_tools(spark, data_dir, NUMERIC_COLUMNS), NUMERIC_COLUMNS)
+
+
+def feed_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of receipt: how late the updates came, and how many the monitors have to leave out."""
+    feed = load_unchanged(spark, data_dir, "listing_updates")
+    messages = feed.groupBy(
+        "update_id", utc_day("received_at").alias("received_day"), delay_hours().alias("delay")
+    ).agg(F.count("*").alias("copies"))
+    return summarise(
+        materialize(messages.drop("update_id")),
+        ["received_day"],
+        update_count=F.count("*"),
+        redelivered_count=F.sum("copies") - F.count("*"),
+        undated_count=F.count_if(F.isnull("delay")),
+        too_late_count=F.count_if(F.col("delay") > MAX_DELAY_HOURS),
+        median_delay_hours=Median("delay"),
+        max_delay_hours=F.max("delay"),
+    )
+
+
+def stale_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column: how many sighted tools' latest update changes, supplies or lacks the catalogue's value."""
+    fields = [name for name in COLUMNS if name != "tool_name"]
+    latest = last_per_key(load_updates(spark, data_dir, fields), ["tool_name"], RECENCY)
+    pairs = load_tools(spark, data_dir, COLUMNS).alias("old").join(latest.alias("new"), "tool_name")
+    tallies = (
+        f"struct('{name}' AS column_name, count(*) AS tool_count, count_if(old.{name} != new.{name}) AS changed_count,"
+        f" count_if(old.{name} IS NULL AND new.{name} IS NOT NULL) AS supplied_count,"
+        f" count_if(old.{name} IS NOT NULL AND new.{name} IS NULL) AS lost_count)"
+        for name in fields
+    )
+    return pairs.selectExpr(f"inline(array({', '.join(tallies)}))")

@@ -47,7 +47,11 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         *block, "_earlier + 1 - _first AS _shift", "min(_earlier) OVER (PARTITION BY file_name) AS _other_files"
     )
     return lookup_join(landed, shifts, block).selectExpr(
-        "_serial + _shift AS line_id", "file_name", "_serial + _shift - _other_files AS line_no", "line_text", "line_end"
+        "_serial + _shift AS line_id",
+        "file_name",
+        "_serial + _shift - _other_files AS line_no",
+        "line_text",
+        "line_end",
     )
 
 

@@ -8,11 +8,12 @@ import atexit
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cache
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from toolscape.sources.files import Folder
@@ -20,7 +21,6 @@ from toolscape.sources.files import Folder
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 _process_folders: dict[str, Folder] = {}
 _until_exit = ExitStack()
-atexit.register(_until_exit.close)
 
 
 @dataclass(frozen=True)
@@ -65,6 +65,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+@atexit.register
+def _free_process_folders() -> None:
+    """If the JVM has gone first, the folders stay behind like any other checkpoint."""
+    with suppress(Py4JError, OSError):
+        _until_exit.close()
+
+
 def _process_folder(spark: SparkSession) -> Folder:
     root = _shared_root(spark)
     if root not in _process_folders:

@@ -7,15 +7,15 @@ from pyspark.sql.streaming import StreamingQuery
 
 from toolscape.catalog import COLUMN_TYPES
 from toolscape.operators.columns import nan_as_null
-from toolscape.plans.updates import split_by_arrival
+from toolscape.plans.updates import MAX_DELAY_HOURS, delay_hours, split_by_arrival
 from toolscape.sources.batches import BatchTable
 from toolscape.sources.scratch import materialize, scratch_scope
 from toolscape.sources.tables import load_unchanged
 
 FEED_TYPES = {"update_id": "bigint", "observed_at": "timestamp", "received_at": "timestamp", **COLUMN_TYPES}
 
-# The monitors leave out an update that is received longer than this after it was observed.
-MAX_DELAY_HOURS = 48
+# How far out of order the files of an ordered feed may still come.
+_ARRIVAL_SLACK = "2 days"
 
 
 class StreamJob(ABC):
@@ -66,17 +66,18 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return nan_as_null(spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True))
 
 
-def timely_updates(feed: DataFrame) -> DataFrame:
-    """Each update that came in time, once. The feed must arrive in order of ``received_at``.
+def without_redeliveries(feed: DataFrame, in_order: bool) -> DataFrame:
+    """Each update once. Ids stay in the state for good, unless the feed comes ``in_order`` of ``received_at``.
 
-    Lateness is judged row by row, so batch boundaries do not matter. The watermark only lets old ids
-    leave the state, and follows the feed's own clock so that no sender's clock can move it.
+    The watermark that then lets old ids go follows the feed's own clock, so no sender's clock can move it.
     """
-    return (
-        feed.where(f"unix_micros(received_at) - unix_micros(observed_at) <= {MAX_DELAY_HOURS * 3600 * 10**6}")
-        .withWatermark("received_at", f"{MAX_DELAY_HOURS} hours")
-        .dropDuplicates(["update_id", "received_at"])
-    )
+    marked = feed.withWatermark("received_at", _ARRIVAL_SLACK) if in_order else feed
+    return marked.dropDuplicates(["update_id", "received_at"])
+
+
+def timely_updates(feed: DataFrame) -> DataFrame:
+    """Each update of an ordered feed that came in time. That is judged row by row, so batches do not matter."""
+    return without_redeliveries(feed.where(delay_hours() <= MAX_DELAY_HOURS), in_order=True)
 
 
 def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:

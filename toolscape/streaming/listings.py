@@ -9,7 +9,7 @@ from toolscape.plans.cleaning import FrozenCleaning, load_tools
 from toolscape.plans.updates import ARRIVAL
 from toolscape.sources.batches import BatchTable
 from toolscape.sources.scratch import scratch_path
-from toolscape.streaming.feed import StreamJob, replay
+from toolscape.streaming.feed import StreamJob, replay, without_redeliveries
 
 
 class FirstListings(StreamJob):
@@ -39,15 +39,19 @@ class FirstListings(StreamJob):
 
 
 class CleanUpdates(StreamJob):
-    """Appends every update once, cleaned with the figures that ``FrozenCleaning.save`` wrote to ``model_path``."""
+    """Appends every update once, cleaned with the figures that ``FrozenCleaning.save`` wrote to ``model_path``.
 
-    def __init__(self, spark: SparkSession, folder: str, model_path: str):
+    Updates may come in any order. Saying that they come ``in_order`` of receipt bounds the state.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, model_path: str, in_order: bool = False):
         super().__init__(spark, folder)
+        self._in_order = in_order
         self._cleaning = FrozenCleaning.load(spark, model_path)
         self._output = BatchTable(spark, f"{folder}/clean_updates")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return stream.select("update_id", *COLUMNS).dropDuplicates(["update_id"])
+        return without_redeliveries(stream, self._in_order).select("update_id", *COLUMNS)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self._output.append(batch_id, self._cleaning.clean(batch))

@@ -40,7 +40,9 @@ def _pricing_mart(tally: DataFrame) -> DataFrame:
     return summarise(tally, keys, tool_count=tools, **means).select(*keys, "tool_count", share, *means)
 
 
-LIVE_PRICING_MART = TalliedMart("live_pricing", ("vertical", "pricing_tier", "magnitude"), _pricing_parts, _pricing_mart)
+LIVE_PRICING_MART = TalliedMart(
+    "live_pricing", ("vertical", "pricing_tier", "magnitude"), _pricing_parts, _pricing_mart
+)
 
 
 class LivePricingMart(StreamJob):
