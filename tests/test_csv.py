@@ -29,6 +29,12 @@ def test_lines_are_numbered_in_file_order_however_they_are_split(finely_split, t
     assert rows_of(numbered.drop("line_end")) == [(line_id, *line) for line_id, line in enumerate(expected, 1)]
 
 
+def test_files_are_in_natural_order_and_namesakes_stay_apart(spark, tmp_path):
+    write_files(tmp_path / "day=10", {"part-1.csv": ["n", "3"]})
+    write_files(tmp_path / "day=9", {"part-1.csv": ["text,n", "a,0"], "x100.csv": ["n", "2"], "x99.csv": ["n", "1"]})
+    assert [n for _, n in rows_of(read_csv(spark, tmp_path, TYPES))] == [0, 1, 2, 3]
+
+
 def test_quoted_line_breaks_survive_a_round_trip(finely_split, tmp_path):
     dice = random.Random(0)
     pieces = ["a", '"', ",", "\n", "\n", "\r\n", " "]

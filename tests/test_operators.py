@@ -13,13 +13,14 @@ from toolscape.operators.columns import cast_types, require_columns
 from toolscape.operators.components import connected_components
 from toolscape.operators.dedup import first_per_key, last_per_key
 from toolscape.operators.frontier import pareto_frontier
-from toolscape.operators.joins import lookup_join
+from toolscape.operators.joins import find_rows, lookup_join
 from toolscape.operators.neighbours import nearest_neighbours
 from toolscape.operators.quantiles import exact_quantiles
 from toolscape.operators.ranking import max_before, sum_before, with_position, with_running
 from toolscape.operators.sampling import frequent_values
 from toolscape.operators.typos import one_edit_pairs
 from toolscape.plans.cleaning import TIERING
+from toolscape.sources.scratch import store
 from toolscape.sources.tables import small_table
 
 PROBABILITIES = {"least": 0, "third": 0.33, "half": 0.5, "most": 1}
@@ -99,6 +100,12 @@ def test_lookups_agree_with_a_plain_join(either, dice, how, match_nulls):
     assert_same_rows(lookup_join(rows, lookup, ["k"], how, match_nulls), rows.join(lookup, equal, how).drop(lookup.k))
 
 
+def test_exactly_the_wanted_rows_are_found(either):
+    rows = either.range(5000).selectExpr("nullif(string(id), '0') AS k", "id AS n")
+    wanted = store(rows.where("n % 7 = 0").select("k"))
+    assert rows_of(find_rows(rows, wanted, ["k"]).select("n")) == [(n,) for n in range(0, 5000, 7)]
+
+
 def test_a_hot_key_is_spread_over_tasks(distributed):
     rows = distributed.range(4000).selectExpr("0L AS k", "id AS n")
     joined = lookup_join(rows, distributed.range(10).selectExpr("id AS k", "-id AS v"), ["k"], "inner")

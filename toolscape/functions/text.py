@@ -1,4 +1,4 @@
-"""Comparison keys for product names and websites."""
+"""Comparison keys for product names, websites and file names."""
 
 import unicodedata
 
@@ -24,6 +24,11 @@ def website_host(website: Column) -> Column:
     return _dotted_address(website, stops="/?#:")
 
 
+def natural_order(name: Column) -> Column:
+    """A sort key under which the numbers in names compare by value."""
+    return F.regexp_replace(F.regexp_replace(name, "[0-9]+", "0" * 20 + "$0"), "(?<![0-9])0*([0-9]{20,})", "$1")
+
+
 def _dotted_address(website: Column, stops: str) -> Column:
     pattern = rf"\A(?:https?://)?+(?:www\.)?+([^.{stops}]*+\.[^{stops}]*+)"
     return F.nullif(F.regexp_extract(F.trim(F.lower(website)), pattern, 1), F.lit(""))

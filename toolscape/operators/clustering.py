@@ -14,7 +14,10 @@ from toolscape.sources.tables import small_table
 _SEED = 7
 _MAX_ITERATIONS = 100
 # Training stops once no centre moves further than this many standard deviations.
-_TOLERANCE = 0.01
+_TOLERANCE = 0.02
+# The share of points that may lie nearer to another segment's mean than to their own.
+_MAX_MISPLACED = 0.01
+_NEGLIGIBLE_SQUARE = 1e-20
 
 
 def standardise(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -34,15 +37,7 @@ def k_means(points: DataFrame, axes: Sequence[str], k: int) -> tuple[DataFrame,
     Returns the points with their ``segment``, from 1, and their ``distance`` from its mean; and
     a table of each segment's ``size`` and mean. ``points`` is read several times.
     """
-    centres = _trained_centres(points, axes, k)
-    segments = _summaries(points, axes, centres)
-    while 0 < len(segments) < k:
-        gap, *outlier = _assign(points, axes, centres).agg(F.max(F.struct("square", *axes))).first()[0]
-        if gap == 0:
-            break
-        centres = [*(centres[segment.centre] for segment in segments), outlier]
-        segments = _summaries(points, axes, centres)
-
+    centres, segments = _settle(points, axes, _trained_centres(points, axes, k), k)
     means = [f"mean_{axis}" for axis in axes]
     numbered = [(number, *segment) for number, segment in enumerate(segments, start=1)]
     schema = ", ".join(["segment int", "centre int", "size bigint", *(f"{mean} double" for mean in means)])
@@ -62,6 +57,27 @@ def _trained_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[lis
     return sorted(centre.tolist() for centre in model.clusterCenters())
 
 
+def _settle(points: DataFrame, axes: Sequence[str], centres: list, k: int) -> tuple[list, list[Row]]:
+    """Move centres until none is idle and hardly a point would change sides. Returns them and their summaries."""
+    for _ in range(_MAX_ITERATIONS):
+        segments = _summaries(points, axes, centres)
+        means = [segment[2:] for segment in segments]
+        if not means:
+            return centres, segments
+        before = _assign(points, axes, centres).select(*axes, F.col("centre").alias("before"))
+        after = F.lit([segment.centre for segment in segments])[F.col("centre")]
+        misplaced, (gap, *outlier) = (
+            _assign(before, axes, means)
+            .agg(F.avg((F.col("before") != after).cast("int")), F.max(F.struct("square", *axes)))
+            .first()
+        )
+        idle = len(means) < k and gap > _NEGLIGIBLE_SQUARE
+        if misplaced <= _MAX_MISPLACED and not idle:
+            return centres, segments
+        centres = [*means, outlier] if idle else means
+    return centres, _summaries(points, axes, centres)
+
+
 def _squared_distance(axes: Sequence[str], place: Sequence[str]) -> Column:
     return F.expr(" + ".join(f"({axis} - {at}) * ({axis} - {at})" for axis, at in zip(axes, place)))
 

@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolscape.limits import small_table_bytes
 from toolscape.sources.scratch import Stored, store
 
 _HOT_KEY_SHARE = 0.001
 _MAX_SALTS = 1024
+# A Bloom filter of 2^21 words of 64 bits passes about 1% of other keys when it holds ten million.
+_BLOOM_WORD_BITS = 21
 
 
 def lookup_join(
@@ -22,12 +23,28 @@ def lookup_join(
     ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
     """
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if stored.byte_count <= small_table_bytes(df.sparkSession):
+    if stored.is_small:
         return _join(df, F.broadcast(stored.rows), keys, how, match_nulls)
     salted, copies = _salt_hot_keys(df, stored.rows, keys)
     return _join(salted, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")
 
 
+def find_rows(df: DataFrame, wanted: Stored, keys: Sequence[str]) -> DataFrame:
+    """The rows of a huge table with few rows per key whose key, null included, is among the ``wanted``.
+
+    Keys that are too many to broadcast are first condensed into a Bloom filter of fixed size, so
+    that little more than the matching rows enters the shuffle. The keys' types must be equal.
+    """
+    if wanted.is_small:
+        return _join(df, F.broadcast(wanted.rows), keys, "semi", match_nulls=True)
+    digest = f"xxhash64({', '.join(keys)})"
+    word = F.expr(f"{digest} >>> {64 - _BLOOM_WORD_BITS}")
+    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
+    bloom = wanted.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    likely = df.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
+    return _join(likely, wanted.rows, keys, "semi", match_nulls=True)
+
+
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join two tables with one row per key, so that no key can be hot. Null keys match."""
     return _join(left, right, keys, how, match_nulls=True)
@@ -43,11 +60,11 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
 def _salt_hot_keys(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Spread each hot key's rows over many salts, and copy only its lookup rows to all of them."""
     types = dict(df.dtypes)
-    key_hash = F.xxhash64(*(F.col(key).cast(types[key]) for key in keys))
+    key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)})"
     # The frequent-items sketch holds at most 1 / share hashes and misses no key above that share.
-    hot_hashes = df.select(key_hash.alias("key")).freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+    hot_hashes = df.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_KEY_SHARE).first()[0]
     spread = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    salts = F.when(key_hash.isin(hot_hashes), spread).otherwise(1)
+    salts = F.expr(f"IF({key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'}), {spread}, 1)")
     return (
         df.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *df.columns), salts)),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from toolscape.catalog import COLUMNS
 from toolscape.operators.columns import nan_as_null
 from toolscape.operators.dedup import first_per_key
-from toolscape.operators.joins import join_one_to_one, lookup_join
+from toolscape.operators.joins import find_rows, join_one_to_one
 from toolscape.plans.cleaning import deduplicate
 from toolscape.plans.updates import ARRIVAL, usable_updates
 from toolscape.sources.batches import SEED_BATCH, BatchTable, KeyedTable
@@ -33,7 +33,7 @@ class FirstSeenCatalog:
         """Add each unknown name's first update. Only the stored names are scanned to find out."""
         key = ["tool_name"]
         offered = store(first_per_key(nan_as_null(updates), key, ARRIVAL).selectExpr(*_FROM_FEED, *COLUMNS))
-        known = lookup_join(self.read().select(key), offered, key, "semi", match_nulls=True)
+        known = find_rows(self.read().select(key), offered, key)
         self._table.append(batch_id, join_one_to_one(offered.rows, known, key, "anti"))
 
     def read(self) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from toolscape.operators.columns import union_all
 from toolscape.operators.dedup import last_per_key
-from toolscape.operators.joins import join_one_to_one, lookup_join
+from toolscape.operators.joins import find_rows, join_one_to_one, lookup_join
 from toolscape.sources.files import Folder
 from toolscape.sources.scratch import Stored, store
 
@@ -56,8 +56,8 @@ class BatchTable:
 class KeyedTable:
     """A table with one current row per key, kept as a snapshot and the batches of changes since.
 
-    A batch writes only the rows that it changes, and the snapshot is never shuffled while those
-    are few. After ``compact_after`` batches they are folded into a new snapshot. Batch numbers
+    A batch writes only the rows that it changes; a merge scans the snapshot but does not shuffle
+    it. After ``compact_after`` batches the changes are folded into a new snapshot. Batch numbers
     must rise in the order of writing, and there must be one writer.
     """
 
@@ -103,11 +103,9 @@ class KeyedTable:
         return self._changes.read([batch_id])
 
     def lookup(self, wanted: Stored) -> DataFrame:
-        """The current rows of the keys in ``wanted``, which holds each key once."""
-        keys = wanted.narrowed(wanted.rows.select(*self._keys))
+        """The current rows of the keys in ``wanted``."""
         stored = union_all(layer for layer in self._layers() if layer is not None)
-        found = lookup_join(stored, keys, self._keys, "semi", match_nulls=True)
-        return last_per_key(found, self._keys, ["batch"]).drop("batch")
+        return last_per_key(find_rows(stored, wanted, self._keys), self._keys, ["batch"]).drop("batch")
 
     def read(self) -> DataFrame:
         """The current row of every key."""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from toolscape.functions.csv_fields import ends_inside_quotes
+from toolscape.functions.text import natural_order
 from toolscape.limits import max_task_rows
 from toolscape.operators.joins import lookup_join
 from toolscape.operators.ranking import max_before, sum_before, with_running
@@ -25,9 +26,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Lines tagged with the file and the block that they come from, as a batch or as a stream."""
+    """Lines tagged with the file and the block that they come from, as a batch or as a stream.
+
+    As always in Spark, files of no bytes and names that start with a dot or an underscore are skipped.
+    """
     return reader.text(str(path), lineSep="\n").selectExpr(
-        "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+        "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _block",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
         r"IF(endswith(value, '\r'), '\r\n', '\n') AS line_end",
@@ -38,17 +42,24 @@ def number_lines(scanned: DataFrame) -> DataFrame:
     """Number the lines of ``scan_lines``, in the same way however the files were split.
 
     ``line_no`` counts from 1 in each file, and ``line_id`` runs on through the files in order of
-    their names. The lines stay where they are; only one count per block is sorted.
+    their names, with 9 before 10. The lines stay where they are; only one count per block is sorted.
+    A ``file_name`` is the whole path if it would otherwise be ambiguous.
     """
-    block = ["file_name", "_block"]
+    block = ["_file", "_block"]
     landed = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
     blocks = landed.groupBy(*block).agg(F.min("_serial").alias("_first"), F.count("*").alias("_lines"))
-    shifts = with_running(blocks, [], block, _earlier=sum_before("_lines")).selectExpr(
-        *block, "_earlier + 1 - _first AS _shift", "min(_earlier) OVER (PARTITION BY file_name) AS _other_files"
+    path = F.expr("url_decode(replace(_file, '+', '%2B'))")
+    name = F.substring_index(path, "/", -1)
+    namesakes = Window.partitionBy(name)
+    shifts = with_running(blocks, [], [natural_order(path), *block], _earlier=sum_before("_lines")).select(
+        *block,
+        F.when(F.min("_file").over(namesakes) == F.max("_file").over(namesakes), name).otherwise(path).alias("_name"),
+        F.expr("_earlier + 1 - _first AS _shift"),
+        F.expr("min(_earlier) OVER (PARTITION BY _file) AS _other_files"),
     )
     return lookup_join(landed, shifts, block).selectExpr(
         "_serial + _shift AS line_id",
-        "file_name",
+        "_name AS file_name",
         "_serial + _shift - _other_files AS line_no",
         "line_text",
         "line_end",

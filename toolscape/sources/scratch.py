@@ -16,6 +16,7 @@ from functools import cache
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from toolscape.limits import small_table_bytes
 from toolscape.sources.files import Folder
 
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
@@ -30,6 +31,10 @@ class Stored:
     rows: DataFrame
     byte_count: int
 
+    @property
+    def is_small(self) -> bool:
+        return self.byte_count <= small_table_bytes(self.rows.sparkSession)
+
     def narrowed(self, rows: DataFrame) -> "Stored":
         """A selection from these rows, which the same bound covers."""
         return Stored(rows, self.byte_count)
