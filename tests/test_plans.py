@@ -37,7 +37,7 @@ def tables() -> str:
 def test_deduplication_reads_only_needed_columns_and_combines_before_its_one_shuffle(spark, tables):
     tools = load_tools(spark, tables, ["rating"])
     assert "ReadSchema: struct<listing_id:bigint,tool_name:string,rating:double>" in plan(tools)
-    assert "partial_min_by" in plan(tools)
+    assert "partial_min(struct(" in plan(tools)
     assert shuffles(tools) == 1
 
 

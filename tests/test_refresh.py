@@ -10,7 +10,13 @@ from tests.support import HEADER, failing, rows_of, write_files
 from toolscape.__main__ import main
 from toolscape.plans.exploration import explore
 from toolscape.plans.marts import MARTS
-from toolscape.plans.refresh import rebuild_marts, refresh_catalog, refresh_from_deliveries
+from toolscape.plans.refresh import (
+    read_catalog_csv,
+    rebuild_marts,
+    refresh_catalog,
+    refresh_from_deliveries,
+    refresh_listings,
+)
 from toolscape.sources.parquet import publish
 from toolscape.sources.tables import small_table
 
@@ -49,6 +55,13 @@ def test_a_missing_column_fails_before_any_write_unless_validation_is_skipped(sp
     assert "website" not in refresh.clean.rows.columns
 
 
+def test_named_extra_columns_reach_the_clean_table(spark, tmp_path):
+    wide = write_files(tmp_path / "in", {"catalog.csv": [f"currency,{HEADER},notes", f"EUR,{RECORDS[0]},ignored"]})
+    clean = refresh_listings(read_catalog_csv(spark, wide, currency="string"), tmp_path / "marts").clean.rows
+    assert rows_of(clean.select("tool_name", "currency")) == [("A", "EUR")]
+    assert "notes" not in clean.columns
+
+
 def test_a_stopped_run_can_be_started_again(spark, catalog_csv, tmp_path):
     def break_pricing_mart(rows, path):
         return publish(failing(rows) if "mart_pricing" in path else rows, path)

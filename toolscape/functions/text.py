@@ -1,11 +1,7 @@
 """Comparison keys for product names, websites and file names."""
 
-import unicodedata
-
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 
 def name_key(name: Column) -> Column:
@@ -35,11 +31,6 @@ def _dotted_address(website: Column, stops: str) -> Column:
 
 
 def _nfkc(text: Column) -> Column:
-    """Spark has no Unicode normalisation. ASCII needs none, so only other text goes to Python."""
-
-    @F.arrow_udf(StringType())
-    def normalise(texts: pa.Array) -> pa.Array:
-        forms = [item and unicodedata.normalize("NFKC", item) for item in texts.to_pylist()]
-        return pa.array(forms, texts.type)
-
-    return F.coalesce(normalise(F.when(F.octet_length(text) > F.length(text), text)), text)
+    """Spark SQL has no normalisation, but ships the ICU library, which has. ASCII text needs none."""
+    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(True))
+    return F.when(F.octet_length(text) > F.length(text), composed).otherwise(text)

@@ -1,7 +1,7 @@
 """Keep one whole row per key.
 
 These are aggregations and not windows, so each task sends one row per key into the shuffle however
-often the key repeats. Null is a key like any other.
+often the key repeats. Null is a key like any other. The remaining columns break a tie in the order.
 """
 
 from collections.abc import Callable, Sequence
@@ -12,19 +12,18 @@ from pyspark.sql import functions as F
 
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The row that sorts first by ``order``, plus any named aggregates over all rows of its key."""
-    return _one_per_key(df, keys, order, F.min_by, totals)
+    return _one_per_key(df, keys, order, F.min, totals)
 
 
 def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The row that sorts last by ``order``, plus any named aggregates over all rows of its key."""
-    return _one_per_key(df, keys, order, F.max_by, totals)
+    return _one_per_key(df, keys, order, F.max, totals)
 
 
 def _one_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable, totals: dict[str, Column]
 ) -> DataFrame:
-    row = F.struct(*(name for name in df.columns if name not in keys))
-    rank = F.struct(*order) if len(order) > 1 else order[0]
+    row = F.struct(*order, *(name for name in df.columns if name not in (*keys, *order)))
     named = (total.alias(name) for name, total in totals.items())
-    picked = df.groupBy(*keys).agg(pick(row, rank).alias("_row"), *named)
+    picked = df.groupBy(*keys).agg(pick(row).alias("_row"), *named)
     return picked.select(*keys, "_row.*", *totals).select(*df.columns, *totals)

@@ -46,11 +46,10 @@ def exact_quantiles(
     )
     if reads_only_small_tables(df):
         return _gathered_quantiles(numbers, by, columns, probabilities)
-    groups = [*by, "column_name"]
     positions = {name: _position(probability) for name, probability in probabilities.items()}
-    values = where_known(melt(numbers, [*by, "_weight"], columns), "value")
-    spans = _narrowed_spans(values, groups, _holds_any(positions.values()))
-    return spans.groupBy(*groups, "value_count").agg(*(_interpolate(at).alias(name) for name, at in positions.items()))
+    spans = _narrowed_spans(numbers, by, columns, _holds_any(positions.values()))
+    quantiles = (_interpolate(position).alias(name) for name, position in positions.items())
+    return spans.groupBy(*by, "column_name", "value_count").agg(*quantiles)
 
 
 def group_medians(
@@ -81,22 +80,28 @@ def _gathered_quantiles(
     return where_known(grouped.select(*by, F.inline("_figures")), "value_count")
 
 
-def _narrowed_spans(values: DataFrame, groups: Sequence[str], wanted: Column) -> DataFrame:
-    """The spans that hold a wanted rank, each cut down to a single value."""
+def _narrowed_spans(numbers: DataFrame, by: Sequence[str], columns: Sequence[str], wanted: Column) -> DataFrame:
+    """The spans that hold a wanted rank, each cut down to a single value. A settled column is not read again."""
+    groups = [*by, "column_name"]
     value, low, high = F.col("value"), F.col("_low"), F.col("_high")
-    finer = F.when(F.col("_size") <= max_task_rows(values.sparkSession), value).otherwise(
+    finer = F.when(F.col("_size") <= max_task_rows(numbers.sparkSession), value).otherwise(
         F.rint((value - low) / (high - low) * _CELLS_PER_SPAN)
     )
-    spans = _spans(values, groups, magnitude(value, _FIRST_PASS_RESOLUTION))
+
+    def values_of(names: Sequence[str]) -> DataFrame:
+        return where_known(melt(numbers, [*by, "_weight"], names), "value")
+
+    spans = _spans(values_of(columns), groups, magnitude(value, _FIRST_PASS_RESOLUTION))
     spans = spans.withColumn("value_count", F.sum("_size").over(Window.partitionBy(*groups)))
     settled = []
     while True:
         kept = store(spans.where(wanted))
         settled.append(kept.rows.where(low == high))
-        unsettled = kept.rows.where(low < high).withColumnRenamed("_before", "_offset")
-        if unsettled.isEmpty():
+        unsettled = kept.narrowed(kept.rows.where(low < high).withColumnRenamed("_before", "_offset"))
+        open_columns = unsettled.rows.agg(F.collect_set("column_name")).first()[0]
+        if not open_columns:
             return union_all(settled)
-        nearby = lookup_join(values, kept.narrowed(unsettled), groups, "inner", match_nulls=True)
+        nearby = lookup_join(values_of(open_columns), unsettled, groups, "inner", match_nulls=True)
         spans = _spans(nearby.where(value.between(low, high)), [*groups, "value_count", "_offset"], finer)
         spans = spans.withColumn("_before", F.col("_before") + F.col("_offset")).drop("_offset")
 

@@ -89,6 +89,12 @@ def load_filled_tools(spark: SparkSession, data_dir: str, columns: Sequence[str]
     return fill_gaps(materialize(load_tools(spark, data_dir, columns)))
 
 
+def load_counted_tools(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
+    """The same for summaries that only count names. Emptying these shrinks the stored rows severalfold."""
+    tools = load_tools(spark, data_dir, columns).withColumn("tool_name", F.when(F.isnotnull("tool_name"), ""))
+    return fill_gaps(materialize(tools))
+
+
 @dataclass(frozen=True)
 class FrozenCleaning:
     """The medians and tier edges of one batch run, for cleaning later rows one by one."""

@@ -13,7 +13,7 @@ from toolscape.functions.binning import fixed_bins, label_position
 from toolscape.functions.numeric import round_half_even, round_statistic
 from toolscape.operators.grouping import Median, dominant_value, share_of_group, summarise
 from toolscape.operators.ranking import with_position
-from toolscape.plans.cleaning import load_filled_tools, with_price_features
+from toolscape.plans.cleaning import load_counted_tools, with_price_features
 
 CATEGORY_INPUTS = tuple(name for name in COLUMNS if name != "website")
 PRICING_INPUTS = ("tool_name", "vertical", STARTING, "rating", "features_count")
@@ -96,15 +96,15 @@ MARTS = {"mart_category": category_mart, "mart_pricing": pricing_mart, "mart_fea
 
 def mart_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The category mart, straight from the listings."""
-    tools = load_filled_tools(spark, data_dir, CATEGORY_INPUTS)
+    tools = load_counted_tools(spark, data_dir, CATEGORY_INPUTS)
     return category_mart(with_price_features(tools, "is_freemium"))
 
 
 def mart_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pricing mart, straight from the listings."""
-    return pricing_mart(load_filled_tools(spark, data_dir, PRICING_INPUTS))
+    return pricing_mart(load_counted_tools(spark, data_dir, PRICING_INPUTS))
 
 
 def mart_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features mart, straight from the listings."""
-    return features_mart(load_filled_tools(spark, data_dir, FEATURE_INPUTS))
+    return features_mart(load_counted_tools(spark, data_dir, FEATURE_INPUTS))

@@ -82,9 +82,12 @@ def mart_path(output_dir: str, name: str) -> str:
     return f"{output_dir}/{name}.parquet"
 
 
-def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The listings of a catalogue CSV, with their place in the input as ``listing_id``."""
-    return read_csv(spark, path, COLUMN_TYPES).withColumnRenamed("line_id", "listing_id")
+def read_catalog_csv(spark: SparkSession, path: str, **extra_types: str) -> DataFrame:
+    """The listings of a catalogue CSV, with their place in the input as ``listing_id``.
+
+    Columns beyond the catalogue's are kept if they are named, as in ``currency="string"``.
+    """
+    return read_csv(spark, path, COLUMN_TYPES | extra_types).withColumnRenamed("line_id", "listing_id")
 
 
 def refresh_catalog(

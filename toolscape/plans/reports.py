@@ -14,7 +14,7 @@ from toolscape.functions.numeric import percent_of, round_half_even, round_stati
 from toolscape.operators.grouping import distinct_values, summarise
 from toolscape.operators.ranking import top_rows
 from toolscape.operators.statistics import box_stats, describe, histogram, pivot_median, trend_line, value_counts
-from toolscape.plans.cleaning import fill_gaps, load_filled_tools, load_tools, with_price_features
+from toolscape.plans.cleaning import fill_gaps, load_counted_tools, load_filled_tools, load_tools, with_price_features
 from toolscape.plans.marts import FEATURE_INPUTS, feature_measures, largest_first, mean_rating, with_pricing_tier
 
 CATEGORIES_CHARTED = 15
@@ -57,7 +57,7 @@ def largest_categories(categories: DataFrame) -> DataFrame:
 
 def top_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen largest categories, with their mean rating."""
-    tools = load_filled_tools(spark, data_dir, ["tool_name", "category", "rating"])
+    tools = load_counted_tools(spark, data_dir, ["tool_name", "category", "rating"])
     sizes = summarise(tools, ["category"], tool_count=F.count("tool_name"), avg_rating=mean_rating())
     return largest_categories(sizes)
 
@@ -143,7 +143,7 @@ def supported_categories(features: DataFrame) -> DataFrame:
 def supported_category_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean features against mean rating, for categories of at least five tools."""
     measures = feature_measures()
-    tools = load_filled_tools(spark, data_dir, FEATURE_INPUTS)
+    tools = load_counted_tools(spark, data_dir, FEATURE_INPUTS)
     return supported_categories(summarise(tools, ["category"], **{name: measures[name] for name in SUPPORTED_FIGURES}))
 
 
@@ -162,7 +162,7 @@ def plan_segments(clean: DataFrame) -> DataFrame:
 def free_vs_paid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tools that have a free plan, compared with paid-only tools."""
     columns = ["tool_name", "free_plan", "plan_count", "rating", "features_count"]
-    return plan_segments(load_filled_tools(spark, data_dir, columns))
+    return plan_segments(load_counted_tools(spark, data_dir, columns))
 
 
 def price_grid(clean: DataFrame) -> DataFrame:

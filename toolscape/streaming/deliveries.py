@@ -9,7 +9,6 @@ from toolscape.plans.deliveries import log_refusals
 from toolscape.sources.batches import BatchTable
 from toolscape.sources.csv import screen_files
 from toolscape.sources.lines import number_lines, scan_lines
-from toolscape.sources.scratch import scratch_scope
 from toolscape.sources.tables import small_table
 from toolscape.streaming.feed import StreamJob
 
@@ -30,8 +29,11 @@ class FileIngest(StreamJob):
         self.landing = BatchTable(spark, f"{folder}/landing")
         self.ledger = BatchTable(spark, f"{folder}/ledger")
 
+    def land(self, batch: DataFrame) -> DataFrame:
+        return number_lines(batch)
+
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        screened = screen_files(number_lines(batch), COLUMN_TYPES)
+        screened = screen_files(batch, COLUMN_TYPES)
         log_refusals(screened.ledger)
         self.landing.append(batch_id, screened.records)
         self.ledger.append(batch_id, screened.ledger)
@@ -44,8 +46,3 @@ class FileIngest(StreamJob):
             self.landing.read(), ["file_name"], rows_landed=F.count("*"), name_count=F.count_distinct("tool_name")
         )
         return self.ledger.read().select("file_name", "status").join(landed, "file_name", "left").fillna(0)
-
-    def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Lines can only be numbered in the order of the scan, so the batch is handed on as it is.
-        with scratch_scope(self.spark):
-            self.write(batch, batch_id)

@@ -35,6 +35,10 @@ class StreamJob(ABC):
         """The part of the job that runs as a streaming query, with its state kept by Spark."""
         return stream
 
+    def land(self, batch: DataFrame) -> DataFrame:
+        """Compute a batch. That commits the query's state, so it must happen exactly once, even in a repeat."""
+        return materialize(batch)
+
     @abstractmethod
     def write(self, batch: DataFrame, batch_id: int) -> None:
         """Store one batch of the transformed stream."""
@@ -55,9 +59,8 @@ class StreamJob(ABC):
         )
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Computing a batch commits the query's state, which must happen once: never twice or not at all.
         with scratch_scope(self.spark):
-            self.write(materialize(batch), batch_id)
+            self.write(self.land(batch), batch_id)
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
