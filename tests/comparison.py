@@ -14,6 +14,7 @@ from toolscape.definitions import sql_file
 # Each setting names a session fixture, and the rows of its tables; None stands for the sample tables.
 SETTINGS = {
     "sample": ("spark", None),
+    "odd": ("spark", odd_tables.everything),
     "odd-distributed": ("distributed", odd_tables.everything),
     "nothing-known": ("spark", odd_tables.nothing_known),
     "empty": ("spark", dict),

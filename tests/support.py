@@ -75,9 +75,12 @@ def at(moment: str | None) -> datetime | None:
 
 
 def feed_lines(files: Mapping[str, Iterable[str]]) -> list[dict]:
-    """Rows of ``feed_lines`` for files given by name, numbered in the order given."""
-    lines = [(name, text) for name, texts in files.items() for text in texts]
-    return [{"line_id": 3 * index, "file_name": name, "line_text": text} for index, (name, text) in enumerate(lines)]
+    """Rows of ``feed_lines`` for files given by name. The files take turns, as if they arrived at once."""
+    return [
+        {"line_id": line * len(files) + turn, "file_name": name, "line_text": text}
+        for turn, (name, texts) in enumerate(files.items())
+        for line, text in enumerate(texts)
+    ]
 
 
 def table(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFrame:
@@ -110,7 +113,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as database:
         for name in SCHEMAS:
-            database.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+            # Parquet statistics leave NaN out, and DuckDB would otherwise conclude that there is none.
+            database.sql(f"FROM read_parquet('{data_dir}/{name}.parquet', can_have_nan = true)").create_view(name)
         return database.sql(sql).to_arrow_table()
 
 

@@ -106,6 +106,7 @@ def test_website_keys_and_hosts(spark):
 
 
 def test_fields_are_split_strictly(spark):
+    # The badly quoted lines are made up for the test.
     long = 'x,""' * 50_000
     fields = {
         "a,,b,": ["a", "", "b", ""],

@@ -10,7 +10,12 @@ from tests.support import listing, rows_of, sample_dir, update, write_tables
 from toolscape.catalog import HIGHEST, STARTING
 from toolscape.plans.golden import golden_product_records
 from toolscape.plans.market import similar_tools
-from toolscape.plans.matching import category_spelling_fixes, name_variant_groups, near_duplicate_names, product_clusters
+from toolscape.plans.matching import (
+    category_spelling_fixes,
+    name_variant_groups,
+    near_duplicate_names,
+    product_clusters,
+)
 from toolscape.sources.parquet import read_table
 
 
@@ -38,6 +43,7 @@ def test_near_duplicates(spark, data_dir):
 
 
 def test_small_variants_of_a_category_point_to_the_large_one(spark, tmp_path):
+    # The misspellings are made up for the test.
     sizes = {"help-desk": 10, "Help Desk": 2, "helpdsk": 1, "help-disk": 3}
     sizes |= {"crm": 9, "CRM ": 1, "cry": 1, "-": 9, "": 1}
     categories = [category for category, size in sizes.items() for _ in range(size)] + [None]
@@ -78,6 +84,7 @@ def test_closest_competitors(spark, data_dir):
 
 
 def test_golden_records_join_what_belongs_together_and_nothing_else(either, tmp_path):
+    # These products, and their misspellings, are made up for the test.
     unrelated = {"category": "wallets", "starting": 77.0, "plans": 1, "features": 2}
     listings = [
         listing(1, "Acmee Desk", website="https://acme.example/help", vertical="business"),

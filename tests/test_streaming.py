@@ -65,6 +65,7 @@ def test_a_running_stream_warns_of_failed_rules_and_goes_on(spark, tmp_path, cap
 
 
 def test_each_delivered_file_lands_once(spark, tmp_path):
+    # The damage in two of these files is made up for the test.
     waves = [
         {"one.csv": [HEADER, "A", "A", "B", ",crm"], "narrow.csv": ["tool_name", "C"]},
         {"again.csv": [HEADER, "A", "A", "B", ",crm"], "bare.csv": [HEADER], "cut.csv": [HEADER, "D", '"E']},

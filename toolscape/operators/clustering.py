@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from toolscape.functions.aggregates import varies
+from toolscape.functions.binning import map_labels
 from toolscape.sources.scratch import materialize
 from toolscape.sources.tables import small_table
 
@@ -38,13 +39,17 @@ def k_means(points: DataFrame, axes: Sequence[str], k: int) -> tuple[DataFrame,
     a table of each segment's ``size`` and mean. ``points`` is read several times.
     """
     centres, segments = _settle(points, axes, _trained_centres(points, axes, k), k)
-    means = [f"mean_{axis}" for axis in axes]
-    numbered = [(number, *segment) for number, segment in enumerate(segments, start=1)]
-    schema = ", ".join(["segment int", "centre int", "size bigint", *(f"{mean} double" for mean in means)])
-    table = small_table(points.sparkSession, numbered, schema)
-    assigned = _assign(points, axes, centres).join(F.broadcast(table), "centre", "left")
-    distance = F.sqrt(_squared_distance(axes, means)).alias("distance")
-    return assigned.select(*points.columns, "segment", distance), table.drop("centre")
+    numbers = {summary.centre: number for number, summary in enumerate(segments, start=1)}
+    schema = ", ".join(["segment int", "size bigint", *(f"mean_{axis} double" for axis in axes)])
+    table = small_table(points.sparkSession, [(numbers[centre], *figures) for centre, *figures in segments], schema)
+    means = F.lit([list(summary[2:]) for summary in segments]).cast("array<array<double>>")
+    assigned = (
+        _assign(points, axes, centres)
+        .withColumn("segment", map_labels(F.col("centre"), numbers).cast("int"))
+        .withColumn("_mean", F.element_at(means, F.col("segment")))
+    )
+    distance = F.sqrt(_squared_distance(axes, [f"_mean[{index}]" for index in range(len(axes))]))
+    return assigned.select(*points.columns, "segment", distance.alias("distance")), table
 
 
 def _trained_centres(points: DataFrame, axes: Sequence[str], k: int) -> list[list[float]]:
