@@ -17,6 +17,7 @@ SETTINGS = {
     "odd": ("spark", odd_tables.everything),
     "odd-distributed": ("distributed", odd_tables.everything),
     "nothing-known": ("spark", odd_tables.nothing_known),
+    "extremes": ("spark", odd_tables.extremes),
     "empty": ("spark", dict),
 }
 

@@ -1,11 +1,12 @@
 """Small input tables full of edge cases. All rows, and the damage in the CSV lines, are made up for the tests."""
 
 import random
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from tests.support import HEADER, at, feed_lines, listing, update
 
 NAN = float("nan")
+LEAST, MOST = -(2**63), 2**63 - 1
 
 _CHOICES = {
     "category": ["crm"] * 6 + ["CRM", "chat", "chat", "wallets", "", "émoji 🚀", "ｗide", None],
@@ -153,3 +154,26 @@ def nothing_known() -> dict[str, list[dict]]:
         "price_bands": bands(),
         "orders": [{"o_orderkey": 1}],
     }
+
+
+def extremes() -> dict[str, list[dict]]:
+    """Ids and counts at the ends of 64 bits, huge and tiny prices, and clocks at the ends of the calendar."""
+    usual = [listing(n, f"Tool {n}", free=n % 2 == 0, starting=n * 9.0, rating=n % 5.0, features=n) for n in range(20)]
+    clocks = [datetime(1, 1, 2, tzinfo=UTC), datetime(1899, 12, 30, tzinfo=UTC), datetime(9999, 12, 31, tzinfo=UTC)]
+    return {
+        "listings": [
+            *usual,
+            listing(MOST, "Vast", features=MOST, plans=MOST, starting=1e100, highest=1e100),
+            listing(MOST - 1, "Vaster", features=MOST, plans=MOST),
+            listing(LEAST, "Void", features=LEAST, plans=LEAST, category="void", vertical="Crypto"),
+            listing(-5, "Tiny", starting=5e-324, highest=-1.0, rating=-0.0),
+        ],
+        "listing_updates": [
+            update(LEAST, "Tool 1", "01-01", features=MOST, plans=MOST),
+            update(MOST, "Tool 2", "02-01", features=MOST, plans=MOST),
+            update(9, "Void", "02-02"),
+            *(update(n, "Tool 3", None, "03-01") | {"observed_at": clock} for n, clock in enumerate(clocks)),
+        ],
+        "quality_rules": rules(),
+        "price_bands": bands(),
+    }

@@ -81,3 +81,16 @@ def test_each_delivered_file_lands_once(spark, tmp_path):
         ("narrow.csv", "missing_columns", 0, 0),
         ("one.csv", "loaded", 4, 2),
     ]
+
+
+def test_rolling_weeks_open_only_the_batches_that_hold_their_days(spark, tmp_path, monkeypatch):
+    opened, read = [], BatchTable.read
+    batches = [[update(1, "A", "01-01")], [update(2, "A", "02-01")], [], [update(3, "A", "02-07")]]
+    job, inbox = RollingCategories(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
+    monkeypatch.setattr(job._daily, "read", lambda ids: opened.append(list(ids)) or read(job._daily, ids))
+    for batch_id, rows in enumerate(batches):
+        BatchTable(spark, inbox).append(batch_id, table(spark, "listing_updates", rows))
+        job.start(read_feed(spark, inbox)).awaitTermination()
+    assert opened == [[0], [1], [2], [1, 2, 3]]
+    data_dir = write_tables(tmp_path / "data", listing_updates=sum(batches, []))
+    assert_same_rows(job.result(), run_sql(sql_for(stream_rolling_category), data_dir))

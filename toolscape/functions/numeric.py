@@ -41,6 +41,11 @@ def percent_of(part: Column, whole: Column) -> Column:
     return F.try_divide(part, whole) * 100
 
 
+def wide_count(count: Column) -> Column:
+    """A whole number in a type whose sums stay exact and cannot overflow, over any number of rows."""
+    return count.cast("decimal(38,0)")
+
+
 def clipped_spread(high: Column, low: Column) -> Column:
     """How far ``high`` lies above ``low``: 0 if it lies below, null if either is null."""
     return F.when(high < low, 0.0).otherwise(high - low)
@@ -72,4 +77,4 @@ def magnitude(value: Column, resolution: int = 1) -> Column:
     All doubles together fill about 1,420 times ``resolution`` cells, which makes this a grouping
     or join key of bounded cardinality that needs no look at the data.
     """
-    return F.rint(F.signum(value) * F.log1p(F.abs(value)) * resolution)
+    return F.rint(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * resolution)

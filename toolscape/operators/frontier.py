@@ -27,9 +27,11 @@ def pareto_frontier(df: DataFrame, by: Sequence[str], cost: str, score: str, cou
     lowest, highest = contenders.agg(F.min(count), F.max(count)).first()
     if lowest == highest:
         return lookup_join(df, contenders, point, "semi")
-    half = f"shiftright({count} - ({lowest}), _level)"
-    halved = contenders.withColumn("_level", F.explode(F.lit(list(range((highest - lowest).bit_length())))))
-    halved = halved.selectExpr("*", f"{half} DIV 2 AS _range", f"{half} % 2 = 1 AS _upper")
+    # Each level looks at one bit of the count. The last is its sign, which is set in the lower half.
+    sign_level = max(highest, ~lowest).bit_length()
+    half = f"(shiftright({count}, _level) + int(_level = {sign_level}))"
+    halved = contenders.withColumn("_level", F.explode(F.lit(list(range(sign_level + 1)))))
+    halved = halved.selectExpr("*", f"shiftright({half}, 1) AS _range", f"({half} & 1) = 1 AS _upper")
     upper = F.col("_upper")
     against_higher_counts = with_running(
         halved, [*by, "_level", "_range"], [cost, F.desc(count)], _best=max_before(F.when(upper, F.col(score)))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolscape.catalog import HIGHEST, STARTING
-from toolscape.functions.numeric import percent_of, round_half_even, round_statistic
+from toolscape.functions.numeric import percent_of, round_half_even, round_statistic, wide_count
 from toolscape.operators.columns import fill_constants, union_all, where_known
 from toolscape.operators.grouping import summarise
 from toolscape.operators.quantiles import exact_quantiles, of_column
@@ -78,10 +78,12 @@ class MartKeeper:
     def _advance(self, batch_id: int, parts: list[DataFrame]) -> None:
         stacked = union_all(parts)
         sums = (F.sum(name).alias(name) for name in stacked.columns if name not in self._mart.keys)
+        tally = stacked.groupBy(*self._mart.keys).agg(*sums).where(F.col("rows") != 0)
+        self._tallies.append(batch_id, tally, before_commit=self._publish)
+
+    def _publish(self, tally: DataFrame) -> None:
         with scratch_scope(self._spark):
-            tally = materialize(stacked.groupBy(*self._mart.keys).agg(*sums).where(F.col("rows") != 0))
             publish(self._mart.finish(tally), self._mart_path)
-            self._tallies.append(batch_id, tally)
 
 
 _MEDIAN_COLUMNS = (STARTING, HIGHEST, "rating")
@@ -93,7 +95,8 @@ def _category_parts(signed: DataFrame) -> DataFrame:
     Gaps that a median fills stay open in the tally, since any batch may move that median.
     """
     tools = with_price_features(fill_constants(signed, CONSTANT_FILLS), "is_freemium").withColumnRenamed("sign", "rows")
-    totals = tools.selectExpr(
+    widened = tools.withColumns({name: wide_count(F.col(name)) for name in ("features_count", "plan_count")})
+    totals = widened.selectExpr(
         "category",
         "vertical",
         "rows",
@@ -127,8 +130,8 @@ def _category_mart(tally: DataFrame) -> DataFrame:
         avg_rating=round_statistic(rating_sum / tools, 3),
         median_starting_price=of_column(STARTING, "median"),
         median_highest_price=median_highest,
-        avg_features=round_half_even(F.sum("features") / tools, 1),
-        avg_plan_count=round_half_even(F.sum("plans") / tools, 1),
+        avg_features=round_half_even(F.sum("features").cast("double") / tools, 1),
+        avg_plan_count=round_half_even(F.sum("plans").cast("double") / tools, 1),
         freemium_pct=round_half_even(percent_of(F.sum("freemium"), tools), 1),
         dominant_vertical=F.expr("min_by(vertical, struct(-tools, vertical)) FILTER (WHERE vertical IS NOT NULL)"),
     )

@@ -1,9 +1,10 @@
 """Tables that grow by numbered batches, so that repeating a batch after a failure changes nothing."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from toolscape.operators.columns import union_all
 from toolscape.operators.dedup import last_per_key
@@ -20,6 +21,7 @@ class BatchTable:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
+        self._schema: StructType | None = None
 
     def batch_ids(self) -> list[int]:
         names = self._folder.entries()
@@ -28,14 +30,20 @@ class BatchTable:
     def has(self, batch_id: int) -> bool:
         return self._batch(batch_id).exists()
 
-    def append(self, batch_id: int, rows: DataFrame) -> None:
-        """Store a batch, unless one with this number is stored already."""
+    def append(self, batch_id: int, rows: DataFrame, before_commit: Callable[[DataFrame], None] | None = None) -> None:
+        """Store a batch, unless one with this number is stored already.
+
+        ``before_commit`` gets the rows as written. If it raises, the batch is not stored.
+        """
         if self.has(batch_id):
             return
         with self._folder.temporary_child("_staging") as staging:
             staged = staging / "rows"
             rows.write.parquet(staged.path, compression="snappy")
+            if before_commit:
+                before_commit(self._folder.spark.read.schema(rows.schema).parquet(staged.path))
             staged.move_to(self._batch(batch_id))
+        self._schema = rows.schema
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -47,6 +55,8 @@ class BatchTable:
         if not chosen:
             raise FileNotFoundError(f"No batches at {self._folder.path}")
         reader = self._folder.spark.read.option("basePath", self._folder.path)
+        if self._schema:
+            reader = reader.schema(self._schema)
         return reader.parquet(*(self._batch(batch_id).path for batch_id in chosen))
 
     def _batch(self, batch_id: int) -> Folder:

@@ -9,7 +9,7 @@ from toolscape.catalog import COLUMN_TYPES
 from toolscape.operators.columns import nan_as_null
 from toolscape.plans.updates import MAX_DELAY_HOURS, delay_hours, split_by_arrival
 from toolscape.sources.batches import BatchTable
-from toolscape.sources.scratch import materialize, scratch_scope
+from toolscape.sources.scratch import scratch_path, scratch_scope
 from toolscape.sources.tables import load_unchanged
 
 FEED_TYPES = {"update_id": "bigint", "observed_at": "timestamp", "received_at": "timestamp", **COLUMN_TYPES}
@@ -26,6 +26,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    keeps_state = True
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -36,8 +37,16 @@ class StreamJob(ABC):
         return stream
 
     def land(self, batch: DataFrame) -> DataFrame:
-        """Compute a batch. That commits the query's state, so it must happen exactly once, even in a repeat."""
-        return materialize(batch)
+        """Make a batch safe to read any number of times.
+
+        Computing it commits the query's state, so that must happen exactly once, even in a repeat. It is
+        read back in the job's own session, because a stateful query's has adaptive execution off.
+        """
+        if not self.keeps_state:
+            return batch
+        path = scratch_path(self.spark)
+        batch.write.parquet(path)
+        return self.spark.read.schema(batch.schema).parquet(path)
 
     @abstractmethod
     def write(self, batch: DataFrame, batch_id: int) -> None:

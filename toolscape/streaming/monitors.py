@@ -1,9 +1,9 @@
 """Streams that watch the feed by day of observation: its quality, and each category's activity."""
 
 import logging
-from datetime import date, timedelta
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from toolscape.functions.dates import utc_day
@@ -52,16 +52,20 @@ class RollingCategories(StreamJob):
 
     A streaming aggregation cannot count distinct names exactly. So each batch is reduced to totals
     per day and name and stored, and the windows that it touches are recomputed from those totals.
+    A calendar notes the batch in which each day first came, so older batches are never opened. Days
+    are numbered from 1970, since a sender's clock may name one at the very end of Python's dates.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self._daily = BatchTable(spark, f"{folder}/daily_totals")
+        self._calendars = BatchTable(spark, f"{folder}/calendars")
         self._windows = KeyedTable(spark, f"{folder}/rolling_categories", ["window_start", "category"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         updates = timely_updates(where_known(stream, "category"))
-        return updates.select(utc_day("observed_at").alias("day"), "category", "tool_name", "rating", "free_plan")
+        day = F.unix_date(utc_day("observed_at"))
+        return updates.select(day.alias("day"), "category", "tool_name", "rating", "free_plan")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy("day", "category", "tool_name").agg(
@@ -71,17 +75,33 @@ class RollingCategories(StreamJob):
             F.count_if("free_plan").alias("free"),
         )
         self._daily.append(batch_id, totals)
-        starts = _spread(batch.agg(F.collect_set("day")).first()[0], -1)
-        windows = _window_figures(self._daily.read().where(F.col("day").isin(_spread(starts, 1))))
-        self._windows.put(batch_id, windows.where(F.col("window_start").isin(starts)))
+        calendar = self._extend_calendar(batch, batch_id)
+        starts = _spread((entry.day for entry in calendar if entry.last_batch == batch_id), -1)
+        needed = _spread(starts, 1)
+        oldest = min((entry.first_batch for entry in calendar if entry.day in needed), default=batch_id)
+        windows = _window_figures(self._daily.read(range(oldest, batch_id + 1)).where(_among("day", needed)))
+        self._windows.put(batch_id, windows.where(_among("unix_date(window_start)", starts)))
 
     def result(self) -> DataFrame:
         return self._windows.read()
 
+    def _extend_calendar(self, batch: DataFrame, batch_id: int) -> list[Row]:
+        """One row per day seen so far, with the first and the last batch that had updates of it."""
+        days = batch.selectExpr("day", f"{batch_id}L AS first_batch", f"{batch_id}L AS last_batch")
+        if batch_id > 0:
+            days = days.union(self._calendars.read([batch_id - 1]))
+        calendar = summarise(days, ["day"], first_batch=F.min("first_batch"), last_batch=F.max("last_batch"))
+        self._calendars.append(batch_id, calendar)
+        return self._calendars.read([batch_id]).collect()
 
-def _spread(days: list[date], direction: int) -> list[date]:
+
+def _spread(days: Iterable[int], direction: int) -> set[int]:
     """The days less than a window's length before, or after, any of the given ones."""
-    return sorted({day + timedelta(direction * step) for day in days for step in range(WINDOW_DAYS)})
+    return {day + direction * step for day in days for step in range(WINDOW_DAYS)}
+
+
+def _among(day: str, days: set[int]) -> str:
+    return f"{day} IN ({', '.join(map(str, days)) or 'NULL'})"
 
 
 def _window_figures(totals: DataFrame) -> DataFrame:
@@ -91,11 +111,11 @@ def _window_figures(totals: DataFrame) -> DataFrame:
     """
     amounts = {name: F.sum(name) for name in ("updates", "rated", "rating_sum", "free")}
     previous_day = F.lag("day").over(Window.partitionBy("category", "tool_name").orderBy("day"))
-    gapped = totals.withColumn("gap", F.least(F.datediff("day", previous_day), F.lit(WINDOW_DAYS)))
+    gapped = totals.withColumn("gap", F.least(F.col("day") - previous_day, F.lit(WINDOW_DAYS)))
     days = summarise(gapped, ["category", "day", "gap"], names=F.count("tool_name"), **amounts)
     windowed = days.withColumn("age", F.explode(F.lit(list(range(WINDOW_DAYS)))))
     return summarise(
-        windowed.withColumn("window_start", F.date_sub("day", "age")),
+        windowed.withColumn("window_start", F.date_from_unix_date(F.col("day") - F.col("age"))),
         ["window_start", "category"],
         update_count=amounts["updates"],
         tool_count=F.expr("sum(IF(age < gap, names, 0))"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolscape.catalog import STARTING
-from toolscape.functions.numeric import magnitude
+from toolscape.functions.numeric import magnitude, wide_count
 from toolscape.operators.columns import fill_constants, union_all, where_known
 from toolscape.operators.dedup import last_per_key
 from toolscape.operators.grouping import share_of_group, summarise
@@ -22,20 +22,21 @@ from toolscape.streaming.feed import StreamJob, replay
 def _pricing_parts(signed: DataFrame) -> DataFrame:
     """Prices are summed by magnitude, so that a huge one leaves no float error behind when it is replaced."""
     tools = with_pricing_tier(where_known(fill_constants(signed, CONSTANT_FILLS), "tool_name", "vertical"))
-    return tools.withColumn("magnitude", magnitude(F.col(STARTING))).selectExpr(
+    sign = F.col("sign")
+    return tools.select(
         "vertical",
         "pricing_tier",
-        "magnitude",
-        "sign AS rows",
-        "sign * features_count AS features",
-        f"sign * {STARTING} AS prices",
+        magnitude(F.col(STARTING)).alias("magnitude"),
+        sign.alias("rows"),
+        (sign * wide_count(F.col("features_count"))).alias("features"),
+        (sign * F.col(STARTING)).alias("prices"),
     )
 
 
 def _pricing_mart(tally: DataFrame) -> DataFrame:
     keys = ["vertical", "pricing_tier"]
     tools = F.sum("rows")
-    means = {"avg_features": F.sum("features") / tools, "avg_starting_price": F.sum("prices") / tools}
+    means = {"avg_features": F.sum("features").cast("double") / tools, "avg_starting_price": F.sum("prices") / tools}
     share = share_of_group("tool_count", ["vertical"]).alias("share_pct")
     return summarise(tally, keys, tool_count=tools, **means).select(*keys, "tool_count", share, *means)
 
@@ -48,6 +49,8 @@ LIVE_PRICING_MART = TalliedMart(
 class LivePricingMart(StreamJob):
     """Republishes each vertical's pricing tiers after every batch, starting from the given listings."""
 
+    keeps_state = False
+
     def __init__(self, spark: SparkSession, folder: str, listings: DataFrame):
         super().__init__(spark, folder)
         self._keeper = MartKeeper(spark, folder, LIVE_PRICING_MART)
@@ -69,6 +72,7 @@ class TierAlerts(StreamJob):
     """
 
     NEWNESS = ("observed_at", *ARRIVAL)
+    keeps_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
