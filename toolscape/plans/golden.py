@@ -1,25 +1,26 @@
 """One best record per product, across renamed, misspelt and relisted entries of catalogue and feed.
 
 Records with the same normalised name and web page form a *profile*. Two profiles are one product if
-their evidence reaches ``MATCH_SCORE``: an anchor (the same name, the same page, or names one typo
-apart) plus whatever else agrees. A shared name or page alone is not enough, so namesakes and
-products that only link to the same store front stay apart.
+they share an *anchor* (the same name, the same page, or names one typo apart) and their other values
+agree more than chance explains. So namesakes, and products that only link to the same store front,
+stay apart even if both are free and have three plans.
 
 Most records match no other. Those are never shuffled with their figures.
 """
 
+from collections.abc import Callable
 from functools import partial
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolscape.catalog import COLUMNS, HIGHEST, MAX_PRICE, MAX_RATING, STARTING, VERTICALS
+from toolscape.catalog import COLUMNS, HIGHEST, MAX_PRICE, MAX_RATING, NUMERIC_COLUMNS, STARTING, VERTICALS
 from toolscape.functions.binning import map_labels
 from toolscape.functions.text import name_key, website_key
 from toolscape.operators.columns import nan_as_null, union_all, where_known
 from toolscape.operators.components import connected_components, shared_values
 from toolscape.operators.joins import lookup_join
+from toolscape.operators.linkage import agreeing_links
 from toolscape.operators.typos import one_edit_pairs
 from toolscape.plans.matching import MIN_TYPO_LENGTH
 from toolscape.session import run_together
@@ -27,9 +28,9 @@ from toolscape.sources.parquet import publish
 from toolscape.sources.scratch import materialize, scratch_path, scratch_scope
 from toolscape.sources.tables import load_unchanged
 
-MATCH_SCORE = 6
-ANCHOR_POINTS = {"name": 4, "page": 4, "typo": 3}
-SUPPORT_POINTS = {"host": 3, "category": 1, STARTING: 1, "plan_count": 1, "features_count": 1}
+# The evidence that each anchor needs besides. Seven bits is a coincidence of one in 128.
+NEEDED_BITS = {"name": 7, "page": 7, "typo": 9}
+COMPARED_COLUMNS = ("category", *NUMERIC_COLUMNS)
 
 VOTED_COLUMNS = ("tool_name", "category", "vertical", "website")
 MEASURED_COLUMNS = tuple(name for name in COLUMNS if name not in VOTED_COLUMNS)
@@ -93,18 +94,32 @@ def _with_product(records: DataFrame) -> DataFrame:
     identity = ["name", "page"]
     grouped = lookup_join(records, shared_values(records, identity, "record"), identity)
     grouped = grouped.withColumn("node", F.coalesce("hub", "record"))
-    figures = [name for name in SUPPORT_POINTS if name in COLUMNS]
-    of_several = where_known(grouped, "hub").groupBy("node", *identity).agg(*map(_newest, figures))
-    of_one = grouped.where(F.isnull("hub")).select(of_several.columns)
-    profiles = materialize(of_several.union(of_one)).withColumn("host", F.substring_index("page", "/", 1))
-    searches = {anchor: partial(_supported_links, profiles, anchor) for anchor in ANCHOR_POINTS}
-    components = connected_components(union_all(run_together(records.sparkSession, searches).values()))
-    return lookup_join(grouped, components, ["node"]).withColumn("product", F.coalesce("label", "hub"))
+    profiles = materialize(_profiles(grouped)).withColumn("host", F.substring_index("page", "/", 1))
+    searches = {anchor: partial(_candidates, profiles, anchor) for anchor in NEEDED_BITS}
+    candidates = union_all(run_together(records.sparkSession, searches).values())
+    links = agreeing_links(candidates, profiles.select("host", "newest.*"), ["host", *COMPARED_COLUMNS])
+    return lookup_join(grouped, connected_components(links), ["node"]).withColumn("product", F.coalesce("label", "hub"))
 
 
-def _newest(column: str) -> Column:
+def _profiles(grouped: DataFrame) -> DataFrame:
+    """Each profile with its ``newest`` figures and, if it has several records, its ``oldest``.
+
+    After a renaming, it is the new name's oldest figures that resemble the old name's newest.
+    """
+    keys = ["node", "name", "page"]
+    ends = (
+        F.struct(*(_known_value(name, pick) for name in COMPARED_COLUMNS)).alias(end)
+        for end, pick in (("newest", F.max_by), ("oldest", F.min_by))
+    )
+    of_several = where_known(grouped, "hub").groupBy(*keys).agg(*ends)
+    of_one = grouped.where(F.isnull("hub")).select(*keys, F.struct(*COMPARED_COLUMNS).alias("newest"))
+    return union_all([of_several, of_one])
+
+
+def _known_value(column: str, pick: Callable) -> Column:
+    """A group's newest known value under ``max_by``, or its oldest under ``min_by``."""
     recency = F.when(F.isnotnull(column), F.struct("observed_at", "source", "source_id"))
-    return F.max_by(column, recency).alias(column)
+    return pick(column, recency).alias(column)
 
 
 def _blocks(profiles: DataFrame, anchor: str) -> DataFrame:
@@ -118,31 +133,16 @@ def _blocks(profiles: DataFrame, anchor: str) -> DataFrame:
     return lookup_join(profiles, names, ["name"], "inner")
 
 
-def _supported_links(profiles: DataFrame, anchor: str) -> DataFrame:
-    """Edges that connect every two profiles with this anchor whose evidence reaches the score.
-
-    Profiles that agree on one sufficient set of columns all match, so each is linked to the first of
-    them. That yields the same products as scoring all pairs, at a cost linear in a block's size.
-    """
-    proofs = (
-        f"IF({' AND '.join(f'isnotnull({name})' for name in columns)}, to_json(struct({', '.join(columns)})), NULL)"
-        for columns in _sufficient_support(anchor)
+def _candidates(profiles: DataFrame, anchor: str) -> DataFrame:
+    """One anchor's blocks, as ``agreeing_links`` takes them. A page implies its host, which so proves nothing."""
+    blocks = _blocks(profiles, anchor).withColumn("figures", F.explode(F.array("newest", "oldest")))
+    return where_known(blocks, "figures").select(
+        "node",
+        F.struct(F.lit(anchor).alias("anchor"), "block").alias("block"),
+        F.lit(NEEDED_BITS[anchor]).alias("needed_bits"),
+        "figures.*",
+        *([] if anchor == "page" else ["host"]),
     )
-    claims = _blocks(profiles, anchor).selectExpr("node", "block", f"explode(array({', '.join(proofs)})) AS proof")
-    claims, evidence = materialize(where_known(claims, "proof")), ["block", "proof"]
-    return lookup_join(claims, shared_values(claims, evidence, "node"), evidence, "inner").select("node", "hub")
-
-
-def _sufficient_support(anchor: str) -> list[tuple[str, ...]]:
-    """The smallest sets of agreeing columns that lift an anchor to the score. A page implies its host."""
-    columns = [name for name in SUPPORT_POINTS if (anchor, name) != ("page", "host")]
-    sufficient = []
-    for size in range(1, len(columns) + 1):
-        for chosen in combinations(columns, size):
-            score = ANCHOR_POINTS[anchor] + sum(SUPPORT_POINTS[name] for name in chosen)
-            if score >= MATCH_SCORE and not any(set(smaller) <= set(chosen) for smaller in sufficient):
-                sufficient.append(chosen)
-    return sufficient
 
 
 def _merge(matched: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def _merge(matched: DataFrame) -> DataFrame:
         F.count_if(F.col("source") == "catalog").alias("listing_count"),
         F.count_if(F.col("source") == "update").alias("update_count"),
         F.max("observed_at").alias("last_observed_at"),
-        *map(_newest, MEASURED_COLUMNS),
+        *(_known_value(name, F.max_by) for name in MEASURED_COLUMNS),
     )
     return products.join(_elected_texts(matched), "product", "left")
 
@@ -164,7 +164,7 @@ def _elected_texts(matched: DataFrame) -> DataFrame:
     ballots = matched.withColumn("votes", F.when(confirmed, 2).otherwise(1)).unpivot(
         ["product", "votes", "observed_at", "source_id"], list(VOTED_COLUMNS), "column", "text"
     )
-    standing = F.struct(F.sum("votes"), F.max("observed_at"), -F.min("source_id"), "text")
+    standing = F.struct(F.sum("votes"), F.max("observed_at"), F.bitwise_not(F.min("source_id")), "text")
     tallies = where_known(ballots, "text").groupBy("product", "column", "text").agg(standing.alias("standing"))
     winners = (F.max(F.when(F.col("column") == name, F.col("standing")))["text"].alias(name) for name in VOTED_COLUMNS)
     return tallies.groupBy("product").agg(*winners)
