@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, rows_of
 from toolscape.operators.columns import cast_types, require_columns
 from toolscape.operators.components import connected_components
 from toolscape.operators.dedup import first_per_key, last_per_key
+from toolscape.operators.differences import changed_rows
 from toolscape.operators.frontier import pareto_frontier
 from toolscape.operators.joins import find_rows, lookup_join
 from toolscape.operators.neighbours import nearest_neighbours
@@ -127,7 +128,7 @@ def test_all_one_edit_pairs_are_found_once(spark):
     assert found == [("g", *pair) for pair in combinations(sorted(texts), 2) if brute_force.one_edit_apart(*pair)]
 
 
-@pytest.mark.parametrize("counts", [[-3, 0, 1, 2, 7, 8, 1000], [5]])
+@pytest.mark.parametrize("counts", [[-3, 0, 1, 2, 7, 8, 1000], [5], [-1, 0], [-(2**63), -1, 0, 2**62, 2**63 - 1]])
 def test_frontier_agrees_with_comparing_all_pairs(either, dice, counts):
     def point() -> tuple:
         score, count = dice.randrange(6), dice.choice(counts)
@@ -162,3 +163,17 @@ def test_neighbours_are_exact_across_cells(either, dice):
 def test_frequent_values_are_found_among_many_rare_ones(spark):
     values = spark.range(50_000).selectExpr("CASE WHEN id % 900 = 0 THEN -1 WHEN id < 1000 THEN NULL ELSE id END AS v")
     assert rows_of(frequent_values(values, "v", 0.001)) == [(-1, 56, 49_002)]
+
+
+def test_changed_rows_name_their_columns_and_ignore_float_noise(spark):
+    def version(*rows):
+        return small_table(spark, rows, "k string, x double, t string")
+
+    before = version(("same", 0.3, None), ("gone", None, None), ("moved", 1.0, "a"), ("blanked", 0.0, "a"))
+    after = version(("same", 0.1 + 0.2, None), ("new", None, None), ("moved", 1.001, "b"), ("blanked", None, "a"))
+    assert rows_of(changed_rows(before, after, ["k"]).drop("before", "after")) == [
+        ("blanked", "changed", "x"),
+        ("gone", "removed", None),
+        ("moved", "changed", "x,t"),
+        ("new", "added", None),
+    ]

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 
 from tests.support import HEADER, failing, rows_of, write_files
-from toolscape.__main__ import main
+from toolscape.cli import main
 from toolscape.plans.exploration import explore
 from toolscape.plans.marts import MARTS
 from toolscape.plans.refresh import (

@@ -1,51 +1,8 @@
-"""Command line for the batch jobs: ``python -m toolscape <job> ...``."""
+"""Entry point for ``python -m toolscape`` and ``spark-submit``."""
 
-import argparse
-import logging
-from collections.abc import Sequence
-
-from toolscape.plans.exploration import explore
-from toolscape.plans.refresh import rebuild_marts, refresh_catalog, refresh_from_deliveries
-from toolscape.session import build_session
-
-_OUTPUT_HELP = "folder of the marts; the clean table lies in its parent"
-
-
-def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespace:
-    parser = argparse.ArgumentParser(prog="toolscape", description="Batch jobs on a catalogue of software products.")
-    parser.add_argument("--master", help="Spark master; leave out under spark-submit")
-    parser.add_argument("--log-level", default="INFO", choices=["INFO", "WARNING", "ERROR"])
-    jobs = parser.add_subparsers(required=True, metavar="job")
-
-    refresh = jobs.add_parser("refresh", help="from a catalogue CSV to the clean table and the marts")
-    refresh.add_argument("input_path", help="CSV file, or folder of CSV parts")
-    refresh.add_argument("output_dir", help=_OUTPUT_HELP)
-    refresh.add_argument("--skip-validation", action="store_true", help="check neither columns nor rules")
-    refresh.set_defaults(job=refresh_catalog)
-
-    deliveries = jobs.add_parser("deliveries", help="the same from a folder of deliveries, refusing damaged files")
-    deliveries.add_argument("folder", help="folder of delivered CSV files")
-    deliveries.add_argument("output_dir", help=_OUTPUT_HELP)
-    deliveries.set_defaults(job=refresh_from_deliveries)
-
-    marts = jobs.add_parser("marts", help="rebuild the marts from the stored clean table")
-    marts.add_argument("output_dir", help=_OUTPUT_HELP)
-    marts.set_defaults(job=rebuild_marts)
-
-    reports = jobs.add_parser("explore", help="write the table behind every chart")
-    reports.add_argument("marts_dir", help=_OUTPUT_HELP)
-    reports.add_argument("report_dir", help="folder for the report tables")
-    reports.set_defaults(job=explore)
-    return parser.parse_args(arguments)
-
-
-def main(arguments: Sequence[str] | None = None) -> None:
-    options = vars(parse_arguments(arguments))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("toolscape").setLevel(options.pop("log_level"))
-    job, master = options.pop("job"), options.pop("master")
-    job(build_session(master), **options)
+import sys
 
+from toolscape.cli import main
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolscape.catalog import COLUMN_TYPES, COLUMNS, HIGHEST, STARTING, TIER_EDGES, TIERS
+from toolscape.catalog import COLUMN_TYPES, COLUMNS, HIGHEST, NUMERIC_COLUMNS, STARTING, TIER_EDGES, TIERS
 from toolscape.functions.binning import map_labels
 from toolscape.functions.numeric import clipped_spread, finite_or_null, freemium_flag, guarded_ratio, log_price
 from toolscape.operators.columns import cast_types, fill_constants, nan_as_null, where_known
@@ -212,6 +212,28 @@ def imputation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def recoverable_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures that cleaning fills in although a dropped listing of the same name states them.
+
+    Each row shows the ``filled_value`` beside the first such listing's ``later_value``.
+    """
+    listings = load(spark, data_dir, "listings").select("listing_id", "tool_name", "category", *NUMERIC_COLUMNS)
+
+    def first_stated(name: str) -> Column:
+        stated = F.expr(f"struct(listing_id AS later_listing_id, double({name}) AS later_value)")
+        return F.min(F.when(F.isnotnull(name), stated))
+
+    firsts = {f"first_{name}": first_stated(name) for name in NUMERIC_COLUMNS}
+    # Keeping only what comes from another listing leaves these columns almost empty on disk.
+    from_later = {first: F.expr(f"IF({first}.later_listing_id > listing_id, {first}, NULL)") for first in firsts}
+    tools = materialize(first_per_key(listings, ["tool_name"], ["listing_id"], **firsts).withColumns(from_later))
+    cells = ", ".join(f"'{name}', double({name}), first_{name}" for name in NUMERIC_COLUMNS)
+    gaps = fill_gaps(tools).selectExpr(
+        "listing_id", "tool_name", f"stack({len(firsts)}, {cells}) AS (column_name, filled_value, later)"
+    )
+    return where_known(gaps, "tool_name", "later").select("*", "later.*").drop("later")
+
+
 def tiers_within_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool's rating and feature tier among the tools of its own category."""
     tools = load_filled_tools(spark, data_dir, ["listing_id", "category", *TIER_COLUMNS.values()])

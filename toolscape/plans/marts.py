@@ -4,6 +4,8 @@
 holds each mart's order, since a Parquet folder has none of its own.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from toolscape.functions.numeric import round_half_even, round_statistic
 from toolscape.operators.grouping import Median, dominant_value, share_of_group, summarise
 from toolscape.operators.ranking import with_position
 from toolscape.plans.cleaning import load_counted_tools, with_price_features
+from toolscape.session import run_together
 
 CATEGORY_INPUTS = tuple(name for name in COLUMNS if name != "website")
 PRICING_INPUTS = ("tool_name", "vertical", STARTING, "rating", "features_count")
@@ -92,6 +95,12 @@ def features_mart(clean: DataFrame) -> DataFrame:
 
 # The marts by table name, in the order of publishing.
 MARTS = {"mart_category": category_mart, "mart_pricing": pricing_mart, "mart_features": features_mart}
+MART_KEYS = {"mart_category": ["category"], "mart_pricing": ["vertical", "pricing_tier"], "mart_features": ["category"]}
+
+
+def build_all_marts(clean: DataFrame) -> dict[str, DataFrame]:
+    """The three marts by table name, computed side by side."""
+    return run_together(clean.sparkSession, {name: partial(build, clean) for name, build in MARTS.items()})
 
 
 def mart_category(spark: SparkSession, data_dir: str) -> DataFrame:

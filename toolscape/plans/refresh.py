@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from toolscape.catalog import COLUMN_TYPES, COLUMNS
-from toolscape.operators.columns import union_all
+from toolscape.operators.columns import require_columns, union_all
 from toolscape.operators.expectations import Verdict
-from toolscape.plans.cleaning import clean_catalog, clean_listings
+from toolscape.plans.cleaning import FEATURES, clean_catalog, clean_listings
 from toolscape.plans.deliveries import read_deliveries
-from toolscape.plans.marts import MARTS
+from toolscape.plans.marts import build_all_marts
 from toolscape.plans.quality import validate
 from toolscape.plans.reports import headline_figures, largest_categories, tier_totals
 from toolscape.session import run_together
@@ -82,24 +82,34 @@ def mart_path(output_dir: str, name: str) -> str:
     return f"{output_dir}/{name}.parquet"
 
 
-def read_catalog_csv(spark: SparkSession, path: str, **extra_types: str) -> DataFrame:
+def read_catalog_csv(spark: SparkSession, path: str, /, **extra_types: str) -> DataFrame:
     """The listings of a catalogue CSV, with their place in the input as ``listing_id``.
 
     Columns beyond the catalogue's are kept if they are named, as in ``currency="string"``.
     """
+    taken = {"listing_id", *COLUMNS, *FEATURES} & {name.lower() for name in extra_types}
+    if taken:
+        raise ValueError(f"The clean table has these columns already: {', '.join(sorted(taken))}")
     return read_csv(spark, path, COLUMN_TYPES | extra_types).withColumnRenamed("line_id", "listing_id")
 
 
 def refresh_catalog(
-    spark: SparkSession, input_path: str, output_dir: str, skip_validation: bool = False, write: Writer = publish
+    spark: SparkSession,
+    input_path: str,
+    output_dir: str,
+    skip_validation: bool = False,
+    write: Writer = publish,
+    extra_types: Mapping[str, str] | None = None,
 ) -> Refresh:
     """Run the whole job on a catalogue CSV.
 
     A missing or unparsable input, or a missing column, fails before anything is written; failed
     rules only warn. ``skip_validation`` leaves out the column check as well as the rules.
+    ``extra_types`` names further columns to carry into the clean table, with their types.
     """
     with scratch_scope(spark):
-        return refresh_listings(read_catalog_csv(spark, input_path), output_dir, skip_validation, write)
+        listings = read_catalog_csv(spark, input_path, **extra_types or {})
+        return refresh_listings(listings, output_dir, skip_validation, write)
 
 
 def refresh_from_deliveries(
@@ -118,17 +128,26 @@ def refresh_listings(
     """Run the job on typed listings, whose ``listing_id`` decides which repeat of a name is first."""
     started = time.monotonic()
     spark = listings.sparkSession
-    verdict = None if skip_validation else validate(listings)
-    with scratch_scope(spark):
-        clean = write(clean_listings(listings), clean_path(spark, output_dir))
-    marts = _publish_marts(clean.rows, output_dir, write)
-    summaries = {
-        "raw_rows": listings.count,
-        "headline": headline_figures(clean.rows).first,
-        "top_categories": largest_categories(marts["mart_category"].rows).where("in_summary").collect,
-        "tier_totals": tier_totals(marts["mart_pricing"].rows).collect,
+    if not skip_validation:
+        require_columns(listings, COLUMNS)
+
+    def publish_clean() -> Published:
+        with scratch_scope(spark):
+            return write(clean_listings(listings), clean_path(spark, output_dir))
+
+    # Rules only warn, so cleaning need not wait for them. Each stage's jobs read one table side by side.
+    log.info("Cleaning the listings")
+    verdict = partial(validate, listings) if not skip_validation else lambda: None
+    parts = run_together(spark, {"raw_rows": listings.count, "verdict": verdict, "clean": publish_clean})
+    log.info("Building the marts")
+    clean = parts["clean"].rows
+    from_clean = {"marts": partial(_publish_marts, clean, output_dir, write), "headline": headline_figures(clean).first}
+    parts |= run_together(spark, from_clean)
+    from_marts = {
+        "top_categories": largest_categories(parts["marts"]["mart_category"].rows).where("in_summary").collect,
+        "tier_totals": tier_totals(parts["marts"]["mart_pricing"].rows).collect,
     }
-    refresh = Refresh(verdict=verdict, clean=clean, marts=marts, **run_together(spark, summaries))
+    refresh = Refresh(**parts, **run_together(spark, from_marts))
     refresh.log()
     log.info("Refreshed in %.1f s", time.monotonic() - started)
     return refresh
@@ -141,7 +160,7 @@ def rebuild_marts(spark: SparkSession, output_dir: str) -> dict[str, Published]:
 
 def _publish_marts(clean: DataFrame, output_dir: str, write: Writer) -> dict[str, Published]:
     with scratch_scope(clean.sparkSession):
-        marts = run_together(clean.sparkSession, {name: partial(build, clean) for name, build in MARTS.items()})
+        marts = build_all_marts(clean)
         return {name: write(mart.orderBy("sort_no"), mart_path(output_dir, name)) for name, mart in marts.items()}
 
 

@@ -1,9 +1,4 @@
-WITH ${raw}, ${tools},
-hosted AS (
-    SELECT *, string_split_regex(
-        regexp_replace(regexp_replace(trim(lower(website), ' '), '^https?://', ''), '^www\.', ''), '[/?#:]')[1] AS host
-    FROM tools
-)
+WITH ${raw}, ${tools}, ${hosted}
 SELECT host, count(*) AS tool_count, count(DISTINCT category) AS category_count,
     count(*) FILTER (free_plan) AS free_plan_count, avg(rating) AS avg_rating,
     first(vertical ORDER BY votes DESC, vertical) AS dominant_vertical

@@ -16,6 +16,7 @@ from toolscape.operators.columns import fill_constants, nan_as_null, union_all,
 from toolscape.operators.dedup import last_per_key
 from toolscape.operators.grouping import Median, share_of_group, summarise
 from toolscape.operators.history import versions
+from toolscape.operators.joins import lookup_join
 from toolscape.operators.quantiles import exact_quantiles
 from toolscape.operators.statistics import distribution_distance
 from toolscape.plans.cleaning import CONSTANT_FILLS, load_tools
@@ -49,6 +50,12 @@ def load_updates(spark: SparkSession, data_dir: str, columns: Sequence[str]) ->
     return usable_updates(load_unchanged(spark, data_dir, "listing_updates")).select("tool_name", *RECENCY, *columns)
 
 
+def with_latest_updates(tools: DataFrame, updates: DataFrame) -> DataFrame:
+    """The tools, with each name's latest usable update replacing its row or adding one."""
+    latest = materialize(last_per_key(updates, ["tool_name"], RECENCY).select(tools.columns))
+    return lookup_join(tools, latest.select("tool_name"), ["tool_name"], "anti").unionByName(latest)
+
+
 def split_by_arrival(updates: DataFrame, batches: int) -> list[DataFrame]:
     """Cut a stored feed into batches that cover equal spans of ``received_at``, the earliest first."""
     micros = F.unix_micros("received_at")
@@ -120,6 +127,31 @@ def monthly_pricing_snapshots(
     return spark.read.schema(snapshots.schema).parquet(path).select(*SNAPSHOT_COLUMNS)
 
 
+def monthly_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each vertical's paid products were repriced in each month, like for like.
+
+    A product's last known starting price of the month is compared with the one before, if both are
+    positive. ``price_ratio`` is the geometric mean of those ratios (a Jevons index). Unlike a median
+    price, it does not move when cheap or dear products merely enter the market.
+    """
+    updates = where_known(load_updates(spark, data_dir, ["vertical", STARTING]), STARTING)
+    dated = updates.withColumn("month_start", utc_month("observed_at"))
+    monthly = last_per_key(dated, ["tool_name", "month_start"], RECENCY).drop(*RECENCY)
+    tools = where_known(load_tools(spark, data_dir, ["tool_name", STARTING]), "tool_name")
+    price, earlier = F.col(STARTING), F.col("earlier")
+    # A name has at most one price per month, however often it was sighted.
+    previous = F.lag(price).over(Window.partitionBy("tool_name").orderBy("month_start"))
+    prices = union_all([tools.where(price > 0), monthly]).withColumn("earlier", previous)
+    return summarise(
+        prices.where((price > 0) & (earlier > 0)),
+        ["month_start", "vertical"],
+        tool_count=F.count("*"),
+        raised_count=F.count_if(price > earlier),
+        lowered_count=F.count_if(price < earlier),
+        price_ratio=F.exp(F.avg(F.log(price) - F.log(earlier))),
+    )
+
+
 def update_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each week's prices, ratings and counts lie from the catalogue's, with one vote per product."""
     updates = load_updates(spark, data_dir, NUMERIC_COLUMNS).withColumn("week_start", utc_week("observed_at"))

@@ -4,6 +4,7 @@ Most functions take a table of lines (``line_id``, ``file_name``, ``line_text``)
 from a folder, a stream or an archive table. ``types`` maps the wanted columns to their Spark types.
 """
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
@@ -18,6 +19,9 @@ from toolscape.operators.joins import lookup_join
 from toolscape.sources.lines import join_quoted_breaks, read_lines
 from toolscape.sources.scratch import Stored, materialize, store
 
+# The columns that parsing works with, and that a wanted column would therefore overwrite.
+_OWN_COLUMNS = ("line_id", "file_name", "line_text", "header_id", "reason")
+
 
 @dataclass(frozen=True)
 class Screened:
@@ -33,6 +37,9 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     Quoted fields may hold line breaks. Wanted columns that the input lacks are left out. A missing
     path raises ``FileNotFoundError``, and any record that cannot be read ``ValueError``.
     """
+    for name in types:
+        if name.lower() in _OWN_COLUMNS or not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
+            raise ValueError(f"Cannot read a column named {name!r}")
     lines = join_quoted_breaks(read_lines(spark, path))
     headers = store(where_known(read_headers(lines), "header_id"))
     readable, *found = headers.rows.agg(

@@ -5,6 +5,7 @@ and has a size that can be checked before a broadcast.
 """
 
 import atexit
+import logging
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -19,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from toolscape.limits import small_table_bytes
 from toolscape.sources.files import Folder
 
+log = logging.getLogger(__name__)
+
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 _process_folders: dict[str, Folder] = {}
 _until_exit = ExitStack()
@@ -45,7 +48,9 @@ def store(df: DataFrame) -> Stored:
     spark = df.sparkSession
     path = scratch_path(spark)
     df.write.parquet(path)
-    return Stored(spark.read.schema(df.schema).parquet(path), Folder(spark, path).byte_count())
+    stored = Stored(spark.read.schema(df.schema).parquet(path), Folder(spark, path).byte_count())
+    log.debug("Stored %d bytes of %s at %s", stored.byte_count, df.columns, path)
+    return stored
 
 
 def materialize(df: DataFrame) -> DataFrame:

@@ -18,7 +18,12 @@ def load_unchanged(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table in which null is the only mark of a missing value."""
-    return nan_as_null(load_unchanged(spark, data_dir, name))
+    return read_input(spark, f"{data_dir}/{name}.parquet")
+
+
+def read_input(spark: SparkSession, path: str) -> DataFrame:
+    """The same for a table at any path."""
+    return nan_as_null(read_table(spark, path))
 
 
 def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
