@@ -117,7 +117,7 @@ def test_fields_are_split_strictly(spark):
         '"closed"x,b': None,
         'a,"b""': None,
     }
-    assert_maps(spark, "string", lambda line: F.transform(csv_fields.split_fields(line), csv_fields.unquote), fields)
+    assert_maps(spark, "string", csv_fields.split_fields, fields)
 
 
 @pytest.mark.parametrize(

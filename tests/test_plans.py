@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import sample_dir
+from toolscape.catalog import COLUMN_TYPES
 from toolscape.limits import reads_only_small_tables
 from toolscape.operators.grouping import Median, summarise
 from toolscape.operators.joins import lookup_join
@@ -16,12 +17,14 @@ from toolscape.operators.ranking import sum_before, top_per_group, with_running
 from toolscape.plans.cleaning import clean_listings, load_tools
 from toolscape.plans.steps import range_results
 from toolscape.plans.updates import split_by_arrival
+from toolscape.sources.csv import parse_records, read_headers
+from toolscape.sources.scratch import store
 from toolscape.sources.tables import load
 
 
-def plan(df: DataFrame) -> str:
+def plan(df: DataFrame, mode: str = "formatted") -> str:
     with redirect_stdout(io.StringIO()) as printed:
-        df.explain("formatted")
+        df.explain(mode)
     return printed.getvalue()
 
 
@@ -79,3 +82,11 @@ def test_top_lists_are_cut_before_the_shuffle(spark, tables):
 def test_feed_batches_are_filtered_in_the_scan(spark, tables):
     first, _ = split_by_arrival(load(spark, tables, "listing_updates"), 2)
     assert re.search(r"PushedFilters: .*LessThan\(received_at", plan(first))
+
+
+def test_csv_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark, tables):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    lines = load(session, tables, "feed_lines")
+    code = plan(parse_records(lines, store(read_headers(lines)), COLUMN_TYPES), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     # One refresh generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # The JVM never compiles a longer method, so such a stage is faster when it runs operator by operator.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording the Python call site of every Column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

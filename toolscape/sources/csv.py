@@ -10,10 +10,10 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from toolscape.functions.csv_fields import null_if_token, read_value, split_fields, unquote
+from toolscape.functions.csv_fields import ends_inside_quotes, null_if_token, read_value, split_fields
 from toolscape.operators.columns import where_known
 from toolscape.operators.joins import lookup_join
 from toolscape.sources.lines import join_quoted_breaks, read_lines
@@ -40,11 +40,12 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     for name in types:
         if name.lower() in _OWN_COLUMNS or not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
             raise ValueError(f"Cannot read a column named {name!r}")
-    lines = join_quoted_breaks(read_lines(spark, path))
-    headers = store(where_known(read_headers(lines), "header_id"))
-    readable, *found = headers.rows.agg(
-        F.bool_and(F.size("names") > 0), *(F.bool_and(F.array_contains("names", name)) for name in types)
-    ).first()
+    numbered = read_lines(spark, path)
+    lines = numbered.select("line_id", "file_name", "line_text")
+    headers, (runs_on, readable, *found) = _inspect(lines, types)
+    if runs_on:
+        lines = join_quoted_breaks(numbered)
+        headers, (_, readable, *found) = _inspect(lines, types)
     if not readable:
         raise ValueError(f"Cannot parse {path}: no readable header")
     present = {name: kind for (name, kind), everywhere in zip(types.items(), found) if everywhere}
@@ -55,17 +56,26 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFr
     return records.select("line_id", *present)
 
 
-def read_headers(lines: DataFrame) -> DataFrame:
+def _inspect(lines: DataFrame, types: Mapping[str, str]) -> tuple[Stored, Row]:
+    """From one scan: the headers, and whether a line ends inside quotes, all are readable, and all have each name."""
+    runs_on = F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("runs_on")
+    headers = store(where_known(read_headers(lines, runs_on), "header_id"))
+    everywhere = (F.bool_and(F.array_contains("names", name)) for name in types)
+    return headers, headers.rows.agg(F.bool_or("runs_on"), F.bool_and(F.size("names") > 0), *everywhere).first()
+
+
+def read_headers(lines: DataFrame, *aggregates: Column) -> DataFrame:
     """Per file: its first non-empty line as ``header_id`` and ``names``, and its ``record_count``.
 
-    A header that is absent or badly quoted has no names.
+    A header that is absent or badly quoted has no names. Further ``aggregates`` share the scan.
     """
     filled_id = F.when(F.col("line_text") != "", F.col("line_id"))
     header = F.regexp_replace(F.min_by("line_text", filled_id), r"\A\x{FEFF}", "")
     return lines.groupBy("file_name").agg(
         F.min(filled_id).alias("header_id"),
-        F.coalesce(F.transform(split_fields(header), unquote), F.array()).alias("names"),
+        F.coalesce(split_fields(header), F.array()).alias("names"),
         F.greatest(F.count(filled_id) - 1, F.lit(0)).alias("record_count"),
+        *aggregates,
     )
 
 
@@ -92,7 +102,7 @@ def parse_records(lines: DataFrame, headers: Stored, types: Mapping[str, str]) -
         lookup_join(lines, headers.narrowed(layouts), ["file_name"], "inner")
         .where("line_id > header_id AND line_text != ''")
         .withColumn("_fields", split_fields(F.col("line_text")))
-        .withColumns({f"_text_{name}": unquote(field) for name, field in fields.items()})
+        .withColumns({f"_text_{name}": field for name, field in fields.items()})
         .withColumns({f"_text_{name}": null_if_token(F.col(f"_text_{name}")) for name in types})
         .withColumns({name: read_value(F.col(f"_text_{name}"), kind) for name, kind in types.items()})
     )

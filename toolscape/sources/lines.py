@@ -74,15 +74,11 @@ def join_quoted_breaks(lines: DataFrame) -> DataFrame:
     assumptions, and one row per slice then settles which of them holds.
     """
     text = F.col("line_text")
-    opens = text.contains('"') & ends_inside_quotes(text)
-    if lines.where(opens).count() == 0:
-        return lines.select("line_id", "file_name", "line_text")
-
     slice_key = ["file_name", "_slice"]
     stepped = lines.withColumns(
         {
             "_slice": F.expr(f"line_id DIV {max_task_rows(lines.sparkSession)}"),
-            "_from_outside": opens,
+            "_from_outside": ends_inside_quotes(text),
             "_from_inside": ends_inside_quotes(F.concat(F.lit('"'), text)),
         }
     )
