@@ -1,8 +1,10 @@
 """Helpers that build small tables and compare results."""
 
+import io
 import math
 import os
 from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -109,6 +111,12 @@ def write_tables(folder: Path, **tables: Iterable[dict]) -> str:
     return str(folder)
 
 
+def plan(df: DataFrame, mode: str = "formatted") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain(mode)
+    return printed.getvalue()
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as database:

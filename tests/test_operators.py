@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, plan, rows_of
+from toolscape.limits import SMALL_TABLE_BYTES
+from toolscape.operators import quantiles
 from toolscape.operators.columns import cast_types, require_columns
 from toolscape.operators.components import connected_components
-from toolscape.operators.dedup import first_per_key, last_per_key
+from toolscape.operators.dedup import first_per_key, last_per_key, thin_copies
 from toolscape.operators.differences import changed_rows
 from toolscape.operators.frontier import pareto_frontier
 from toolscape.operators.joins import find_rows, lookup_join
@@ -50,6 +52,13 @@ def test_deduplication_keeps_whole_rows_and_a_null_key(spark):
     assert rows_of(last_per_key(rows, ["k"], ["id"])) == [(3, "a", "z"), (4, None, "x")]
 
 
+def test_a_flood_of_copies_is_thinned_and_no_row_is_lost(spark):
+    rows = spark.range(3000, numPartitions=2).selectExpr("IF(id % 3 = 0, -1, id) AS id").selectExpr("id", "-id AS v")
+    thinned = thin_copies(rows, "id")
+    assert thinned.where("id = -1").count() == 2
+    assert_same_rows(thinned.distinct(), rows.distinct())
+
+
 def test_quantiles_agree_with_numpy(either, dice):
     groups = {
         "narrow": [1e9 + dice.random() * 1e-3 for _ in range(500)] + [1e9 + 5],
@@ -67,6 +76,15 @@ def test_quantiles_agree_with_numpy(either, dice):
     }
 
 
+def test_prices_in_cents_settle_in_one_pass(distributed, dice, monkeypatch):
+    passes = []
+    monkeypatch.setattr(quantiles, "store", lambda spans: passes.append(spans) or store(spans))
+    prices = [dice.randrange(99_900, 100_000) / 100 for _ in range(300)]
+    found = exact_quantiles(small_table(distributed, list(zip(prices)), "x double"), [], ["x"], PROBABILITIES).first()
+    assert found[2:] == pytest.approx(tuple(np.quantile(prices, list(PROBABILITIES.values()))), rel=1e-14)
+    assert len(passes) == 1
+
+
 def test_weights_stand_for_repeated_rows(either, dice):
     rows = [(dice.random(), dice.randrange(1, 9)) for _ in range(40)]
     found = exact_quantiles(small_table(either, rows, "x double, n bigint"), [], ["x"], PROBABILITIES, "n").first()
@@ -101,6 +119,19 @@ def test_lookups_agree_with_a_plain_join(either, dice, how, match_nulls):
     assert_same_rows(lookup_join(rows, lookup, ["k"], how, match_nulls), rows.join(lookup, equal, how).drop(lookup.k))
 
 
+@pytest.mark.parametrize(("how", "match_nulls"), [("left", False), ("inner", True), ("semi", True), ("anti", False)])
+def test_hot_rows_stay_in_place_when_only_their_part_of_the_lookup_is_small(spark, how, match_nulls):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES, 20_000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = session.range(20_000).selectExpr("IF(id % 10 = 0, id, nullif(-(id % 3), -2)) AS k", "id AS n")
+    lookup = session.range(10_000, numPartitions=1).selectExpr("int(nullif(id, 1)) AS k", "md5(string(id)) AS v")
+    joined = lookup_join(rows, lookup, ["k"], how, match_nulls)
+    equal = rows.k.eqNullSafe(lookup.k) if match_nulls else rows.k == lookup.k
+    assert_same_rows(joined, rows.join(lookup, equal, how).drop(lookup.k))
+    assert "BroadcastHashJoin" in plan(joined) and "SortMergeJoin" in plan(joined)
+
+
 def test_exactly_the_wanted_rows_are_found(either):
     rows = either.range(5000).selectExpr("nullif(string(id), '0') AS k", "id AS n")
     wanted = store(rows.where("n % 7 = 0").select("k"))

@@ -1,14 +1,12 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import sample_dir
+from tests.support import plan, sample_dir
 from toolscape.catalog import COLUMN_TYPES
 from toolscape.limits import reads_only_small_tables
 from toolscape.operators.grouping import Median, summarise
@@ -22,12 +20,6 @@ from toolscape.sources.scratch import store
 from toolscape.sources.tables import load
 
 
-def plan(df: DataFrame, mode: str = "formatted") -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        df.explain(mode)
-    return printed.getvalue()
-
-
 def shuffles(df: DataFrame) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan(df), re.MULTILINE))
 
@@ -68,6 +60,16 @@ def test_only_small_lookups_are_broadcast(spark, distributed):
     assert "Broadcast" not in plan(lookup_join(distributed.range(9), distributed.range(3), ["id"]))
 
 
+def test_a_salted_lookup_still_reads_only_the_columns_in_use(distributed, tables):
+    listings = load(distributed, tables, "listings")
+    joined = lookup_join(listings, listings.groupBy("category").count(), ["category"])
+    assert "ReadSchema: struct<category:string,rating:double>" in plan(joined.select("rating", "count"))
+
+
+def test_headers_are_found_without_sorting_the_lines(spark, tables):
+    assert "Sort" not in plan(read_headers(load(spark, tables, "feed_lines")))
+
+
 def test_running_totals_sort_slices_and_not_whole_groups(distributed):
     rows = distributed.range(100).withColumn("key", F.lit("hot"))
     described = plan(with_running(rows, ["key"], ["id"], total=sum_before("id")))

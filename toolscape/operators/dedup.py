@@ -4,8 +4,10 @@ These are aggregations and not windows, so each task sends one row per key into
 often the key repeats. Null is a key like any other. The remaining columns break a tie in the order.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,6 +22,21 @@ def last_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str], **tot
     return _one_per_key(df, keys, order, F.max, totals)
 
 
+def thin_copies(df: DataFrame, row_id: str) -> DataFrame:
+    """Drop the copies of a row that lie near it, without a shuffle. Copies share a non-null numeric ``row_id``.
+
+    On a stream, ``dropDuplicates`` combines nothing before its shuffle, so a flood of one message would
+    fall on one task. This leaves one copy per Arrow batch, which is one in thousands.
+    """
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch[row_id].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    return df.mapInArrow(thin, df.schema)
+
+
 def _one_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], pick: Callable, totals: dict[str, Column]
 ) -> DataFrame:

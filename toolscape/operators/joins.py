@@ -1,32 +1,48 @@
 """Join a large table, whose keys may be heavily skewed, to a lookup of unknown size."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toolscape.limits import small_table_bytes
 from toolscape.sources.scratch import Stored, store
 
-_HOT_KEY_SHARE = 0.001
+# A key is hot if it holds more than one row in this many, so there are never more hot keys than this.
+_MAX_HOT_KEYS = 2000
+# A frequent-items sketch of this size miscounts by under a quarter of a hot key's least share.
+_KEYS_TRACKED = 20_000
 _MAX_SALTS = 1024
 # A Bloom filter of 2^21 words of 64 bits passes about 1% of other keys when it holds ten million.
 _BLOOM_WORD_BITS = 21
 
 
 def lookup_join(
-    df: DataFrame, lookup: DataFrame | Stored, keys: Sequence[str], how: str = "left", match_nulls: bool = False
+    df: DataFrame,
+    lookup: DataFrame | Stored,
+    keys: Sequence[str],
+    how: str = "left",
+    match_nulls: bool = False,
+    headroom: int = 1,
 ) -> DataFrame:
     """Equi-join ``df`` to a lookup that has few rows per key, keeping ``df``'s columns first.
 
-    The lookup is written and measured unless that is done already. A small one is broadcast, so
-    ``df`` is not shuffled at all. Beyond that, the keys that are hot in ``df`` are salted.
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``.
+    The lookup is written and measured unless that is done already. Up to ``headroom`` times the size
+    of a small table it is broadcast, so ``df`` is not shuffled at all. Beyond that ``df`` is read more
+    than once: if its hot keys hold most of its rows, their part of the lookup is measured and broadcast
+    and only the long tail is shuffled; otherwise they are salted. ``how`` is left, inner, semi or anti.
     """
+    join = partial(_join, how=how, match_nulls=match_nulls)
     stored = lookup if isinstance(lookup, Stored) else store(lookup)
-    if stored.is_small:
-        return _join(df, F.broadcast(stored.rows), keys, how, match_nulls)
-    salted, copies = _salt_hot_keys(df, stored.rows, keys)
-    return _join(salted, copies, [*keys, "_salt"], how, match_nulls).drop("_salt")
+    if stored.byte_count <= headroom * small_table_bytes(stored.rows.sparkSession):
+        return join(df, F.broadcast(stored.rows), keys)
+    is_hot, mostly_hot = _hot_keys(df, keys)
+    if mostly_hot and (head := store(stored.rows.where(is_hot))).is_small:
+        in_place = join(df.where(is_hot), F.broadcast(head.rows), keys)
+        return in_place.unionByName(join(df.where(~is_hot), stored.rows, keys))
+    salted, copies = _salt(df, stored.rows, is_hot)
+    return join(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def find_rows(df: DataFrame, wanted: Stored, keys: Sequence[str]) -> DataFrame:
@@ -57,15 +73,21 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, matc
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
-def _salt_hot_keys(df: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Spread each hot key's rows over many salts, and copy only its lookup rows to all of them."""
+def _hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[Column, bool]:
+    """A test for the keys that are hot in ``df``, and whether they hold over half of its rows."""
     types = dict(df.dtypes)
     key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)})"
-    # The frequent-items sketch holds at most 1 / share hashes and misses no key above that share.
-    hot_hashes = df.selectExpr(f"{key_hash} AS key").freqItems(["key"], _HOT_KEY_SHARE).first()[0]
+    total, frequent = df.selectExpr("count(*)", f"approx_top_k({key_hash}, {_MAX_HOT_KEYS}, {_KEYS_TRACKED})").first()
+    hot = {digest: rows for digest, rows in frequent if rows * _MAX_HOT_KEYS > total}
+    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
+    return is_hot, 2 * sum(hot.values()) > total
+
+
+def _salt(df: DataFrame, lookup: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:
+    """Keep each hot key's rows as widely spread as they were read, and copy its lookup rows to every salt."""
     spread = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
-    salts = F.expr(f"IF({key_hash} IN ({', '.join(map(str, hot_hashes)) or 'NULL'}), {spread}, 1)")
+    salts = F.when(is_hot, spread).otherwise(1)
     return (
-        df.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *df.columns), salts)),
+        df.withColumn("_salt", F.spark_partition_id() % salts),
         lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))),
     )

@@ -3,8 +3,8 @@
 Spark's ``percentile`` gathers all distinct values of a group in one task, so it is used only on
 inputs that are checked to be small. Otherwise the values are counted in cells. Running counts show
 which few cells hold a wanted rank, and only those are cut finer, until each holds one value. A pass
-shuffles cell counts and never rows. Ratings and counts settle in one pass, and a trillion distinct
-amounts in about three.
+shuffles cell counts and never rows. Ratings, counts and list prices settle in one pass, and a trillion
+distinct amounts in about three.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
@@ -13,14 +13,15 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toolscape.functions.numeric import magnitude, nan_to_null
+from toolscape.functions.numeric import clamp, magnitude, nan_to_null
 from toolscape.limits import max_task_rows, reads_only_small_tables
 from toolscape.operators.columns import melt, union_all, where_known
 from toolscape.operators.joins import lookup_join
 from toolscape.sources.scratch import store
 
-# The first pass has under a million cells per group, and yet tells ratings of two decimals apart.
+# With these two, the first pass has at most 1.6 million cells per group, whatever its values.
 _FIRST_PASS_RESOLUTION = 700
+_EXACT_CENTS_UP_TO = 2000.0
 _CELLS_PER_SPAN = 4096
 
 
@@ -91,7 +92,7 @@ def _narrowed_spans(numbers: DataFrame, by: Sequence[str], columns: Sequence[str
     def values_of(names: Sequence[str]) -> DataFrame:
         return where_known(melt(numbers, [*by, "_weight"], names), "value")
 
-    spans = _spans(values_of(columns), groups, magnitude(value, _FIRST_PASS_RESOLUTION))
+    spans = _spans(values_of(columns), groups, _first_cell(value))
     spans = spans.withColumn("value_count", F.sum("_size").over(Window.partitionBy(*groups)))
     settled = []
     while True:
@@ -106,6 +107,14 @@ def _narrowed_spans(numbers: DataFrame, by: Sequence[str], columns: Sequence[str
         spans = spans.withColumn("_before", F.col("_before") + F.col("_offset")).drop("_offset")
 
 
+def _first_cell(value: Column) -> Column:
+    """A value's cell on a logarithmic grid in which each small amount of whole cents has a cell to itself."""
+    amount = clamp(value, 0.0, _EXACT_CENTS_UP_TO)
+    cents = F.rint(amount * 100)
+    below_at_or_above = F.signum(amount - cents / 100)
+    return magnitude(value, _FIRST_PASS_RESOLUTION) + cents * 3 + below_at_or_above
+
+
 def _spans(values: DataFrame, parent: Sequence[str], cell: Column) -> DataFrame:
     """One span per occupied cell: its extremes, its size, and the size of the cells before it."""
     cells = values.groupBy(*parent, cell.alias("_cell")).agg(

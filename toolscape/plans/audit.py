@@ -5,13 +5,16 @@ each table is whole, but the later marts describe an older catalogue. The audit
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from toolscape.operators.columns import union_all
+from toolscape.operators.columns import union_all, where_known
 from toolscape.operators.differences import changed_rows
-from toolscape.plans.cleaning import fill_gaps, load_tools, with_price_features
+from toolscape.operators.grouping import share_of_group, summarise
+from toolscape.operators.tiers import Edges
+from toolscape.plans.cleaning import TIER_COLUMNS, TIERING, fill_gaps, load_tools, with_price_features
 from toolscape.plans.marts import CATEGORY_INPUTS, MART_KEYS, build_all_marts, category_mart
 from toolscape.plans.refresh import clean_path, mart_path
 from toolscape.plans.updates import load_updates, with_latest_updates
@@ -59,5 +62,32 @@ def category_mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def frozen_tier_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current tools would change tier if the cut points were taken anew, and so when to freeze again.
+
+    Each known rating and feature count is tiered by the catalogue's cut points and by those of the
+    catalogue with its latest updates.
+    """
+    columns = list(TIER_COLUMNS.values())
+    tools = materialize(load_tools(spark, data_dir, ["tool_name", *columns]))
+    current = materialize(with_latest_updates(tools, load_updates(spark, data_dir, columns)).select(columns))
+    edges = run_together(
+        spark, {"frozen_tier": partial(_tier_edges, tools), "refitted_tier": partial(_tier_edges, current)}
+    )
+
+    def both_tiers(column: str) -> DataFrame:
+        tiered = where_known(current, column)
+        for name, cuts in edges.items():
+            tiered = TIERING.by_edges(tiered, {name: column}, cuts)
+        return tiered.select(F.lit(column).alias("column_name"), *edges)
+
+    moves = summarise(union_all(map(both_tiers, columns)), ["column_name", *edges], tool_count=F.count("*"))
+    return moves.withColumn("share_pct", share_of_group("tool_count", ["column_name"]))
+
+
+def _tier_edges(unfilled_tools: DataFrame) -> Edges:
+    return TIERING.read_edges(TIERING.edge_table(fill_gaps(unfilled_tools), TIER_COLUMNS))
+
+
 def _category_mart_of(unfilled_tools: DataFrame) -> DataFrame:
     return category_mart(with_price_features(fill_gaps(unfilled_tools), "is_freemium"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from toolscape.catalog import COLUMNS, HIGHEST, MAX_PRICE, MAX_RATING, STARTING, VERTICALS
-from toolscape.operators.columns import require_columns, union_all
+from toolscape.operators.columns import require_columns, union_all, where_known
 from toolscape.operators.expectations import (
     COUNTS,
     Between,
@@ -37,6 +37,14 @@ VALUE_RULES = (
 )
 STANDARD_SUITE = COLUMN_RULES + VALUE_RULES
 
+# Ways in which a listing's figures contradict one another, which no rule on a single column can see.
+CONTRADICTIONS = {
+    "highest_below_starting": f"{HIGHEST} < {STARTING}",
+    "one_plan_two_prices": f"plan_count = 1 AND {HIGHEST} > {STARTING}",
+    "one_plan_free_and_paid": f"plan_count = 1 AND free_plan AND {STARTING} > 0",
+    "paid_only_without_price": f"NOT free_plan AND {HIGHEST} = 0",
+}
+
 SCORECARD = ("column_name", *COUNTS, "success")
 OFFENDERS_SHOWN = 20
 
@@ -84,6 +92,18 @@ def rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("listing_id", "column_name", "problem", "tool_name")
 
 
+def contradictory_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw listing whose prices, plan count and free-plan flag cannot all be true, once per problem.
+
+    Cleaning hides some of these: a highest price below the starting price just gives a price range of 0.
+    """
+    problems = F.array(*(F.when(F.expr(condition), name) for name, condition in CONTRADICTIONS.items()))
+    found = load(spark, data_dir, "listings").select(
+        "listing_id", F.explode(problems).alias("problem"), "tool_name", "free_plan", STARTING, HIGHEST, "plan_count"
+    )
+    return where_known(found, "problem")
+
+
 def unexpected_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most frequent offending values of each value rule."""
     found = frequent_offenders(load_unchanged(spark, data_dir, "listings"), VALUE_RULES, OFFENDERS_SHOWN)

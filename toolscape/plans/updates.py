@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from toolscape.catalog import COLUMNS, NUMERIC_COLUMNS, STARTING
 from toolscape.functions.dates import utc_day, utc_month, utc_week
 from toolscape.operators.columns import fill_constants, nan_as_null, union_all, where_known
+from toolscape.operators.comparisons import survival_curve
 from toolscape.operators.dedup import last_per_key
 from toolscape.operators.grouping import Median, share_of_group, summarise
 from toolscape.operators.history import versions
@@ -34,6 +35,8 @@ MAX_DELAY_HOURS = 48
 
 SNAPSHOT_COLUMNS = ("month_start", "vertical", "pricing_tier", "tool_count", "share_pct", "median_price")
 
+_MICROS_PER_DAY = 86_400_000_000
+
 
 def usable_updates(updates: DataFrame) -> DataFrame:
     """The updates that can be placed: those with a name and a time of observation."""
@@ -77,6 +80,23 @@ def price_history(spark: SparkSession, data_dir: str, output_dir: str | None = N
         return publish(versions(corrected, "tool_name", "observed_at", tracked), path).rows
 
 
+def price_lifetimes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long a starting price holds in each pricing tier, and so how soon the catalogue's prices go stale.
+
+    ``surviving_pct`` is the share of prices still unchanged after ``age_days``. A price that was never
+    seen to change counts only up to its last sighting, so products that leave the feed do not look stable.
+    """
+    updates = where_known(load_updates(spark, data_dir, [STARTING]), STARTING)
+    sightings = materialize(last_per_key(updates, ["tool_name", "observed_at"], ["update_id"]))
+    last_seen = summarise(sightings, ["tool_name"], last_seen=F.max("observed_at"))
+    prices = lookup_join(versions(sightings, "tool_name", "observed_at", [STARTING]), last_seen, ["tool_name"])
+    watched = "unix_micros(coalesce(valid_to, last_seen)) - unix_micros(valid_from)"
+    spells = with_pricing_tier(prices.where(f"{watched} > 0")).selectExpr(
+        "pricing_tier", f"({watched}) DIV {_MICROS_PER_DAY} AS age_days", "valid_to IS NOT NULL AS ended"
+    )
+    return survival_curve(spells, ["pricing_tier"], "age_days", "ended")
+
+
 def pricing_tier_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How products move between pricing tiers from the catalogue to their latest sighting."""
     latest = last_per_key(load_updates(spark, data_dir, [STARTING]), ["tool_name"], RECENCY)

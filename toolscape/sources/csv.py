@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from toolscape.functions.csv_fields import ends_inside_quotes, null_if_token, read_value, split_fields
 from toolscape.operators.columns import where_known
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.lines import join_quoted_breaks, read_lines
+from toolscape.sources.lines import PER_FILE_HEADROOM, join_quoted_breaks, read_lines
 from toolscape.sources.scratch import Stored, materialize, store
 
 # The columns that parsing works with, and that a wanted column would therefore overwrite.
@@ -69,11 +69,14 @@ def read_headers(lines: DataFrame, *aggregates: Column) -> DataFrame:
 
     A header that is absent or badly quoted has no names. Further ``aggregates`` share the scan.
     """
-    filled_id = F.when(F.col("line_text") != "", F.col("line_id"))
+    filled = F.col("line_text") != ""
+    filled_id = F.when(filled, F.col("line_id"))
+    # With a set among the aggregates Spark groups by hashing. For the text alone it would sort every line.
+    has_header = F.array_contains(F.collect_set(filled), True)
     header = F.regexp_replace(F.min_by("line_text", filled_id), r"\A\x{FEFF}", "")
     return lines.groupBy("file_name").agg(
         F.min(filled_id).alias("header_id"),
-        F.coalesce(split_fields(header), F.array()).alias("names"),
+        F.coalesce(F.when(has_header, split_fields(header)), F.array()).alias("names"),
         F.greatest(F.count(filled_id) - 1, F.lit(0)).alias("record_count"),
         *aggregates,
     )
@@ -99,7 +102,7 @@ def parse_records(lines: DataFrame, headers: Stored, types: Mapping[str, str]) -
     )
     fields = {name: F.try_element_at("_fields", f"_at_{name}") for name in types}
     typed = (
-        lookup_join(lines, headers.narrowed(layouts), ["file_name"], "inner")
+        lookup_join(lines, headers.narrowed(layouts), ["file_name"], "inner", headroom=PER_FILE_HEADROOM)
         .where("line_id > header_id AND line_text != ''")
         .withColumn("_fields", split_fields(F.col("line_text")))
         .withColumns({f"_text_{name}": field for name, field in fields.items()})
@@ -138,4 +141,5 @@ def screen_files(lines: DataFrame, types: Mapping[str, str]) -> Screened:
         .select("file_name", status.alias("status"), detail.alias("detail"), "record_count")
     )
     refused = ledger.narrowed(ledger.rows.where(F.col("status") != "loaded").select("file_name"))
-    return Screened(lookup_join(parsed.drop("reason"), refused, ["file_name"], "anti"), ledger.rows)
+    accepted = lookup_join(parsed.drop("reason"), refused, ["file_name"], "anti", headroom=PER_FILE_HEADROOM)
+    return Screened(accepted, ledger.rows)

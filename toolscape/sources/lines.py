@@ -16,6 +16,9 @@ from toolscape.sources.scratch import materialize
 
 # A quoted field that runs on for longer than this is taken for a stray quote.
 MAX_RECORD_LINES = 10_000
+# A lookup with a row per file or block is no longer than the list of splits that Spark holds anyway. It
+# may be broadcast at this many times the usual size, which is some millions of rows, so the text stays put.
+PER_FILE_HEADROOM = 8
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -57,7 +60,7 @@ def number_lines(scanned: DataFrame) -> DataFrame:
         F.expr("_earlier + 1 - _first AS _shift"),
         F.expr("min(_earlier) OVER (PARTITION BY _file) AS _other_files"),
     )
-    return lookup_join(landed, shifts, block).selectExpr(
+    return lookup_join(landed, shifts, block, headroom=PER_FILE_HEADROOM).selectExpr(
         "_serial + _shift AS line_id",
         "_name AS file_name",
         "_serial + _shift - _other_files AS line_no",

@@ -1,12 +1,14 @@
 """Reading the update feed as a stream, and running jobs on it."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from toolscape.catalog import COLUMN_TYPES
 from toolscape.operators.columns import nan_as_null
+from toolscape.operators.dedup import thin_copies
 from toolscape.plans.updates import MAX_DELAY_HOURS, delay_hours, split_by_arrival
 from toolscape.sources.batches import BatchTable
 from toolscape.sources.scratch import scratch_path, scratch_scope
@@ -78,18 +80,21 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return nan_as_null(spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True))
 
 
-def without_redeliveries(feed: DataFrame, in_order: bool) -> DataFrame:
-    """Each update once. Ids stay in the state for good, unless the feed comes ``in_order`` of ``received_at``.
+def without_redeliveries(feed: DataFrame, columns: Sequence[str], in_order: bool) -> DataFrame:
+    """Each update once, with its ``update_id`` and the given columns.
 
-    The watermark that then lets old ids go follows the feed's own clock, so no sender's clock can move it.
+    Ids stay in the state for good, unless the feed comes ``in_order`` of ``received_at``. The watermark
+    that then lets old ids go follows the feed's own clock, so no sender's clock can move it.
     """
-    marked = feed.withWatermark("received_at", _ARRIVAL_SLACK) if in_order else feed
-    return marked.dropDuplicates(["update_id", "received_at"])
+    identity = ["update_id", "received_at"]
+    thinned = thin_copies(feed.select(*identity, *columns), "update_id")
+    marked = thinned.withWatermark("received_at", _ARRIVAL_SLACK) if in_order else thinned
+    return marked.dropDuplicates(identity).drop("received_at")
 
 
-def timely_updates(feed: DataFrame) -> DataFrame:
-    """Each update of an ordered feed that came in time. That is judged row by row, so batches do not matter."""
-    return without_redeliveries(feed.where(delay_hours() <= MAX_DELAY_HOURS), in_order=True)
+def timely_updates(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The same, with ``observed_at``, for an ordered feed's updates that came in time. Each is judged alone."""
+    return without_redeliveries(feed.where(delay_hours() <= MAX_DELAY_HOURS), ["observed_at", *columns], in_order=True)
 
 
 def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:

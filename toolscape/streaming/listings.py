@@ -51,7 +51,7 @@ class CleanUpdates(StreamJob):
         self._output = BatchTable(spark, f"{folder}/clean_updates")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return without_redeliveries(stream, self._in_order).select("update_id", *COLUMNS)
+        return without_redeliveries(stream, COLUMNS, self._in_order)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self._output.append(batch_id, self._cleaning.clean(batch))

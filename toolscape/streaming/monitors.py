@@ -34,7 +34,8 @@ class DailyQuality(StreamJob):
         self._days = KeyedTable(spark, f"{folder}/daily_quality", ["observed_day", "column_name"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        dated = timely_updates(stream).withColumn("observed_day", utc_day("observed_at"))
+        updates = timely_updates(stream, [rule.column for rule in FEED_RULES])
+        dated = updates.withColumn("observed_day", utc_day("observed_at"))
         return check_rules(dated, FEED_RULES, ["observed_day"]).select("observed_day", *SCORECARD)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
@@ -63,9 +64,9 @@ class RollingCategories(StreamJob):
         self._windows = KeyedTable(spark, f"{folder}/rolling_categories", ["window_start", "category"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        updates = timely_updates(where_known(stream, "category"))
+        columns = ["category", "tool_name", "rating", "free_plan"]
         day = F.unix_date(utc_day("observed_at"))
-        return updates.select(day.alias("day"), "category", "tool_name", "rating", "free_plan")
+        return timely_updates(where_known(stream, "category"), columns).select(day.alias("day"), *columns)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy("day", "category", "tool_name").agg(

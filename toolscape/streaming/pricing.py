@@ -96,9 +96,11 @@ class TierAlerts(StreamJob):
 
     def _tier_changes(self, held: DataFrame, batch: DataFrame) -> DataFrame:
         sighting, previous = F.struct(*self.NEWNESS, "price"), F.col("previous")
-        timeline = union_all([held.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))])
+        # Copies of one update tie in the order, so no cut between slices could part them.
+        arrived = batch.distinct()
+        timeline = union_all([held.withColumn("is_new", F.lit(False)), arrived.withColumn("is_new", F.lit(True))])
         compared = with_running(timeline, ["tool_name"], ["is_new", *ARRIVAL], previous=max_before(sighting))
-        # A redelivered row equals its first copy, so it is no more accepted than a stale one.
+        # A row redelivered in a later batch equals its first copy, so it is no more accepted than a stale one.
         accepted = compared.where(sighting > previous)
         return accepted.select(
             "update_id",
