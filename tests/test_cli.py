@@ -52,6 +52,14 @@ def test_a_refresh_keeps_extra_columns_and_the_audit_finds_marts_left_behind(spa
     ]
 
 
+def test_each_run_adds_a_row_to_the_history(spark, tmp_path):
+    source, history = write_files(tmp_path / "in", {"catalog.csv": [HEADER, *RECORDS * 2]}), tmp_path / "runs"
+    for switches in ([], ["--skip-validation"]):
+        run("refresh", source, tmp_path / "marts", "--history", history, *switches)
+    runs = read_table(spark, history).orderBy("finished_at").select("raw_rows", "clean_rows", "rules_failed")
+    assert runs.collect() == [(4, 2, 1), (4, 2, None)]
+
+
 @pytest.mark.parametrize("name", ["listing_id", "Rating", "is_freemium", "reason", "seat count"])
 def test_an_extra_column_cannot_take_the_place_of_another(spark, tmp_path, name):
     source = write_files(tmp_path, {"catalog.csv": [f"{HEADER},{name}"]})

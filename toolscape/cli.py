@@ -66,6 +66,7 @@ def _add_job(jobs, name: str, run: Callable, about: str | None = None, /, **path
 def _add_batch_jobs(jobs) -> None:
     refresh = _add_job(jobs, "refresh", _refresh, input_path=_CSV, output_dir=_MARTS)
     refresh.add_argument("--skip-validation", action="store_true", help="check neither columns nor rules")
+    refresh.add_argument("--history", metavar="TABLE", help="Parquet table to which the run's figures are appended")
     refresh.add_argument(
         "--keep", nargs="+", default=[], type=_typed_column, metavar="COLUMN[=TYPE]", help="extra columns to carry"
     )
@@ -116,9 +117,11 @@ def _typed_column(text: str) -> tuple[str, str]:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate and clean a catalogue CSV, and publish the clean table and the three marts."""
-    refresh_catalog(
+    refresh = refresh_catalog(
         spark, options.input_path, options.output_dir, options.skip_validation, extra_types=dict(options.keep)
     )
+    if options.history:
+        refresh.record(options.history)
 
 
 def _deliveries(spark: SparkSession, options: argparse.Namespace) -> None:

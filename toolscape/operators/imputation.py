@@ -92,5 +92,6 @@ def _with_group_median(df: DataFrame, fill: MedianFill, table: Stored) -> DataFr
     lookup = table.rows.where(F.col("column_name") == fill.column).selectExpr(
         "group_key AS _group_key", "median AS _group_median"
     )
-    keyed = df.withColumn("_group_key", F.col(fill.by).cast("string"))
+    # Rows without a gap share the null key, so while they are the majority they are never shuffled.
+    keyed = df.withColumn("_group_key", F.when(F.isnull(fill.column), F.col(fill.by).cast("string")))
     return lookup_join(keyed, table.narrowed(lookup), ["_group_key"]).drop("_group_key")

@@ -17,7 +17,7 @@ from toolscape.functions.numeric import clipped_spread, finite_or_null, freemium
 from toolscape.operators.columns import cast_types, fill_constants, nan_as_null, where_known
 from toolscape.operators.dedup import first_per_key
 from toolscape.operators.grouping import summarise
-from toolscape.operators.imputation import MedianFill, Medians, fill_medians, impute, median_table
+from toolscape.operators.imputation import MedianFill, Medians, fill_medians, fit_medians, impute, median_table
 from toolscape.operators.tiers import Edges, Tiering
 from toolscape.sources.parquet import publish, read_measured
 from toolscape.sources.scratch import materialize, scratch_path, scratch_scope, store
@@ -74,8 +74,8 @@ def with_features(filled: DataFrame) -> DataFrame:
 
 def clean_listings(listings: DataFrame) -> DataFrame:
     """The clean table for raw listings. Columns beyond the catalogue's pass through."""
-    typed = cast_types(nan_as_null(listings), COLUMN_TYPES)
-    return with_features(fill_gaps(materialize(deduplicate(typed))))
+    tools = materialize(deduplicate(cast_types(nan_as_null(listings), COLUMN_TYPES)))
+    return FrozenCleaning.fit(tools).clean(tools)
 
 
 def load_tools(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -97,19 +97,24 @@ def load_counted_tools(spark: SparkSession, data_dir: str, columns: Sequence[str
 
 @dataclass(frozen=True)
 class FrozenCleaning:
-    """The medians and tier edges of one batch run, for cleaning later rows one by one."""
+    """The medians and tier edges of one batch run, for cleaning its own rows or later ones, one by one."""
 
     medians: Medians
     edges: Edges
 
+    @classmethod
+    def fit(cls, tools: DataFrame) -> "FrozenCleaning":
+        """Take the figures from unfilled tools, which are read several times."""
+        medians = fit_medians(tools, MEDIAN_FILLS)
+        return cls(medians, TIERING.read_edges(_edge_table(tools, medians)))
+
     @staticmethod
     def save(tools: DataFrame, path: str) -> None:
         """Take the figures from unfilled tools and publish them together, as one table."""
         with scratch_scope(tools.sparkSession):
             tools = materialize(tools.select("category", HIGHEST, *TIER_COLUMNS.values()))
             medians = store(median_table(tools, MEDIAN_FILLS))
-            filled = _fill_with(tools, Medians.from_table(medians))
-            edges = TIERING.edge_table(filled, TIER_COLUMNS)
+            edges = _edge_table(tools, Medians.from_table(medians))
             publish(medians.rows.unionByName(edges, allowMissingColumns=True), path)
 
     @classmethod
@@ -120,13 +125,15 @@ class FrozenCleaning:
 
     def clean(self, listings: DataFrame) -> DataFrame:
         """Fill and tier every row. None is dropped, and none affects another."""
-        filled = _fill_with(nan_as_null(listings), self.medians)
+        filled = fill_constants(fill_medians(nan_as_null(listings), MEDIAN_FILLS, self.medians), CONSTANT_FILLS)
         tiered = TIERING.by_edges(filled, TIER_COLUMNS, self.edges)
         return with_price_features(tiered).select(*listings.columns, *FEATURES)
 
 
-def _fill_with(listings: DataFrame, medians: Medians) -> DataFrame:
-    return fill_constants(fill_medians(listings, MEDIAN_FILLS, medians), CONSTANT_FILLS)
+def _edge_table(tools: DataFrame, medians: Medians) -> DataFrame:
+    """The tier edges of the filled tools. No price is tiered, which spares the join to the categories' medians."""
+    filled = fill_constants(fill_medians(tools, [RATING_FILL], medians), CONSTANT_FILLS)
+    return TIERING.edge_table(filled, TIER_COLUMNS)
 
 
 def clean_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -246,5 +253,7 @@ def order_total_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = load_unchanged(spark, data_dir, "orders").select(
         "o_orderkey", "o_orderpriority", finite_or_null(F.col("o_totalprice")).alias("order_total")
     )
-    filled = impute(orders, [MedianFill("order_total", by="o_orderpriority", default=0.0)])
-    return TIERING.overall(filled, {"total_tier": "order_total"}).drop("o_orderpriority")
+    # Medians of such a column take several passes, so it pays to look for a gap first.
+    if not orders.where(F.isnull("order_total")).isEmpty():
+        orders = impute(orders, [MedianFill("order_total", by="o_orderpriority", default=0.0)])
+    return TIERING.overall(orders, {"total_tier": "order_total"}).drop("o_orderpriority")

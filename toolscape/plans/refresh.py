@@ -71,6 +71,10 @@ class Refresh:
         }
         return small_table(self.clean.rows.sparkSession, [list(figures.values())], ", ".join(figures))
 
+    def record(self, history_path: str) -> None:
+        """Append those figures and the time to a Parquet table, in which a sudden change between runs shows."""
+        self.to_table().withColumn("finished_at", F.current_timestamp()).write.parquet(history_path, mode="append")
+
 
 def clean_path(spark: SparkSession, output_dir: str) -> str:
     """Where the clean table lies for marts in ``output_dir``."""

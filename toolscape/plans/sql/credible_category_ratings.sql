@@ -1,6 +1,7 @@
 WITH ${raw}, ${tools},
 rated AS (
-    SELECT category, rating, count(*) OVER own AS peers, avg(rating) OVER own AS own_mean, avg(rating) OVER () AS overall
+    SELECT category, rating, count(*) OVER own AS peers, avg(rating) OVER own AS own_mean,
+        avg(rating) OVER () AS overall
     FROM tools WHERE category IS NOT NULL AND rating BETWEEN 0 AND 5
     WINDOW own AS (PARTITION BY category)
 ),
