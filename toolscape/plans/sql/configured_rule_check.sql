@@ -9,7 +9,8 @@ tallies AS (
         count(text) AS known,
         count(copies) - count(text) AS missing,
         count(text) FILTER (CASE expectation WHEN 'unique' THEN copies > 1
-            WHEN 'between' THEN number < if(isnan(min_value), NULL, min_value) OR number > if(isnan(max_value), NULL, max_value)
+            WHEN 'between' THEN number < if(isnan(min_value), NULL, min_value)
+                OR number > if(isnan(max_value), NULL, max_value)
             ELSE NOT coalesce(list_contains(value_set, text), false) END) AS unexpected
     FROM quality_rules LEFT JOIN kinds USING (column_name) LEFT JOIN cells USING (column_name)
     GROUP BY ALL

@@ -3,7 +3,8 @@ measures AS (
     FROM (
         SELECT *, CASE WHEN highest_plan_price_usd > -1 THEN ln(1 + highest_plan_price_usd) END AS log_highest_price
         FROM tools WHERE vertical IN ('Business', 'AI', 'Crypto'))
-    UNPIVOT INCLUDE NULLS (value FOR name IN (features_count, log_highest_price, plan_count, rating, starting_price_usd))
+    UNPIVOT INCLUDE NULLS (
+        value FOR name IN (features_count, log_highest_price, plan_count, rating, starting_price_usd))
 )
 SELECT a.vertical, a.name AS column_a, b.name AS column_b, count(a.value + b.value) AS pair_count,
     CASE WHEN pair_count > 2

@@ -1,6 +1,7 @@
 WITH ${raw}, ${tools},
 used AS (
-    SELECT listing_id, vertical, coalesce(starting_price_usd, 0) AS price, count(*) OVER (PARTITION BY vertical) AS total
+    SELECT listing_id, vertical, coalesce(starting_price_usd, 0) AS price,
+        count(*) OVER (PARTITION BY vertical) AS total
     FROM tools WHERE tool_name IS NOT NULL AND vertical IS NOT NULL
 ),
 banded AS (

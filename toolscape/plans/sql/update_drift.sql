@@ -16,7 +16,8 @@ gaps AS (
         count(value) FILTER (sampled) OVER up_to / nullif(count(value) FILTER (sampled) OVER whole, 0)
         - count(value) FILTER (NOT sampled) OVER up_to / nullif(count(value) FILTER (NOT sampled) OVER whole, 0)) AS gap
     FROM sides
-    WINDOW whole AS (PARTITION BY week_start, column_name), up_to AS (PARTITION BY week_start, column_name ORDER BY value)
+    WINDOW whole AS (PARTITION BY week_start, column_name),
+        up_to AS (PARTITION BY week_start, column_name ORDER BY value)
 )
 SELECT week_start, column_name, count(value) FILTER (sampled) AS value_count,
     count(*) FILTER (sampled AND value IS NULL) AS missing_count, max(gap) AS distance
