@@ -8,17 +8,20 @@ would otherwise make the determinant zero. One unit of a feature is thus the lea
 """
 
 import math
+from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.scratch import Stored, store
+from toolscape.operators.ranking import top_per_group
+from toolscape.sources.scratch import Stored, materialize, store
 
 # The interquartile range of a standard normal distribution.
 _NORMAL_IQR = 1.349
-# Points are ordered by distance in shells that are each about 1.6% wider than the last.
-_SHELLS_PER_LOG = 64
+# Points are ordered by distance in shells, of which there are this many to a factor of e.
+_ROUGH_SHELLS, _FINE_SHELLS = 6, 64
+_SUBSET_STARTS = 12
 _SETTLED_LOG_DET = 0.001
 _REWEIGHTED_SHARE = 0.975
 _MODEL = ["cohort", "start", "size"]
@@ -27,17 +30,21 @@ _MODEL = ["cohort", "start", "size"]
 def fit_robust_estimates(points: DataFrame, dimension: int, support: float = 0.75) -> Stored:
     """One estimate per ``cohort`` of the arrays ``x``, which outliers up to ``1 - support`` of them cannot spoil.
 
-    Steps run from two starts, the medians and the plain moments, until they no longer lower the determinant;
-    as it cannot fall below 1, they always end. The lower result is refitted on all points that it finds usual.
+    Two rough steps are taken from the medians and from several tiny subsets, of which some are likely to be
+    free of outliers. The best two go on until a step no longer lowers the determinant; as that cannot fall
+    below 1, they always end. The lower result is refitted on all points that it finds usual.
     """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least 0.5 and below 1")
-    models = store(_starts(points, dimension).withColumn("settled", F.lit(False)))
+
+    def step(models: Stored, shells_per_log: int) -> DataFrame:
+        return _concentrate(with_distance(points, models, dimension, "inner"), dimension, support, shells_per_log)
+
+    tried = step(store(step(store(_starts(points, dimension)), _ROUGH_SHELLS)), _ROUGH_SHELLS)
+    models = store(_lowest(tried, 2).withColumn("settled", F.lit(False)))
     while not (moving := models.rows.where("NOT settled")).isEmpty():
-        stepped = _concentrate(with_distance(points, models.narrowed(moving), dimension, "inner"), dimension, support)
-        models = store(models.rows.where("settled").unionByName(stepped))
-    place = F.row_number().over(Window.partitionBy("cohort").orderBy("log_det", "start"))
-    best = models.narrowed(models.rows.withColumn("place", place).where("place = 1"))
+        models = store(models.rows.where("settled").unionByName(step(models.narrowed(moving), _FINE_SHELLS)))
+    best = models.narrowed(_lowest(models.rows, 1))
     usual = F.col("distance") <= chi_square_quantile(_REWEIGHTED_SHARE, dimension)
     sums = with_distance(points, best, dimension, "inner").where(usual).groupBy(*_MODEL).agg(*_sums(dimension))
     return store(_estimate(sums, dimension, _consistency(_REWEIGHTED_SHARE, dimension)))
@@ -73,22 +80,34 @@ def _consistency(share: float, dimension: int) -> float:
 
 
 def _starts(points: DataFrame, dimension: int) -> DataFrame:
+    """Start 0 is a cohort's medians and spreads. Each other is ``dimension + 1`` of its points, drawn by hash."""
     axes = range(dimension)
-    quartiles = [F.expr(f"percentile_approx(x[{axis}], array(0.25, 0.5, 0.75), 1000) AS q{axis}") for axis in axes]
-    cohorts = points.groupBy("cohort").agg(F.count("*").alias("size"), *_sums(dimension), *quartiles)
-    both = cohorts.withColumn("start", F.explode(F.lit(["medians", "moments"])))
-    robust = {f"m{axis}": f"q{axis}[1]" for axis in axes} | {
-        f"c{row}_{column}": f"1 + pow((q{row}[2] - q{row}[0]) / {_NORMAL_IQR}, 2)" if row == column else "0"
+    quartiles = (F.expr(f"percentile_approx(x[{axis}], array(0.25, 0.5, 0.75), 1000) AS q{axis}") for axis in axes)
+    subsets = _array(
+        _array(f"min_by(x, xxhash64(drawn, {start}, {member}))" for member in range(dimension + 1))
+        for start in range(_SUBSET_STARTS)
+    )
+    drawn = points.withColumn("drawn", F.xxhash64("x")).groupBy("cohort")
+    cohorts = materialize(drawn.agg(F.count("*").alias("size"), F.expr(subsets).alias("subsets"), *quartiles))
+    medians = {f"m{axis}": f"q{axis}[1]" for axis in axes} | {
+        f"c{row}_{column}": f"1 + pow((q{row}[2] - q{row}[0]) / {_NORMAL_IQR}, 2)" if row == column else "0D"
         for row, column in _lower_triangle(dimension)
     }
-    plain = _moments(dimension, 1.0)
-    chosen = (f"if(start = 'medians', {robust[name]}, {plain[name]}) AS {name}" for name in plain)
-    return _factorise(both.selectExpr(*_MODEL, *chosen), dimension)
+    robust = cohorts.selectExpr("cohort", "0 AS start", "size", *(f"{sql} AS {name}" for name, sql in medians.items()))
+    members = cohorts.selectExpr("cohort", "size", "posexplode(subsets) AS (place, subset)").selectExpr(
+        "cohort", "size", "place + 1 AS start", "explode(subset) AS x"
+    )
+    from_subsets = _estimate(members.groupBy(*_MODEL).agg(*_sums(dimension)), dimension, 1.0)
+    return _factorise(robust, dimension).unionByName(from_subsets)
+
+
+def _lowest(models: DataFrame, count: int) -> DataFrame:
+    return top_per_group(models, ["cohort"], ["log_det", "start"], count).drop("sort_no")
 
 
-def _concentrate(measured: DataFrame, dimension: int, support: float) -> DataFrame:
+def _concentrate(measured: DataFrame, dimension: int, support: float, shells_per_log: int) -> DataFrame:
     """One step in one pass: sum the moments per shell, then take shells outwards, the last one in part."""
-    shell = F.floor(F.log1p("distance") * _SHELLS_PER_LOG).alias("shell")
+    shell = F.floor(F.log1p("distance") * shells_per_log).alias("shell")
     shells = measured.groupBy(*_MODEL, F.col("log_det").alias("previous"), shell).agg(*_sums(dimension))
     nearer = F.sum("n").over(Window.partitionBy("cohort", "start").orderBy("shell")) - F.col("n")
     taken = shells.withColumn("taken", F.least(F.lit(1.0), (support * F.col("size") - nearer) / F.col("n")))
@@ -107,7 +126,7 @@ def _terms(dimension: int) -> dict[str, str]:
     return {"n": "1"} | {f"s{axis}": f"x[{axis}]" for axis in range(dimension)} | products
 
 
-def _sums(dimension: int) -> list:
+def _sums(dimension: int) -> list[Column]:
     return [F.expr(f"sum({term}) AS {name}") for name, term in _terms(dimension).items()]
 
 
@@ -144,5 +163,5 @@ def _factorise(moments: DataFrame, dimension: int) -> DataFrame:
     ).drop(*_moments(dimension, 1.0))
 
 
-def _array(elements) -> str:
+def _array(elements: Iterable[str]) -> str:
     return f"array({', '.join(elements)})"
