@@ -47,14 +47,19 @@ def hashed(name: str, dimension: int) -> int:
 
 
 def sample_distinct(df: DataFrame, max_rows: int) -> DataFrame:
-    """The ``max_rows`` distinct rows with the lowest hashes, which are added as ``draw``. Only these are shuffled whole."""
+    """The ``max_rows`` distinct rows with the lowest hashes, added as ``draw``. Only these are shuffled whole."""
     drawn = df.withColumn("draw", F.xxhash64(*df.columns))
     last = drawn.select("draw").distinct().orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
     return drawn.where(F.col("draw") <= last).dropDuplicates(["draw"])
 
 
 def fit_scorer(
-    sample: DataFrame, source: Column, featurise: Callable[..., Features], start: LinearScorer, penalty: float
+    sample: DataFrame,
+    source: Column,
+    featurise: Callable[..., Features],
+    start: LinearScorer,
+    penalty: float,
+    fit_bias: bool = True,
 ) -> LinearScorer:
     """Fit a scorer to the column ``target``, a probability, of a sample from ``sample_distinct``.
 
@@ -74,7 +79,7 @@ def fit_scorer(
     def loss(point: np.ndarray) -> tuple[float, np.ndarray]:
         margins = np.bincount(rows, point[columns] * values, len(targets)) + point[-1] + offset
         errors = 0.5 + 0.5 * np.tanh(margins / 2) - targets
-        gradient = np.append(np.bincount(columns, errors[rows] * values, len(used)), errors.sum())
+        gradient = np.append(np.bincount(columns, errors[rows] * values, len(used)), errors.sum() * fit_bias)
         total = (np.logaddexp(0, margins) - targets * margins).sum() + (penalties * point**2).sum() / 2
         return total, gradient + penalties * point
 

@@ -2,6 +2,7 @@
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from toolscape.llm.documents import text_or_empty
 from toolscape.llm.label_model import LabelModel, fit_label_model
-from toolscape.llm.linear import Features, LinearScorer, fit_scorer, hashed, sample_distinct
+from toolscape.llm.linear import Features, LinearScorer, constant_scorer, fit_scorer, hashed, sample_distinct
 from toolscape.llm.pii_labellers import LABELLERS, Mention, mention_of, votes_on
 from toolscape.llm.pii_patterns import Span, candidate_spans
 from toolscape.llm.tasks import with_computed
@@ -31,11 +32,11 @@ class PiiModel:
 def fit_pii(docs: DataFrame, max_examples: int = 50_000, penalty: float = 1.0) -> PiiModel:
     """Learn from the candidate spans in the ``text`` of unlabelled documents.
 
-    The reliabilities are estimated from the votes on all candidates. The classifier sees a span's votes,
-    shape and neighbouring words, and is fitted to the posterior labels of at most ``max_examples`` distinct
-    candidates that drew a vote. It starts from the label model, so a kind of span that the corpus lacks is
-    still judged by its votes. Each example is also shown without its votes, so that shapes and words earn
-    weights of their own, and decide the spans on which the labellers tie or abstain.
+    The reliabilities are estimated from the votes on all candidates. The classifier's weights for a span's
+    shape and neighbouring words are fitted to the posterior labels of at most ``max_examples`` distinct
+    candidates that drew a vote. The votes are hidden from that fit, which would only copy them, and then
+    added with the label model's weights. So the classifier settles ties and can overrule a weak vote,
+    and a kind of span that the corpus lacks is still judged by its votes.
     """
 
     def describe(text: str) -> tuple[list]:
@@ -47,11 +48,10 @@ def fit_pii(docs: DataFrame, max_examples: int = 50_000, penalty: float = 1.0) -
         candidates = materialize(with_computed(docs, text_or_empty(), describe, schema).select(F.inline("found")))
         labels = fit_label_model(candidates, F.col("votes"), list(LABELLERS))
         voted = candidates.withColumn("target", labels.posterior(F.col("votes"))).where("target != 0.5")
-        views = F.explode(F.array("votes", F.transform("votes", lambda vote: vote - vote)))
-        examples = sample_distinct(voted, max_examples).withColumn("votes", views)
-        start = LinearScorer(np.pad(labels.weights, (0, _HASHED)), 0.0)
-        scorer = fit_scorer(examples, F.struct("votes", "clues"), lambda seen: _features(**seen), start, penalty)
-    return PiiModel(labels, scorer)
+        examples = sample_distinct(voted, max_examples)
+        start = constant_scorer(len(LABELLERS) + _HASHED, 0.5)
+        on_clues = fit_scorer(examples, F.col("clues"), partial(_features, []), start, penalty, fit_bias=False)
+    return PiiModel(labels, LinearScorer(on_clues.weights + np.pad(labels.weights, (0, _HASHED)), on_clues.bias))
 
 
 def find_pii(docs: DataFrame, model: PiiModel, threshold: float = THRESHOLD) -> DataFrame:

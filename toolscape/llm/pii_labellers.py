@@ -48,6 +48,8 @@ CUES = {
 }
 OTHER_CUES = frozenset("build checksum commit hash invoice isbn order release serial sha sku version".split())
 
+# A hexadecimal digest is as often a commit or a checksum as a key, so its form says nothing.
+_DIGEST = re.compile("[0-9a-fA-F]{32,64}")
 _STRICT_FORMATS = {
     "national_id": re.compile(r"(?!000|666|9)\d{3}-(?!00)\d{2}-(?!0000)\d{4}"),
     "secret": re.compile(r"(?=.*\d)(?=.*[A-Za-z])(?!.*[a-z]{3}[_-][a-z]{3,20}[_-]).{8,}"),
@@ -76,7 +78,7 @@ def votes_on(mention: Mention) -> list[int]:
 def _strict_format(mention: Mention) -> int:
     if mention.kind in BASE_KINDS:
         return YES if passes_check(mention.kind, mention.value) else NO
-    if mention.kind in _STRICT_FORMATS:
+    if mention.kind in _STRICT_FORMATS and not _DIGEST.fullmatch(mention.value):
         return YES if _STRICT_FORMATS[mention.kind].fullmatch(mention.value) else NO
     if mention.kind == "iban":
         compact = mention.value.replace(" ", "")
@@ -85,7 +87,7 @@ def _strict_format(mention: Mention) -> int:
 
 
 def _impossible_number(mention: Mention) -> int:
-    """Numbers that nobody can have: placeholders of one repeated digit, and cards or addresses that fail their check."""
+    """Numbers that nobody can have: placeholders of one repeated digit, and those that fail their check."""
     if mention.kind not in ("card", "ip", "national_id", "phone"):
         return ABSTAIN
     return NO if len(set(digits_of(mention.value))) == 1 or not passes_check(mention.kind, mention.value) else ABSTAIN

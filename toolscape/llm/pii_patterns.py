@@ -16,7 +16,7 @@ class Span(NamedTuple):
     certain: bool = False
 
 
-# The fixed rules. A last alternative without a group steps over a run that holds no match, which keeps the search linear.
+# The fixed rules. An alternative without a group steps over a run that holds no match, so the search is linear.
 _BASE = {
     "email": r"([A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)|[A-Za-z0-9._%+-]+",
     "ip": r"([0-9]++(?:\.[0-9]++){3})|[0-9]+",
@@ -26,8 +26,9 @@ _BASE = {
 _NAME = r"[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,24}"
 # Looser patterns, each with the kind that it suggests and a mark without which a text cannot match it.
 _LOOSE = [
-    ("email", "at", r"(?i)\b([a-z0-9._-]{1,64} ?[\[(]at[\])] ?[a-z0-9-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[a-z]{2,24})+)"),
-    ("phone", "digit", r"(?<![\w+.-])((?:\(\d{2,4}\) ?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4})(?![\w-]|\.\d)"),
+    ("email", "at", r"(?i)\b([\w.-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[a-z]{2,24})+)"),
+    ("phone", "digit", r"((?:\+\d{1,3} ?)?\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4})\b"),
+    ("phone", "digit", r"\b(?<!\d[ .-])(\d{2,4}[ .-]\d{3,4}[ .-]\d{4})\b(?![ .-]\d)"),
     ("national_id", "digit", r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])"),
     ("iban", "digit", r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?)\b"),
     ("address", "digit", rf"\b(\d{{1,5}}(?: {_NAME}){{2,4}})\b"),
