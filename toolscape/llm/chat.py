@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolscape.llm.documents import text_or_empty
@@ -21,7 +21,7 @@ class ChatTemplate:
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turns_per_part: int = 1000) -> DataFrame:
-    """Render the conversations that no longer one begins with, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """From rows of ``conv_id``, ``turn``, ``role`` and ``text``, render the conversations that prefix no other.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``n_copies``, the rendered ``text``, and ``assistant_spans``:
     the code points, end exclusive, of the assistant's texts in it. A conversation of over ``turns_per_part``
@@ -42,7 +42,8 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     places = lookup_join(prefixes.drop("prefix"), _maximal(prefixes), ["conv_id"], "inner")
     kept = lookup_join(keyed, places, ["conv_id", "entry"], "inner")
     parts = kept.groupBy("conv_id", F.expr(f"position div {turns_per_part}").alias("part"), "n_copies")
-    return _render(parts.agg(F.sort_array(F.collect_set(F.struct("position", "role", "text"))).alias("turns")), template)
+    in_order = F.sort_array(F.collect_set(F.struct("position", "role", "text")))
+    return _render(parts.agg(in_order.alias("turns")), template)
 
 
 def _with_prefix_hashes(entries: DataFrame) -> DataFrame:
@@ -72,23 +73,22 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
-    def opened(turn):
+    def opened(turn: Column) -> Column:
         return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role), turn["text"])
 
-    def advance(state, turn):
+    def advance(state: Column, turn: Column) -> Column:
         end = state["offset"] + F.length(opened(turn))
         span = F.struct((end - F.length(turn["text"])).alias("start"), end.alias("end"))
         spans = F.when(turn["role"] == "assistant", F.array_append(state["spans"], span)).otherwise(state["spans"])
         return F.struct((end + len(template.after_text)).alias("offset"), spans.alias("spans"))
 
     start = F.expr("named_struct('offset', 0, 'spans', CAST(array() AS array<struct<start: int, `end`: int>>))")
+    text = F.concat(F.array_join(F.transform("turns", opened), template.after_text), F.lit(template.after_text))
     return parts.select(
         "conv_id",
         "part",
         F.size("turns").alias("n_turns"),
         "n_copies",
-        F.concat(F.array_join(F.transform("turns", opened), template.after_text), F.lit(template.after_text)).alias(
-            "text"
-        ),
+        text.alias("text"),
         F.aggregate("turns", start, advance)["spans"].alias("assistant_spans"),
     )

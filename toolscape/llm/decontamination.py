@@ -55,7 +55,7 @@ class OverlapRule:
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
-    """The verified hits: ``document``, ``item_id``, the seed's token ``position``, and its best window's ``n_matching``.
+    """The verified hits: ``document``, ``item_id``, the seed's ``position``, and its best window's ``n_matching``.
 
     A passage that several items share is looked up once, and credited to the lowest ``item_id``. The
     benchmark's seeds are broadcast if measured to be small, so that no text is shuffled; otherwise only the

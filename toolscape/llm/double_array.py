@@ -29,7 +29,9 @@ class DoubleArrayTrie:
                 check[base[node] + byte] = node
                 waiting.append((base[node] + byte, depth + 1, longer))
         size = len(taken) + _ALPHABET
-        self._base, self._check, self._value = _dense(base, size, 0), _dense(check, size, -1), _dense(value, size, NO_KEY)
+        self._base = _dense(base, size, 0)
+        self._check = _dense(check, size, -1)
+        self._value = _dense(value, size, NO_KEY)
 
     def matches(self, data: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Walk from all places of ``data`` at once, which must end with a byte that no key holds.

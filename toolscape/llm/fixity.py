@@ -7,11 +7,11 @@ site can hash its own replica and only the trees need to travel.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toolscape.operators.columns import union_all
 from toolscape.operators.joins import lookup_join
 from toolscape.sources.scratch import materialize
 
@@ -20,7 +20,7 @@ _NODE = ["file", "offset"]
 
 @dataclass(frozen=True)
 class MerkleTrees:
-    """A table per level, from the records up to the roots, of ``replica``, ``file``, ``offset``, ``parent`` and ``hash``."""
+    """A table per level, from records to roots, of ``replica``, ``file``, ``offset``, ``parent`` and ``hash``."""
 
     replicas: list[str]
     levels: list[DataFrame]
@@ -33,9 +33,12 @@ def build_trees(replicas: Mapping[str, DataFrame], range_bytes: int = 2**18, fan
     """
     if fanout < 2 or range_bytes < 1 or not replicas:
         raise ValueError("Trees need a replica, a positive range and a fan-out of at least 2")
-    records = reduce(DataFrame.union, (df.withColumn("replica", F.lit(name)) for name, df in replicas.items()))
     leaf = F.sha2(F.concat_ws(" ", F.lit("record"), "offset", "length", "sha256"), 256).alias("hash")
-    nodes = materialize(records.select("replica", *_NODE, "length", "target_uri", leaf, F.expr("1L AS n_records")))
+    leaves = (
+        records.select(F.lit(name).alias("replica"), *_NODE, "length", "target_uri", leaf, F.expr("1L AS n_records"))
+        for name, records in replicas.items()
+    )
+    nodes = materialize(union_all(leaves))
     last_offset = nodes.agg(F.max("offset")).first()[0] or 0
     levels, width = [], range_bytes
     while True:
@@ -90,8 +93,8 @@ def audit_replicas(replicas: Mapping[str, DataFrame]) -> DataFrame:
     trees = build_trees(replicas)
     roots, damage = materialize(compare_roots(trees)), materialize(locate_damage(trees))
     copy = ["replica", "file"]
-    intact = lookup_join(roots, damage.select(*copy).distinct(), copy, "anti").withColumn("status", F.lit("intact"))
-    return intact.unionByName(lookup_join(damage, roots, copy), allowMissingColumns=True)
+    intact = lookup_join(roots.where("root IS NOT NULL"), damage.select(*copy).distinct(), copy, "anti")
+    return union_all([intact.withColumn("status", F.lit("intact")), lookup_join(damage, roots, copy)])
 
 
 def _disputed(nodes: DataFrame, replicas: list[str]) -> DataFrame:

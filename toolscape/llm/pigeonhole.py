@@ -146,7 +146,7 @@ def group_correlated_bits(both_set: np.ndarray, n_groups: int) -> list[np.ndarra
 
 
 def allocate_thresholds(costs: np.ndarray) -> np.ndarray:
-    """The cheapest valid thresholds, where ``costs[q, p, t + 1]`` is what threshold ``t`` on partition ``p`` costs ``q``.
+    """The cheapest valid thresholds, if threshold ``t`` on partition ``p`` costs query ``q`` ``costs[q, p, t + 1]``.
 
     Raising a threshold from -1 spends units, and ``distance + 1`` must be spent. The dynamic programme
     keeps the lowest cost of spending each number of units on the partitions so far.

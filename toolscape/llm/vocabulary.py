@@ -7,7 +7,6 @@ from pathlib import Path
 
 from sentencepiece import SentencePieceProcessor
 
-DEFAULT_MODEL = "piece_bpe_32k.model"
 # SentencePiece writes a space as this character, and WordPiece starts a piece inside a word with this prefix.
 SPACE_MARKER = "▁"
 CONTINUATION = "##"
@@ -24,13 +23,18 @@ class PieceModel:
     log_scores: list[float]
 
 
+def default_model_path() -> str:
+    """The SentencePiece model in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
 def read_piece_model(path: str | None = None) -> PieceModel:
-    """Read a ``.model`` file, by default the one in the folder that ``TOKENIZER_DIR`` names.
+    """Read a ``.model`` file. Only the application opens it; tasks get the vocabulary with their code.
 
     A unigram model stores log probabilities, which are used as they are. A BPE model stores merge ranks
     as whole numbers instead, and lists its pieces from the most frequent; they get Zipf's probabilities.
     """
-    model = SentencePieceProcessor(model_file=path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL))
+    model = SentencePieceProcessor(model_file=path or default_model_path())
     ids = range(model.get_piece_size())
     special = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     text_ids = [piece for piece in ids if not any(test(piece) for test in special)]
