@@ -2,9 +2,17 @@
 
 import pytest
 
-from tests.support import listing, rows_of, table
+from tests.support import listing, rows_of, table, write_tables
 from toolscape.catalog import COLUMNS, HIGHEST
-from toolscape.plans.cleaning import FEATURES, FrozenCleaning, clean_listings, fill_gaps
+from toolscape.plans.cleaning import (
+    FEATURES,
+    FrozenCleaning,
+    clean_catalog,
+    clean_listings,
+    fill_gaps,
+    order_total_tiers,
+    tiers_within_category,
+)
 from toolscape.plans.marts import category_mart, features_mart, pricing_mart
 
 THREE_TOOLS = [
@@ -77,3 +85,20 @@ def test_features_mart(five_tools):
         ("payments", 2, 13.5, 13.5, 15, 4.35, 0.212, None, 3),
         ("pm", 2, 39.5, 39.5, 47, 4.7, 0.0, None, 1),
     ]
+
+
+def test_features_mart_correlates_three_or_more_tools(spark):
+    rows = [listing(n, str(n), features=n, rating=rating) for n, rating in [(1, 1.0), (2, 3.0), (3, 2.0)]]
+    assert rows_of(features_mart(table(spark, "listings", rows))) == [("crm", 3, 2.0, 2.0, 3, 2.0, 1.0, 0.5, 1)]
+
+
+@pytest.mark.parametrize("size", [1501, 2901, 3001])
+def test_cuts_that_meet_on_a_whole_rank_make_every_tier_mid(spark, tmp_path, size):
+    fours = (size - 1) * 67 // 100
+    values = [1.0] + [4.0] * fours + [5.0] * (size - 1 - fours)
+    listings = [listing(n, str(n), rating=value) for n, value in enumerate(values)]
+    orders = [{"o_orderkey": n, "o_totalprice": value} for n, value in enumerate(values)]
+    folder = write_tables(tmp_path, listings=listings, orders=orders)
+    tiers = {clean_catalog: "rating_tier", tiers_within_category: "rating_tier", order_total_tiers: "total_tier"}
+    for query, tier in tiers.items():
+        assert rows_of(query(spark, folder).groupBy(tier).count()) == [("Mid", size)]

@@ -8,15 +8,16 @@ from pyspark.sql import functions as F
 
 from tests.support import plan, sample_dir
 from toolscape.catalog import COLUMN_TYPES
-from toolscape.limits import reads_only_small_tables
 from toolscape.operators.grouping import Median, summarise
 from toolscape.operators.joins import lookup_join
 from toolscape.operators.ranking import sum_before, top_per_group, with_running
 from toolscape.plans.cleaning import clean_listings, load_tools
+from toolscape.plans.marts import MARTS
 from toolscape.plans.steps import range_results
 from toolscape.plans.updates import split_by_arrival
 from toolscape.sources.csv import parse_records, read_headers
-from toolscape.sources.scratch import store
+from toolscape.sources.files import Folder
+from toolscape.sources.scratch import materialize, store
 from toolscape.sources.tables import load
 
 
@@ -46,13 +47,29 @@ def test_all_range_rules_share_one_scan(spark, tables):
     assert plan(range_results(spark, tables)).count("ReadSchema") == 1
 
 
-def test_only_small_inputs_have_their_values_gathered(spark, distributed, tables):
-    def medians(session) -> str:
-        return plan(summarise(load(session, tables, "listings"), ["category"], middle=Median("rating")))
+def test_no_median_gathers_the_values_of_a_group(either, tables):
+    medians = summarise(load(either, tables, "listings"), ["category"], middle=Median("rating"))
+    assert not re.search("percentile|collect_", plan(medians))
 
-    assert "percentile" in medians(spark)
-    assert not re.search("percentile|collect_", medians(distributed))
-    assert not reads_only_small_tables(spark.range(10**9))
+
+@pytest.mark.parametrize("mart", MARTS.values())
+def test_each_mart_scans_the_clean_table_once(spark, tables, mart):
+    clean, scanned = materialize(clean_listings(load(spark, tables, "listings"))), spark.sparkContext.accumulator(0)
+
+    def count_rows(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    mart(clean.mapInArrow(count_rows, clean.schema)).collect()
+    assert scanned.value == clean.count()
+
+
+@pytest.mark.parametrize("value", ["repeat('x', 1000000)", "array(struct(map(1, repeat('x', 1000000))))"])
+def test_a_lookup_that_is_small_only_when_compressed_is_not_broadcast(spark, value):
+    lookup = store(spark.range(70, numPartitions=1).selectExpr("id", f"{value} AS v"))
+    assert Folder(spark, lookup.rows.inputFiles()[0]).byte_count() < 5_000_000 < 70_000_000 < lookup.byte_count
+    assert "Broadcast" not in plan(lookup_join(spark.range(9999), lookup, ["id"]))
 
 
 def test_only_small_lookups_are_broadcast(spark, distributed):

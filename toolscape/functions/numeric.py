@@ -1,5 +1,7 @@
 """Arithmetic on prices, counts and ratings."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -78,3 +80,9 @@ def magnitude(value: Column, resolution: int = 1) -> Column:
     or join key of bounded cardinality that needs no look at the data.
     """
     return F.rint(F.signum(value) * F.log1p(F.abs(value.cast("double"))) * resolution)
+
+
+def among(expression: str, integers: Iterable[int]) -> Column:
+    """Whether a SQL expression is one of some integers. Unlike ``isin``, this builds thousands in one call."""
+    listed = ", ".join(map(str, integers))
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)

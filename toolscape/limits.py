@@ -1,26 +1,19 @@
 """The two size limits that choose between an operator's direct plan and its distributed one.
 
-Both plans give the same rows. Both limits are session settings.
+They decide where rows are moved, and never how a figure is computed. Both are session settings.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 SMALL_TABLE_BYTES = "spark.toolscape.smallTableBytes"
 MAX_TASK_ROWS = "spark.toolscape.maxTaskRows"
 
 
 def small_table_bytes(spark: SparkSession) -> int:
-    """The largest table, in bytes on disk, that may be broadcast or have its values held by one task."""
-    return int(spark.conf.get(SMALL_TABLE_BYTES, str(16 * 1024**2)))
+    """The largest table that may be broadcast, in uncompressed bytes with an allowance for each row."""
+    return int(spark.conf.get(SMALL_TABLE_BYTES, str(64 * 1024**2)))
 
 
 def max_task_rows(spark: SparkSession) -> int:
     """The most rows that a step which narrows a problem down may leave for one task to finish."""
     return int(spark.conf.get(MAX_TASK_ROWS, "1000000"))
-
-
-def reads_only_small_tables(df: DataFrame) -> bool:
-    """Whether every input of a DataFrame is a small table. This runs no job; an unknown size is large."""
-    inputs = df._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (int(str(inputs.apply(index).stats().sizeInBytes())) for index in range(inputs.size()))
-    return max(sizes) <= small_table_bytes(df.sparkSession)

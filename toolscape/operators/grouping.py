@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from toolscape.functions.numeric import nan_to_null, percent_of
-from toolscape.limits import reads_only_small_tables
-from toolscape.operators.columns import where_known
-from toolscape.operators.quantiles import group_medians
+from toolscape.functions.numeric import percent_of
+from toolscape.operators.columns import union_all, where_known
+from toolscape.operators.quantiles import exact_quantiles, group_medians, of_column
+from toolscape.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -19,13 +19,17 @@ class Median:
     column: str
 
 
+@dataclass(frozen=True)
+class Dominant:
+    """Asks ``summarise_by_counts`` for a column's most frequent value. The lowest wins a tie."""
+
+    column: str
+
+
 def summarise(df: DataFrame, by: Sequence[str], **measures: Column | Median) -> DataFrame:
     """One row per group, with the named aggregate expressions and medians in the order given."""
     rows = where_known(df, *by)
     medians = {name: measure.column for name, measure in measures.items() if isinstance(measure, Median)}
-    if medians and reads_only_small_tables(rows):
-        measures |= {name: F.median(nan_to_null(F.col(column))) for name, column in medians.items()}
-        medians = {}
     aggregates = [measure.alias(name) for name, measure in measures.items() if name not in medians]
     summary = rows.groupBy(*by).agg(*aggregates) if aggregates else rows.select(*by).distinct()
     if medians:
@@ -33,6 +37,31 @@ def summarise(df: DataFrame, by: Sequence[str], **measures: Column | Median) ->
     return summary.select(*by, *measures)
 
 
+def summarise_by_counts(df: DataFrame, by: Sequence[str], **measures: Column | Median | Dominant) -> DataFrame:
+    """``summarise`` from a single scan, for groups and at least one median over columns whose values repeat.
+
+    One aggregation gives the groups' totals and how often each value occurs in them; the rest needs only that.
+    """
+    counted = {name: measure for name, measure in measures.items() if not isinstance(measure, Column)}
+    medians = [name for name, measure in counted.items() if isinstance(measure, Median)]
+    rows = where_known(df, *by).withColumns({name: F.col(measure.column) for name, measure in counted.items()})
+    whole_group = F.grouping_id() == 2 ** len(counted) - 1
+    totals = (F.when(whole_group, measure).alias(name) for name, measure in measures.items() if name not in counted)
+    sets = rows.groupingSets([list(by), *([*by, name] for name in counted)], *by, *counted)
+    tally = materialize(sets.agg(F.count("*").alias("_rows"), *totals))
+
+    def figure(name: str) -> Column:
+        if name in medians:
+            return of_column(name, "median")
+        if name in counted:
+            return F.min_by(name, F.when(F.isnotnull(name), F.struct(-F.col("_rows"), name)))
+        return F.max(name)
+
+    found = exact_quantiles(tally, by, medians, {"median": 0.5}, "_rows")
+    parts = union_all([tally.where(F.coalesce(*medians).isNull()), found])
+    return parts.groupBy(*by).agg(*(figure(name).alias(name) for name in measures))
+
+
 def dominant_value(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Each group's most frequent value as ``dominant_<column>``, and its share as ``dominant_pct``.
 

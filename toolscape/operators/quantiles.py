@@ -1,7 +1,7 @@
 """Exact, linearly interpolated quantiles of groups of any size.
 
-Spark's ``percentile`` gathers all distinct values of a group in one task, so it is used only on
-inputs that are checked to be small. Otherwise the values are counted in cells. Running counts show
+Spark's ``percentile`` gathers all distinct values of a group in one task, and takes ranks in floating
+point. Here, at every size, ranks are exact and the values are counted in cells. Running counts show
 which few cells hold a wanted rank, and only those are cut finer, until each holds one value. A pass
 shuffles cell counts and never rows. Ratings, counts and list prices settle in one pass, and a trillion
 distinct amounts in about three.
@@ -10,11 +10,11 @@ distinct amounts in about three.
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from toolscape.functions.numeric import clamp, magnitude, nan_to_null
-from toolscape.limits import max_task_rows, reads_only_small_tables
+from toolscape.limits import max_task_rows
 from toolscape.operators.columns import melt, union_all, where_known
 from toolscape.operators.joins import lookup_join
 from toolscape.sources.scratch import store
@@ -35,7 +35,7 @@ def exact_quantiles(
     """Quantiles of several columns: ``by``, ``column_name``, ``value_count`` and one per probability.
 
     Null and NaN are skipped, and a group without values gets no row; a null key is a group.
-    ``weight`` names a column that says how many rows each row stands for. A large ``df`` is read
+    ``weight`` names a column that says how many rows each row stands for. ``df`` is read
     once per pass, so it should be cheap to scan.
     """
     if not all(0 <= probability <= 1 for probability in probabilities.values()):
@@ -45,8 +45,6 @@ def exact_quantiles(
         (F.col(weight) if weight else F.lit(1)).alias("_weight"),
         *(nan_to_null(F.col(name)).alias(name) for name in columns),
     )
-    if reads_only_small_tables(df):
-        return _gathered_quantiles(numbers, by, columns, probabilities)
     positions = {name: _position(probability) for name, probability in probabilities.items()}
     spans = _narrowed_spans(numbers, by, columns, _holds_any(positions.values()))
     quantiles = (_interpolate(position).alias(name) for name, position in positions.items())
@@ -66,21 +64,6 @@ def of_column(column: str, figure: str) -> Column:
     return F.max(F.when(F.col("column_name") == column, F.col(figure)))
 
 
-def _gathered_quantiles(
-    numbers: DataFrame, by: Sequence[str], columns: Sequence[str], probabilities: Mapping[str, float]
-) -> DataFrame:
-    def figures(column: str) -> Column:
-        quantiles = F.percentile(column, list(map(float, probabilities.values())), F.col("_weight"))
-        return F.struct(
-            F.lit(column).alias("column_name"),
-            F.sum(F.when(F.isnotnull(column), F.col("_weight"))).alias("value_count"),
-            *(quantiles[index].alias(name) for index, name in enumerate(probabilities)),
-        )
-
-    grouped = numbers.groupBy(*by).agg(F.array(*map(figures, columns)).alias("_figures"))
-    return where_known(grouped.select(*by, F.inline("_figures")), "value_count")
-
-
 def _narrowed_spans(numbers: DataFrame, by: Sequence[str], columns: Sequence[str], wanted: Column) -> DataFrame:
     """The spans that hold a wanted rank, each cut down to a single value. A settled column is not read again."""
     groups = [*by, "column_name"]
@@ -96,10 +79,12 @@ def _narrowed_spans(numbers: DataFrame, by: Sequence[str], columns: Sequence[str
     spans = spans.withColumn("value_count", F.sum("_size").over(Window.partitionBy(*groups)))
     settled = []
     while True:
-        kept = store(spans.where(wanted))
+        still_open = Observation()
+        wide = (F.count_if((low < high) & (F.col("column_name") == name)).alias(name) for name in columns)
+        kept = store(spans.where(wanted).observe(still_open, *wide))
         settled.append(kept.rows.where(low == high))
         unsettled = kept.narrowed(kept.rows.where(low < high).withColumnRenamed("_before", "_offset"))
-        open_columns = unsettled.rows.agg(F.collect_set("column_name")).first()[0]
+        open_columns = [name for name, wide_spans in still_open.get.items() if wide_spans]
         if not open_columns:
             return union_all(settled)
         nearby = lookup_join(values_of(open_columns), unsettled, groups, "inner", match_nulls=True)

@@ -8,7 +8,7 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from toolscape.catalog import COLUMN_TYPES, COLUMNS, HIGHEST, NUMERIC_COLUMNS, STARTING, TIER_EDGES, TIERS
@@ -67,15 +67,44 @@ def with_price_features(tools: DataFrame, *names: str) -> DataFrame:
     return tools.withColumns({name: features[name] for name in names or features})
 
 
-def with_features(filled: DataFrame) -> DataFrame:
-    """Add all six features, with tiers cut at the table's own quantiles."""
-    return with_price_features(TIERING.overall(filled, TIER_COLUMNS)).select(*filled.columns, *FEATURES)
+@dataclass(frozen=True)
+class CleaningCounts:
+    """The listings that a run read and dropped, and the gaps that it found in the tools."""
+
+    raw_rows: int
+    duplicates_dropped: int
+    null_starting_price: int
+    null_highest_price: int
+    null_rating: int
+
+    def log(self) -> None:
+        log.info("Read %d listings and dropped %d duplicates", self.raw_rows, self.duplicates_dropped)
+        gaps = (self.null_starting_price, self.null_highest_price, self.null_rating)
+        log.info("Filled %d starting prices, %d highest prices and %d ratings", *gaps)
 
 
 def clean_listings(listings: DataFrame) -> DataFrame:
-    """The clean table for raw listings. Columns beyond the catalogue's pass through."""
-    tools = materialize(deduplicate(cast_types(nan_as_null(listings), COLUMN_TYPES)))
-    return FrozenCleaning.fit(tools).clean(tools)
+    """The clean table for raw listings. Columns beyond the catalogue's pass through, whatever their names."""
+    return clean_and_count(listings)[0]
+
+
+def clean_and_count(listings: DataFrame) -> tuple[DataFrame, CleaningCounts]:
+    """The clean table, and counts that are taken while the tools are written."""
+    plain = (name if name in ("listing_id", *COLUMNS) else f"_extra_{n}" for n, name in enumerate(listings.columns))
+    typed = cast_types(nan_as_null(listings.toDF(*plain)), COLUMN_TYPES)
+    totals = {
+        "raw_rows": F.sum("_listings"),
+        "duplicates_dropped": F.sum("_listings") - F.count("*"),
+        "null_starting_price": F.count_if(F.isnull(STARTING)),
+        "null_highest_price": F.count_if(F.isnull(HIGHEST)),
+        "null_rating": F.count_if(F.isnull("rating")),
+    }
+    seen = Observation()
+    firsts = first_per_key(typed, ["tool_name"], ["listing_id"], _listings=F.count("*"))
+    tools = materialize(firsts.observe(seen, *(total.alias(name) for name, total in totals.items())).drop("_listings"))
+    counts = CleaningCounts(**{name: total or 0 for name, total in seen.get.items()})
+    counts.log()
+    return FrozenCleaning.fit(tools).clean(tools).toDF(*listings.columns, *FEATURES), counts
 
 
 def load_tools(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -141,9 +170,7 @@ def clean_catalog(spark: SparkSession, data_dir: str, output_dir: str | None = N
     path = f"{output_dir or scratch_path(spark)}/catalog_clean.parquet"
     listings = load_unchanged(spark, data_dir, "listings").select("listing_id", *COLUMNS)
     with scratch_scope(spark):
-        clean = publish(clean_listings(listings), path)
-    log.info("Dropped %d duplicate listings", listings.count() - clean.row_count)
-    return clean.rows
+        return publish(clean_listings(listings), path).rows
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from toolscape.catalog import COLUMNS, HIGHEST, PRICING_TIER_LIMITS, PRICING_TIE
 from toolscape.functions.aggregates import correlation, true_pct
 from toolscape.functions.binning import fixed_bins, label_position
 from toolscape.functions.numeric import round_half_even, round_statistic
-from toolscape.operators.grouping import Median, dominant_value, share_of_group, summarise
+from toolscape.operators.grouping import Dominant, Median, share_of_group, summarise_by_counts
 from toolscape.operators.ranking import with_position
 from toolscape.plans.cleaning import load_counted_tools, with_price_features
 from toolscape.session import run_together
@@ -45,7 +45,7 @@ def largest_first() -> list[Column | str]:
 
 def category_mart(clean: DataFrame) -> DataFrame:
     """Size, free-plan share, rating, prices, features and dominant vertical of each category."""
-    figures = summarise(
+    figures = summarise_by_counts(
         clean,
         ["category"],
         tool_count=F.count("tool_name"),
@@ -56,14 +56,14 @@ def category_mart(clean: DataFrame) -> DataFrame:
         avg_features=round_half_even(F.avg("features_count"), 1),
         avg_plan_count=round_half_even(F.avg("plan_count"), 1),
         freemium_pct=round_half_even(true_pct("is_freemium"), 1),
+        dominant_vertical=Dominant("vertical"),
     )
-    verticals = dominant_value(clean, ["category"], "vertical").drop("dominant_pct")
-    return with_position(figures.join(verticals, "category", "left"), largest_first())
+    return with_position(figures, largest_first())
 
 
 def pricing_mart(clean: DataFrame) -> DataFrame:
     """How each vertical's tools spread over the pricing tiers."""
-    figures = summarise(
+    figures = summarise_by_counts(
         with_pricing_tier(clean),
         ["vertical", "pricing_tier"],
         tool_count=F.count("tool_name"),
@@ -89,7 +89,7 @@ def feature_measures() -> dict[str, Column | Median]:
 
 def features_mart(clean: DataFrame) -> DataFrame:
     """Feature richness, rating spread and the correlation of the two in each category."""
-    figures = summarise(clean, ["category"], **feature_measures())
+    figures = summarise_by_counts(clean, ["category"], **feature_measures())
     return with_position(figures, [F.desc("avg_features"), "category"])
 
 

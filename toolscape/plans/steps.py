@@ -24,10 +24,10 @@ from toolscape.plans.cleaning import (
     RATING_FILL,
     TIER_COLUMNS,
     TIERING,
+    FrozenCleaning,
     fill_gaps,
     load_filled_tools,
     load_tools,
-    with_features,
     with_price_features,
 )
 from toolscape.plans.exploration import PREVIEW_ROWS
@@ -136,7 +136,8 @@ def market_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
 def derived_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tool's six derived features."""
     inputs = ["listing_id", "category", "free_plan", STARTING, HIGHEST, *TIER_COLUMNS.values()]
-    return with_features(load_filled_tools(spark, data_dir, inputs)).select("listing_id", *FEATURES)
+    tools = materialize(load_tools(spark, data_dir, inputs))
+    return FrozenCleaning.fit(tools).clean(tools).select("listing_id", *FEATURES)
 
 
 def pricing_tiers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,11 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in self._files.listStatus(self._handle))
 
+    def sizes(self) -> dict[str, int | None]:
+        """The bytes of each file that the folder holds, and ``None`` for each subfolder."""
+        listed = self._files.listStatus(self._handle)
+        return {entry.getPath().getName(): None if entry.isDirectory() else entry.getLen() for entry in listed}
+
     def create(self) -> None:
         self._files.mkdirs(self._handle)
 
@@ -50,12 +55,23 @@ class Folder:
         if target.exists() or not self._files.rename(self._handle, target._handle):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete with all contents. The library does so only to folders that it made itself in the same run."""
+        self._files.delete(self._handle, True)
+
     @contextmanager
     def temporary_child(self, prefix: str) -> Iterator["Folder"]:
-        """A new subfolder under a random name, removed on exit. The library deletes nothing else."""
+        """A new subfolder under a random name, removed on exit."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"
         child.create()
         try:
             yield child
         finally:
-            child._files.delete(child._handle, True)
+            child.remove()
+
+    @contextmanager
+    def staged(self) -> Iterator["Folder"]:
+        """A path to write to, which is renamed to this one if the block succeeds and leaves nothing otherwise."""
+        with self.parent.temporary_child("_staging") as staging:
+            yield staging / "new"
+            (staging / "new").move_to(self)

@@ -2,17 +2,22 @@
 
 A table is a plain folder of Snappy Parquet files that any reader can open. A new version is written
 beside it and renamed into place. The version that it replaces is kept under ``_previous`` in the
-same parent folder; how long it stays there is up to the storage's retention rules.
+same parent folder; how long it stays there is up to the storage's retention rules. A new version
+with the same rows replaces nothing, so a repeated or restarted run leaves no second copy.
 """
 
 import logging
+import math
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from toolscape.sources.files import Folder
-from toolscape.sources.scratch import Stored
+from toolscape.sources.scratch import Stored, measure
 
 log = logging.getLogger(__name__)
 
@@ -33,20 +38,18 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def read_measured(spark: SparkSession, path: str) -> Stored:
     """Read a table together with its size, for use as a lookup."""
-    folder = _locate(Folder(spark, path))
-    return Stored(spark.read.parquet(folder.path), folder.byte_count())
+    return measure(read_table(spark, path))
 
 
 def publish(df: DataFrame, path: str) -> Published:
     """Write or replace a table. A failed write raises, keeps the old version and leaves nothing."""
-    spark = df.sparkSession
+    spark, counted = df.sparkSession, Observation()
     target = Folder(spark, path)
     with target.parent.temporary_child("_staging") as staging:
         staged = staging / "table"
-        df.write.parquet(staged.path, compression="snappy")
+        df.observe(counted, F.count("*").alias("rows")).write.parquet(staged.path, compression="snappy")
         _swap_in(staged, target)
-    rows = spark.read.schema(df.schema).parquet(target.path)
-    written = Published(rows, rows.count(), target.byte_count())
+    written = Published(spark.read.schema(df.schema).parquet(target.path), counted.get["rows"], target.byte_count())
     log.info("Published %s: %d rows, %d bytes", target.path, written.row_count, written.byte_count)
     return written
 
@@ -71,6 +74,8 @@ def _swap_in(staged: Folder, target: Folder) -> None:
     outgoing = _outgoing(target)
     _archive(outgoing, target)
     if target.exists():
+        if _same_table(staged, target):
+            return
         target.move_to(outgoing)
     try:
         staged.move_to(target)
@@ -81,6 +86,24 @@ def _swap_in(staged: Folder, target: Folder) -> None:
     _archive(outgoing, target)
 
 
+def _same_table(staged: Folder, target: Folder) -> bool:
+    """Whether two versions have the same columns and rows. They are read only if their sizes are within 1%."""
+    if not math.isclose(staged.byte_count(), target.byte_count(), rel_tol=0.01):
+        return False
+    try:
+        return _digest(staged) == _digest(target)
+    except (Py4JJavaError, PySparkException):
+        log.warning("Could not compare %s with its new version", target.path)
+        return False
+
+
+def _digest(folder: Folder) -> tuple:
+    """The schema and a sum of row hashes. A hash passes over nulls, so a row's JSON is hashed with it."""
+    rows = folder.spark.read.parquet(folder.path)
+    row = F.struct("*")
+    return rows.schema, rows.agg(F.sum(F.xxhash64(row, F.to_json(row)).cast("decimal(38,0)"))).first()
+
+
 def _outgoing(target: Folder) -> Folder:
     """Where the old version stands between the two renames of a swap."""
     return target.parent / f"_previous/{target.name}/outgoing"

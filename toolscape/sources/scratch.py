@@ -11,17 +11,22 @@ import uuid
 from collections.abc import Iterator
 from contextlib import ExitStack, contextmanager, suppress
 from contextvars import ContextVar
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cache
 
 from py4j.protocol import Py4JError
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from toolscape.limits import small_table_bytes
 from toolscape.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
+# What a row costs in a broadcast hash table, besides its values.
+_ROW_OVERHEAD_BYTES = 48
+
 _scope: ContextVar[Folder | None] = ContextVar("scratch_scope", default=None)
 _process_folders: dict[str, Folder] = {}
 _until_exit = ExitStack()
@@ -29,9 +34,10 @@ _until_exit = ExitStack()
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows that lie on disk, and an upper bound on the bytes that they take there."""
+    """Rows that lie on disk, with upper bounds on their number and on the bytes that they take in memory."""
 
     rows: DataFrame
+    row_count: int
     byte_count: int
 
     @property
@@ -39,23 +45,28 @@ class Stored:
         return self.byte_count <= small_table_bytes(self.rows.sparkSession)
 
     def narrowed(self, rows: DataFrame) -> "Stored":
-        """A selection from these rows, which the same bound covers."""
-        return Stored(rows, self.byte_count)
+        """A selection from these rows, which the same bounds cover."""
+        return replace(self, rows=rows)
 
 
 def store(df: DataFrame) -> Stored:
-    """Compute a DataFrame once, and measure it."""
-    spark = df.sparkSession
-    path = scratch_path(spark)
-    df.write.parquet(path)
-    stored = Stored(spark.read.schema(df.schema).parquet(path), Folder(spark, path).byte_count())
-    log.debug("Stored %d bytes of %s at %s", stored.byte_count, df.columns, path)
+    """Compute a DataFrame once, and measure it on the way."""
+    size = Observation()
+    stored = Stored(materialize(df.observe(size, *_size_of(df))), **size.get)
+    log.debug("Stored %d rows and %d bytes of %s", stored.row_count, stored.byte_count, df.columns)
     return stored
 
 
+def measure(rows: DataFrame) -> Stored:
+    """Measure a table that lies on disk already."""
+    return Stored(rows, *rows.agg(*_size_of(rows)).first())
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, for several later readers."""
-    return store(df).rows
+    path = scratch_path(df.sparkSession)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def scratch_path(spark: SparkSession) -> str:
@@ -75,6 +86,30 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope.reset(token)
 
 
+def _size_of(df: DataFrame) -> list[Column]:
+    fields = (_bytes_of(_quoted(field.name), field.dataType) for field in df.schema)
+    row_bytes = " + ".join([f"{_ROW_OVERHEAD_BYTES}L", *fields])
+    return [F.expr("count(*) AS row_count"), F.expr(f"coalesce(sum({row_bytes}), 0) AS byte_count")]
+
+
+def _bytes_of(value: str, kind: DataType) -> str:
+    """SQL for a value's uncompressed size: a slot of eight bytes, and what the slot points to."""
+    if isinstance(kind, StringType | BinaryType):
+        return f"8 + coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return " + ".join(["16", *(_bytes_of(f"{value}.{_quoted(field.name)}", field.dataType) for field in kind)])
+    if isinstance(kind, MapType):
+        entry = StructType().add("key", kind.keyType).add("value", kind.valueType)
+        return _bytes_of(f"map_entries({value})", ArrayType(entry))
+    if isinstance(kind, ArrayType):
+        return f"16 + coalesce(aggregate({value}, 0L, (n, item) -> n + {_bytes_of('item', kind.elementType)}), 0)"
+    return "8"
+
+
+def _quoted(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 @atexit.register
 def _free_process_folders() -> None:
     """If the JVM has gone first, the folders stay behind like any other checkpoint."""
