@@ -117,6 +117,20 @@ def plan(df: DataFrame, mode: str = "formatted") -> str:
     return printed.getvalue()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """Compute a DataFrame, and count the rows that its file scans produced."""
+
+    def below(node) -> int:
+        if node.nodeName().startswith("Scan"):
+            return node.metrics().apply("numOutputRows").value()
+        if node.nodeName() == "AdaptiveSparkPlan" or node.nodeName().endswith("QueryStage"):
+            return below(node.executedPlan() if node.nodeName() == "AdaptiveSparkPlan" else node.plan())
+        return sum(below(node.children().apply(index)) for index in range(node.children().size()))
+
+    df.collect()
+    return below(df._jdf.queryExecution().executedPlan())
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL over a data folder's tables."""
     with duckdb.connect() as database:

@@ -67,6 +67,15 @@ def test_a_kept_mart_resumes_after_a_stop_and_refills_from_current_values(spark,
     assert ratings() == [("crm", 1, 5.0), ("new", 1, 5.0)]
 
 
+def test_a_running_keeper_holds_one_tally_and_skips_batches_before_it(spark, tmp_path):
+    keeper = MartKeeper(spark, tmp_path, CATEGORY_MART)
+    keeper.start(table(spark, "listings", []))
+    for batch_id in (0, 1, 0):
+        keeper.apply(batch_id, batch(spark, update(batch_id, str(batch_id), "01-01")))
+    assert [tally.name for tally in (tmp_path / "tallies").iterdir()] == ["batch=1"]
+    assert keeper.read().first().tool_count == 2
+
+
 def test_rebuilding_a_month_leaves_the_others_alone(spark, tmp_path):
     def data(name: str, price: float) -> str:
         sightings = [update(1, "A", "01-31 23:59", starting=price), update(2, "B", "02-01 00:00", vertical=None)]

@@ -7,12 +7,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests import odd_tables
-from tests.support import assert_same_rows, failing, rows_of, table
+from tests.support import assert_same_rows, failing, rows_of, rows_scanned, table
 from toolscape.session import run_together
-from toolscape.sources.batches import BatchTable, KeyedTable
+from toolscape.sources.batches import BatchTable
 from toolscape.sources.files import Folder
+from toolscape.sources.keyed import KeyedTable
 from toolscape.sources.parquet import publish, read_table
-from toolscape.sources.scratch import materialize, scratch_path, scratch_scope
+from toolscape.sources.scratch import materialize, scratch_path, scratch_scope, store
 from toolscape.sources.tables import small_table
 
 
@@ -41,6 +42,16 @@ def test_a_table_can_be_replaced_from_itself_and_its_old_version_is_kept(spark,
     assert read_table(spark, kept).count() == 3
 
 
+def test_only_other_rows_replace_a_table(spark, tmp_path):
+    def version(*row):
+        return small_table(spark, [row], "a int, b int")
+
+    for _ in range(2):
+        publish(version(1, None), tmp_path / "t")
+    assert os.listdir(tmp_path) == ["t"]
+    assert rows_of(publish(version(None, 1), tmp_path / "t").rows) == [(None, 1)]
+
+
 @pytest.mark.parametrize("failure", [OSError, SystemExit])
 def test_a_swap_that_fails_or_dies_halfway_loses_nothing(spark, tmp_path, monkeypatch, failure):
     publish(spark.range(1), tmp_path / "t")
@@ -86,7 +97,32 @@ def test_a_keyed_table_keeps_the_newest_version_through_compaction(either, tmp_p
     keyed.merge(1, rows((None, 2), ("c", 3)), ["version"])
     keyed.merge(2, rows(("c", 1), ("a", 6)), ["version"])
     assert rows_of(keyed.read()) == [(None, 2), ("a", 6), ("b", 1), ("c", 3)]
-    assert (tmp_path / "snapshots" / "batch=1").exists()
+    assert (tmp_path / "snapshots" / "buckets=16" / "batch=1").exists()
+
+
+def test_a_merge_reads_and_compacts_only_around_its_keys(spark, tmp_path):
+    rows = spark.range(16_000).selectExpr("string(id) AS k", "0 AS version")
+    keyed = KeyedTable(spark, tmp_path, ["k"], compact_after=1)
+    keyed.seed(rows)
+    one = rows.where("k = '7'").withColumn("version", rows.version + 1)
+    assert 0 < rows_scanned(keyed.lookup(store(one))) < 1500
+    assert keyed.lookup(store(rows.where("k < 2000"))).count() == 2000
+
+    seeded = set(tmp_path.glob("snapshots/*/*/_bucket=[0-9]*/*.parquet"))
+    keyed.merge(0, one, ["version"])
+    compacted = set(tmp_path.glob("snapshots/*/*/_bucket=[0-9]*/*.parquet"))
+    assert (len(seeded), len(compacted), len(compacted - seeded)) == (16, 16, 1)
+    assert rows_of(keyed.read().groupBy("version").count()) == [(0, 15_999), (1, 1)]
+
+
+def test_a_later_run_finds_the_buckets_and_removes_nothing_of_an_earlier_one(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["id"]).seed(spark.range(99).selectExpr("id", "0 AS version"))
+    seeded, later = set(tmp_path.rglob("*.parquet")), spark.newSession()
+    later.conf.set("spark.sql.shuffle.partitions", 17)
+    keyed = KeyedTable(later, tmp_path, ["id"], compact_after=1)
+    keyed.merge(0, later.range(5).selectExpr("id", "1 AS version"), ["version"])
+    assert rows_of(keyed.read().groupBy("version").count()) == [(0, 94), (1, 5)]
+    assert seeded < set(tmp_path.rglob("*.parquet"))
 
 
 def test_batch_numbers_must_rise(spark, tmp_path):

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toolscape.functions.numeric import among
 from toolscape.limits import small_table_bytes
 from toolscape.sources.scratch import Stored, store
 
@@ -14,8 +15,6 @@ _MAX_HOT_KEYS = 2000
 # A frequent-items sketch of this size miscounts by under a quarter of a hot key's least share.
 _KEYS_TRACKED = 20_000
 _MAX_SALTS = 1024
-# A Bloom filter of 2^21 words of 64 bits passes about 1% of other keys when it holds ten million.
-_BLOOM_WORD_BITS = 21
 
 
 def lookup_join(
@@ -40,25 +39,14 @@ def lookup_join(
     is_hot, mostly_hot = _hot_keys(df, keys)
     if mostly_hot and (head := store(stored.rows.where(is_hot))).is_small:
         in_place = join(df.where(is_hot), F.broadcast(head.rows), keys)
-        return in_place.unionByName(join(df.where(~is_hot), stored.rows, keys))
-    salted, copies = _salt(df, stored.rows, is_hot)
+        return in_place.unionByName(join(df.where(~is_hot), _shuffled(stored), keys))
+    salted, copies = _salt(df, _shuffled(stored), is_hot)
     return join(salted, copies, [*keys, "_salt"]).drop("_salt")
 
 
 def find_rows(df: DataFrame, wanted: Stored, keys: Sequence[str]) -> DataFrame:
-    """The rows of a huge table with few rows per key whose key, null included, is among the ``wanted``.
-
-    Keys that are too many to broadcast are first condensed into a Bloom filter of fixed size, so
-    that little more than the matching rows enters the shuffle. The keys' types must be equal.
-    """
-    if wanted.is_small:
-        return _join(df, F.broadcast(wanted.rows), keys, "semi", match_nulls=True)
-    digest = f"xxhash64({', '.join(keys)})"
-    word = F.expr(f"{digest} >>> {64 - _BLOOM_WORD_BITS}")
-    bits = F.expr(" | ".join(f"(1L << int(({digest} >> {shift}) & 63))" for shift in (0, 6, 12)))
-    bloom = wanted.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    likely = df.join(F.broadcast(bloom), (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "semi")
-    return _join(likely, wanted.rows, keys, "semi", match_nulls=True)
+    """The rows of a table with few rows per key whose key, null included, is among the ``wanted``."""
+    return _join(df, F.broadcast(wanted.rows) if wanted.is_small else _shuffled(wanted), keys, "semi", match_nulls=True)
 
 
 def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -66,6 +54,11 @@ def join_one_to_one(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return _join(left, right, keys, how, match_nulls=True)
 
 
+def _shuffled(large: Stored) -> DataFrame:
+    """Spark goes by the size on disk, and would otherwise broadcast a table that is small only when compressed."""
+    return large.rows.hint("merge")
+
+
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, match_nulls: bool) -> DataFrame:
     renamed = {key: f"_right_{key}" for key in keys}
     equal = Column.eqNullSafe if match_nulls else Column.__eq__
@@ -79,8 +72,7 @@ def _hot_keys(df: DataFrame, keys: Sequence[str]) -> tuple[Column, bool]:
     key_hash = f"xxhash64({', '.join(f'CAST(`{key}` AS {types[key]})' for key in keys)})"
     total, frequent = df.selectExpr("count(*)", f"approx_top_k({key_hash}, {_MAX_HOT_KEYS}, {_KEYS_TRACKED})").first()
     hot = {digest: rows for digest, rows in frequent if rows * _MAX_HOT_KEYS > total}
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(map(str, hot))})") if hot else F.lit(False)
-    return is_hot, 2 * sum(hot.values()) > total
+    return among(key_hash, hot), 2 * sum(hot.values()) > total
 
 
 def _salt(df: DataFrame, lookup: DataFrame, is_hot: Column) -> tuple[DataFrame, DataFrame]:

@@ -57,19 +57,20 @@ class MartKeeper:
 
     def start(self, listings: DataFrame) -> None:
         """Store the starting catalogue and publish its mart, unless that was done before."""
-        if not self._tallies.has(SEED_BATCH):
+        if not self._tallies.batch_ids():
             self._catalog.seed(listings)
             self._advance(SEED_BATCH, [self._mart.parts(self._catalog.read().withColumn("sign", F.lit(1)))])
 
     def apply(self, batch_id: int, updates: DataFrame) -> None:
         """Merge a batch and republish the mart, unless the batch is applied already."""
-        if self._tallies.has(batch_id):
+        if batch_id <= max(self._tallies.batch_ids(), default=SEED_BATCH):
             return
         if not self._tallies.has(batch_id - 1):
             raise ValueError(f"Batch {batch_id} cannot be applied before its predecessor")
         with scratch_scope(self._spark):
             self._catalog.merge(batch_id, updates)
         self._advance(batch_id, [self._tallies.read([batch_id - 1]), self._mart.parts(self._catalog.changes(batch_id))])
+        self._tallies.discard(batch_id - 1)
 
     def read(self) -> DataFrame:
         """The mart as last published."""

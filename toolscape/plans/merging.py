@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from toolscape.catalog import COLUMNS
 from toolscape.operators.columns import nan_as_null
 from toolscape.operators.dedup import first_per_key
-from toolscape.operators.joins import find_rows, join_one_to_one
+from toolscape.operators.joins import join_one_to_one
 from toolscape.plans.cleaning import deduplicate
 from toolscape.plans.updates import ARRIVAL, usable_updates
-from toolscape.sources.batches import SEED_BATCH, BatchTable, KeyedTable
+from toolscape.sources.keyed import KeyedTable
 from toolscape.sources.scratch import store
 
 _FROM_CATALOG = ("'catalog' AS source", "listing_id AS source_id")
@@ -23,18 +23,18 @@ class FirstSeenCatalog:
     """Each name keeps its first listing for good, so a batch only appends the names that are new."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = BatchTable(spark, path)
+        self._table = KeyedTable(spark, path, ["tool_name"])
 
     def seed(self, listings: DataFrame) -> None:
         """Start from the tools of these listings, unless that was done before."""
-        self._table.append(SEED_BATCH, deduplicate(nan_as_null(listings)).selectExpr(*_FROM_CATALOG, *COLUMNS))
+        self._table.seed(deduplicate(nan_as_null(listings)).selectExpr(*_FROM_CATALOG, *COLUMNS))
 
     def merge(self, batch_id: int, updates: DataFrame) -> None:
-        """Add each unknown name's first update. Only the stored names are scanned to find out."""
+        """Add each unknown name's first update. Only the stored names near the batch's are read to find out."""
         key = ["tool_name"]
         offered = store(first_per_key(nan_as_null(updates), key, ARRIVAL).selectExpr(*_FROM_FEED, *COLUMNS))
-        known = find_rows(self.read().select(key), offered, key)
-        self._table.append(batch_id, join_one_to_one(offered.rows, known, key, "anti"))
+        known = self._table.lookup(offered).select(key)
+        self._table.put(batch_id, join_one_to_one(offered.rows, known, key, "anti"))
 
     def read(self) -> DataFrame:
         return self._table.read()

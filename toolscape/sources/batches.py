@@ -1,16 +1,11 @@
 """Tables that grow by numbered batches, so that repeating a batch after a failure changes nothing."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from toolscape.operators.columns import union_all
-from toolscape.operators.dedup import last_per_key
-from toolscape.operators.joins import find_rows, join_one_to_one, lookup_join
 from toolscape.sources.files import Folder
-from toolscape.sources.scratch import Stored, store
 
 # The number under which a table's starting rows are stored; batches count from 0.
 SEED_BATCH = -1
@@ -22,10 +17,10 @@ class BatchTable:
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
         self._schema: StructType | None = None
+        self._written_here: set[int] = set()
 
     def batch_ids(self) -> list[int]:
-        names = self._folder.entries()
-        return sorted(int(name.removeprefix("batch=")) for name in names if name.startswith("batch="))
+        return numbers_in(self._folder, "batch")
 
     def has(self, batch_id: int) -> bool:
         return self._batch(batch_id).exists()
@@ -37,13 +32,18 @@ class BatchTable:
         """
         if self.has(batch_id):
             return
-        with self._folder.temporary_child("_staging") as staging:
-            staged = staging / "rows"
+        with self._batch(batch_id).staged() as staged:
             rows.write.parquet(staged.path, compression="snappy")
             if before_commit:
                 before_commit(self._folder.spark.read.schema(rows.schema).parquet(staged.path))
-            staged.move_to(self._batch(batch_id))
         self._schema = rows.schema
+        self._written_here.add(batch_id)
+
+    def discard(self, batch_id: int) -> None:
+        """Remove a superseded batch, provided that this object wrote it."""
+        if batch_id in self._written_here:
+            self._written_here.remove(batch_id)
+            self._batch(batch_id).remove()
 
     def read(self, batch_ids: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all."""
@@ -63,87 +63,33 @@ class BatchTable:
         return self._folder / f"batch={batch_id}"
 
 
-class KeyedTable:
-    """A table with one current row per key, kept as a snapshot and the batches of changes since.
+class DatedTable:
+    """An append-only Parquet table with a folder ``day=D/batch=N``, so that a read opens only the days it asks for.
 
-    A batch writes only the rows that it changes; a merge scans the snapshot but does not shuffle
-    it. After ``compact_after`` batches the changes are folded into a new snapshot. Batch numbers
-    must rise in the order of writing, and there must be one writer.
+    Days are numbered from 1970, since a sender's clock may name one at the very end of Python's dates.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32):
-        self._keys = list(keys)
-        self._compact_after = compact_after
-        self._snapshots = BatchTable(spark, f"{path}/snapshots")
-        self._changes = BatchTable(spark, f"{path}/changes")
-
-    def exists(self) -> bool:
-        return bool(self._snapshots.batch_ids() or self._changes.batch_ids())
-
-    def has(self, batch_id: int) -> bool:
-        return self._changes.has(batch_id)
+    def __init__(self, spark: SparkSession, path: str):
+        self._folder = Folder(spark, path)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Store the starting rows, one per key, unless the table exists."""
-        if not self.exists():
-            self._snapshots.append(SEED_BATCH, rows)
+    def append(self, batch_id: int, rows: DataFrame) -> list[int]:
+        """Store those days of a batch that an earlier attempt at it did not, and return all its days."""
+        with self._folder.temporary_child("_staging") as staging:
+            staged = staging / "rows"
+            rows.hint("rebalance", "day").write.partitionBy("day").parquet(staged.path, compression="snappy")
+            days = numbers_in(staged, "day")
+            for day in days:
+                if not (target := self._folder / f"day={day}/batch={batch_id}").exists():
+                    (staged / f"day={day}").move_to(target)
+        return days
+
+    def read(self, days: Iterable[int]) -> DataFrame:
+        """The rows of the given days, at least one of which must have any, with their ``day`` and ``batch``."""
+        folders = (self._folder / f"day={day}" for day in days)
+        reader = self._folder.spark.read.option("basePath", self._folder.path)
+        return reader.parquet(*(folder.path for folder in folders if folder.exists()))
 
-    def put(self, batch_id: int, rows: DataFrame) -> None:
-        """Store rows, one per key, in place of those that their keys have now."""
-        if not self.has(batch_id):
-            self._commit(batch_id, rows.withColumn("sign", F.lit(1)))
 
-    def merge(self, batch_id: int, rows: DataFrame, version: Sequence[str]) -> None:
-        """Store each key's row with the greatest ``version``, if that beats the stored row's."""
-        if self.has(batch_id):
-            return
-        offered = store(last_per_key(rows, self._keys, version))
-        held = self.lookup(offered) if self.exists() else offered.rows.limit(0)
-
-        def side(table: DataFrame, name: str, sign: int) -> DataFrame:
-            row = F.struct(*rows.columns, F.lit(sign).alias("sign"))
-            return table.select(*self._keys, row.alias(name), F.struct(*version).alias(f"{name}_version"))
-
-        contest = join_one_to_one(side(offered.rows, "_new", 1), side(held, "_old", -1), self._keys)
-        won = contest.where("_old IS NULL OR _new_version > _old_version")
-        self._commit(batch_id, won.select(F.inline(F.array("_new", "_old"))).where(F.isnotnull("sign")))
-
-    def changes(self, batch_id: int) -> DataFrame:
-        """What a batch did: the rows it stored with ``sign`` 1, and those a merge replaced with -1."""
-        return self._changes.read([batch_id])
-
-    def lookup(self, wanted: Stored) -> DataFrame:
-        """The current rows of the keys in ``wanted``."""
-        stored = union_all(layer for layer in self._layers() if layer is not None)
-        return last_per_key(find_rows(stored, wanted, self._keys), self._keys, ["batch"]).drop("batch")
-
-    def read(self) -> DataFrame:
-        """The current row of every key."""
-        snapshot, changed = self._layers()
-        if changed is None:
-            return snapshot.drop("batch")
-        newest = last_per_key(changed, self._keys, ["batch"])
-        if snapshot is None:
-            return newest.drop("batch")
-        replaced = changed.select(*self._keys).distinct()
-        untouched = lookup_join(snapshot, replaced, self._keys, "anti", match_nulls=True)
-        return untouched.unionByName(newest).drop("batch")
-
-    def _commit(self, batch_id: int, signed: DataFrame) -> None:
-        newest = max(self._changes.batch_ids(), default=SEED_BATCH)
-        if batch_id <= newest:
-            raise ValueError(f"Batch numbers must rise, but {batch_id} follows {newest}")
-        self._changes.append(batch_id, signed)
-        if len(self._unfolded()) >= self._compact_after:
-            self._snapshots.append(batch_id, self.read())
-
-    def _unfolded(self) -> list[int]:
-        folded = max(self._snapshots.batch_ids(), default=SEED_BATCH)
-        return [batch_id for batch_id in self._changes.batch_ids() if batch_id > folded]
-
-    def _layers(self) -> tuple[DataFrame | None, DataFrame | None]:
-        """The newest snapshot and the rows stored since. One of them may be absent."""
-        newest, unfolded = self._snapshots.batch_ids()[-1:], self._unfolded()
-        snapshot = self._snapshots.read_numbered(newest) if newest or not unfolded else None
-        changed = self._changes.read_numbered(unfolded).where("sign = 1").drop("sign") if unfolded else None
-        return snapshot, changed
+def numbers_in(folder: Folder, name: str) -> list[int]:
+    """The sorted numbers of a folder's entries ``<name>=<number>``."""
+    return sorted(int(entry.split("=")[1]) for entry in folder.entries() if entry.startswith(f"{name}="))

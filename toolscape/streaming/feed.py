@@ -4,21 +4,19 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from toolscape.catalog import COLUMN_TYPES
+from toolscape.functions.dates import utc_day
 from toolscape.operators.columns import nan_as_null
-from toolscape.operators.dedup import thin_copies
 from toolscape.plans.updates import MAX_DELAY_HOURS, delay_hours, split_by_arrival
-from toolscape.sources.batches import BatchTable
-from toolscape.sources.scratch import scratch_path, scratch_scope
+from toolscape.sources.batches import BatchTable, DatedTable
+from toolscape.sources.scratch import materialize, scratch_path, scratch_scope
 from toolscape.sources.tables import load_unchanged
 
 FEED_TYPES = {"update_id": "bigint", "observed_at": "timestamp", "received_at": "timestamp", **COLUMN_TYPES}
 
-# How far out of order the files of an ordered feed may still come.
-_ARRIVAL_SLACK = "2 days"
-
 
 class StreamJob(ABC):
     """A streaming query that keeps its progress and its tables in one folder.
@@ -38,7 +36,7 @@ class StreamJob(ABC):
         """The part of the job that runs as a streaming query, with its state kept by Spark."""
         return stream
 
-    def land(self, batch: DataFrame) -> DataFrame:
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Make a batch safe to read any number of times.
 
         Computing it commits the query's state, so that must happen exactly once, even in a repeat. It is
@@ -71,7 +69,28 @@ class StreamJob(ABC):
 
     def _take_batch(self, batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(self.spark):
-            self.write(self.land(batch), batch_id)
+            self.write(self.land(batch, batch_id), batch_id)
+
+
+class OncePerUpdate(StreamJob):
+    """A job whose ``write`` sees each update once, however late or out of order it or its copies come.
+
+    Copies share their time of receipt. So the ids seen are stored by day of receipt, and a batch is held
+    against those of its own days only. Spark keeps no state, and no watermark can drop a row.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self._seen = DatedTable(spark, f"{folder}/seen_updates")
+
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        updates = materialize(batch.dropDuplicates(["update_id"]))
+        day = F.unix_date(utc_day("received_at")).alias("day")
+        days = self._seen.append(batch_id, updates.select("update_id", day))
+        if days:
+            earlier = self._seen.read(days).where(F.col("batch") < batch_id)
+            updates = updates.join(earlier, "update_id", "anti")
+        return updates.drop("received_at")
 
 
 def read_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,21 +99,9 @@ def read_feed(spark: SparkSession, folder: str) -> DataFrame:
     return nan_as_null(spark.readStream.schema(schema).parquet(folder, recursiveFileLookup=True))
 
 
-def without_redeliveries(feed: DataFrame, columns: Sequence[str], in_order: bool) -> DataFrame:
-    """Each update once, with its ``update_id`` and the given columns.
-
-    Ids stay in the state for good, unless the feed comes ``in_order`` of ``received_at``. The watermark
-    that then lets old ids go follows the feed's own clock, so no sender's clock can move it.
-    """
-    identity = ["update_id", "received_at"]
-    thinned = thin_copies(feed.select(*identity, *columns), "update_id")
-    marked = thinned.withWatermark("received_at", _ARRIVAL_SLACK) if in_order else thinned
-    return marked.dropDuplicates(identity).drop("received_at")
-
-
 def timely_updates(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The same, with ``observed_at``, for an ordered feed's updates that came in time. Each is judged alone."""
-    return without_redeliveries(feed.where(delay_hours() <= MAX_DELAY_HOURS), ["observed_at", *columns], in_order=True)
+    """The updates that came in time, each judged alone, with their id, their two times and the given columns."""
+    return feed.where(delay_hours() <= MAX_DELAY_HOURS).select("update_id", "received_at", "observed_at", *columns)
 
 
 def replay(job: StreamJob, data_dir: str, batches: int = 3) -> DataFrame:

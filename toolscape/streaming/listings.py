@@ -9,7 +9,7 @@ from toolscape.plans.cleaning import FrozenCleaning, load_tools
 from toolscape.plans.updates import ARRIVAL
 from toolscape.sources.batches import BatchTable
 from toolscape.sources.scratch import scratch_path
-from toolscape.streaming.feed import StreamJob, replay, without_redeliveries
+from toolscape.streaming.feed import OncePerUpdate, StreamJob, replay
 
 
 class FirstListings(StreamJob):
@@ -38,20 +38,16 @@ class FirstListings(StreamJob):
         return self._output.read()
 
 
-class CleanUpdates(StreamJob):
-    """Appends every update once, cleaned with the figures that ``FrozenCleaning.save`` wrote to ``model_path``.
+class CleanUpdates(OncePerUpdate):
+    """Appends every update once, cleaned with the figures that ``FrozenCleaning.save`` wrote to ``model_path``."""
 
-    Updates may come in any order. Saying that they come ``in_order`` of receipt bounds the state.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, model_path: str, in_order: bool = False):
+    def __init__(self, spark: SparkSession, folder: str, model_path: str):
         super().__init__(spark, folder)
-        self._in_order = in_order
         self._cleaning = FrozenCleaning.load(spark, model_path)
         self._output = BatchTable(spark, f"{folder}/clean_updates")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return without_redeliveries(stream, COLUMNS, self._in_order)
+        return stream.select("update_id", "received_at", *COLUMNS)
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         self._output.append(batch_id, self._cleaning.clean(batch))

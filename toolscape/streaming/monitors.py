@@ -3,18 +3,20 @@
 import logging
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from toolscape.functions.binning import map_labels
 from toolscape.functions.dates import utc_day
-from toolscape.functions.numeric import percent_of
-from toolscape.operators.columns import where_known
-from toolscape.operators.expectations import check_rules
+from toolscape.functions.numeric import among, percent_of
+from toolscape.operators.columns import union_all, where_known
+from toolscape.operators.expectations import COUNTS, check_rules, within_tolerance
 from toolscape.operators.grouping import summarise
-from toolscape.plans.quality import SCORECARD, VALUE_RULES
-from toolscape.sources.batches import BatchTable, KeyedTable
-from toolscape.sources.scratch import scratch_path
-from toolscape.streaming.feed import StreamJob, replay, timely_updates
+from toolscape.plans.quality import VALUE_RULES
+from toolscape.sources.batches import DatedTable
+from toolscape.sources.keyed import KeyedTable
+from toolscape.sources.scratch import scratch_path, store
+from toolscape.streaming.feed import OncePerUpdate, replay, timely_updates
 
 log = logging.getLogger(__name__)
 
@@ -24,49 +26,51 @@ FEED_RULES = tuple(rule for rule in VALUE_RULES if rule.column not in ("tool_nam
 WINDOW_DAYS = 7
 
 
-class DailyQuality(StreamJob):
+class DailyQuality(OncePerUpdate):
     """Keeps a verdict per day and rule. A failed rule is logged and never stops the stream."""
 
-    output_mode = "update"
+    KEYS = ("observed_day", "column_name")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._days = KeyedTable(spark, f"{folder}/daily_quality", ["observed_day", "column_name"])
+        self._days = KeyedTable(spark, f"{folder}/daily_quality", self.KEYS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         updates = timely_updates(stream, [rule.column for rule in FEED_RULES])
-        dated = updates.withColumn("observed_day", utc_day("observed_at"))
-        return check_rules(dated, FEED_RULES, ["observed_day"]).select("observed_day", *SCORECARD)
+        return updates.withColumn("observed_day", utc_day("observed_at")).drop("observed_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        self._days.put(batch_id, batch)
-        per_rule = summarise(batch.where("NOT success"), ["column_name"], days=F.count("*"), last=F.max("observed_day"))
-        for rule in per_rule.collect():
+        if self._days.has(batch_id):
+            return
+        added = store(check_rules(batch, FEED_RULES, ["observed_day"]).select(*self.KEYS, *COUNTS))
+        parts = [added.rows, self._days.lookup(added)] if self._days.exists() else [added.rows]
+        totals = summarise(union_all(parts), self.KEYS, **{count: F.sum(count) for count in COUNTS})
+        mostly = map_labels(F.col("column_name"), {rule.column: rule.mostly for rule in FEED_RULES})
+        success = within_tolerance(F.expr("element_count - missing_count"), F.col("unexpected_count"), mostly)
+        self._days.put(batch_id, totals.withColumn("success", success))
+        failed = self._days.changes(batch_id).where("NOT success")
+        for rule in summarise(failed, ["column_name"], days=F.count("*"), last=F.max("observed_day")).collect():
             log.warning("Rule on %s fails on %d updated days, last on %s", rule.column_name, rule.days, rule.last)
 
     def result(self) -> DataFrame:
         return self._days.read()
 
 
-class RollingCategories(StreamJob):
+class RollingCategories(OncePerUpdate):
     """Keeps each category's figures for the week that starts on every date.
 
-    A streaming aggregation cannot count distinct names exactly. So each batch is reduced to totals
-    per day and name and stored, and the windows that it touches are recomputed from those totals.
-    A calendar notes the batch in which each day first came, so older batches are never opened. Days
-    are numbered from 1970, since a sender's clock may name one at the very end of Python's dates.
+    A streaming aggregation cannot count distinct names exactly. So each batch is reduced to totals per
+    day and name and stored by day, and the windows that it touches are recomputed from their days alone.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._daily = BatchTable(spark, f"{folder}/daily_totals")
-        self._calendars = BatchTable(spark, f"{folder}/calendars")
+        self._daily = DatedTable(spark, f"{folder}/daily_totals")
         self._windows = KeyedTable(spark, f"{folder}/rolling_categories", ["window_start", "category"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        columns = ["category", "tool_name", "rating", "free_plan"]
-        day = F.unix_date(utc_day("observed_at"))
-        return timely_updates(where_known(stream, "category"), columns).select(day.alias("day"), *columns)
+        updates = timely_updates(where_known(stream, "category"), ["category", "tool_name", "rating", "free_plan"])
+        return updates.withColumn("day", F.unix_date(utc_day("observed_at"))).drop("observed_at")
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
         totals = batch.groupBy("day", "category", "tool_name").agg(
@@ -75,36 +79,19 @@ class RollingCategories(StreamJob):
             F.sum("rating").alias("rating_sum"),
             F.count_if("free_plan").alias("free"),
         )
-        self._daily.append(batch_id, totals)
-        calendar = self._extend_calendar(batch, batch_id)
-        starts = _spread((entry.day for entry in calendar if entry.last_batch == batch_id), -1)
-        needed = _spread(starts, 1)
-        oldest = min((entry.first_batch for entry in calendar if entry.day in needed), default=batch_id)
-        windows = _window_figures(self._daily.read(range(oldest, batch_id + 1)).where(_among("day", needed)))
-        self._windows.put(batch_id, windows.where(_among("unix_date(window_start)", starts)))
+        starts = _spread(self._daily.append(batch_id, totals), -1)
+        windows = _window_figures(self._daily.read(_spread(starts, 1)) if starts else totals)
+        self._windows.put(batch_id, windows.where(among("unix_date(window_start)", starts)))
 
     def result(self) -> DataFrame:
         return self._windows.read()
 
-    def _extend_calendar(self, batch: DataFrame, batch_id: int) -> list[Row]:
-        """One row per day seen so far, with the first and the last batch that had updates of it."""
-        days = batch.selectExpr("day", f"{batch_id}L AS first_batch", f"{batch_id}L AS last_batch")
-        if batch_id > 0:
-            days = days.union(self._calendars.read([batch_id - 1]))
-        calendar = summarise(days, ["day"], first_batch=F.min("first_batch"), last_batch=F.max("last_batch"))
-        self._calendars.append(batch_id, calendar)
-        return self._calendars.read([batch_id]).collect()
-
 
 def _spread(days: Iterable[int], direction: int) -> set[int]:
     """The days less than a window's length before, or after, any of the given ones."""
     return {day + direction * step for day in days for step in range(WINDOW_DAYS)}
 
 
-def _among(day: str, days: set[int]) -> str:
-    return f"{day} IN ({', '.join(map(str, days)) or 'NULL'})"
-
-
 def _window_figures(totals: DataFrame) -> DataFrame:
     """Sum daily totals into windows, without repeating each name seven times.
 

@@ -13,7 +13,8 @@ from toolscape.plans.cleaning import CONSTANT_FILLS
 from toolscape.plans.incremental import MartKeeper, TalliedMart
 from toolscape.plans.marts import pricing_tier, with_pricing_tier
 from toolscape.plans.updates import ARRIVAL, usable_updates
-from toolscape.sources.batches import BatchTable, KeyedTable
+from toolscape.sources.batches import BatchTable
+from toolscape.sources.keyed import KeyedTable
 from toolscape.sources.scratch import materialize, scratch_path, store
 from toolscape.sources.tables import load_unchanged
 from toolscape.streaming.feed import StreamJob, replay
