@@ -80,7 +80,7 @@ def _settle(points: DataFrame, axes: Sequence[str], centres: list, k: int) -> tu
         if misplaced <= _MAX_MISPLACED and not idle:
             return centres, segments
         centres = [*means, outlier] if idle else means
-    return centres, _summaries(points, axes, centres)
+    raise RuntimeError(f"The segments did not settle within {_MAX_ITERATIONS} passes")
 
 
 def _squared_distance(axes: Sequence[str], place: Sequence[str]) -> Column:

@@ -4,7 +4,6 @@ Spark reduces the rows to a few sums, and only those are collected and solved. W
 groups the caller names them, which bounds what is collected.
 """
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
@@ -19,8 +18,6 @@ from toolscape.operators.grouping import summarise
 from toolscape.sources.scratch import materialize
 from toolscape.sources.tables import small_table
 
-log = logging.getLogger(__name__)
-
 # Inputs whose correlation matrix has a smaller eigenvalue than this are taken to be collinear.
 _COLLINEAR = 1e-11
 
@@ -114,7 +111,7 @@ def logistic_weights(df: DataFrame, inputs: Sequence[str], flag: str, penalty: f
         if np.abs(step).max() < _STEP_TOLERANCE:
             break
     else:
-        log.warning("The logistic fit was still improving after %d passes", _MAX_PASSES)
+        raise RuntimeError(f"The logistic fit did not settle within {_MAX_PASSES} passes")
     return (weights + step).tolist()
 
 
@@ -167,8 +164,8 @@ def huber_lines(
                 best[line.name] = line
             if line.loss < loss_before * (1 - _LOSS_TOLERANCE):
                 trials += _next_trials(line)
-    else:
-        log.warning("The robust fit was still improving after %d passes", _MAX_PASSES)
+    if trials:
+        raise RuntimeError(f"The robust fit did not settle within {_MAX_PASSES} passes")
     return {
         name: RobustLine(line.row_count, line.slope, line.level - line.slope * line.centre, line.loss)
         for name, line in best.items()

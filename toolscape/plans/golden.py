@@ -40,7 +40,8 @@ GOLDEN_COLUMNS = ("product_id", *COLUMNS, "listing_count", "update_count", "last
 def resolve_products(listings: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The golden records, and a table of the ``product_id`` of every ``source`` and ``source_id``.
 
-    A product's id names its earliest record, as in ``catalog:17``.
+    A product's id names its earliest record, as in ``catalog:17``. Each figure is the newest plausible
+    one, or else the newest that is stated at all.
     """
     records = _with_product(materialize(_records(listings, updates)))
     matched = materialize(where_known(records, "product"))
@@ -53,7 +54,9 @@ def resolve_products(listings: DataFrame, updates: DataFrame) -> tuple[DataFrame
         "observed_at AS last_observed_at",
     )
     members = union_all([lookup_join(matched, merged.select("product", "product_id"), ["product"]), alone])
-    return union_all([merged, alone]).select(*GOLDEN_COLUMNS), members.select("source", "source_id", "product_id")
+    figures = {name: F.coalesce(name, f"doubtful_{name}") for name in NUMERIC_COLUMNS}
+    golden = union_all([merged, alone]).withColumns(figures)
+    return golden.select(*GOLDEN_COLUMNS), members.select("source", "source_id", "product_id")
 
 
 def golden_product_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -67,11 +70,11 @@ def golden_product_records(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _records(listings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Both sources in one shape, numbered, with comparison keys, and with implausible values blanked."""
+    """Both sources in one shape, numbered, with comparison keys, and with implausible figures set apart."""
     from_catalog = listings.selectExpr("'catalog' AS source", "listing_id AS source_id", *COLUMNS)
     from_feed = updates.selectExpr("'update' AS source", "update_id AS source_id", "observed_at", *COLUMNS)
     plausible = {
-        STARTING: F.col(STARTING).between(0, MAX_PRICE),
+        STARTING: F.col(STARTING) >= 0,
         HIGHEST: F.col(HIGHEST).between(0, MAX_PRICE),
         "plan_count": F.col("plan_count") > 0,
         "rating": F.col("rating").between(0, MAX_RATING),
@@ -84,6 +87,7 @@ def _records(listings: DataFrame, updates: DataFrame) -> DataFrame:
         nan_as_null(union_all([from_catalog, from_feed.distinct()]))
         .withColumns({"name": name_key(F.col("tool_name")), "page": website_key(F.col("website"))})
         .withColumn("record", F.monotonically_increasing_id())
+        .withColumns({f"doubtful_{name}": F.when(~plausible[name], F.col(name)) for name in NUMERIC_COLUMNS})
         .withColumns({name: F.when(condition, F.col(name)) for name, condition in plausible.items()})
         .withColumn("vertical", map_labels(F.lower(F.trim("vertical")), verticals))
     )
@@ -154,6 +158,7 @@ def _merge(matched: DataFrame) -> DataFrame:
         F.count_if(F.col("source") == "update").alias("update_count"),
         F.max("observed_at").alias("last_observed_at"),
         *(_known_value(name, F.max_by) for name in MEASURED_COLUMNS),
+        *(_known_value(f"doubtful_{name}", F.max_by) for name in NUMERIC_COLUMNS),
     )
     return products.join(_elected_texts(matched), "product", "left")
 

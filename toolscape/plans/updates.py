@@ -124,9 +124,9 @@ def pricing_snapshots(tools: DataFrame, updates: DataFrame, months: Sequence[dat
     spans = states.withColumn("until", F.lead("since").over(Window.partitionBy("tool_name").orderBy("since")))
     priced = where_known(fill_constants(spans, CONSTANT_FILLS), "vertical")
     counts = materialize(priced.groupBy("since", "until", "vertical", STARTING).agg(F.count("*").alias("tools")))
-    by_month = counts.withColumn("month_start", F.explode(F.lit(list(map(str, months))).cast("array<date>"))).where(
-        "(since IS NULL OR since <= month_start) AND (until IS NULL OR month_start < until)"
-    )
+    calendar = F.lit(list(map(str, months))).cast("array<date>")
+    own_months = "filter(calendar, m -> (since IS NULL OR since <= m) AND (until IS NULL OR m < until))"
+    by_month = counts.withColumn("calendar", calendar).withColumn("month_start", F.explode(F.expr(own_months)))
     keys = ["month_start", "vertical", "pricing_tier"]
     tiers = exact_quantiles(with_pricing_tier(by_month), keys, [STARTING], {"median_price": 0.5}, "tools")
     share = share_of_group("value_count", ["month_start", "vertical"])
