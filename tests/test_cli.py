@@ -5,7 +5,6 @@ import pytest
 
 from tests.support import HEADER, listing, rows_of, table, update, write_files, write_tables
 from toolscape.cli import FAULTS_FOUND, main, parse_arguments
-from toolscape.plans.refresh import read_catalog_csv
 from toolscape.queries import all_queries, purpose
 from toolscape.sources.parquet import publish, read_table
 from toolscape.streaming.pricing import TierAlerts
@@ -39,9 +38,9 @@ def test_validation_sets_the_exit_status(tmp_path, records, status):
 def test_a_refresh_keeps_extra_columns_and_the_audit_finds_marts_left_behind(spark, tmp_path):
     lines = [f"{HEADER},seats,currency", *(f"{record},3,EUR" for record in RECORDS)]
     source, marts, report = write_files(tmp_path / "in", {"catalog.csv": lines}), tmp_path / "marts", tmp_path / "audit"
-    assert run("refresh", source, marts, "--keep", "seats=bigint", "currency") == 0
+    assert run("refresh", source, marts, "--types", "seats=string") == 0
     clean = read_table(spark, tmp_path / "catalog_clean.parquet")
-    assert rows_of(clean.select("seats", "currency")) == [(3, "EUR")] * 2
+    assert rows_of(clean.select("seats", "currency")) == [("3", "EUR")] * 2
     assert run("audit", marts, report) == 0
 
     publish(clean.where("tool_name = 'A'"), tmp_path / "catalog_clean.parquet")
@@ -60,13 +59,6 @@ def test_each_run_adds_a_row_to_the_history(spark, tmp_path):
     assert runs.collect() == [(4, 2, 1), (4, 2, None)]
 
 
-@pytest.mark.parametrize("name", ["listing_id", "Rating", "is_freemium", "reason", "seat count"])
-def test_an_extra_column_cannot_take_the_place_of_another(spark, tmp_path, name):
-    source = write_files(tmp_path, {"catalog.csv": [f"{HEADER},{name}"]})
-    with pytest.raises(ValueError, match=name.lower()):
-        read_catalog_csv(spark, source, **{name: "string"})
-
-
 def test_salvage_lands_what_it_can(tmp_path):
     # The unclosed quote is made up for the test.
     run("salvage", write_files(tmp_path / "in", {"cut.csv": [HEADER, RECORDS[0], '"B']}), tmp_path)
@@ -86,6 +78,11 @@ def test_a_stream_catches_up_and_stops(spark, feed, tmp_path):
     assert rows_of(TierAlerts(spark, tmp_path / "job").result().select("old_tier", "new_tier")) == [("Free", "Premium")]
 
 
+def test_the_file_stream_lands_a_folder(tmp_path):
+    run("stream", "files", write_files(tmp_path / "in", {"a.csv": [HEADER, *RECORDS]}), tmp_path / "job")
+    assert list(pd.read_parquet(tmp_path / "job" / "landing").tool_name) == ["A", "B"]
+
+
 def test_streams_start_from_the_catalogue(tables, feed, tmp_path):
     run("freeze", f"{tables}/listings.parquet", tmp_path / "frozen")
     run("stream", "clean-updates", feed, tmp_path / "cleaning", tmp_path / "frozen")
@@ -107,7 +104,7 @@ def test_the_help_gives_the_purpose_of_every_query(capsys):
     assert all(name in printed and purpose(query) in printed for name, query in all_queries().items())
 
 
-@pytest.mark.parametrize("call", ["", "query load_tools in out", "refresh in out --keep day=date", "stream files in"])
+@pytest.mark.parametrize("call", ["", "query load_tools in out", "refresh in out --types day=date", "stream files in"])
 def test_a_wrong_call_is_refused_before_spark_starts(call):
     with pytest.raises(SystemExit) as stop:
         parse_arguments(call.split())

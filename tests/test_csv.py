@@ -1,6 +1,5 @@
 """Reading CSV files. The damage in these files is made up for the tests."""
 
-import csv
 import random
 
 import pytest
@@ -22,34 +21,60 @@ def finely_split(distributed):
     distributed.conf.unset("spark.sql.files.maxPartitionBytes")
 
 
-def test_lines_are_numbered_in_file_order_however_they_are_split(finely_split, tmp_path):
+@pytest.mark.parametrize("ending", ["\r\n", "\r"])
+def test_lines_are_numbered_in_file_order_however_they_are_split(finely_split, tmp_path, ending):
     files = {"b +100%.csv": [f"b{n}" * (n % 9) for n in range(200)], "a.csv": [f"a{n}" for n in range(300)]}
-    numbered = lines.read_lines(finely_split, write_files(tmp_path, files, ending="\r\n"))
+    numbered = lines.read_lines(finely_split, write_files(tmp_path, files, ending))
     expected = [(name, number, text) for name in sorted(files) for number, text in enumerate(files[name], 1)]
-    assert rows_of(numbered.drop("line_end")) == [(line_id, *line) for line_id, line in enumerate(expected, 1)]
+    assert rows_of(numbered) == [(line_id, *line) for line_id, line in enumerate(expected, 1)]
 
 
 def test_files_are_in_natural_order_and_namesakes_stay_apart(spark, tmp_path):
     write_files(tmp_path / "day=10", {"part-1.csv": ["n", "3"]})
     write_files(tmp_path / "day=9", {"part-1.csv": ["text,n", "a,0"], "x100.csv": ["n", "2"], "x99.csv": ["n", "1"]})
-    assert [n for _, n in rows_of(read_csv(spark, tmp_path, TYPES))] == [0, 1, 2, 3]
+    assert [n for _, n in rows_of(read_csv(spark, tmp_path, TYPES).drop("text"))] == [0, 1, 2, 3]
 
 
-def test_quoted_line_breaks_survive_a_round_trip(finely_split, tmp_path):
+@pytest.mark.parametrize("ending", ["\r\n", "\r"])
+def test_quoted_line_breaks_survive_a_round_trip(finely_split, tmp_path, ending):
     dice = random.Random(0)
-    pieces = ["a", '"', ",", "\n", "\n", "\r\n", " "]
+    pieces = ["a", '"', ",", "\n", "\r", "\r", "\r\n", " "]
     texts = ["".join(dice.choices(pieces, k=dice.randrange(1, 12))) for _ in range(150)]
-    with open(tmp_path / "in.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("text", "n"), *zip(texts, range(150))])
-        file.write('5" disk,150\r\n')
-    rows = rows_of(read_csv(finely_split, tmp_path / "in.csv", TYPES))
-    assert [row[1:] for row in rows] == list(enumerate([*texts, '5" disk']))
+    records = ['"{}",{}'.format(text.replace('"', '""'), n) for n, text in enumerate(texts)]
+    files = {"a b.csv": ["text,n", *records, '5" disk,150'], "plain.csv": ["text,n", "last,151"]}
+    rows = rows_of(read_csv(finely_split, write_files(tmp_path, files, ending), TYPES))
+    assert [(n, text) for _, text, n in rows] == list(enumerate([*texts, '5" disk', "last"]))
 
 
-def test_parts_are_bound_by_their_own_headers(spark, tmp_path):
-    parts = {"1.csv": ["\ufeffn,text,extra", "1,a,x", "2"], "2.csv": ["", '"text",n', "N/A,3.9"]}
+def test_a_field_or_a_header_may_hold_any_number_of_line_breaks(spark, tmp_path):
+    text = "a\n" * 10_000 + "z"
+    table = read_csv(spark, write_files(tmp_path, {"in.csv": ['n,"two\nlines"', f'1,"{text}"', "2,b"]}), TYPES)
+    assert table.columns == ["line_id", "n", "two\nlines"]
+    assert [row[1:] for row in rows_of(table)] == [(1, text), (2, "b")]
+
+
+def test_parts_are_bound_by_their_own_headers_and_keep_their_own_columns(spark, tmp_path):
+    parts = {"1.csv": ["\ufeffn,text,extra", "1,a,x", "2"], "2.csv": ["", '"text",n', "N/A,3.9"], "3.csv": ["n", "4"]}
     folder = write_files(tmp_path, parts)
-    assert [row[1:] for row in rows_of(read_csv(spark, folder, TYPES))] == [(1, "a"), (2, None), (3, None)]
+    rows = [row[1:] for row in rows_of(read_csv(spark, folder, TYPES))]
+    assert rows == [(1, "a", "x"), (2, None, None), (3, None, None), (4, None, None)]
+    with pytest.raises(ValueError, match="Missing columns: text in 3.csv"):
+        read_csv(spark, folder, TYPES, required=list(TYPES))
+
+
+def test_other_columns_are_numeric_if_all_their_values_are(spark, tmp_path):
+    content = ["whole,real,mixed,huge,blank", f"+1,1,1,{'9' * 20},", "N/A,2.5e1, 2,1,"]
+    table = read_csv(spark, write_files(tmp_path, {"in.csv": content}), {})
+    assert [kind for _, kind in table.dtypes[1:]] == ["bigint", "double", "string", "string", "string"]
+    assert [row[1:] for row in rows_of(table)] == [(1, 1.0, "1", "9" * 20, None), (None, 25.0, " 2", "1", None)]
+
+
+@pytest.mark.parametrize("record", [b"Caf\xe9", b'"two\nCaf\xe8"'])
+def test_bytes_that_are_not_utf8_are_never_replaced(spark, tmp_path, record):
+    (tmp_path / "latin.csv").write_bytes(HEADER.encode() + b"\n" + record)
+    with pytest.raises(ValueError, match="latin.csv holds bytes that are not UTF-8"):
+        read_csv(spark, tmp_path, TYPES)
+    assert read_deliveries(spark, tmp_path).ledger.first().status == "unparsable"
 
 
 def test_a_header_alone_gives_an_empty_table_of_its_columns(spark, tmp_path):
@@ -63,6 +88,7 @@ def test_a_header_alone_gives_an_empty_table_of_its_columns(spark, tmp_path):
         ([], "no readable header"),
         (["n,text", "1,a,b"], "surplus_fields in in.csv, input line 2"),
         (["n,text", "1,a", '2,"never closed', "3,c"], "quoting in in.csv, input line 3"),
+        (["n,text", '1,"two', 'lines"', '2,"never closed', "3,c"], "quoting in in.csv, input line 4"),
         (["n,text", "$1,a"], "bad_number"),
     ],
 )
@@ -71,12 +97,6 @@ def test_an_unparsable_input_fails(spark, tmp_path, content, complaint):
         read_csv(spark, write_files(tmp_path, {"in.csv": content}), TYPES)
 
 
-def test_a_stray_quote_cannot_swallow_a_file(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(lines, "MAX_RECORD_LINES", 3)
-    with pytest.raises(ValueError, match="quoting"):
-        read_csv(spark, write_files(tmp_path, {"in.csv": ["n,text", '1,"a', "2,b", "3,c", '4,d"']}), TYPES)
-
-
 def test_a_missing_input_fails(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_deliveries(spark, tmp_path / "nowhere")
@@ -88,14 +108,20 @@ def test_damaged_deliveries_are_refused_whole_and_reported(spark, tmp_path, capl
         "bare.csv": [HEADER],
         "flag.csv": [HEADER, "B,crm", "C,crm,AI,yes"],
         "narrow.csv": [HEADER.replace(",rating", "").replace(",website", ",url"), "D"],
+        "empty.csv": [],
+        "_b.csv": [HEADER, "E"],
     }
-    screened = ingest_deliveries(spark, write_files(tmp_path, files))
+    write_files(tmp_path / "in" / "old", {"inner.csv": [HEADER, "F"]})
+    screened = ingest_deliveries(spark, write_files(tmp_path / "in", files), tmp_path / "ledger")
     assert rows_of(screened.records.select("file_name", "tool_name", "rating")) == [("good.csv", "A", 9.5)]
-    assert rows_of(screened.ledger) == [
+    assert rows_of(read_table(spark, tmp_path / "ledger")) == [
+        ("_b.csv", "skipped", "hidden", None),
         ("bare.csv", "loaded", None, 0),
+        ("empty.csv", "missing_columns", HEADER, 0),
         ("flag.csv", "unparsable", "1 unusable lines, first: bad_flag", 2),
         ("good.csv", "loaded", None, 1),
         ("narrow.csv", "missing_columns", "rating,website", 1),
+        ("old", "skipped", "subfolder", None),
     ]
     assert "Refused narrow.csv: missing_columns (rating,website)" in caplog.text
     assert "failed on rating" in caplog.text
@@ -104,7 +130,7 @@ def test_damaged_deliveries_are_refused_whole_and_reported(spark, tmp_path, capl
 def test_a_line_without_a_given_id_is_an_error(spark, tmp_path):
     line_ids = small_table(spark, [("a.csv", 1, 10)], "file_name string, line_no bigint, line_id bigint")
     with pytest.raises(Exception, match="No line_id for line 2 of a.csv"):
-        read_deliveries(spark, write_files(tmp_path, {"a.csv": [HEADER, "A"]}), line_ids)
+        read_deliveries(spark, write_files(tmp_path, {"a.csv": [HEADER, "A"]}), line_ids).records.collect()
 
 
 def test_every_record_is_landed_or_set_aside(spark, odd_dir, tmp_path):

@@ -7,17 +7,13 @@ import pandas as pd
 import pytest
 
 from tests.support import HEADER, failing, rows_of, write_files
+from toolscape.catalog import COLUMNS
 from toolscape.cli import main
+from toolscape.plans.cleaning import FEATURES, CleaningCounts
 from toolscape.plans.exploration import explore
 from toolscape.plans.marts import MARTS
-from toolscape.plans.refresh import (
-    read_catalog_csv,
-    rebuild_marts,
-    refresh_catalog,
-    refresh_from_deliveries,
-    refresh_listings,
-)
-from toolscape.sources.parquet import publish
+from toolscape.plans.refresh import rebuild_marts, refresh_catalog, refresh_from_deliveries
+from toolscape.sources.parquet import publish, read_table
 from toolscape.sources.tables import small_table
 
 RECORDS = [
@@ -41,6 +37,7 @@ def test_refresh_publishes_four_tables_and_reports(spark, catalog_csv, tmp_path,
     assert sorted(os.listdir(tmp_path / "out")) == ["catalog_clean.parquet", "marts"]
     assert sorted(os.listdir(tmp_path / "out" / "marts")) == MART_FOLDERS
     assert list(pd.read_parquet(tmp_path / "out" / "marts" / "mart_category.parquet").category) == ["crm", "chat"]
+    assert refresh.counts == CleaningCounts(4, 1, null_starting_price=0, null_highest_price=1, null_rating=1)
     for message in ("unique failed on tool_name", "dropped 1 duplicates", "Category 1: crm", "tier Premium: 0 tools"):
         assert message in caplog.text
 
@@ -55,11 +52,14 @@ def test_a_missing_column_fails_before_any_write_unless_validation_is_skipped(sp
     assert "website" not in refresh.clean.rows.columns
 
 
-def test_named_extra_columns_reach_the_clean_table(spark, tmp_path):
-    wide = write_files(tmp_path / "in", {"catalog.csv": [f"currency,{HEADER},notes", f"EUR,{RECORDS[0]},ignored"]})
-    clean = refresh_listings(read_catalog_csv(spark, wide, currency="string"), tmp_path / "marts").clean.rows
-    assert rows_of(clean.select("tool_name", "currency")) == [("A", "EUR")]
-    assert "notes" not in clean.columns
+def test_extra_columns_reach_the_clean_table_and_displace_none(spark, tmp_path):
+    extras = ["listing_id", "Rating", "is_freemium", "reason", "a.`b`", "reason", ""]
+    lines = [",".join(["Billing currency", HEADER, *extras]), ",".join(["EUR", RECORDS[0], *"abcdefg"])]
+    refresh_catalog(spark, write_files(tmp_path / "in", {"catalog.csv": lines}), tmp_path / "marts")
+    clean = pd.read_parquet(tmp_path / "catalog_clean.parquet")
+    kept = ["listing_id.1", "Rating.1", "is_freemium.1", "reason", "a.`b`", "reason.1", "Unnamed: 17"]
+    assert list(clean.columns) == ["listing_id", "Billing currency", *COLUMNS, *kept, *FEATURES]
+    assert list(clean.loc[0, ["Billing currency", "rating", *kept]]) == ["EUR", 4.7, *"abcdefg"]
 
 
 def test_a_stopped_run_can_be_started_again(spark, catalog_csv, tmp_path):
@@ -73,7 +73,8 @@ def test_a_stopped_run_can_be_started_again(spark, catalog_csv, tmp_path):
     finished = pd.read_parquet(marts / "mart_category.parquet")
     assert refresh_catalog(spark, catalog_csv, marts).clean.row_count == 3
     assert pd.read_parquet(marts / "mart_category.parquet").equals(finished)
-    assert sorted(os.listdir(marts)) == ["_previous", *MART_FOLDERS]
+    assert sorted(os.listdir(marts)) == MART_FOLDERS
+    assert sorted(os.listdir(tmp_path)) == ["catalog_clean.parquet", "in", "marts"]
 
 
 @pytest.mark.parametrize(("arrival", "winner"), [(None, "crm"), (["b.csv", "c.csv", "a.csv"], "chat")])
@@ -87,6 +88,23 @@ def test_the_earliest_accepted_delivery_wins(spark, tmp_path, arrival, winner):
     assert sorted(ledger.status) == ["loaded", "loaded", "missing_columns"]
 
 
+def test_withdrawals_add_up_and_outlast_a_refresh(spark, tmp_path):
+    def withdraw(*names: str) -> list[tuple]:
+        main(["--log-level", "WARNING", "withdraw", inbox, str(tmp_path / "marts"), *names])
+        return rows_of(read_table(spark, tmp_path / "withdrawal_report.parquet"))
+
+    files = {"a.csv": [HEADER, *RECORDS[:2]], "b.csv": [HEADER, RECORDS[2]], "c.csv": [HEADER, "A", RECORDS[3]]}
+    inbox = write_files(tmp_path / "in", files)
+    assert withdraw("a.csv") == [
+        (2, "a.csv", "A", "replaced", 5, "b.csv", 1.0),
+        (3, "a.csv", "B, Inc.", "removed", None, None, None),
+    ]
+    assert withdraw("b.csv", "b.csv", "never delivered.csv") == [(5, "b.csv", "A", "replaced", 7, "c.csv", 4.4)]
+    clean = refresh_from_deliveries(spark, inbox, tmp_path / "marts").clean.rows
+    assert rows_of(clean.select("listing_id", "tool_name")) == [(7, "A"), (8, "C")]
+    assert sorted(pd.read_parquet(tmp_path / "delivery_ledger.parquet").status) == ["loaded", "withdrawn", "withdrawn"]
+
+
 def test_later_jobs_need_the_published_tables(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         rebuild_marts(spark, tmp_path / "marts")

@@ -1,11 +1,13 @@
 """Streams under redelivery, crashes and restarts. Their figures are compared with SQL elsewhere."""
 
+import re
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import HEADER, assert_same_rows, listing, rows_of, run_sql, table, update, write_files, write_tables
 from toolscape.definitions import sql_for
-from toolscape.sources.batches import BatchTable
+from toolscape.sources.batches import BatchTable, DatedTable
 from toolscape.streaming.deliveries import FileIngest, watch_folder
 from toolscape.streaming.feed import read_feed
 from toolscape.streaming.listings import FirstListings, stream_first_listing
@@ -67,30 +69,54 @@ def test_a_running_stream_warns_of_failed_rules_and_goes_on(spark, tmp_path, cap
 def test_each_delivered_file_lands_once(spark, tmp_path):
     # The damage in two of these files is made up for the test.
     waves = [
-        {"one.csv": [HEADER, "A", "A", "B", ",crm"], "narrow.csv": ["tool_name", "C"]},
+        {"one.csv": [HEADER, "A", "A", "B", ",crm"], "narrow.csv": ["tool_name", "C"], "_b.csv": [], "empty.csv": []},
         {"again.csv": [HEADER, "A", "A", "B", ",crm"], "bare.csv": [HEADER], "cut.csv": [HEADER, "D", '"E']},
         {},
     ]
     for files in waves:
-        job = FileIngest(spark, str(tmp_path / "job"))
+        job = FileIngest(spark, str(tmp_path / "job"), str(tmp_path / "in"))
         job.start(watch_folder(spark, write_files(tmp_path / "in", files))).awaitTermination()
     assert rows_of(job.result()) == [
+        ("_b.csv", "skipped", 0, 0),
         ("again.csv", "loaded", 4, 2),
         ("bare.csv", "loaded", 0, 0),
         ("cut.csv", "unparsable", 0, 0),
+        ("empty.csv", "missing_columns", 0, 0),
         ("narrow.csv", "missing_columns", 0, 0),
         ("one.csv", "loaded", 4, 2),
     ]
 
 
-def test_rolling_weeks_open_only_the_batches_that_hold_their_days(spark, tmp_path, monkeypatch):
-    opened, read = [], BatchTable.read
-    batches = [[update(1, "A", "01-01")], [update(2, "A", "02-01")], [], [update(3, "A", "02-07")]]
-    job, inbox = RollingCategories(spark, str(tmp_path / "job")), str(tmp_path / "inbox")
-    monkeypatch.setattr(job._daily, "read", lambda ids: opened.append(list(ids)) or read(job._daily, ids))
+def feed_in_batches(job, inbox: str, batches: list[list[dict]]) -> None:
     for batch_id, rows in enumerate(batches):
-        BatchTable(spark, inbox).append(batch_id, table(spark, "listing_updates", rows))
-        job.start(read_feed(spark, inbox)).awaitTermination()
-    assert opened == [[0], [1], [2], [1, 2, 3]]
+        BatchTable(job.spark, inbox).append(batch_id, table(job.spark, "listing_updates", rows))
+        query = job.start(read_feed(job.spark, inbox))
+        query.awaitTermination()
+        assert not query.lastProgress.stateOperators
+
+
+@pytest.mark.parametrize(
+    ("make_job", "query"), [(DailyQuality, stream_daily_quality), (RollingCategories, stream_rolling_category)]
+)
+def test_a_file_that_comes_weeks_late_counts_and_its_copy_does_not(spark, tmp_path, make_job, query):
+    delayed = update(3, "C", "01-10")
+    batches = [[update(1, "A", "01-20")], [update(2, "B", "01-21")], [delayed] * 500, [delayed]]
+    job = make_job(spark, str(tmp_path / "job"))
+    feed_in_batches(job, str(tmp_path / "inbox"), batches)
+    data_dir = write_tables(tmp_path / "data", listing_updates=sum(batches, []))
+    assert_same_rows(job.result(), run_sql(sql_for(query), data_dir))
+
+
+def test_rolling_weeks_open_only_the_days_that_they_need(spark, tmp_path, monkeypatch):
+    def read_and_note(days):
+        totals = DatedTable.read(job._daily, days)
+        opened.append(sorted(int(re.search(r"batch=(\d+)", file)[1]) for file in totals.inputFiles()))
+        return totals
+
+    batches = [[update(1, "A", "01-01")], [update(2, "A", "02-01")], [], [update(3, "A", "02-07")]]
+    job, opened = RollingCategories(spark, str(tmp_path / "job")), []
+    monkeypatch.setattr(job._daily, "read", read_and_note)
+    feed_in_batches(job, str(tmp_path / "inbox"), batches)
+    assert opened == [[0], [1], [1, 3]]
     data_dir = write_tables(tmp_path / "data", listing_updates=sum(batches, []))
     assert_same_rows(job.result(), run_sql(sql_for(stream_rolling_category), data_dir))

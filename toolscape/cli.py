@@ -14,11 +14,12 @@ from toolscape.plans.exploration import explore
 from toolscape.plans.incremental import CATEGORY_MART, MartKeeper
 from toolscape.plans.quality import validate
 from toolscape.plans.refresh import read_catalog_csv, rebuild_marts, refresh_catalog, refresh_from_deliveries
+from toolscape.plans.withdrawal import withdraw_files
 from toolscape.queries import all_queries, purpose, run_query
 from toolscape.session import build_session
 from toolscape.sources.lines import read_lines
 from toolscape.sources.scratch import scratch_scope
-from toolscape.sources.tables import read_input
+from toolscape.sources.tables import read_input, small_table
 from toolscape.streaming.deliveries import FileIngest, watch_folder
 from toolscape.streaming.feed import read_feed
 from toolscape.streaming.listings import CleanUpdates, FirstListings
@@ -68,9 +69,11 @@ def _add_batch_jobs(jobs) -> None:
     refresh.add_argument("--skip-validation", action="store_true", help="check neither columns nor rules")
     refresh.add_argument("--history", metavar="TABLE", help="Parquet table to which the run's figures are appended")
     refresh.add_argument(
-        "--keep", nargs="+", default=[], type=_typed_column, metavar="COLUMN[=TYPE]", help="extra columns to carry"
+        "--types", nargs="+", default=[], type=_typed_column, metavar="COLUMN=TYPE", help="types of extra columns"
     )
     _add_job(jobs, "deliveries", _deliveries, folder=_DELIVERIES, output_dir=_MARTS)
+    withdraw = _add_job(jobs, "withdraw", _withdraw, folder=_DELIVERIES, output_dir=_MARTS)
+    withdraw.add_argument("files", nargs="+", metavar="file", help="a delivery, named as in the ledger")
     _add_job(jobs, "salvage", _salvage, folder=_DELIVERIES, output_dir="folder for the landing and quarantine tables")
     _add_job(jobs, "validate", _validate, input_path=_CSV)
     _add_job(jobs, "marts", _marts, output_dir=_MARTS)
@@ -109,16 +112,16 @@ def _add_queries(jobs) -> None:
 
 
 def _typed_column(text: str) -> tuple[str, str]:
-    name, _, kind = text.partition("=")
-    if kind and kind not in FIELD_TYPES:
-        raise argparse.ArgumentTypeError(f"the type of {name} must be one of {', '.join(FIELD_TYPES)}")
-    return name, kind or "string"
+    name, _, kind = text.rpartition("=")
+    if not name or kind not in FIELD_TYPES:
+        raise argparse.ArgumentTypeError(f"the type in {text} must be one of {', '.join(FIELD_TYPES)}")
+    return name, kind
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     """Validate and clean a catalogue CSV, and publish the clean table and the three marts."""
     refresh = refresh_catalog(
-        spark, options.input_path, options.output_dir, options.skip_validation, extra_types=dict(options.keep)
+        spark, options.input_path, options.output_dir, options.skip_validation, extra_types=dict(options.types)
     )
     if options.history:
         refresh.record(options.history)
@@ -129,6 +132,12 @@ def _deliveries(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh_from_deliveries(spark, options.folder, options.output_dir)
 
 
+def _withdraw(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Republish the clean table and the marts without some deliveries, and keep those out from now on."""
+    files = small_table(spark, [(name,) for name in options.files], "file_name string")
+    withdraw_files(spark, options.folder, options.output_dir, files)
+
+
 def _salvage(spark: SparkSession, options: argparse.Namespace) -> None:
     """Land the readable records of damaged files, and set the other lines aside."""
     salvage_lines(read_lines(spark, options.folder), options.output_dir)
@@ -167,7 +176,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
-    inputs = {}
+    inputs = {"source": options.source} if options.job_type is FileIngest else {}
     if "model_path" in options:
         inputs["model_path"] = options.model_path
     if "listings" in options:

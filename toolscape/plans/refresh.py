@@ -6,8 +6,8 @@ by a complete new version, so a run that stops can simply be started again.
 
 import logging
 import time
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -16,16 +16,16 @@ from pyspark.sql import functions as F
 from toolscape.catalog import COLUMN_TYPES, COLUMNS
 from toolscape.operators.columns import require_columns, union_all
 from toolscape.operators.expectations import Verdict
-from toolscape.plans.cleaning import FEATURES, clean_catalog, clean_listings
-from toolscape.plans.deliveries import read_deliveries
+from toolscape.plans.cleaning import FEATURES, CleaningCounts, clean_and_count, clean_catalog
+from toolscape.plans.deliveries import read_deliveries, without_files
 from toolscape.plans.marts import build_all_marts
 from toolscape.plans.quality import validate
 from toolscape.plans.reports import headline_figures, largest_categories, tier_totals
 from toolscape.session import run_together
-from toolscape.sources.csv import read_csv
+from toolscape.sources.csv import Screened, read_csv
 from toolscape.sources.files import Folder
-from toolscape.sources.parquet import Published, publish, read_table
-from toolscape.sources.scratch import scratch_path, scratch_scope
+from toolscape.sources.parquet import Published, publish, read_measured, read_table
+from toolscape.sources.scratch import Stored, scratch_path, scratch_scope
 from toolscape.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -37,7 +37,7 @@ Writer = Callable[[DataFrame, str], Published]
 class Refresh:
     """What a run read, found and published. ``verdict`` is ``None`` if validation was skipped."""
 
-    raw_rows: int
+    counts: CleaningCounts
     verdict: Verdict | None
     clean: Published
     marts: Mapping[str, Published]
@@ -46,7 +46,6 @@ class Refresh:
     tier_totals: list[Row]
 
     def log(self) -> None:
-        log.info("Read %d listings and dropped %d duplicates", self.raw_rows, self.raw_rows - self.clean.row_count)
         log.info("Summary: %s", self.headline.asDict())
         for row in self.top_categories:
             log.info("Category %d: %s, %d tools, rated %s", row.sort_no, row.category, row.tool_count, row.avg_rating)
@@ -56,7 +55,7 @@ class Refresh:
     def to_table(self) -> DataFrame:
         """The run's figures as one row, for a table of runs."""
         figures = {
-            "raw_rows bigint": self.raw_rows,
+            "raw_rows bigint": self.counts.raw_rows,
             "rules_passed bigint": self.verdict and self.verdict.passed,
             "rules_failed bigint": self.verdict and self.verdict.failed,
             "overall_success boolean": self.verdict and self.verdict.success,
@@ -72,13 +71,20 @@ class Refresh:
         return small_table(self.clean.rows.sparkSession, [list(figures.values())], ", ".join(figures))
 
     def record(self, history_path: str) -> None:
-        """Append those figures and the time to a Parquet table, in which a sudden change between runs shows."""
-        self.to_table().withColumn("finished_at", F.current_timestamp()).write.parquet(history_path, mode="append")
+        """Append those figures, the counts and the time to a Parquet table, in which a sudden change shows."""
+        counts = {name: F.lit(count).cast("bigint") for name, count in asdict(self.counts).items()}
+        run = self.to_table().withColumns(counts | {"finished_at": F.current_timestamp()})
+        run.write.parquet(history_path, mode="append")
+
+
+def beside_marts(spark: SparkSession, output_dir: str, name: str) -> str:
+    """Where a table lies that belongs to the marts in ``output_dir`` but is none: in that folder's parent."""
+    return (Folder(spark, output_dir).parent / f"{name}.parquet").path
 
 
 def clean_path(spark: SparkSession, output_dir: str) -> str:
     """Where the clean table lies for marts in ``output_dir``."""
-    return (Folder(spark, output_dir).parent / "catalog_clean.parquet").path
+    return beside_marts(spark, output_dir, "catalog_clean")
 
 
 def mart_path(output_dir: str, name: str) -> str:
@@ -86,15 +92,16 @@ def mart_path(output_dir: str, name: str) -> str:
     return f"{output_dir}/{name}.parquet"
 
 
-def read_catalog_csv(spark: SparkSession, path: str, /, **extra_types: str) -> DataFrame:
-    """The listings of a catalogue CSV, with their place in the input as ``listing_id``.
+def read_catalog_csv(
+    spark: SparkSession, path: str, required: Sequence[str] = COLUMNS, extra_types: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The listings of a catalogue CSV with all its columns, and their place in the input as ``listing_id``.
 
-    Columns beyond the catalogue's are kept if they are named, as in ``currency="string"``.
+    A part that lacks a ``required`` column raises. The types of columns beyond the catalogue's are
+    inferred, unless ``extra_types`` gives them, as in ``{"zip code": "string"}``.
     """
-    taken = {"listing_id", *COLUMNS, *FEATURES} & {name.lower() for name in extra_types}
-    if taken:
-        raise ValueError(f"The clean table has these columns already: {', '.join(sorted(taken))}")
-    return read_csv(spark, path, COLUMN_TYPES | extra_types).withColumnRenamed("line_id", "listing_id")
+    types = COLUMN_TYPES | {name: kind for name, kind in (extra_types or {}).items() if name not in COLUMNS}
+    return read_csv(spark, path, types, required, order_column="listing_id", reserved=FEATURES)
 
 
 def refresh_catalog(
@@ -107,23 +114,36 @@ def refresh_catalog(
 ) -> Refresh:
     """Run the whole job on a catalogue CSV.
 
-    A missing or unparsable input, or a missing column, fails before anything is written; failed
-    rules only warn. ``skip_validation`` leaves out the column check as well as the rules.
-    ``extra_types`` names further columns to carry into the clean table, with their types.
+    A missing, undecodable or unparsable input, or a missing column, fails before anything is written;
+    failed rules only warn. ``skip_validation`` leaves out the column check as well as the rules.
+    Further columns are carried into the clean table; ``extra_types`` overrides their inferred types.
     """
     with scratch_scope(spark):
-        listings = read_catalog_csv(spark, input_path, **extra_types or {})
+        listings = read_catalog_csv(spark, input_path, () if skip_validation else COLUMNS, extra_types)
         return refresh_listings(listings, output_dir, skip_validation, write)
 
 
 def refresh_from_deliveries(
     spark: SparkSession, folder: str, output_dir: str, line_ids: DataFrame | None = None
 ) -> Refresh:
-    """Run the whole job on the acceptable files of a folder, and publish a ledger of all its files."""
+    """Run the whole job on the files of a folder that are neither refused nor withdrawn."""
     with scratch_scope(spark):
-        deliveries = read_deliveries(spark, folder, line_ids)
-        publish(deliveries.ledger, (Folder(spark, output_dir).parent / "delivery_ledger.parquet").path)
-        return refresh_listings(deliveries.records.selectExpr("line_id AS listing_id", *COLUMNS), output_dir)
+        deliveries = without_files(read_deliveries(spark, folder, line_ids), withdrawn_files(spark, output_dir))
+        return refresh_from_screened(deliveries, output_dir)
+
+
+def refresh_from_screened(deliveries: Screened, output_dir: str) -> Refresh:
+    """Publish the ledger of all delivered files, and run the job on the records of the loaded ones."""
+    publish(deliveries.ledger, beside_marts(deliveries.ledger.sparkSession, output_dir, "delivery_ledger"))
+    return refresh_listings(deliveries.records.selectExpr("line_id AS listing_id", *COLUMNS), output_dir)
+
+
+def withdrawn_files(spark: SparkSession, output_dir: str) -> Stored:
+    """The ``file_name`` of every delivery that was withdrawn from the marts in ``output_dir``."""
+    try:
+        return read_measured(spark, beside_marts(spark, output_dir, "withdrawn_files"))
+    except FileNotFoundError:
+        return Stored(small_table(spark, [], "file_name string"), row_count=0, byte_count=0)
 
 
 def refresh_listings(
@@ -135,14 +155,16 @@ def refresh_listings(
     if not skip_validation:
         require_columns(listings, COLUMNS)
 
-    def publish_clean() -> Published:
+    def publish_clean() -> dict:
         with scratch_scope(spark):
-            return write(clean_listings(listings), clean_path(spark, output_dir))
+            clean, counts = clean_and_count(listings)
+            return {"clean": write(clean, clean_path(spark, output_dir)), "counts": counts}
 
     # Rules only warn, so cleaning need not wait for them. Each stage's jobs read one table side by side.
     log.info("Cleaning the listings")
-    verdict = partial(validate, listings) if not skip_validation else lambda: None
-    parts = run_together(spark, {"raw_rows": listings.count, "verdict": verdict, "clean": publish_clean})
+    verdict = partial(validate, listings.select(*COLUMNS)) if not skip_validation else lambda: None
+    parts = run_together(spark, {"verdict": verdict, "cleaning": publish_clean})
+    parts |= parts.pop("cleaning")
     log.info("Building the marts")
     clean = parts["clean"].rows
     from_clean = {"marts": partial(_publish_marts, clean, output_dir, write), "headline": headline_figures(clean).first}

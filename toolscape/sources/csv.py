@@ -1,13 +1,15 @@
 """Typed records from CSV files, each file bound by its own header.
 
-Most functions take a table of lines (``line_id``, ``file_name``, ``line_text``), which may come
-from a folder, a stream or an archive table. ``types`` maps the wanted columns to their Spark types.
+Lines come from a scan of files, or from an archive table of ``line_id``, ``file_name`` and ``line_text``.
+A scan is read twice, for the headers and for the records, and only the typed records are stored.
+``types`` maps the wanted columns to their Spark types.
 """
 
-import re
-from collections.abc import Mapping
+import logging
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -16,11 +18,18 @@ from pyspark.sql import functions as F
 from toolscape.functions.csv_fields import ends_inside_quotes, null_if_token, read_value, split_fields
 from toolscape.operators.columns import where_known
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.lines import PER_FILE_HEADROOM, join_quoted_breaks, read_lines
+from toolscape.sources.files import Folder
+from toolscape.sources.lines import PER_FILE_HEADROOM, file_name, number_lines, scan_input, unscanned_entries
+from toolscape.sources.quoted_breaks import scan_records
 from toolscape.sources.scratch import Stored, materialize, store
 
-# The columns that parsing works with, and that a wanted column would therefore overwrite.
-_OWN_COLUMNS = ("line_id", "file_name", "line_text", "header_id", "reason")
+log = logging.getLogger(__name__)
+
+# As in pandas, a column without a name is called after its place, and a repeated name is numbered.
+_DISTINCT_NAMES = """transform(names, (name, place) -> CASE
+    WHEN name = '' THEN 'Unnamed: ' || place
+    WHEN array_position(names, name) > place THEN name
+    ELSE name || '.' || size(filter(slice(names, 1, place), earlier -> earlier = name)) END)"""
 
 
 @dataclass(frozen=True)
@@ -31,55 +40,73 @@ class Screened:
     ledger: DataFrame
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
-    """Read one table from a CSV file or a folder of parts, with ``line_id`` in file order.
-
-    Quoted fields may hold line breaks. Wanted columns that the input lacks are left out. A missing
-    path raises ``FileNotFoundError``, and any record that cannot be read ``ValueError``.
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    required: Sequence[str] = (),
+    order_column: str = "line_id",
+    reserved: Sequence[str] = (),
+) -> DataFrame:
+    """Read one table from a CSV file or a folder of parts: ``order_column``, then all columns in header order.
+
+    A column that a part lacks is null there, unless it is ``required``. One that ``types`` does not name is
+    numeric if all its values are numbers, and else text. A name that is ``reserved``, or taken but for its
+    case, gets a suffix such as ``.1``. Quoted fields may hold line breaks. A missing path raises
+    ``FileNotFoundError``; a record that cannot be read, or a byte that is not UTF-8, ``ValueError``.
     """
-    for name in types:
-        if name.lower() in _OWN_COLUMNS or not re.fullmatch(r"[A-Za-z][A-Za-z0-9_]*", name):
-            raise ValueError(f"Cannot read a column named {name!r}")
-    numbered = read_lines(spark, path)
-    lines = numbered.select("line_id", "file_name", "line_text")
-    headers, (runs_on, readable, *found) = _inspect(lines, types)
-    if runs_on:
-        lines = join_quoted_breaks(numbered)
-        headers, (_, readable, *found) = _inspect(lines, types)
-    if not readable:
+    scanned = scan_input(spark, path)
+    for name, reason in unscanned_entries(Folder(spark, path)):
+        log.warning("Did not read %s: %s", name, reason)
+    headers = _inspect_files(scanned)
+    layouts = _layouts(headers, path)
+    if any("open_quote" in layout.flaws for layout in layouts):
+        scanned = scan_records(path, headers.rows.where(F.array_contains("flaws", "open_quote")))
+        if not all(layout.names for layout in layouts):
+            layouts = _layouts(headers := _inspect_files(scanned), path)
+    if not layouts or not all(layout.names for layout in layouts):
         raise ValueError(f"Cannot parse {path}: no readable header")
-    present = {name: kind for (name, kind), everywhere in zip(types.items(), found) if everywhere}
-    records = materialize(parse_records(lines, headers, present).drop("line_text"))
-    damage = where_known(records, "reason").agg(F.min(F.struct("line_id", "file_name", "reason"))).first()[0]
+    for layout in layouts:
+        if missing := [name for name in required if name not in layout.names]:
+            raise ValueError(f"Missing columns: {', '.join(missing)} in {layout.file_name}")
+
+    # Headers may hold any text, so the columns go by numbers until the end.
+    titles = {f"_{n}": name for n, name in enumerate(dict.fromkeys(name for each in layouts for name in each.names))}
+    named = headers.narrowed(headers.rows.withColumn("names", F.expr(_DISTINCT_NAMES)))
+    kinds = {column: types.get(name, "string") for column, name in titles.items()}
+    records = _parse_scan(scanned, named, kinds, titles)
+    damage = where_known(records, "reason").agg(F.min(F.struct("line_id", "line_no", "file_name", "reason"))).first()[0]
     if damage:
-        raise ValueError(f"Cannot parse {path}: {damage.reason} in {damage.file_name}, input line {damage.line_id}")
-    return records.select("line_id", *present)
+        raise ValueError(f"Cannot parse {path}: {damage.reason} in {damage.file_name}, input line {damage.line_no}")
+    typed = _with_numbers(records, [column for column, name in titles.items() if name not in types])
+    free = _free_names([*types, *titles.values()], [order_column, *reserved])
+    return typed.select("line_id", *titles).toDF(order_column, *(free[name] for name in titles.values()))
 
 
-def _inspect(lines: DataFrame, types: Mapping[str, str]) -> tuple[Stored, Row]:
-    """From one scan: the headers, and whether a line ends inside quotes, all are readable, and all have each name."""
-    runs_on = F.bool_or(ends_inside_quotes(F.col("line_text"))).alias("runs_on")
-    headers = store(where_known(read_headers(lines, runs_on), "header_id"))
-    everywhere = (F.bool_and(F.array_contains("names", name)) for name in types)
-    return headers, headers.rows.agg(F.bool_or("runs_on"), F.bool_and(F.size("names") > 0), *everywhere).first()
+def screen_scan(scanned: DataFrame, types: Mapping[str, str]) -> Screened:
+    """Accept or refuse each scanned file as a whole. Its status is loaded, missing_columns or unparsable."""
+    headers = _inspect_files(scanned)
+    return _screen(headers.rows, _parse_scan(scanned, headers, types), types)
 
 
-def read_headers(lines: DataFrame, *aggregates: Column) -> DataFrame:
-    """Per file: its first non-empty line as ``header_id`` and ``names``, and its ``record_count``.
+def screen_files(lines: DataFrame, types: Mapping[str, str]) -> Screened:
+    """The same for the files of an archive table."""
+    headers = store(read_headers(lines))
+    records = parse_records(lines.select("line_id", "file_name", "line_text"), headers, types)
+    return _screen(headers.rows, materialize(records.drop("line_text")), types)
 
-    A header that is absent or badly quoted has no names. Further ``aggregates`` share the scan.
+
+def read_headers(lines: DataFrame) -> DataFrame:
+    """Per file of an archive table: its first non-empty line as ``header_id`` and ``names``, and its ``record_count``.
+
+    A header that is absent or badly quoted has no names.
     """
-    filled = F.col("line_text") != ""
-    filled_id = F.when(filled, F.col("line_id"))
-    # With a set among the aggregates Spark groups by hashing. For the text alone it would sort every line.
-    has_header = F.array_contains(F.collect_set(filled), True)
-    header = F.regexp_replace(F.min_by("line_text", filled_id), r"\A\x{FEFF}", "")
-    return lines.groupBy("file_name").agg(
-        F.min(filled_id).alias("header_id"),
-        F.coalesce(F.when(has_header, split_fields(header)), F.array()).alias("names"),
-        F.greatest(F.count(filled_id) - 1, F.lit(0)).alias("record_count"),
-        *aggregates,
-    )
+    filled_id = F.when(F.col("line_text") != "", F.col("line_id"))
+    files = store(lines.groupBy("file_name").agg(F.min(filled_id).alias("header_id"), _record_count()))
+    texts = lines.selectExpr("line_id AS header_id", "line_text")
+    fetched = lookup_join(texts, files, ["header_id"], "inner", headroom=PER_FILE_HEADROOM)
+    headed = fetched.unionByName(files.rows.where("header_id IS NULL"), allowMissingColumns=True)
+    return headed.select("file_name", "header_id", _names(F.col("line_text")), "record_count")
 
 
 def missing_names(types: Mapping[str, str]) -> Column:
@@ -88,24 +115,75 @@ def missing_names(types: Mapping[str, str]) -> Column:
 
 
 def parse_records(lines: DataFrame, headers: Stored, types: Mapping[str, str]) -> DataFrame:
-    """Every non-empty line after a header, with its typed values and the ``reason`` it is unusable.
+    """Every non-empty line of an archive table after a header, with its typed values and the ``reason`` it is unusable.
 
-    The reason is null, or the first that applies of missing_columns, quoting, surplus_fields,
+    The reason is null, or the first that applies of missing_columns, undecodable, quoting, surplus_fields,
     bad_flag and bad_number. Short lines are padded with nulls.
     """
-    layouts = headers.rows.select(
-        "file_name",
-        "header_id",
-        F.size("names").alias("_width"),
-        (missing_names(types) != "").alias("_incomplete"),
-        *(F.nullifzero(F.array_position("names", name)).cast("int").alias(f"_at_{name}") for name in types),
+    incomplete = (missing_names(types) != "").alias("_incomplete")
+    bound = _with_layout(lines, headers, "file_name", {name: name for name in types}, "header_id", incomplete)
+    parsed = _parse(bound.where("line_id > header_id AND line_text != ''"), types)
+    return parsed.selectExpr(*lines.columns, "IF(_incomplete, 'missing_columns', reason) AS reason", *types)
+
+
+def _inspect_files(scanned: DataFrame) -> Stored:
+    """Per scanned file: its header's ``names``, its counts, and the ``flaws`` that any of its lines has."""
+    text = F.col("line_text")
+    header = F.min_by(text, F.when(text != "", F.struct("_block", "_serial")))
+    flaw = F.when(~F.is_valid_utf8(text), "undecodable").when(ends_inside_quotes(text), "open_quote")
+    files = scanned.groupBy("_file").agg(
+        _names(header),
+        header.isNull().alias("blank"),
+        F.count("*").alias("line_count"),
+        _record_count(),
+        F.sort_array(F.collect_set(flaw)).alias("flaws"),
     )
-    fields = {name: F.try_element_at("_fields", f"_at_{name}") for name in types}
+    return store(files.coalesce(1).select("*", file_name()))
+
+
+def _layouts(headers: Stored, path: str) -> list[Row]:
+    """The distinct headers and flaws, each with the first file that has it. Undecodable bytes raise."""
+    files = headers.rows.coalesce(1).where("NOT blank").withColumn("names", F.expr(_DISTINCT_NAMES))
+    layouts = files.groupBy("names", "flaws").agg(F.min("file_name").alias("file_name")).orderBy("file_name").collect()
+    for layout in layouts:
+        if "undecodable" in layout.flaws:
+            raise ValueError(f"Cannot decode {path}: {layout.file_name} holds bytes that are not UTF-8")
+    return layouts
+
+
+def _names(header: Column) -> Column:
+    readable = F.when(F.is_valid_utf8(header), split_fields(F.regexp_replace(header, r"\A\x{FEFF}", "")))
+    return F.coalesce(readable, F.array()).alias("names")
+
+
+def _record_count() -> Column:
+    return F.greatest(F.count_if(F.col("line_text") != "") - 1, F.lit(0)).alias("record_count")
+
+
+def _parse_scan(
+    scanned: DataFrame, headers: Stored, types: Mapping[str, str], titles: Mapping[str, str] | None = None
+) -> DataFrame:
+    """The numbered records. A header can be told from them only by its number, so it is parsed and stored too."""
+    bound = _with_layout(scanned, headers, "_file", titles or {name: name for name in types})
+    parsed = _parse(bound, types).select(*scanned.columns, "reason", *types)
+    numbered = number_lines(parsed, keep_text=False)
+    return numbered.where("after_header").drop("after_header")
+
+
+def _with_layout(
+    lines: DataFrame, headers: Stored, key: str, titles: Mapping[str, str], *more: Column | str
+) -> DataFrame:
+    """Add the width of each line's header, and the place that each column's title has in it."""
+    places = (F.nullifzero(F.array_position("names", title)).cast("int") for title in titles.values())
+    named = (place.alias(f"_at_{column}") for column, place in zip(titles, places))
+    layouts = headers.narrowed(headers.rows.select(key, F.size("names").alias("_width"), *named, *more))
+    return lookup_join(lines, layouts, [key], "inner", headroom=PER_FILE_HEADROOM)
+
+
+def _parse(bound: DataFrame, types: Mapping[str, str]) -> DataFrame:
     typed = (
-        lookup_join(lines, headers.narrowed(layouts), ["file_name"], "inner", headroom=PER_FILE_HEADROOM)
-        .where("line_id > header_id AND line_text != ''")
-        .withColumn("_fields", split_fields(F.col("line_text")))
-        .withColumns({f"_text_{name}": field for name, field in fields.items()})
+        bound.withColumn("_fields", split_fields(F.col("line_text")))
+        .withColumns({f"_text_{name}": F.try_element_at("_fields", f"_at_{name}") for name in types})
         .withColumns({f"_text_{name}": null_if_token(F.col(f"_text_{name}")) for name in types})
         .withColumns({name: read_value(F.col(f"_text_{name}"), kind) for name, kind in types.items()})
     )
@@ -115,20 +193,41 @@ def parse_records(lines: DataFrame, headers: Stored, types: Mapping[str, str]) -
         return reduce(or_, lost, F.lit(False))
 
     reason = (
-        F.when(F.col("_incomplete"), "missing_columns")
+        F.when(~F.is_valid_utf8("line_text"), "undecodable")
         .when(F.isnull("_fields"), "quoting")
         .when(F.size("_fields") > F.col("_width"), "surplus_fields")
         .when(unreadable("boolean"), "bad_flag")
         .when(unreadable("double", "bigint"), "bad_number")
     )
-    return typed.select(*lines.columns, reason.alias("reason"), *types)
+    return typed.withColumn("reason", reason)
 
 
-def screen_files(lines: DataFrame, types: Mapping[str, str]) -> Screened:
-    """Accept or refuse each file as a whole. Its status is loaded, missing_columns or unparsable."""
-    lines = lines.select("line_id", "file_name", "line_text")
-    headers = store(read_headers(lines))
-    parsed = materialize(parse_records(lines, headers, types).drop("line_text"))
+def _with_numbers(records: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Give each text column the narrowest type that holds all its values. Integers too long for 64 bits stay text."""
+    if not columns:
+        return records
+    kinds = ("bigint", "double", "string")
+
+    def needed(text: Column) -> Column:
+        whole = F.when(text.try_cast("bigint").isNotNull(), 0).otherwise(2)
+        number = read_value(text, "double").isNotNull()
+        return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), whole).when(number, 1).when(text.isNotNull(), 2)
+
+    widest = records.agg(*(F.coalesce(F.max(needed(F.col(name))), F.lit(2)) for name in columns)).first()
+    return records.withColumns({name: F.col(name).try_cast(kinds[kind]) for name, kind in zip(columns, widest)})
+
+
+def _free_names(names: Iterable[str], reserved: Iterable[str]) -> dict[str, str]:
+    """Spark and Parquet ignore case, so a name that an earlier one covers gets the lowest free suffix."""
+    taken, chosen = {name.lower() for name in reserved}, {}
+    for name in dict.fromkeys(names):
+        options = (f"{name}.{number}" if number else name for number in count())
+        chosen[name] = next(option for option in options if option.lower() not in taken)
+        taken.add(chosen[name].lower())
+    return chosen
+
+
+def _screen(headers: DataFrame, parsed: DataFrame, types: Mapping[str, str]) -> Screened:
     damage = where_known(parsed, "reason").groupBy("file_name").agg(
         F.format_string("%d unusable lines, first: %s", F.count("*"), F.min_by("reason", "line_id")).alias("_damage")
     )
@@ -136,7 +235,7 @@ def screen_files(lines: DataFrame, types: Mapping[str, str]) -> Screened:
     status = F.when(missing != "", "missing_columns").when(F.isnotnull("_damage"), "unparsable").otherwise("loaded")
     detail = F.when(missing != "", missing).otherwise(F.col("_damage"))
     ledger = store(
-        headers.rows.join(damage, "file_name", "left")
+        headers.join(damage, "file_name", "left")
         .withColumn("_missing", missing_names(types))
         .select("file_name", status.alias("status"), detail.alias("detail"), "record_count")
     )

@@ -1,136 +1,103 @@
-"""Text files as a table of numbered lines. A file of any size is read by many tasks at once."""
+"""Text files as a table of lines. A file of any size is read by many tasks at once.
 
-from collections.abc import Sequence
+A scanned line is placed by its ``_file``, the ``_block`` of that file that one task read, and a
+``_serial`` that counts up within the block. Places compare within one scan only, since the next
+may split the files differently.
+"""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from collections.abc import Iterator
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from toolscape.functions.csv_fields import ends_inside_quotes
 from toolscape.functions.text import natural_order
-from toolscape.limits import max_task_rows
 from toolscape.operators.joins import lookup_join
-from toolscape.operators.ranking import max_before, sum_before, with_running
 from toolscape.sources.files import Folder
 from toolscape.sources.scratch import materialize
 
-# A quoted field that runs on for longer than this is taken for a stray quote.
-MAX_RECORD_LINES = 10_000
-# A lookup with a row per file or block is no longer than the list of splits that Spark holds anyway. It
-# may be broadcast at this many times the usual size, which is some millions of rows, so the text stays put.
+PLACE = ("_file", "_block", "_serial")
+# A table with a row per file or block is no longer than the list of splits that Spark holds anyway. One
+# task may sort it, and it may be broadcast at this many times the usual size, so that the lines stay put.
 PER_FILE_HEADROOM = 8
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The numbered lines of a file, or of all files in a folder."""
+    return number_lines(scan_input(spark, path)).drop("after_header")
+
+
+def scan_input(spark: SparkSession, path: str) -> DataFrame:
+    """The placed lines of a file, or of all files in a folder. A missing path raises ``FileNotFoundError``."""
     if not Folder(spark, path).exists():
         raise FileNotFoundError(f"No input at {path}")
-    return number_lines(scan_lines(spark.read, path))
+    return with_serial(scan_lines(spark.read, path))
 
 
-def scan_lines(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """Lines tagged with the file and the block that they come from, as a batch or as a stream.
-
-    As always in Spark, files of no bytes and names that start with a dot or an underscore are skipped.
-    """
-    return reader.text(str(path), lineSep="\n").selectExpr(
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _block",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-        r"IF(endswith(value, '\r'), '\r\n', '\n') AS line_end",
+def scan_lines(reader: DataFrameReader | DataStreamReader, path: str, separator: str | None = None) -> DataFrame:
+    """Lines with their file and block, as a batch or as a stream. By default LF, CRLF and CR each end a line."""
+    return reader.text(str(path), lineSep=separator).selectExpr(
+        "_metadata.file_path AS _file", "_metadata.file_block_start AS _block", "value AS line_text"
     )
 
 
-def number_lines(scanned: DataFrame) -> DataFrame:
-    """Number the lines of ``scan_lines``, in the same way however the files were split.
+def with_serial(scanned: DataFrame) -> DataFrame:
+    """Complete the place of lines that have not been shuffled."""
+    return scanned.withColumn("_serial", F.monotonically_increasing_id())
 
-    ``line_no`` counts from 1 in each file, and ``line_id`` runs on through the files in order of
-    their names, with 9 before 10. The lines stay where they are; only one count per block is sorted.
-    A ``file_name`` is the whole path if it would otherwise be ambiguous.
+
+def number_lines(placed: DataFrame, keep_text: bool = True) -> DataFrame:
+    """Store a table with a row for each scanned line, and replace its places by numbers that no split affects.
+
+    ``line_no`` counts from 1 in each ``file_name``, and ``line_id`` runs on through the files in order of
+    their names, with 9 before 10. ``after_header`` marks a file's non-empty lines but the first. The rows
+    stay where they are; only one count per block is sorted.
     """
     block = ["_file", "_block"]
-    landed = materialize(scanned.withColumn("_serial", F.monotonically_increasing_id()))
-    blocks = landed.groupBy(*block).agg(F.min("_serial").alias("_first"), F.count("*").alias("_lines"))
-    path = F.expr("url_decode(replace(_file, '+', '%2B'))")
-    name = F.substring_index(path, "/", -1)
-    namesakes = Window.partitionBy(name)
-    shifts = with_running(blocks, [], [natural_order(path), *block], _earlier=sum_before("_lines")).select(
+    marked = placed.withColumn("_filled", F.col("line_text") != "")
+    landed = materialize(marked if keep_text else marked.drop("line_text"))
+    blocks = landed.groupBy(*block).agg(
+        F.min("_serial").alias("_first"),
+        F.expr("min(_serial) FILTER (WHERE _filled) AS _first_filled"),
+        F.count("*").alias("_lines"),
+    )
+    earlier = F.sum("_lines").over(Window.orderBy(natural_order(_path()), *block)) - F.col("_lines")
+    shifted = blocks.coalesce(1).withColumn("_earlier", earlier).withColumn("_shift", F.expr("_earlier + 1 - _first"))
+    shifts = shifted.select(
         *block,
-        F.when(F.min("_file").over(namesakes) == F.max("_file").over(namesakes), name).otherwise(path).alias("_name"),
-        F.expr("_earlier + 1 - _first AS _shift"),
+        file_name(),
+        "_shift",
         F.expr("min(_earlier) OVER (PARTITION BY _file) AS _other_files"),
+        F.expr("min(_first_filled + _shift) OVER (PARTITION BY _file) AS _header_id"),
     )
     return lookup_join(landed, shifts, block, headroom=PER_FILE_HEADROOM).selectExpr(
         "_serial + _shift AS line_id",
-        "_name AS file_name",
+        "file_name",
         "_serial + _shift - _other_files AS line_no",
-        "line_text",
-        "line_end",
+        *landed.drop(*PLACE, "_filled").columns,
+        "_filled AND _serial + _shift > _header_id AS after_header",
     )
 
 
-def join_quoted_breaks(lines: DataFrame) -> DataFrame:
-    """Join the lines of each CSV record that holds a quoted line break, under its first ``line_id``.
-
-    Spark's ``multiLine`` option would give a whole file to one task, because a line's meaning
-    depends on whether it starts inside quotes. Here each slice of a file is followed under both
-    assumptions, and one row per slice then settles which of them holds.
-    """
-    text = F.col("line_text")
-    slice_key = ["file_name", "_slice"]
-    stepped = lines.withColumns(
-        {
-            "_slice": F.expr(f"line_id DIV {max_task_rows(lines.sparkSession)}"),
-            "_from_outside": ends_inside_quotes(text),
-            "_from_inside": ends_inside_quotes(F.concat(F.lit('"'), text)),
-        }
-    )
-    followed = materialize(_follow_quotes(stepped, slice_key, "line_id"))
-    slice_ends = followed.groupBy(*slice_key).agg(
-        *(F.max_by(state, "line_id").alias(state) for state in ("_from_outside", "_from_inside"))
-    )
-    slice_starts = _follow_quotes(slice_ends, ["file_name"], "_slice").selectExpr(
-        *slice_key, "lag(_from_outside, 1, false) OVER (PARTITION BY file_name ORDER BY _slice) AS _entered"
-    )
-    resolved = lookup_join(followed, slice_starts, slice_key).withColumns(
-        {
-            "_continues": F.expr("IF(_entered, _was_from_inside, _was_from_outside)"),
-            "_runs_on": F.expr("IF(_entered, _from_inside, _from_outside)"),
-        }
-    )
-    broken = F.col("_continues") | F.col("_runs_on")
-    whole = resolved.where(~broken).select("line_id", "file_name", "line_text")
-    return materialize(whole.unionByName(_join_pieces(resolved.where(broken))))
+def file_name() -> Column:
+    """For a table of files or blocks: each file's name, or its whole path if another file has that name too."""
+    name = F.substring_index(_path(), "/", -1)
+    namesakes = Window.partitionBy(name)
+    unique = F.min("_file").over(namesakes) == F.max("_file").over(namesakes)
+    return F.when(unique, name).otherwise(_path()).alias("file_name")
 
 
-def _follow_quotes(steps: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
-    """Chain steps, each of which says whether it ends inside quotes if it starts outside or inside.
+def unscanned_entries(folder: Folder) -> Iterator[tuple[str, str]]:
+    """The entries of a folder that yield no line, each with the reason: ``hidden``, ``subfolder`` or ``empty``."""
+    for name, size in folder.sizes().items():
+        if name.startswith(".") or (name.startswith("_") and "=" not in name):
+            if name != "_SUCCESS":
+                yield name, "hidden"
+        elif size is None and "=" in name:
+            yield from ((f"{name}/{inner}", reason) for inner, reason in unscanned_entries(folder / name))
+        elif not size:
+            yield name, "subfolder" if size is None else "empty"
 
-    A step keeps the state, flips it, or sets it whatever it was. So the state after a run of steps
-    is the one last set, flipped once for each flip since. ``_was_*`` are the states before a step.
-    """
-    in_order = Window.partitionBy(*partition).orderBy(order)
-    outside, inside = F.col("_from_outside"), F.col("_from_inside")
-    flipped = F.col("_flipped")
-    last_set = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(in_order)
-    starts = {"_from_outside": False, "_from_inside": True}
-    return (
-        steps.withColumn("_flipped", F.count_if(outside & ~inside).over(in_order) % 2 == 1)
-        .withColumns({state: F.coalesce(last_set, F.lit(start)) != flipped for state, start in starts.items()})
-        .withColumns({f"_was{state}": F.lag(state, 1, start).over(in_order) for state, start in starts.items()})
-    )
 
-
-def _join_pieces(pieces: DataFrame) -> DataFrame:
-    """Join each record's lines. Those of an overlong record stay apart, and fail as badly quoted."""
-    line_id = F.col("line_id")
-    opened_at = max_before(F.when(~F.col("_continues"), line_id))
-    belongs = F.col("_continues") & (line_id - F.col("_opened_at") < MAX_RECORD_LINES)
-    text = F.when(F.col("_runs_on"), F.concat("line_text", "line_end")).otherwise(F.col("line_text"))
-    in_order = F.sort_array(F.collect_list(F.struct(line_id, text.alias("text"))))
-    return (
-        with_running(pieces, ["file_name"], ["line_id"], _opened_at=opened_at)
-        .groupBy("file_name", F.when(belongs, F.col("_opened_at")).otherwise(line_id).alias("_record"))
-        .agg(F.array_join(in_order["text"], "").alias("line_text"))
-        .withColumnRenamed("_record", "line_id")
-    )
+def _path() -> Column:
+    return F.expr("url_decode(replace(_file, '+', '%2B'))")

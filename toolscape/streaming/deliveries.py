@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from toolscape.catalog import COLUMN_TYPES
 from toolscape.operators.grouping import summarise
-from toolscape.plans.deliveries import log_refusals
+from toolscape.plans.deliveries import log_refusals, unread_files
 from toolscape.sources.batches import BatchTable
-from toolscape.sources.csv import screen_files
-from toolscape.sources.lines import number_lines, scan_lines
+from toolscape.sources.csv import screen_scan
+from toolscape.sources.lines import scan_lines, with_serial
 from toolscape.sources.tables import small_table
 from toolscape.streaming.feed import StreamJob
 
@@ -21,22 +21,25 @@ def watch_folder(spark: SparkSession, folder: str) -> DataFrame:
 class FileIngest(StreamJob):
     """Appends the records of each acceptable file to ``landing``, and every file's outcome to ``ledger``.
 
-    A record's ``line_id`` orders it within its batch.
+    A record's ``line_id`` orders it within its batch. Empty and hidden files bring the stream no line, so
+    each batch also lists the watched folder ``source`` and enters those that the ledger still lacks.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    keeps_state = False
+
+    def __init__(self, spark: SparkSession, folder: str, source: str):
         super().__init__(spark, folder)
+        self._source = source
         self.landing = BatchTable(spark, f"{folder}/landing")
         self.ledger = BatchTable(spark, f"{folder}/ledger")
 
-    def land(self, batch: DataFrame) -> DataFrame:
-        return number_lines(batch)
-
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        screened = screen_files(batch, COLUMN_TYPES)
-        log_refusals(screened.ledger)
-        self.landing.append(batch_id, screened.records)
-        self.ledger.append(batch_id, screened.ledger)
+        screened = screen_scan(with_serial(batch), COLUMN_TYPES)
+        unread = unread_files(self.spark, self._source)
+        if self.ledger.batch_ids():
+            unread = unread.join(self.ledger.read(), "file_name", "anti")
+        self.landing.append(batch_id, screened.records.drop("line_no"))
+        self.ledger.append(batch_id, screened.ledger.unionByName(unread), before_commit=log_refusals)
 
     def result(self) -> DataFrame:
         """Each file's status, with its rows and distinct names as counted in the landing table."""
