@@ -73,8 +73,9 @@ def test_a_text_is_judged_against_its_own_source(distributed):
     rows = [(number, prose(number), "en", "news") for number in range(40)]
     rows += [(100 + number, table_like(number), "en", None) for number in range(40)]
     rows += [(200, table_like(50), "en", "news"), (201, prose(51), "en", None), (202, prose(52).upper(), "en", "news")]
-    judged = judge_quality(documents(distributed, [*rows, (300, table_like(53), "fr", "news")]))
-    assert sorted(row.doc_id for row in judged.where("NOT kept").collect()) == [200, 201, 202]
+    flood = [rows[-1]] * 500
+    judged = judge_quality(documents(distributed, [*rows, *flood, (300, table_like(53), "fr", "news")]))
+    assert sorted(row.doc_id for row in judged.where("NOT kept").collect()) == [200, 201] + [202] * 501
 
 
 def test_verdicts_agree_with_the_sample_labels(spark):

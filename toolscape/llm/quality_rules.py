@@ -7,7 +7,7 @@ from toolscape.llm.documents import text_or_empty
 from toolscape.llm.robust_distance import chi_square_quantile, fit_robust_estimates, with_distance
 from toolscape.llm.text_statistics import share, with_statistics
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.scratch import materialize
+from toolscape.sources.scratch import Stored, materialize, store
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -50,8 +50,8 @@ def judge_quality(
     their language, and a pool that is still too small has no distances and rejects nothing.
 
     A null text has no words, and long texts count in full. A null language or source is one of its own.
-    Repeated rows each count and each get a row, and equal texts of a cohort get equal verdicts. Further
-    columns are ignored, and an empty table gives an empty result.
+    Repeated rows each get a row and the same verdict, but equal statistics count once in a cohort, so a
+    flood of copies cannot become its norm. Further columns are ignored, and an empty table stays empty.
     """
     counted = with_statistics(docs.select("doc_id", "lang", "source", text_or_empty().alias("text")))
     failed = F.expr(f"n_words < {min_words} OR 100 * n_repeat_words > {max_repeat_percent} * n_words")
@@ -59,11 +59,13 @@ def judge_quality(
     rows = materialize(
         counted.select("doc_id", "lang", "source", *COUNTS, failed.alias("base_failed"), F.array(*features).alias("x"))
     )
-    points = _with_cohort(rows, min_cohort)
-    estimates = fit_robust_estimates(materialize(points.where("NOT base_failed").select("cohort", "x")), len(features))
+    distinct = rows.where("NOT base_failed").select("lang", "source", "x").distinct()
+    large_sources = store(distinct.groupBy("lang", "source").count().where(F.col("count") >= min_cohort))
+    points = materialize(_with_cohort(distinct, large_sources).select("cohort", "x"))
+    estimates = fit_robust_estimates(points, len(features))
     trusted = estimates.narrowed(estimates.rows.where(F.col("size") >= min_cohort))
     usual = F.coalesce(F.col("distance") <= chi_square_quantile(confidence, len(features)), F.lit(True))
-    return with_distance(points, trusted, len(features)).select(
+    return with_distance(_with_cohort(rows, large_sources), trusted, len(features)).select(
         "doc_id",
         *COUNTS,
         "base_failed",
@@ -90,9 +92,8 @@ def _features() -> list[Column]:
     ]
 
 
-def _with_cohort(rows: DataFrame, min_cohort: int) -> DataFrame:
-    sizes = rows.where("NOT base_failed").groupBy("lang", "source").count()
-    sized = lookup_join(rows, sizes.where(F.col("count") >= min_cohort), ["lang", "source"], match_nulls=True)
+def _with_cohort(rows: DataFrame, large_sources: Stored) -> DataFrame:
+    sized = lookup_join(rows, large_sources, ["lang", "source"], match_nulls=True)
     pooled = F.isnull("count")
     cohort = F.struct("lang", pooled.alias("pooled"), F.when(~pooled, F.col("source")).alias("source"))
     return sized.withColumn("cohort", cohort)
