@@ -29,6 +29,8 @@ _LOOSE = [
     ("email", "at", r"(?i)\b([\w.-]{1,64} ?[\[(]at[\])] ?[\w-]{1,63}(?:(?: ?[\[(]dot[\])] ?|\.)[a-z]{2,24})+)"),
     ("phone", "digit", r"((?:\+\d{1,3} ?)?\(\d{2,4}\) ?\d{3,4}[ .-]\d{3,4})\b"),
     ("phone", "digit", r"\b(?<!\d[ .-])(\d{2,4}[ .-]\d{3,4}[ .-]\d{4})\b(?![ .-]\d)"),
+    ("phone", "digit", r"(\+\d{1,3}(?:[ .-]\d{2,4}){2,3})\b"),
+    ("card", "digit", r"\b([0-9]{14,19}|[0-9]{4}(?:[ -][0-9]{4}){3})\b"),
     ("national_id", "digit", r"(?<![\w-])(\d{3}-\d{2}-\d{4})(?![\w-])"),
     ("iban", "digit", r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?\d{1,3})?)\b"),
     ("address", "digit", rf"\b(\d{{1,5}}(?: {_NAME}){{2,4}})\b"),
@@ -52,7 +54,8 @@ def candidate_spans(text: str) -> list[Span]:
                 yield from ((kind, match) for match in pattern.finditer(text) if match.lastindex)
 
     fixed = [Span(kind, *match.span(1), passes_check(kind, match[1])) for kind, match in matches(_BASE_PATTERNS)]
-    return fixed + list(dict.fromkeys(Span(kind, *match.span(1)) for kind, match in matches(_LOOSE_PATTERNS)))
+    loose = {(kind, *match.span(1)) for kind, match in matches(_LOOSE_PATTERNS)} - {span[:3] for span in fixed}
+    return fixed + [Span(*place) for place in sorted(loose)]
 
 
 def passes_check(kind: str, value: str) -> bool:
