@@ -174,3 +174,11 @@ def test_one_tool_is_enough_to_learn_from(spark, tmp_path, query, value):
 )
 def test_no_listings_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("query", [robust_rating_trend, free_plan_probability, market_segments])
+def test_a_fit_that_does_not_settle_raises(spark, monkeypatch, query):
+    monkeypatch.setattr("toolscape.operators.regression._MAX_PASSES", 1)
+    monkeypatch.setattr("toolscape.operators.clustering._MAX_ITERATIONS", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        query(spark, sample_dir("sf0.001"))

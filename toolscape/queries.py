@@ -4,6 +4,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,9 +22,13 @@ def all_queries() -> dict[str, Query]:
         for package in (plans, models, streaming)
         for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
     )
+    return {name: query for module in modules for name, query in queries_in(module).items()}
+
+
+def queries_in(module: ModuleType) -> dict[str, Query]:
+    """Those that one module defines."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, _is_query)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }
