@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from toolscape.llm.tasks import with_computed
-from toolscape.sources.scratch import materialize, scratch_scope
+from toolscape.sources.scratch import materialize, scratch_scope, store
 
 # The places of a row's non-zero features, and their values.
 Features = tuple[np.ndarray, np.ndarray]
@@ -49,7 +49,10 @@ def hashed(name: str, dimension: int) -> int:
 def sample_distinct(df: DataFrame, max_rows: int) -> DataFrame:
     """The ``max_rows`` distinct rows with the lowest hashes, added as ``draw``. Only these are shuffled whole."""
     drawn = df.withColumn("draw", F.xxhash64(*df.columns))
-    last = drawn.select("draw").distinct().orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
+    draws = store(drawn.select("draw").distinct())
+    # Hashes are uniform, so this leaves the last task only a few times as many as are wanted.
+    lowest = draws.rows.where(F.col("draw") / 2.0**64 + 0.5 <= (2 * max_rows + 100) / max(draws.row_count, 1))
+    last = lowest.orderBy("draw").limit(max_rows).agg(F.max("draw")).first()[0]
     return drawn.where(F.col("draw") <= last).dropDuplicates(["draw"])
 
 
