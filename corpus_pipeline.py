@@ -15,27 +15,42 @@ from toolscape.sources.tables import load_unchanged
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn toxicity from the labelled documents, and drop those that the classifier rejects."""
+    """Learn toxicity from the labelled documents, and drop those that the classifier rejects.
+
+    Null and empty texts stay. Null labels, and documents without an id, teach nothing.
+    """
     return drop_toxic(docs, toxicity_model(docs, load_unchanged(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the lowest id of each SimHash group."""
+    """Keep the document with the lowest id of each SimHash group.
+
+    Null and wordless texts are one group. A repeated row stays once, and a null id yields to any other.
+    """
     return drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts stay, and rows that share an id are judged by their own texts.
+    """
     return drop_contaminated(docs, load_unchanged(spark, sf_dir, "benchmark"))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and bring ``n_chars`` up to date."""
+    """Replace personal data by placeholders, and bring ``n_chars`` up to date.
+
+    No row is dropped. A null text stays null, and so has no length.
+    """
     return redact_pii(docs, fit_pii(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ids."""
+    """Add each document's SentencePiece ids.
+
+    No row is dropped. Null and empty texts have no pieces, and a column that bears a result's name is replaced.
+    """
     return encode(docs, read_piece_model())
 
 
@@ -51,10 +66,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, each to the Parquet table that the one before it wrote.
 
-    Odd rows fare as each operator states. In all: null and wordless texts are one group of duplicates, whose
-    survivor has no pieces if it is null or empty; a repeated row stays once; rows with a null or shared id are
-    judged by their own texts; long texts are read whole; further columns pass through, unless the last stage
-    adds one of that name; and an empty table gives an empty result.
+    Every stage reads long texts whole, passes further columns through, and leaves an empty table empty.
     """
     docs = load_unchanged(spark, sf_dir, "documents")
     for _, stage in STAGES:
