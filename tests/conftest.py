@@ -13,8 +13,6 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "4",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "6g",
-        # Tests run thousands of tiny jobs, on which the optimising compiler costs more time than it saves.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
