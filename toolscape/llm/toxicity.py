@@ -19,8 +19,10 @@ _HASH_BITS = 20
 _DIMENSION = 2**_HASH_BITS
 # 2 ** 64 divided by the golden ratio, which spreads a product's high bits evenly.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-# An n-gram is a feature if a G-test ties it to a class at p < 0.001, and its log ratio is at least this large.
-_MIN_G = 10.8
+# A text adds at most this much to an n-gram's count: recurrence is evidence, but one repetitive text must not decide.
+_MAX_COUNT_PER_TEXT = 3
+# An n-gram is a feature if the G statistic that ties it to a class, and its log ratio, are at least this large.
+_MIN_G = 15.1
 _MIN_RATIO = 1.0
 # Rates are taken as if each text were this much longer, so that one n-gram cannot decide a very short text.
 _PADDING_CHARS = 500
@@ -45,7 +47,7 @@ def fit_toxicity(labelled: DataFrame, max_examples: int = 20_000, penalty: float
     examples = usable.select(text_or_empty().alias("text"), F.col("toxic").cast("int").alias("target"))
     with scratch_scope(labelled.sparkSession):
         distinct = materialize(examples.distinct())
-        ratios = log_count_ratios(sum_counts(distinct, 2 * _DIMENSION, _count_texts).reshape(2, -1))
+        ratios = log_count_ratios(sum_counts(distinct, 2 * _DIMENSION, _count_ngrams).reshape(2, -1))
         sample, start = sample_distinct(distinct, max_examples), constant_scorer(_DIMENSION, 0.1)
         scorer = fit_scorer(sample, F.col("text"), partial(_features, ratios), start, penalty)
     return ToxicityModel(ratios, scorer)
@@ -79,7 +81,7 @@ def ngram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def log_count_ratios(counts: np.ndarray) -> np.ndarray:
-    """From the texts per class and n-gram, the log of each n-gram's share in class 1 over its share in class 0.
+    """From the counts per class and n-gram, the log of each n-gram's share in class 1 over its share in class 0.
 
     One pseudo-count is split between the classes by their size. Ratios that chance explains become 0.
     """
@@ -91,9 +93,10 @@ def log_count_ratios(counts: np.ndarray) -> np.ndarray:
     return np.where((g >= _MIN_G) & (np.abs(ratios) >= _MIN_RATIO), ratios, 0)
 
 
-def _count_texts(counts: np.ndarray, batch: pa.RecordBatch) -> None:
+def _count_ngrams(counts: np.ndarray, batch: pa.RecordBatch) -> None:
     for text, target in zip(batch["text"].to_pylist(), batch["target"].to_pylist()):
-        counts[target * _DIMENSION + ngram_counts(text)[0]] += 1
+        places, occurrences = ngram_counts(text)
+        counts[target * _DIMENSION + places] += occurrences.clip(max=_MAX_COUNT_PER_TEXT)
 
 
 def _features(ratios: np.ndarray, text: str) -> Features:
