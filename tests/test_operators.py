@@ -70,8 +70,8 @@ def test_quantiles_agree_with_numpy(either, dice):
 
 
 def test_prices_in_cents_settle_in_one_pass(distributed, dice, monkeypatch):
-    passes = []
-    monkeypatch.setattr(quantiles, "store", lambda spans: passes.append(spans) or store(spans))
+    passes, count_cells = [], quantiles._spans
+    monkeypatch.setattr(quantiles, "_spans", lambda *arguments: passes.append(arguments) or count_cells(*arguments))
     prices = [dice.randrange(99_900, 100_000) / 100 for _ in range(300)]
     found = exact_quantiles(small_table(distributed, list(zip(prices)), "x double"), [], ["x"], PROBABILITIES).first()
     assert found[2:] == pytest.approx(tuple(np.quantile(prices, list(PROBABILITIES.values()))), rel=1e-14)

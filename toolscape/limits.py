@@ -3,7 +3,7 @@
 They decide where rows are moved, and never how a figure is computed. Both are session settings.
 """
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SMALL_TABLE_BYTES = "spark.toolscape.smallTableBytes"
 MAX_TASK_ROWS = "spark.toolscape.maxTaskRows"
@@ -17,3 +17,8 @@ def small_table_bytes(spark: SparkSession) -> int:
 def max_task_rows(spark: SparkSession) -> int:
     """The most rows that a step which narrows a problem down may leave for one task to finish."""
     return int(spark.conf.get(MAX_TASK_ROWS, "1000000"))
+
+
+def in_one_task_if_few(df: DataFrame, row_count: int) -> DataFrame:
+    """Stored rows in a single partition if their count allows it, so that grouping or sorting them needs no shuffle."""
+    return df.coalesce(1) if row_count <= max_task_rows(df.sparkSession) else df

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolscape.functions.numeric import percent_of
+from toolscape.limits import in_one_task_if_few
 from toolscape.operators.columns import union_all, where_known
 from toolscape.operators.quantiles import exact_quantiles, group_medians, of_column
-from toolscape.sources.scratch import materialize
+from toolscape.sources.scratch import Stored, store
 
 
 @dataclass(frozen=True)
@@ -37,10 +38,11 @@ def summarise(df: DataFrame, by: Sequence[str], **measures: Column | Median) ->
     return summary.select(*by, *measures)
 
 
-def summarise_by_counts(df: DataFrame, by: Sequence[str], **measures: Column | Median | Dominant) -> DataFrame:
+def summarise_by_counts(df: DataFrame, by: Sequence[str], **measures: Column | Median | Dominant) -> Stored:
     """``summarise`` from a single scan, for groups and at least one median over columns whose values repeat.
 
     One aggregation gives the groups' totals and how often each value occurs in them; the rest needs only that.
+    The size of that table bounds the result's.
     """
     counted = {name: measure for name, measure in measures.items() if not isinstance(measure, Column)}
     medians = [name for name, measure in counted.items() if isinstance(measure, Median)]
@@ -48,7 +50,7 @@ def summarise_by_counts(df: DataFrame, by: Sequence[str], **measures: Column | M
     whole_group = F.grouping_id() == 2 ** len(counted) - 1
     totals = (F.when(whole_group, measure).alias(name) for name, measure in measures.items() if name not in counted)
     sets = rows.groupingSets([list(by), *([*by, name] for name in counted)], *by, *counted)
-    tally = materialize(sets.agg(F.count("*").alias("_rows"), *totals))
+    tally = store(sets.agg(F.count("*").alias("_rows"), *totals))
 
     def figure(name: str) -> Column:
         if name in medians:
@@ -57,9 +59,10 @@ def summarise_by_counts(df: DataFrame, by: Sequence[str], **measures: Column | M
             return F.min_by(name, F.when(F.isnotnull(name), F.struct(-F.col("_rows"), name)))
         return F.max(name)
 
-    found = exact_quantiles(tally, by, medians, {"median": 0.5}, "_rows")
-    parts = union_all([tally.where(F.coalesce(*medians).isNull()), found])
-    return parts.groupBy(*by).agg(*(figure(name).alias(name) for name in measures))
+    counts = in_one_task_if_few(tally.rows, tally.row_count)
+    found = exact_quantiles(counts, by, medians, {"median": 0.5}, "_rows")
+    parts = in_one_task_if_few(union_all([counts.where(F.coalesce(*medians).isNull()), found]), tally.row_count)
+    return tally.narrowed(parts.groupBy(*by).agg(*(figure(name).alias(name) for name in measures)))
 
 
 def dominant_value(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:

@@ -46,15 +46,16 @@ def fit_medians(df: DataFrame, fills: Sequence[MedianFill]) -> Medians:
 
 def median_table(df: DataFrame, fills: Sequence[MedianFill]) -> DataFrame:
     """The medians that ``fills`` need, in the form that ``Medians.from_table`` reads."""
-    whole = df.select(F.lit(None).cast("string").alias("group_key"), *(fill.column for fill in fills))
-    groups = (
+    columns, overall = [fill.column for fill in fills], F.lit(None).cast("string").alias("group_key")
+    groups = [
         where_known(df, fill.by).select(F.col(fill.by).cast("string").alias("group_key"), fill.column)
         for fill in fills
         if fill.by
-    )
-    columns = [fill.column for fill in fills]
-    medians = exact_quantiles(union_all([whole, *groups]), ["group_key"], columns, {"median": 0.5})
-    return medians.drop("value_count")
+    ]
+    if not groups:
+        return exact_quantiles(df, [], columns, {"median": 0.5}).select(overall, "column_name", "median")
+    scopes = union_all([df.select(overall, *columns), *groups])
+    return exact_quantiles(scopes, ["group_key"], columns, {"median": 0.5}).drop("value_count")
 
 
 def fill_medians(

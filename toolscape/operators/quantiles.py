@@ -14,15 +14,17 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from toolscape.functions.numeric import clamp, magnitude, nan_to_null
-from toolscape.limits import max_task_rows
+from toolscape.limits import in_one_task_if_few, max_task_rows
 from toolscape.operators.columns import melt, union_all, where_known
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.scratch import store
+from toolscape.sources.scratch import Stored, store
+from toolscape.sources.tables import small_table
 
 # With these two, the first pass has at most 1.6 million cells per group, whatever its values.
 _FIRST_PASS_RESOLUTION = 700
 _EXACT_CENTS_UP_TO = 2000.0
 _CELLS_PER_SPAN = 4096
+_SPAN_BYTES = 256
 
 
 def exact_quantiles(
@@ -77,21 +79,28 @@ def _narrowed_spans(numbers: DataFrame, by: Sequence[str], columns: Sequence[str
 
     spans = _spans(values_of(columns), groups, _first_cell(value))
     spans = spans.withColumn("value_count", F.sum("_size").over(Window.partitionBy(*groups)))
-    settled = []
+    settled, span_count = [], 0
     while True:
         still_open = Observation()
         wide = (F.count_if((low < high) & (F.col("column_name") == name)).alias(name) for name in columns)
-        kept = store(spans.where(wanted).observe(still_open, *wide))
+        kept = (store if by else _hold)(spans.where(wanted).observe(still_open, *wide))
         settled.append(kept.rows.where(low == high))
-        unsettled = kept.narrowed(kept.rows.where(low < high).withColumnRenamed("_before", "_offset"))
+        span_count += kept.row_count
         open_columns = [name for name, wide_spans in still_open.get.items() if wide_spans]
         if not open_columns:
-            return union_all(settled)
+            return in_one_task_if_few(union_all(settled), span_count)
+        unsettled = kept.narrowed(kept.rows.where(low < high).withColumnRenamed("_before", "_offset"))
         nearby = lookup_join(values_of(open_columns), unsettled, groups, "inner", match_nulls=True)
         spans = _spans(nearby.where(value.between(low, high)), [*groups, "value_count", "_offset"], finer)
         spans = spans.withColumn("_before", F.col("_before") + F.col("_offset")).drop("_offset")
 
 
+def _hold(spans: DataFrame) -> Stored:
+    """Without groups there are at most two spans per column and quantile, which are not worth a file."""
+    rows = spans.collect()
+    return Stored(small_table(spans.sparkSession, rows, spans.schema.toDDL()), len(rows), _SPAN_BYTES * len(rows))
+
+
 def _first_cell(value: Column) -> Column:
     """A value's cell on a logarithmic grid in which each small amount of whole cents has a cell to itself."""
     amount = clamp(value, 0.0, _EXACT_CENTS_UP_TO)

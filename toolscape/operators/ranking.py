@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolscape.limits import max_task_rows
-from toolscape.sources.scratch import materialize, store
+from toolscape.sources.scratch import Stored, materialize, store
 
 Order = Sequence[Column | str]
 
@@ -47,10 +47,10 @@ def with_running(df: DataFrame, by: Sequence[str], order: Order, **folds: Fold)
     return _with_carried(sliced, by, folds).withColumns(running).select(*df.columns, *folds)
 
 
-def with_position(df: DataFrame, order: Order) -> DataFrame:
+def with_position(df: DataFrame | Stored, order: Order) -> DataFrame:
     """Add ``sort_no``, each row's place from 1 in the whole table. One task sorts it if it is counted to be short."""
-    stored = store(df)
-    if stored.row_count <= max_task_rows(df.sparkSession):
+    stored = df if isinstance(df, Stored) else store(df)
+    if stored.row_count <= max_task_rows(stored.rows.sparkSession):
         return stored.rows.coalesce(1).withColumn("sort_no", F.row_number().over(Window.orderBy(*order)).cast("bigint"))
     numbered = with_running(stored.rows, [], order, sort_no=sum_before(F.lit(1)))
     return numbered.withColumn("sort_no", F.col("sort_no") + 1)

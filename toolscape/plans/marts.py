@@ -70,8 +70,9 @@ def pricing_mart(clean: DataFrame) -> DataFrame:
         avg_rating=mean_rating(),
         avg_features=round_half_even(F.avg("features_count"), 1),
         median_price=Median(STARTING),
-    ).withColumn("share_pct", round_half_even(share_of_group("tool_count", ["vertical"]), 1))
-    return with_position(figures, ["vertical", label_position(F.col("pricing_tier"), PRICING_TIERS)])
+    )
+    shared = figures.rows.withColumn("share_pct", round_half_even(share_of_group("tool_count", ["vertical"]), 1))
+    return with_position(figures.narrowed(shared), ["vertical", label_position(F.col("pricing_tier"), PRICING_TIERS)])
 
 
 def feature_measures() -> dict[str, Column | Median]:
