@@ -89,6 +89,44 @@ def test_the_majority_locates_flipped_bytes_and_lost_records(spark, tmp_path):
     ]
 
 
+def test_blocks_that_quote_records_stay_whole_in_either_version(spark, tmp_path):
+    inner = archive(spark, tmp_path / "inner", [(0, "quoted", "see WARC/1.1\r\n"), PAGES[1]]).read_bytes().decode()
+    pages = [PAGES[0], (1, "nesting", inner), PAGES[2], (3, "mention", "Both WARC/1.0 and WARC/1.1 exist.")]
+    data = archive(spark, tmp_path / "outer", pages).read_bytes()
+    lengths = [len(record) for record in split_records(data)]
+    data = data.replace(b"WARC/1.1", b"WARC/1.0", 2)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 499)
+    digests = record_digests(session, copy_with(tmp_path / "mixed", {"a": data, "b": data.replace(b"see", b"saw")}))
+    expected = list(zip(accumulate(lengths, initial=0), lengths, [page[1] for page in pages], [1, 2, 1, 1]))
+    assert rows_of(digests.groupBy("offset", "length", "target_uri").agg(F.count_distinct("sha256"))) == expected
+
+
+def test_added_and_lost_bytes_harm_one_record_and_only_displace_the_rest(spark, tmp_path):
+    first, second, *rest = split_records(archive(spark, tmp_path / "source", PAGES[:4]).read_bytes())
+    damaged = {
+        "grown": [first, second[:-9] + b"!" + second[-9:], *rest],
+        "shrunk": [first, second[:-9] + second[-8:], *rest],
+        "gap": [first, *rest],
+        "swapped": [second, first, *rest],
+    }
+    folders = {
+        "sound": copy_with(tmp_path / "sound", dict.fromkeys(damaged, b"".join([first, second, *rest]))),
+        "mirror": copy_with(tmp_path / "mirror", {name: b"".join(records) for name, records in damaged.items()}),
+    }
+    report = audit_replicas({name: record_digests(spark, folder) for name, folder in folders.items()})
+    found = report.where("replica = 'mirror'").groupBy("file", "status")
+    assert rows_of(found.agg(F.expr("array_join(sort_array(collect_list(right(target_uri, 1))), ' ')"))) == [
+        ("gap", "displaced", "2 3"),
+        ("gap", "missing", "1"),
+        ("grown", "altered", "1"),
+        ("grown", "displaced", "2 3"),
+        ("shrunk", "altered", "1"),
+        ("shrunk", "displaced", "2 3"),
+        ("swapped", "displaced", "0 1"),
+    ]
+
+
 def test_only_differing_branches_are_opened_and_the_first_replica_wins_a_tie(spark):
     sound = small_table(spark, [("f", 10 * place, 10, "same", None) for place in range(64)], DIGESTS).coalesce(2)
     damaged = sound.withColumn("sha256", F.expr("IF(offset = 30, NULL, sha256)"))

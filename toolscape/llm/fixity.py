@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from toolscape.operators.columns import union_all
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.scratch import materialize
+from toolscape.sources.scratch import materialize, store
 
 _NODE = ["file", "offset"]
+_RECORD = [*_NODE, "length", "sha256", "target_uri"]
+_CONTENT = ["replica", "file", "sha256"]
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,7 @@ def build_trees(replicas: Mapping[str, DataFrame], range_bytes: int = 2**18, fan
         raise ValueError("Trees need a replica, a positive range and a fan-out of at least 2")
     leaf = F.sha2(F.concat_ws(" ", F.lit("record"), "offset", "length", "sha256"), 256).alias("hash")
     leaves = (
-        records.select(F.lit(name).alias("replica"), *_NODE, "length", "target_uri", leaf, F.expr("1L AS n_records"))
+        records.select(F.lit(name).alias("replica"), *_RECORD, leaf, F.expr("1L AS n_records"))
         for name, records in replicas.items()
     )
     nodes = materialize(union_all(leaves))
@@ -64,23 +66,27 @@ def locate_damage(trees: MerkleTrees) -> DataFrame:
 
     Returns ``replica``, ``file``, ``status``, ``offset``, ``length`` and ``target_uri``. The expected record at
     an offset is the one that most replicas hold; on a tie, the replica named first is trusted. A record is
-    ``altered``, ``missing`` or ``unexpected``. Added or lost bytes displace, and so report, the rest of their file.
+    ``altered``, ``missing`` or ``unexpected``, or merely ``displaced`` if the file holds it unharmed at another
+    offset, as after added or lost bytes.
     """
     opened = trees.levels[-1]
     for level in reversed(trees.levels[:-1]):
         disputed = _disputed(opened, trees.replicas).toDF("file", "parent")
         opened = lookup_join(level, disputed, ["file", "parent"], "semi")
+    differing = _beside_expected(opened, trees.replicas).where("own.hash IS DISTINCT FROM expected.hash")
+    status = (
+        F.when(F.col("own_unmatched") & F.col("expected_unmatched"), "altered")
+        .when(F.col("own_unmatched"), "unexpected")
+        .when(F.col("expected_unmatched"), "missing")
+        .when(F.isnotnull("expected"), "displaced")
+    )
+    record = F.when(F.col("status") == "unexpected", F.col("own")).otherwise(F.col("expected"))
     return (
-        _beside_expected(opened, trees.replicas)
-        .where("own.hash IS DISTINCT FROM expected.hash")
-        .selectExpr(
-            "replica",
-            "file",
-            "CASE WHEN own IS NULL THEN 'missing' WHEN expected IS NULL THEN 'unexpected' ELSE 'altered' END AS status",
-            "offset",
-            "coalesce(expected, own).length AS length",
-            "coalesce(expected, own).target_uri AS target_uri",
-        )
+        _with_unmatched(materialize(differing.drop("held")))
+        .withColumn("status", status)
+        .withColumn("record", record)
+        .where("status IS NOT NULL")
+        .select("replica", "file", "status", "offset", "record.length", "record.target_uri")
     )
 
 
@@ -102,6 +108,17 @@ def _disputed(nodes: DataFrame, replicas: list[str]) -> DataFrame:
     return nodes.groupBy(*_NODE).agg(agreed.alias("agreed")).where("NOT agreed").select(*_NODE)
 
 
+def _with_unmatched(differing: DataFrame) -> DataFrame:
+    """Flag the ``own`` and ``expected`` records whose content the two versions of a file do not hold equally often."""
+    sides = differing.selectExpr("replica", "file", "stack(2, own.sha256, 1, expected.sha256, -1) AS (sha256, side)")
+    balanced = store(sides.groupBy(*_CONTENT).agg((F.sum("side") == 0).alias("balanced")).where("balanced"))
+    for side in ("own", "expected"):
+        looked_up = lookup_join(differing.withColumn("sha256", F.col(side)["sha256"]), balanced, _CONTENT)
+        unmatched = F.isnotnull(side) & F.isnull("balanced")
+        differing = looked_up.withColumn(f"{side}_unmatched", unmatched).drop("sha256", "balanced")
+    return differing
+
+
 def _beside_expected(nodes: DataFrame, replicas: list[str]) -> DataFrame:
     """A row per node and replica, with its ``own`` version and the ``expected`` one. Lacking a node is a vote too."""
     held = F.map_from_entries(F.collect_list(F.struct("replica", F.struct(*nodes.drop("replica", *_NODE).columns))))

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from toolscape.operators.joins import lookup_join
+from toolscape.operators.ranking import max_before, with_running
 from toolscape.sources.files import Folder
-from toolscape.sources.scratch import materialize
+from toolscape.sources.scratch import materialize, store
 
 VERSION_LINE = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
+# What the version lines of WARC 1.0 and 1.1 both begin with.
+_VERSION_MARK = "WARC/1."
 
 
 def page_records(pages: DataFrame, captured_at: datetime) -> DataFrame:
@@ -52,31 +55,44 @@ def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
         named.move_to(target)
 
 
-def record_digests(spark: SparkSession, path: str, version_line: str = VERSION_LINE) -> DataFrame:
+def record_digests(spark: SparkSession, path: str) -> DataFrame:
     """``file``, ``offset``, ``length``, ``sha256`` and ``target_uri`` of each record in a folder of WARC files.
 
-    Records are cut at version lines and not by their stated lengths, so damage cannot derail the reader,
-    and plain files are read in splits. A block that holds such a line counts as two records, and a record
-    whose version line is damaged joins the one before. Names lose ``.gz``, and offsets count uncompressed
-    bytes. A broken gzip stream yields the records before the break. A missing folder raises.
+    Files of version 1.0 or 1.1 are cut at every ``WARC/1.``, so damage cannot derail the reader and plain
+    files are read in splits. A record whose block holds that mark is put together again by its stated
+    length, and its digest is that of its pieces' digests. A stated length that ends at no cut is taken for
+    damage and ignored. A record whose mark is damaged joins the one before. Names lose ``.gz``, and offsets
+    count uncompressed bytes. A broken gzip stream yields the records before the break. A missing folder raises.
     """
-    folder = Folder(spark, path)
-    options = {"lineSep": version_line, "recursiveFileLookup": True, "ignoreCorruptFiles": True}
+    pieces = materialize(_pieces(spark, Folder(spark, path)))
+    unfinished = store(pieces.where("stated > length").selectExpr("file", "offset", "offset + stated AS end"))
+    if not unfinished.row_count:
+        return pieces.drop("stated")
+    confirmed = lookup_join(pieces.selectExpr("file", "offset + length AS end"), unfinished, ["file", "end"], "inner")
+    return _rejoined(lookup_join(pieces, confirmed, ["file", "offset"]))
+
+
+def _pieces(spark: SparkSession, folder: Folder) -> DataFrame:
+    """The bytes from one version mark to the next, digested, with the record length that their header has ``stated``."""
+    options = {"lineSep": _VERSION_MARK, "recursiveFileLookup": True, "ignoreCorruptFiles": True}
     chunks = spark.read.options(**options).format("text").load(folder.path)
+    header = F.substring_index("value", RECORD_END, 1)
+    block_length = _header_field(header, "Content-Length", r"\d{1,18}").cast("bigint")
     digested = materialize(
         chunks.select(
             F.col("_metadata.file_path").alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("place"),
-            (F.octet_length("value").cast("bigint") + len(version_line)).alias("length"),
-            F.sha2(F.concat(F.lit(version_line), "value").cast("binary"), 256).alias("sha256"),
-            _header_field("WARC-Target-URI").alias("target_uri"),
+            (F.octet_length("value").cast("bigint") + len(_VERSION_MARK)).alias("length"),
+            F.sha2(F.concat(F.lit(_VERSION_MARK), "value").cast("binary"), 256).alias("sha256"),
+            _header_field(header, "WARC-Target-URI").alias("target_uri"),
+            (block_length + F.octet_length(header) + len(_VERSION_MARK + 2 * RECORD_END)).alias("stated"),
         )
     )
     sizes = digested.groupBy("path", "block").agg(F.sum("length").alias("length"))
     block_starts = sizes.select("path", "block", _bytes_before(["path"], "block").alias("block_start"))
-    # What precedes a file's first version line is read like a record, but has no such line. As a rule it is nothing.
-    start = F.col("block_start") + _bytes_before(["path", "block"], "place") - len(version_line)
+    # What precedes a file's first mark is read like a piece, but has no mark. As a rule it is nothing.
+    start = F.col("block_start") + _bytes_before(["path", "block"], "place") - len(_VERSION_MARK)
     placed = lookup_join(digested, block_starts, ["path", "block"]).withColumn("start", start)
     return placed.select(
         _relative_name(folder).alias("file"),
@@ -84,16 +100,29 @@ def record_digests(spark: SparkSession, path: str, version_line: str = VERSION_L
         F.expr("length + least(start, 0) AS length"),
         "sha256",
         "target_uri",
+        "stated",
     ).where("length > 0")
 
 
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Merge each piece into the outermost earlier one whose record's ``end`` lies beyond it."""
+    reach = F.when(F.isnotnull("end"), F.struct("end", F.negative("offset").alias("earliness")))
+    covered = with_running(pieces, ["file"], ["offset"], around=max_before(reach))
+    records = covered.groupBy("file", F.expr("IF(offset < around.end, -around.earliness, offset) AS start"))
+    digests = F.sort_array(F.collect_list(F.struct("offset", "sha256")))["sha256"]
+    return records.agg(
+        F.sum("length").alias("length"),
+        F.when(F.count("*") == 1, digests[0]).otherwise(F.sha2(F.concat_ws(" ", digests), 256)).alias("sha256"),
+        F.min_by("target_uri", "offset").alias("target_uri"),
+    ).withColumnRenamed("start", "offset")
+
+
 def _bytes_before(group: list[str], order: str) -> Column:
     return F.sum("length").over(Window.partitionBy(*group).orderBy(order)) - F.col("length")
 
 
-def _header_field(name: str) -> Column:
-    header = F.make_valid_utf8(F.substring_index("value", RECORD_END, 1))
-    return F.get(F.regexp_extract_all(header, F.lit(f"(?im)^{name}: *([^\r\n]*)")), 0)
+def _header_field(header: Column, name: str, value: str = "[^\r\n]*") -> Column:
+    return F.get(F.regexp_extract_all(F.make_valid_utf8(header), F.lit(f"(?im)^{name}: *({value})")), 0)
 
 
 def _relative_name(folder: Folder) -> Column:
