@@ -1,9 +1,11 @@
 """The collapse of snapshots against the comparison of all pairs. The chat turns are made up for the tests."""
 
 import random
+import re
 
 from tests.llm.support import prose, runs_python, sample_rows, with_columns_named
-from tests.support import rows_of
+from tests.support import plan, rows_of
+from toolscape.limits import SMALL_TABLE_BYTES
 from toolscape.llm.chat import ChatTemplate, format_chats
 from toolscape.sources.tables import small_table
 
@@ -55,5 +57,25 @@ def test_odd_rows_and_long_conversations(spark):
     ]
 
 
+def test_short_snapshots_collapse_into_a_conversation_of_several_parts(either):
+    rows = [(length, turn, "user", str(turn)) for length in (1, 2, 3, 5) for turn in range(length)]
+    rows += [(8, 0, "user", "again")] * 3 + [(9, 0, "user", "again")]
+    assert rows_of(format_chats(turns(either, rows), BRIEF, 2).select("conv_id", "part", "n_copies", "text")) == [
+        (5, 0, 1, "<user>0;<user>1;"),
+        (5, 1, 1, "<user>2;<user>3;"),
+        (5, 2, 1, "<user>4;"),
+        (8, 0, 2, "<user>again;"),
+    ]
+
+
+def test_text_is_shuffled_once_when_the_kept_conversations_are_too_many_to_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES, 0)
+    rendered = format_chats(turns(session, [(number, 0, "user", str(number)) for number in range(9)]))
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan(rendered))
+    assert sorted(re.sub(r"#\w+", "", columns) for columns in shuffled) == ["conv_id, buf", "conv_id, part, n_copies"]
+    assert rendered.count() == 9
+
+
 def test_an_empty_table_stays_empty(spark):
     assert format_chats(turns(spark, [])).collect() == []

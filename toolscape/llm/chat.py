@@ -1,14 +1,17 @@
 """Training texts from chat logs, in which a conversation may be logged again each time it grows."""
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from toolscape.llm.documents import text_or_empty
-from toolscape.operators.joins import lookup_join
-from toolscape.operators.ranking import sum_before, with_running
-from toolscape.sources.scratch import materialize
+from toolscape.operators.joins import find_rows, lookup_join
+from toolscape.operators.ranking import Fold, Order, sum_before, with_running
+from toolscape.sources.scratch import Stored, materialize, store
+
+_HALVES = ("high", "low")
 
 
 @dataclass(frozen=True)
@@ -33,34 +36,53 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate(), turn
     as empty; a row without a ``conv_id`` belongs to no conversation. Texts are not escaped. Further
     columns are ignored, and an empty table gives an empty result.
     """
-    filled = turns.where("conv_id IS NOT NULL").select(
-        "conv_id", "turn", F.coalesce("role", F.lit("unknown")).alias("role"), text_or_empty().alias("text")
-    )
-    digests = (F.xxhash64(F.lit(half), "role", "text").alias(half) for half in ("high", "low"))
-    keyed = filled.withColumn("entry", F.struct(F.isnull("turn").alias("unnumbered"), "turn", *digests))
-    prefixes = materialize(_with_prefix_hashes(keyed.select("conv_id", "entry").distinct()))
-    places = lookup_join(prefixes.drop("prefix"), _maximal(prefixes), ["conv_id"], "inner")
-    kept = lookup_join(keyed, places, ["conv_id", "entry"], "inner")
-    parts = kept.groupBy("conv_id", F.expr(f"position div {turns_per_part}").alias("part"), "n_copies")
-    in_order = F.sort_array(F.collect_set(F.struct("position", "role", "text")))
-    return _render(parts.agg(in_order.alias("turns")), template)
-
-
-def _with_prefix_hashes(entries: DataFrame) -> DataFrame:
-    """Each turn's ``position`` from 0, and ``prefix``: a hash of its conversation up to and including it.
+    said = F.struct("turn", F.coalesce("role", F.lit("unknown")).alias("role"), text_or_empty().alias("text"))
+    logged = turns.where("conv_id IS NOT NULL").select("conv_id", said.alias("said"))
+    keyed = logged.withColumn("entry", _entry(F.col("said")))
+    long_ids = store(keyed.groupBy("conv_id").count().where(F.col("count") > turns_per_part))
+    short, long = (lookup_join(keyed, long_ids, ["conv_id"], how) for how in ("anti", "semi"))
+    prefixes = _prefix_hashes(short.drop("said").repartition("conv_id"), _with_running_in_one_task)
+    if long_ids.row_count:
+        prefixes = prefixes.union(_prefix_hashes(long, with_running))
+    part = F.expr(f"prefix.position div {turns_per_part}")
+    # Most turns lie in a first part, and only the others have to be found again by their entry.
+    placed = materialize(prefixes.withColumn("entry", F.when(part > 0, F.col("entry"))))
+    kept = store(_maximal(placed).select("conv_id", F.explode(F.sequence(F.lit(0), part)).alias("part"), "n_copies"))
+    parts = _gathered(short, kept, ["conv_id"])
+    if long_ids.row_count:
+        later = placed.where(part > 0).select("conv_id", "entry", part.alias("part"))
+        parted = lookup_join(long, later, ["conv_id", "entry"]).withColumn("part", F.zeroifnull("part"))
+        parts = parts.unionByName(_gathered(parted, kept, ["conv_id", "part"]))
+    return _render(parts, template)
+
+
+def _entry(said: Column) -> Column:
+    """Orders a conversation's turns, and stands for a turn's content."""
+    digests = (F.xxhash64(F.lit(half), said["role"], said["text"]).alias(half) for half in _HALVES)
+    return F.struct(F.isnull(said["turn"]).alias("unnumbered"), said["turn"].alias("turn"), *digests)
+
+
+def _prefix_hashes(keyed: DataFrame, running: Callable[..., DataFrame]) -> DataFrame:
+    """Each distinct turn's ``prefix``: its ``position`` from 0, and a hash of its conversation up to and including it.
 
     The hash rolls by adding, in two independent halves, a hash of each turn together with its position.
-    Being a sum, it can be taken over slices of a conversation, so no task needs the whole of one.
+    Being a sum, it comes out the same whether ``running`` takes a conversation whole or in slices.
     """
-    placed = with_running(entries, ["conv_id"], ["entry"], position=sum_before(F.lit(1)))
-    terms = {half: F.xxhash64("position", f"entry.{half}").cast("decimal(20, 0)") for half in ("high", "low")}
-    rolled = with_running(placed, ["conv_id"], ["position"], **{half: sum_before(term) for half, term in terms.items()})
+    placed = running(keyed.select("conv_id", "entry").distinct(), ["conv_id"], ["entry"], position=sum_before(F.lit(1)))
+    terms = {half: F.xxhash64("position", f"entry.{half}").cast("decimal(20, 0)") for half in _HALVES}
+    rolled = running(placed, ["conv_id"], ["entry"], **{half: sum_before(term) for half, term in terms.items()})
     prefix = F.struct("position", *((F.col(half) + term).alias(half) for half, term in terms.items()))
-    return rolled.select("conv_id", "entry", "position", prefix.alias("prefix"))
+    return rolled.select("conv_id", "entry", prefix.alias("prefix"))
+
+
+def _with_running_in_one_task(df: DataFrame, by: Sequence[str], order: Order, **sums: Fold) -> DataFrame:
+    """The sums of ``with_running`` for groups that are counted to be short, without its two shuffles."""
+    earlier = Window.partitionBy(*by).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumns({name: F.zeroifnull(F.sum(fold.value).over(earlier)) for name, fold in sums.items()})
 
 
 def _maximal(prefixes: DataFrame) -> DataFrame:
-    """``conv_id`` and ``n_copies`` of each distinct conversation that nothing continues.
+    """``conv_id``, ``n_copies`` and the last ``prefix`` of each distinct conversation that nothing continues.
 
     Both sides of the anti-join have one row per prefix, so a greeting that opens most conversations is no hot key.
     """
@@ -69,7 +91,16 @@ def _maximal(prefixes: DataFrame) -> DataFrame:
     passes = prefixes.selectExpr("prefix", "1 AS onward").union(wholes.selectExpr("prefix", "-1"))
     continued = passes.groupBy("prefix").agg(F.sum("onward").alias("onward")).where("onward > 0")
     distinct = wholes.groupBy("prefix").agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
-    return distinct.join(continued, "prefix", "anti").drop("prefix")
+    return distinct.join(continued, "prefix", "anti")
+
+
+def _gathered(logged: DataFrame, kept: Stored, keys: list[str]) -> DataFrame:
+    """The ``kept`` parts with their ``turns`` in order. Grouping and join share ``keys``, and so one shuffle."""
+    wanted = find_rows(logged, kept, keys) if kept.is_small else logged
+    parts = wanted.groupBy(*keys).agg(F.collect_set("said").alias("turns"))
+    entered = F.transform("turns", lambda said: F.struct(_entry(said).alias("entry"), said.alias("said")))
+    joined = parts.join(kept.rows.hint("broadcast" if kept.is_small else "merge"), keys)
+    return joined.withColumn("turns", F.sort_array(entered)["said"])
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
