@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from tests.support import plan, sample_dir
 from toolscape.catalog import COLUMN_TYPES
 from toolscape.operators.grouping import Median, summarise
+from toolscape.operators.imputation import MedianFill, median_table
 from toolscape.operators.joins import lookup_join
 from toolscape.operators.ranking import sum_before, top_per_group, with_running
 from toolscape.plans.cleaning import clean_listings, load_tools
 from toolscape.plans.marts import MARTS
+from toolscape.plans.reports import headline_figures
 from toolscape.plans.steps import range_results
 from toolscape.plans.updates import split_by_arrival
 from toolscape.sources.csv import parse_records, read_headers
@@ -52,8 +54,12 @@ def test_no_median_gathers_the_values_of_a_group(either, tables):
     assert not re.search("percentile|collect_", plan(medians))
 
 
-@pytest.mark.parametrize("mart", MARTS.values())
-def test_each_mart_scans_the_clean_table_once(spark, tables, mart):
+def median_plan_counts(clean: DataFrame) -> DataFrame:
+    return median_table(clean, [MedianFill("plan_count", by="category")])
+
+
+@pytest.mark.parametrize("summary", [*MARTS.values(), headline_figures, median_plan_counts])
+def test_each_summary_scans_the_clean_table_once(spark, tables, summary):
     clean, scanned = materialize(clean_listings(load(spark, tables, "listings"))), spark.sparkContext.accumulator(0)
 
     def count_rows(batches):
@@ -61,7 +67,7 @@ def test_each_mart_scans_the_clean_table_once(spark, tables, mart):
             scanned.add(len(batch))
             yield batch
 
-    mart(clean.mapInArrow(count_rows, clean.schema)).collect()
+    summary(clean.mapInArrow(count_rows, clean.schema)).collect()
     assert scanned.value == clean.count()
 
 

@@ -3,10 +3,9 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from toolscape.operators.columns import union_all, where_known
 from toolscape.operators.joins import lookup_join
 from toolscape.operators.quantiles import exact_quantiles
 from toolscape.sources.scratch import Stored, store
@@ -45,16 +44,16 @@ def fit_medians(df: DataFrame, fills: Sequence[MedianFill]) -> Medians:
 
 
 def median_table(df: DataFrame, fills: Sequence[MedianFill]) -> DataFrame:
-    """The medians that ``fills`` need, in the form that ``Medians.from_table`` reads."""
+    """The medians that ``fills`` need, in the form that ``Medians.from_table`` reads. They share each pass's scan."""
     columns, overall = [fill.column for fill in fills], F.lit(None).cast("string").alias("group_key")
-    groups = [
-        where_known(df, fill.by).select(F.col(fill.by).cast("string").alias("group_key"), fill.column)
-        for fill in fills
-        if fill.by
-    ]
-    if not groups:
+    if not any(fill.by for fill in fills):
         return exact_quantiles(df, [], columns, {"median": 0.5}).select(overall, "column_name", "median")
-    scopes = union_all([df.select(overall, *columns), *groups])
+
+    def in_group(fill: MedianFill) -> Column:
+        values = (F.when(F.isnotnull(fill.by) & (name == fill.column), F.col(name)).alias(name) for name in columns)
+        return F.struct(F.col(fill.by).cast("string").alias("group_key"), *values)
+
+    scopes = df.select(F.inline(F.array(F.struct(overall, *columns), *(in_group(fill) for fill in fills if fill.by))))
     return exact_quantiles(scopes, ["group_key"], columns, {"median": 0.5}).drop("value_count")
 
 

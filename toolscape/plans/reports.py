@@ -11,7 +11,7 @@ from toolscape.catalog import HIGHEST, NUMERIC_COLUMNS, PRICING_TIERS, STARTING,
 from toolscape.functions.aggregates import true_pct
 from toolscape.functions.binning import map_labels
 from toolscape.functions.numeric import percent_of, round_half_even, round_statistic
-from toolscape.operators.grouping import distinct_values, summarise
+from toolscape.operators.grouping import summarise
 from toolscape.operators.ranking import top_rows
 from toolscape.operators.statistics import box_stats, describe, histogram, pivot_median, trend_line, value_counts
 from toolscape.plans.cleaning import fill_gaps, load_counted_tools, load_filled_tools, load_tools, with_price_features
@@ -30,16 +30,20 @@ SUPPORTED_FIGURES = ("tool_count", "avg_features", "avg_rating", "corr_features_
 
 def headline_figures(clean: DataFrame) -> DataFrame:
     """One row: tools, categories, the verticals in order of appearance, and three means."""
-    verticals = distinct_values(clean, "vertical", "listing_id").agg(
-        F.expr("coalesce(listagg(vertical, ', ') WITHIN GROUP (ORDER BY first_seen), '')")
-    )
     means = {
         "free_plan_pct": round_half_even(true_pct("free_plan"), 1),
         "avg_rating": mean_rating(),
         "avg_features": round_half_even(F.avg("features_count"), 1),
     }
-    figures = summarise(clean, [], total_tools=F.count("*"), categories=F.count_distinct("category"), **means)
-    return figures.select("total_tools", "categories", verticals.scalar().alias("verticals"), *means)
+    whole_table = (F.grouping("category") == 1) & (F.grouping("vertical") == 1)
+    totals = (F.when(whole_table, figure).alias(name) for name, figure in {"tools": F.count("*"), **means}.items())
+    sets = clean.groupingSets([[], ["category"], ["vertical"]], "category", "vertical")
+    return sets.agg(F.min("listing_id").alias("first_seen"), *totals).selectExpr(
+        "zeroifnull(max(tools)) AS total_tools",
+        "count(category) AS categories",
+        "coalesce(listagg(vertical, ', ') WITHIN GROUP (ORDER BY first_seen), '') AS verticals",
+        *(f"max({name}) AS {name}" for name in means),
+    )
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
