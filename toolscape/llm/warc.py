@@ -73,7 +73,7 @@ def record_digests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _pieces(spark: SparkSession, folder: Folder) -> DataFrame:
-    """The bytes from one version mark to the next, digested, with the record length that their header has ``stated``."""
+    """The bytes from one version mark to the next, digested, with the record length ``stated`` in their header."""
     options = {"lineSep": _VERSION_MARK, "recursiveFileLookup": True, "ignoreCorruptFiles": True}
     chunks = spark.read.options(**options).format("text").load(folder.path)
     header = F.substring_index("value", RECORD_END, 1)
