@@ -26,18 +26,17 @@ def test_accuracies_are_recovered_without_true_labels():
     assert estimate_accuracies(*np.unique(votes, axis=0, return_counts=True)) == pytest.approx(accuracies, abs=0.02)
 
 
-def test_soft_labels_are_fitted_and_memory_is_bounded(spark, monkeypatch):
+def test_soft_labels_are_fitted_and_memory_is_bounded(spark):
     def own_feature(number: int) -> linear.Features:
         return np.array([number], np.int32), np.ones(1, np.float32)
 
-    def fitted() -> list[float]:
-        scorer = linear.fit_scorer(sample, F.col("id"), own_feature, linear.constant_scorer(4, 0.5), 1e-6)
+    def fitted(**bound: int) -> list[float]:
+        scorer = linear.fit_scorer(sample, F.col("id"), own_feature, linear.constant_scorer(4, 0.5), 1e-6, **bound)
         return [scorer.probability(own_feature(number)) for number in np.flatnonzero(scorer.weights)]
 
     sample = linear.sample_distinct(spark.range(40).selectExpr("id % 4 AS id", "(id % 4 + 1) / 5 AS target"), 9)
     assert fitted() == pytest.approx([0.2, 0.4, 0.6, 0.8], abs=0.01)
-    monkeypatch.setattr(linear, "MAX_FEATURE_VALUES", 2)
-    assert len(fitted()) == 2
+    assert len(fitted(max_values=2)) == 2
 
 
 def test_a_sample_is_bounded_and_independent_of_partitions(spark):

@@ -18,7 +18,7 @@ from toolscape.sources.scratch import materialize, scratch_scope, store
 # The places of a row's non-zero features, and their values.
 Features = tuple[np.ndarray, np.ndarray]
 
-# However long the sampled texts are, a fit holds only about this many feature values; it then takes fewer examples.
+# The default bound on the feature values that a fit holds, however long the sampled texts are.
 MAX_FEATURE_VALUES = 6_000_000
 _MAX_STEPS = 5000
 _REMEMBERED_STEPS = 10
@@ -62,16 +62,18 @@ def fit_scorer(
     featurise: Callable[..., Features],
     start: LinearScorer,
     penalty: float,
+    max_values: int = MAX_FEATURE_VALUES,
     fit_bias: bool = True,
 ) -> LinearScorer:
     """Fit a scorer to the column ``target``, a probability, of a sample from ``sample_distinct``.
 
     Tasks turn each value of ``source`` into features. An L2 ``penalty`` draws the weights, and a weak
     one the intercept, towards those of ``start``, which is therefore the result if there are no examples.
+    Examples are taken whole, in the order of their draws, until they hold ``max_values`` feature values.
     """
     with scratch_scope(sample.sparkSession):
         featurised = with_computed(sample, source, featurise, "places array<int>, values array<float>")
-        examples = _collect_within_bound(materialize(featurised.select("draw", "target", "places", "values")))
+        examples = _collect_within(materialize(featurised.select("draw", "target", "places", "values")), max_values)
     targets = examples["target"].to_numpy().astype(float)
     rows = np.repeat(np.arange(len(targets)), pc.list_value_length(examples["places"]).to_numpy())
     used, columns = np.unique(pc.list_flatten(examples["places"]).to_numpy(), return_inverse=True)
@@ -120,9 +122,9 @@ def _times_inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray
     return direction
 
 
-def _collect_within_bound(examples: DataFrame) -> pa.Table:
-    """Whole examples in the order of their draws, up to the one that reaches ``MAX_FEATURE_VALUES``."""
+def _collect_within(examples: DataFrame, max_values: int) -> pa.Table:
+    """Whole examples in the order of their draws, up to the one that reaches ``max_values``."""
     drawn = examples.select("draw", F.size("places")).toArrow().sort_by("draw")
     draws, sizes = (column.to_numpy() for column in drawn.columns)
-    last = max(draws[sizes.cumsum() - sizes < MAX_FEATURE_VALUES].tolist(), default=None)
+    last = max(draws[sizes.cumsum() - sizes < max_values].tolist(), default=None)
     return examples.where(F.col("draw") <= last).toArrow().sort_by("draw")

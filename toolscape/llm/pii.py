@@ -10,7 +10,15 @@ from pyspark.sql import functions as F
 
 from toolscape.llm.documents import text_or_empty
 from toolscape.llm.label_model import LabelModel, fit_label_model
-from toolscape.llm.linear import Features, LinearScorer, constant_scorer, fit_scorer, hashed, sample_distinct
+from toolscape.llm.linear import (
+    MAX_FEATURE_VALUES,
+    Features,
+    LinearScorer,
+    constant_scorer,
+    fit_scorer,
+    hashed,
+    sample_distinct,
+)
 from toolscape.llm.pii_labellers import LABELLERS, Mention, mention_of, votes_on
 from toolscape.llm.pii_patterns import Span, candidate_spans
 from toolscape.llm.tasks import with_computed
@@ -29,14 +37,17 @@ class PiiModel:
     scorer: LinearScorer
 
 
-def fit_pii(docs: DataFrame, max_examples: int = 50_000, penalty: float = 1.0) -> PiiModel:
+def fit_pii(
+    docs: DataFrame, max_examples: int = 50_000, penalty: float = 1.0, max_values: int = MAX_FEATURE_VALUES
+) -> PiiModel:
     """Learn from the candidate spans in the ``text`` of unlabelled documents.
 
     The reliabilities are estimated from the votes on all candidates. The classifier's weights for a span's
     shape and neighbouring words are fitted to the posterior labels of at most ``max_examples`` distinct
-    candidates that drew a vote. The votes are hidden from that fit, which would only copy them, and then
-    added with the label model's weights. So the classifier settles ties and can overrule a weak vote,
-    and a kind of span that the corpus lacks is still judged by its votes.
+    candidates that drew a vote, or of fewer if they hold over ``max_values`` feature values. The votes are
+    hidden from that fit, which would only copy them, and then added with the label model's weights. So the
+    classifier settles ties and can overrule a weak vote, and a kind of span that the corpus lacks is still
+    judged by its votes.
     """
 
     def describe(text: str) -> tuple[list]:
@@ -50,7 +61,8 @@ def fit_pii(docs: DataFrame, max_examples: int = 50_000, penalty: float = 1.0) -
         voted = candidates.withColumn("target", labels.posterior(F.col("votes"))).where("target != 0.5")
         examples = sample_distinct(voted, max_examples)
         start = constant_scorer(len(LABELLERS) + _HASHED, 0.5)
-        on_clues = fit_scorer(examples, F.col("clues"), partial(_features, []), start, penalty, fit_bias=False)
+        without_votes = partial(_features, [])
+        on_clues = fit_scorer(examples, F.col("clues"), without_votes, start, penalty, max_values, fit_bias=False)
     return PiiModel(labels, LinearScorer(on_clues.weights + np.pad(labels.weights, (0, _HASHED)), on_clues.bias))
 
 

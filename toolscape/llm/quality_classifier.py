@@ -12,7 +12,15 @@ from pyspark.sql import functions as F
 
 from toolscape.llm.documents import text_or_empty
 from toolscape.llm.label_model import ABSTAIN, NO, YES, LabelModel, fit_label_model
-from toolscape.llm.linear import Features, LinearScorer, constant_scorer, fit_scorer, hashed, sample_distinct
+from toolscape.llm.linear import (
+    MAX_FEATURE_VALUES,
+    Features,
+    LinearScorer,
+    constant_scorer,
+    fit_scorer,
+    hashed,
+    sample_distinct,
+)
 from toolscape.llm.tasks import with_computed
 from toolscape.llm.text_statistics import share, with_statistics
 
@@ -57,12 +65,17 @@ def standard_labellers() -> dict[str, Column]:
 
 
 def fit_quality(
-    docs: DataFrame, labellers: Mapping[str, Column] | None = None, max_examples: int = 10_000, penalty: float = 0.02
+    docs: DataFrame,
+    labellers: Mapping[str, Column] | None = None,
+    max_examples: int = 10_000,
+    penalty: float = 0.02,
+    max_values: int = MAX_FEATURE_VALUES,
 ) -> QualityModel:
     """Learn from the ``text`` of unlabelled documents.
 
     The accuracies are estimated from the votes on all rows. The scorer is fitted to the posterior labels of
-    at most ``max_examples`` distinct texts, less those without a vote. A table without votes keeps everything.
+    at most ``max_examples`` distinct texts, less those without a vote, and of fewer if they hold over
+    ``max_values`` feature values. A table without votes keeps everything.
     """
     labellers = labellers or standard_labellers()
     votes = F.array(*(F.coalesce(vote, F.lit(ABSTAIN)) for vote in labellers.values()))
@@ -71,7 +84,7 @@ def fit_quality(
     # The generator keeps the filter below from computing the statistics once more for each vote.
     voted = with_statistics(sample_distinct(texts, max_examples)).withColumn("votes", F.explode(F.array(votes)))
     examples = voted.withColumn("target", labels.posterior(F.col("votes"))).where("target != 0.5")
-    scorer = fit_scorer(examples, F.col("text"), text_features, constant_scorer(_DIMENSION, 0.9), penalty)
+    scorer = fit_scorer(examples, F.col("text"), text_features, constant_scorer(_DIMENSION, 0.9), penalty, max_values)
     return QualityModel(labels, scorer)
 
 

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from toolscape.llm.documents import text_or_empty
-from toolscape.llm.linear import Features, LinearScorer, constant_scorer, fit_scorer, sample_distinct
+from toolscape.llm.linear import (
+    MAX_FEATURE_VALUES,
+    Features,
+    LinearScorer,
+    constant_scorer,
+    fit_scorer,
+    sample_distinct,
+)
 from toolscape.llm.tasks import sum_counts, with_computed
 from toolscape.sources.scratch import materialize, scratch_scope
 
@@ -36,12 +43,15 @@ class ToxicityModel:
     scorer: LinearScorer
 
 
-def fit_toxicity(labelled: DataFrame, max_examples: int = 20_000, penalty: float = 1.0) -> ToxicityModel:
+def fit_toxicity(
+    labelled: DataFrame, max_examples: int = 20_000, penalty: float = 1.0, max_values: int = MAX_FEATURE_VALUES
+) -> ToxicityModel:
     """Learn from a table of ``text`` and ``toxic``.
 
     The ratios count all labelled texts; the classifier's weights are fitted on at most ``max_examples``
-    of them. Labels other than 0 and 1, null included, are ignored. A text counts once per label however
-    often it is repeated. With no labels, or only one class, every text gets the same score.
+    of them, and on fewer if those hold over ``max_values`` feature values. Labels other than 0 and 1, null
+    included, are ignored. A text counts once per label however often it is repeated. With no labels, or
+    only one class, every text gets the same score.
     """
     usable = labelled.where(F.col("toxic").isin(0, 1))
     examples = usable.select(text_or_empty().alias("text"), F.col("toxic").cast("int").alias("target"))
@@ -49,7 +59,7 @@ def fit_toxicity(labelled: DataFrame, max_examples: int = 20_000, penalty: float
         distinct = materialize(examples.distinct())
         ratios = log_count_ratios(sum_counts(distinct, 2 * _DIMENSION, _count_ngrams).reshape(2, -1))
         sample, start = sample_distinct(distinct, max_examples), constant_scorer(_DIMENSION, 0.1)
-        scorer = fit_scorer(sample, F.col("text"), partial(_features, ratios), start, penalty)
+        scorer = fit_scorer(sample, F.col("text"), partial(_features, ratios), start, penalty, max_values)
     return ToxicityModel(ratios, scorer)
 
 
