@@ -1,5 +1,7 @@
 """The toxicity and quality classifiers on labels that they never saw, and the models beneath them."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_ROWS, documents, prose, sample_rows, with_columns_named
 from tests.support import rows_of, sample_dir
 from toolscape.llm import linear
+from toolscape.llm.documents import distinct_rows
 from toolscape.llm.label_model import estimate_accuracies
 from toolscape.llm.quality_classifier import fit_quality, score_quality
 from toolscape.llm.queries import toxicity_model, toxicity_scores
@@ -45,6 +48,13 @@ def test_a_sample_is_bounded_and_independent_of_partitions(spark):
     assert len(one) == 50 and one == other
 
 
+def test_copies_count_once_and_rows_with_equal_hashes_stay_apart(either):
+    # A hash passes over nulls, so the last two rows share theirs.
+    rows = [("one", "x"), ("one", "y"), (None, None), ("two", None), (None, "two")]
+    table = small_table(either, rows + rows[:1] * 30 + rows[2:3], "row string, digest string").coalesce(3)
+    assert Counter(map(tuple, distinct_rows(table).collect())) == Counter(rows)
+
+
 def test_only_telling_ratios_survive():
     ratios = log_count_ratios(np.array([[0, 50, 1, 949], [50, 0, 3, 947]]))
     assert ratios == pytest.approx([np.log(101), -np.log(101), 0, 0])

@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from toolscape.operators.grouping import repeated_values
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.scratch import Stored
+from toolscape.sources.scratch import Stored, store
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -27,6 +28,16 @@ def one_of_each(docs: DataFrame, wanted: Stored) -> DataFrame:
     return lookup_join(_keyed(docs), wanted, ["document"], "semi").dropDuplicates(["document"]).select("row.*")
 
 
+def distinct_rows(stored: DataFrame) -> DataFrame:
+    """Each row of a table on disk once. If few rows have copies, only these and the others' hashes are shuffled."""
+    hashed = stored.select(F.struct("*").alias("row"), F.xxhash64("*").alias("digest"))
+    repeated = store(repeated_values(hashed, ["digest"]).select("digest"))
+    if not repeated.is_small:
+        return stored.distinct()
+    single, copies = (lookup_join(hashed, repeated, ["digest"], how).select("row.*") for how in ("anti", "semi"))
+    return single.union(copies.distinct())
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Inside a struct, no column of the caller's can clash with those of a join."""
     return docs.select(F.struct("*").alias("row"), document_key())

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolscape.llm.documents import text_or_empty
+from toolscape.llm.documents import distinct_rows, text_or_empty
 from toolscape.llm.linear import (
     MAX_FEATURE_VALUES,
     Features,
@@ -56,9 +56,9 @@ def fit_toxicity(
     usable = labelled.where(F.col("toxic").isin(0, 1))
     examples = usable.select(text_or_empty().alias("text"), F.col("toxic").cast("int").alias("target"))
     with scratch_scope(labelled.sparkSession):
-        distinct = materialize(examples.distinct())
-        ratios = log_count_ratios(sum_counts(distinct, 2 * _DIMENSION, _count_ngrams).reshape(2, -1))
-        sample, start = sample_distinct(distinct, max_examples), constant_scorer(_DIMENSION, 0.1)
+        stored = materialize(examples)
+        ratios = log_count_ratios(sum_counts(distinct_rows(stored), 2 * _DIMENSION, _count_ngrams).reshape(2, -1))
+        sample, start = sample_distinct(stored, max_examples), constant_scorer(_DIMENSION, 0.1)
         scorer = fit_scorer(sample, F.col("text"), partial(_features, ratios), start, penalty, max_values)
     return ToxicityModel(ratios, scorer)
 
