@@ -1,5 +1,7 @@
 """Encoding against exhaustive search and the SentencePiece library, and decoding by round trips."""
 
+import base64
+import random
 from itertools import pairwise, product
 
 import numpy as np
@@ -58,6 +60,32 @@ def test_paths_score_as_high_as_those_of_the_library_in_unigram_mode(model, tmp_
         assert np.take(unigram.log_scores, own).sum() == pytest.approx(np.take(unigram.log_scores, theirs).sum())
 
 
+def plain_viterbi(text: str, model: PieceModel) -> list[int]:
+    """The best path through a whole text, character by character and without any cut."""
+    spaced, unknown_score = f" {text}", float(np.float32(min(model.log_scores) - 10))
+    paths = [(0.0, [])]
+    for end, char in enumerate(spaced, 1):
+        as_bytes = (paths[-1][0] + unknown_score, paths[-1][1] + [model.byte_ids[byte] for byte in char.encode()])
+        options = [] if char in model.text_ids else [as_bytes]
+        for start in reversed(range(end)):
+            if (piece := model.text_ids.get(spaced[start:end])) is not None:
+                score, ids = paths[start]
+                options.append((score + float(np.float32(model.log_scores[piece])), [*ids, piece]))
+        paths.append(max(options, key=lambda path: path[0]))
+    return paths[-1][1]
+
+
+def test_cuts_change_no_id_in_unspaced_texts_or_among_ties(model):
+    dice = random.Random(0)
+    texts = [
+        "".join(chr(dice.randrange(0x4E00, 0x5000)) for _ in range(400)),
+        base64.b64encode(dice.randbytes(400)).decode(),
+        *("".join(f"word{mark * length} " for length in range(1, 20)) for mark in "!*#=.ao"),
+    ]
+    encoded = UnigramEncoder(model).encode([text.encode() for text in texts])
+    assert encoded.to_pylist() == [plain_viterbi(text, model) for text in texts]
+
+
 def test_odd_texts_survive_a_round_trip(spark, model):
     docs = with_columns_named(documents(spark, ODD_ROWS), "piece_ids", "decoded")
     rows = decode(encode(docs, model), model).collect()

@@ -1,6 +1,6 @@
 """SentencePiece ids from texts and back, by unigram Viterbi search (Kudo, 2018)."""
 
-from itertools import batched
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -84,18 +84,23 @@ class UnigramEncoder:
         starts_char = np.arange(256) >> 6 != 0b10
         byte_scores = np.where(starts_char, min(model.log_scores) - _UNKNOWN_PENALTY, 0)
         byte_ids = model.byte_ids or np.where(starts_char, model.unknown_id, NO_KEY)
-        self._edge_scores = np.concatenate([model.log_scores, byte_scores, [-np.inf]])
+        # Single-precision scores add up exactly in double precision, so rounding decides no tie.
+        self._edge_scores = np.concatenate([model.log_scores, byte_scores, [-np.inf]]).astype(np.float32)
         self._edge_ids = np.concatenate([np.arange(self._first_byte), byte_ids]).astype(np.int32)
-        self._spans_words = any(" " in piece.lstrip(" ") for piece in model.text_ids)
+        self._in_no_piece = np.ones((256, 256), bool)
+        for pair in {pair for piece in model.text_ids for pair in pairwise(piece.encode())}:
+            self._in_no_piece[pair] = False
 
     def encode(self, texts: list[bytes]) -> pa.ListArray:
-        """If no piece reaches from one word into the next, each distinct word is searched only once."""
+        """Every path passes between two bytes that are neighbours in no piece, so the texts are cut there.
+
+        Each distinct segment is searched only once, and segments stay short even in scripts without spaces.
+        """
         spaced = [text and b" " + text for text in texts]
         data, bounds = np.frombuffer(b"".join(spaced), np.uint8), np.cumsum([0, *map(len, spaced)])
         is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = self._in_no_piece[data[:-1], data[1:]]
         is_cut[bounds] = True
-        if not self._spans_words:
-            is_cut[1:-1] |= (data[1:] == ord(" ")) & (data[:-1] != ord(" "))
         cuts = np.flatnonzero(is_cut)
         buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
         segments = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers).dictionary_encode()
