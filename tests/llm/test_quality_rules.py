@@ -78,6 +78,27 @@ def test_a_text_is_judged_against_its_own_source(distributed):
     assert sorted(row.doc_id for row in judged.where("NOT kept").collect()) == [200, 201] + [202] * 501
 
 
+def test_small_sources_are_judged_against_their_language_or_the_whole_table(spark):
+    # The symbol spam is made up for the test, and the norm in "xx". Lengths vary, since equal statistics count once.
+    def spam(seed: int) -> str:
+        return prose(seed, 100 + seed).replace(" ", " #$ ")
+
+    rows = [(number, prose(number, 100 + number), "en", f"large{number % 2}") for number in range(160)]
+    rows += [(200 + number, spam(number), "xx", "large") for number in range(35)]
+    rows += [(300 + number, spam(50 + number), "en", "small") for number in range(3)]
+    rows += [(310, prose(310), "en", "small"), (320, spam(60), "xx", "small"), (321, prose(321), "xx", "small")]
+    rows += [(330, spam(61), None, None), (331, prose(331), None, None)]
+    judged = judge_quality(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in judged if not row.kept) == [300, 301, 302, 321, 330]
+    assert all(row.robust_distance is not None for row in judged)
+
+
+def test_a_table_smaller_than_a_cohort_is_judged_too(spark):
+    # The symbol spam is made up for the test.
+    rows = [(number, prose(number)) for number in range(9)] + [(9, prose(9).replace(" ", " #$ "))]
+    assert [row.doc_id for row in judge_quality(documents(spark, rows)).collect() if not row.kept] == [9]
+
+
 def test_verdicts_agree_with_the_sample_labels(spark):
     labels = {row["doc_id"]: row["quality"] for row in sample_rows("labels", "sf0.01")}
     judged = quality_verdicts(spark, sample_dir("sf0.01")).where("NOT base_failed").collect()

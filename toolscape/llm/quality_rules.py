@@ -7,9 +7,10 @@ from toolscape.llm.documents import text_or_empty
 from toolscape.llm.robust_distance import chi_square_quantile, fit_robust_estimates, with_distance
 from toolscape.llm.text_statistics import share, with_statistics
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.scratch import Stored, materialize, store
+from toolscape.sources.scratch import materialize, store
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_SOURCE, _LANGUAGE, _TABLE = range(3)
 
 # The counts and the fixed rules in DuckDB's dialect, with no regard for scale.
 BASE_RULES_SQL = r"""
@@ -46,8 +47,8 @@ def judge_quality(
     Returns ``doc_id``, the ``COUNTS`` of ``with_statistics``, ``base_failed`` for too few or too many
     repeated words, ``kept`` and ``robust_distance``. A text that passes the fixed rules is kept if its
     squared distance from its cohort is within the chi-square quantile at ``confidence``. A cohort is the
-    passing texts of one language and source. Sources with under ``min_cohort`` of them are pooled within
-    their language, and a pool that is still too small has no distances and rejects nothing.
+    passing texts of one language and source. A source with under ``min_cohort`` of them is judged against all
+    those of its language or, if these are too few as well, of the whole table, however small that is.
 
     A null text has no words, and long texts count in full. A null language or source is one of its own.
     Repeated rows each get a row and the same verdict, but equal statistics count once in a cohort, so a
@@ -59,13 +60,13 @@ def judge_quality(
     rows = materialize(
         counted.select("doc_id", "lang", "source", *COUNTS, failed.alias("base_failed"), F.array(*features).alias("x"))
     )
-    distinct = rows.where("NOT base_failed").select("lang", "source", "x").distinct()
-    large_sources = store(distinct.groupBy("lang", "source").count().where(F.col("count") >= min_cohort))
-    points = materialize(_with_cohort(distinct, large_sources).select("cohort", "x"))
-    estimates = fit_robust_estimates(points, len(features))
-    trusted = estimates.narrowed(estimates.rows.where(F.col("size") >= min_cohort))
-    usual = F.coalesce(F.col("distance") <= chi_square_quantile(confidence, len(features)), F.lit(True))
-    return with_distance(_with_cohort(rows, large_sources), trusted, len(features)).select(
+    points = materialize(rows.where("NOT base_failed").select(_each_cohort(), "x").distinct())
+    chosen = store(_narrowest_cohorts(rows, points, min_cohort))
+    in_use = chosen.narrowed(chosen.rows.select("cohort").distinct())
+    estimates = fit_robust_estimates(materialize(lookup_join(points, in_use, ["cohort"], "semi")), len(features))
+    placed = lookup_join(rows, chosen, ["lang", "source"], match_nulls=True)
+    usual = F.col("distance") <= chi_square_quantile(confidence, len(features))
+    return with_distance(placed, estimates, len(features)).select(
         "doc_id",
         *COUNTS,
         "base_failed",
@@ -92,8 +93,20 @@ def _features() -> list[Column]:
     ]
 
 
-def _with_cohort(rows: DataFrame, large_sources: Stored) -> DataFrame:
-    sized = lookup_join(rows, large_sources, ["lang", "source"], match_nulls=True)
-    pooled = F.isnull("count")
-    cohort = F.struct("lang", pooled.alias("pooled"), F.when(~pooled, F.col("source")).alias("source"))
-    return sized.withColumn("cohort", cohort)
+def _each_cohort() -> Column:
+    """A row for each ``cohort`` that a text belongs to: its source, its language and the whole table."""
+
+    def cohort(level: int, *keys: str) -> Column:
+        fields = (F.when(F.lit(key in keys), F.col(key)).alias(key) for key in ("lang", "source"))
+        return F.struct(F.lit(level).alias("level"), *fields)
+
+    nested = F.array(cohort(_SOURCE, "lang", "source"), cohort(_LANGUAGE, "lang"), cohort(_TABLE))
+    return F.explode(nested).alias("cohort")
+
+
+def _narrowest_cohorts(rows: DataFrame, points: DataFrame, min_cohort: int) -> DataFrame:
+    """For each ``lang`` and ``source``, the narrowest ``cohort`` with enough points, or else the widest."""
+    options = rows.select("lang", "source").distinct().select("*", _each_cohort())
+    sized = lookup_join(options, points.groupBy("cohort").count(), ["cohort"])
+    usable = sized.where((F.col("count") >= min_cohort) | (F.col("cohort.level") == _TABLE))
+    return usable.groupBy("lang", "source").agg(F.min("cohort").alias("cohort"))
