@@ -69,11 +69,20 @@ def test_odd_rows_on_both_sides(spark):
     docs = with_columns_named(documents(spark, ODD_ROWS + leaky), "seed", "item_id", "tokens")
     items = with_columns_named(benchmark(spark, (5, leak), (4, leak), (None, nameless), (6, None), (7, ""), (8, "One")))
     flagged = flag_contamination(docs, items).where("contaminated").select("doc_id", "item_ids")
-    assert rows_of(flagged) == [(None, [4]), (7, [4]), (8, [4]), (9, []), (9, [])]
+    assert rows_of(flagged) == [(None, [4, 5]), (7, [4, 5]), (8, [4, 5]), (9, []), (9, [])]
     kept = drop_contaminated(docs, items)
     assert (kept.columns, Counter(row[:2] for row in kept.collect())) == (docs.columns, Counter(ODD_ROWS))
 
 
+def test_every_item_that_shares_a_passage_is_listed(either):
+    context = prose(1, 60)
+    items = benchmark(either, *((number, f"{context} {prose(10 + number, 15)}") for number in range(3)))
+    docs = documents(either, [(1, " ".join(context.split()[10:30])), (2, prose(12, 15))])
+    assert rows_of(flag_contamination(docs, items).select("doc_id", "item_ids")) == [(1, [0, 1, 2]), (2, [2])]
+    pairs = find_overlaps(docs, items).select("document.doc_id", "item_id").distinct()
+    assert rows_of(pairs) == [(1, 0), (1, 1), (1, 2), (2, 2)]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, prose(1))]), benchmark(spark)).count() == 1
     assert flag_contamination(documents(spark, []), benchmark(spark, (1, prose(1)))).collect() == []

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from toolscape.llm.documents import document_key, text_or_empty, without
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.scratch import materialize, store
+from toolscape.sources.scratch import materialize, measure, store
 
 # A seed's low bits are a filter of at most 2 ** 22 values, which can be broadcast whatever the benchmark's size.
 _FILTER_MASK = 2**22 - 1
@@ -57,20 +57,13 @@ class OverlapRule:
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The verified hits: ``document``, ``item_id``, the seed's ``position``, and its best window's ``n_matching``.
 
-    A passage that several items share is looked up once, and credited to the lowest ``item_id``. The
-    benchmark's seeds are broadcast if measured to be small, so that no text is shuffled; otherwise only the
-    seeds that pass a filter of fixed size are, each with the few tokens around it.
+    A passage that several items share is verified once, and credited to each of them. The benchmark's
+    seeds are broadcast if measured to be small, so that no text is shuffled; otherwise only the seeds that
+    pass a filter of fixed size are, each with the few tokens around it.
     """
-    items = _with_tokens(benchmark, F.col("item_id")).where(F.size("tokens") >= rule.min_item_tokens)
-    needed = F.least(F.size("tokens"), F.lit(rule.window - rule.max_substitutions)).alias("needed")
-    passages = _seeds(items, rule).groupBy("seed", F.col("around").alias("item_around"), needed)
-    test = store(passages.agg(F.min("item_id").alias("item_id")))
-    training = _seeds(_with_tokens(docs, document_key()), rule).drop("tokens")
-    if not test.is_small:
-        low_bits = F.broadcast(test.rows.selectExpr(f"seed & {_FILTER_MASK} AS low_bits").distinct())
-        training = materialize(training.join(low_bits, F.expr(f"seed & {_FILTER_MASK} = low_bits"), "semi"))
-    hits = lookup_join(training, test, ["seed"], "inner").withColumn("n_matching", _best_window(rule))
-    return hits.where("n_matching >= needed").select("document", "item_id", "position", "n_matching")
+    hits, members = _search(docs, benchmark, rule)
+    credited = lookup_join(hits, members, ["item_set"], "inner")
+    return credited.select("document", F.explode_outer("item_ids").alias("item_id"), "position", "n_matching")
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
@@ -81,7 +74,10 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
     an id contaminates, but is not listed. Further columns are ignored. An empty benchmark flags nothing,
     and an empty table of documents gives an empty result.
     """
-    found = find_overlaps(docs, benchmark, rule).groupBy("document")
+    hits, members = _search(docs, benchmark, rule)
+    best_hits = hits.groupBy("document", "item_set").agg(F.max("n_matching").alias("n_matching"))
+    credited = lookup_join(best_hits, members, ["item_set"], "inner")
+    found = credited.select("document", "n_matching", F.explode_outer("item_ids").alias("item_id")).groupBy("document")
     summary = found.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.max("n_matching").alias("best"))
     return lookup_join(docs.select(document_key()), summary, ["document"]).select(
         "document.doc_id",
@@ -93,7 +89,25 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule = OverlapRule()) -> DataFrame:
     """The rows that ``flag_contamination`` does not flag, with exactly the columns that they had."""
-    return without(docs, store(find_overlaps(docs, benchmark, rule).select("document").distinct()))
+    hits, _ = _search(docs, benchmark, rule)
+    return without(docs, store(hits.select("document").distinct()))
+
+
+def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[DataFrame, DataFrame]:
+    """The verified hits, each with the ``item_set`` that shares its passage, and the ``item_ids`` of each such set."""
+    items = _with_tokens(benchmark, F.col("item_id")).where(F.size("tokens") >= rule.min_item_tokens)
+    needed = F.least(F.size("tokens"), F.lit(rule.window - rule.max_substitutions)).alias("needed")
+    grouped = _seeds(items, rule).groupBy("seed", F.col("around").alias("item_around"), needed)
+    shared = grouped.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    passages = materialize(shared.withColumn("item_set", F.xxhash64("item_ids")))
+    test = measure(passages.drop("item_ids"))
+    training = _seeds(_with_tokens(docs, document_key()), rule).drop("tokens")
+    if not test.is_small:
+        low_bits = F.broadcast(test.rows.selectExpr(f"seed & {_FILTER_MASK} AS low_bits").distinct())
+        training = materialize(training.join(low_bits, F.expr(f"seed & {_FILTER_MASK} = low_bits"), "semi"))
+    hits = lookup_join(training, test, ["seed"], "inner").withColumn("n_matching", _best_window(rule))
+    verified = hits.where("n_matching >= needed").select("document", "item_set", "position", "n_matching")
+    return verified, passages.select("item_set", "item_ids").distinct()
 
 
 def _with_tokens(df: DataFrame, key: Column) -> DataFrame:
