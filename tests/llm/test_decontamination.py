@@ -29,7 +29,7 @@ def overlaps(text: np.ndarray, item: np.ndarray) -> bool:
     equal = np.pad(text[:, None] == item, 12).astype(np.int8)
     rows, columns = equal.shape
     along_diagonals = sum(equal[step : rows - 12 + step, step : columns - 12 + step] for step in range(13))
-    return len(item) >= 8 and along_diagonals.max() >= min(len(item), 11)
+    return len(item) > 0 and along_diagonals.max() >= min(len(item), 11)
 
 
 def plain_item_ids(docs, items) -> list[tuple]:
@@ -69,9 +69,10 @@ def test_odd_rows_on_both_sides(spark):
     docs = with_columns_named(documents(spark, ODD_ROWS + leaky), "seed", "item_id", "tokens")
     items = with_columns_named(benchmark(spark, (5, leak), (4, leak), (None, nameless), (6, None), (7, ""), (8, "One")))
     flagged = flag_contamination(docs, items).where("contaminated").select("doc_id", "item_ids")
-    assert rows_of(flagged) == [(None, [4, 5]), (7, [4, 5]), (8, [4, 5]), (9, []), (9, [])]
+    assert rows_of(flagged) == [(None, [4, 5]), (4, [8]), (7, [4, 5]), (8, [4, 5]), (9, []), (9, [])]
     kept = drop_contaminated(docs, items)
-    assert (kept.columns, Counter(row[:2] for row in kept.collect())) == (docs.columns, Counter(ODD_ROWS))
+    clean = Counter(ODD_ROWS) - Counter([(4, "One")])
+    assert (kept.columns, Counter(row[:2] for row in kept.collect())) == (docs.columns, clean)
 
 
 def test_every_item_that_shares_a_passage_is_listed(either):
@@ -83,6 +84,22 @@ def test_every_item_that_shares_a_passage_is_listed(either):
     assert rows_of(pairs) == [(1, 0), (1, 1), (1, 2), (2, 2)]
 
 
+def test_short_items_must_occur_whole_and_unchanged(either):
+    items = [(size, " ".join(f"s{size}w{place}" for place in range(size))) for size in range(1, 9)]
+    docs = [(size, f"{prose(size, 20)} {text.upper()}! {prose(0, size % 2)}") for size, text in items]
+    docs += [(10 + size, text.replace(f"w{size // 2}", "other")) for size, text in items]
+    flagged = flag_contamination(documents(either, docs), benchmark(either, *items)).where("contaminated")
+    assert rows_of(flagged.drop("contaminated")) == [(size, [size], size) for size, _ in items]
+
+
+def test_scripts_without_spaces_are_compared_by_character(spark):
+    # The questions are made up for the test.
+    chinese, japanese, thai = "小明有三个苹果又买了五个请问现在一共有几个", "この町でいちばん高いタワーはどれですか", "แมวตัวนี้ชอบกินปลาอะไร"
+    docs = [(1, f"例题{chinese.replace('五', '六')}呢"), (2, f"Q1{japanese}と聞いた"), (3, f"ถามว่า{thai}"), (4, chinese[:9])]
+    flagged = flag_contamination(documents(spark, docs), benchmark(spark, (1, chinese), (2, japanese), (3, thai)))
+    assert rows_of(flagged.select("doc_id", "item_ids")) == [(1, [1]), (2, [2]), (3, [3]), (4, [])]
+
+
 def test_empty_tables(spark):
     assert drop_contaminated(documents(spark, [(1, prose(1))]), benchmark(spark)).count() == 1
     assert flag_contamination(documents(spark, []), benchmark(spark, (1, prose(1)))).collect() == []

@@ -2,9 +2,11 @@
 
 A seed hashes the tokens under the ones of a mask and ignores those under its zeros. Equal seeds in a text
 and a benchmark item are a hit, and the tokens around the hit are then compared one by one. Tokens are
-runs of letters and digits, lower-cased. Only built-in functions are used.
+runs of letters and digits, lower-cased, or single characters in scripts that are written without spaces.
+Only built-in functions are used.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,6 +19,10 @@ from toolscape.sources.scratch import materialize, measure, store
 
 # A seed's low bits are a filter of at most 2 ** 22 values, which can be broadcast whatever the benchmark's size.
 _FILTER_MASK = 2**22 - 1
+# Scripts without spaces, and the kana length marks, which belong to no script.
+_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}ーｰ"
+# Naming ASCII first spares most characters the look-up of their script.
+_TOKEN = rf"[a-z0-9[\P{{ASCII}}&&[\p{{L}}\p{{M}}\p{{N}}]&&[^{_UNSPACED}]]]+|[\p{{L}}\p{{N}}]\p{{M}}*"
 
 
 def _offsets(mask: str) -> list[int]:
@@ -27,18 +33,19 @@ def _offsets(mask: str) -> list[int]:
 class OverlapRule:
     """An overlap is ``window`` aligned tokens of which at most ``max_substitutions`` differ or lie beyond an end.
 
-    An item too short for that must occur whole and unchanged, and one under ``min_item_tokens`` is no
-    evidence at all. The masks are checked to hit every overlap, wherever its substitutions fall.
+    An item too short for that must occur whole and unchanged, even if it is a single word; raise
+    ``min_item_tokens`` to leave such items out. The masks are checked to hit every overlap, wherever its
+    substitutions fall.
     """
 
     masks: tuple[str, ...] = ("1101111", "110010111")
     window: int = 13
     max_substitutions: int = 2
-    min_item_tokens: int = 8
+    min_item_tokens: int = 1
 
     def __post_init__(self):
-        if not 0 < min(map(len, self.masks)) <= self.min_item_tokens <= self.window <= 32:
-            raise ValueError("A mask must fit the shortest item, and that a window of at most 32 tokens")
+        if not (0 < min(map(len, self.masks)) <= self.window and 0 < self.min_item_tokens <= self.window <= 32):
+            raise ValueError("A mask and the shortest item must each fit a window of at most 32 tokens")
         placements = [
             {shift + offset for offset in _offsets(mask)}
             for mask in self.masks
@@ -97,11 +104,15 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[D
     """The verified hits, each with the ``item_set`` that shares its passage, and the ``item_ids`` of each such set."""
     items = _with_tokens(benchmark, F.col("item_id")).where(F.size("tokens") >= rule.min_item_tokens)
     needed = F.least(F.size("tokens"), F.lit(rule.window - rule.max_substitutions)).alias("needed")
-    grouped = _seeds(items, rule).groupBy("seed", F.col("around").alias("item_around"), needed)
+    is_short = F.size("tokens") < min(map(len, rule.masks))
+    short_sizes = sorted(size for (size,) in items.where(is_short).select(F.size("tokens")).distinct().collect())
+    whole = items.where(is_short).withColumns({"position": F.lit(0), "seed": F.xxhash64("tokens")})
+    seeded = _seeds(items, rule).unionByName(whole.withColumn("around", _around(rule)))
+    grouped = seeded.groupBy("seed", F.col("around").alias("item_around"), needed)
     shared = grouped.agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     passages = materialize(shared.withColumn("item_set", F.xxhash64("item_ids")))
     test = measure(passages.drop("item_ids"))
-    training = _seeds(_with_tokens(docs, document_key()), rule).drop("tokens")
+    training = _seeds(_with_tokens(docs, document_key()), rule, short_sizes).drop("tokens")
     if not test.is_small:
         low_bits = F.broadcast(test.rows.selectExpr(f"seed & {_FILTER_MASK} AS low_bits").distinct())
         training = materialize(training.join(low_bits, F.expr(f"seed & {_FILTER_MASK} = low_bits"), "semi"))
@@ -112,23 +123,29 @@ def _search(docs: DataFrame, benchmark: DataFrame, rule: OverlapRule) -> tuple[D
 
 def _with_tokens(df: DataFrame, key: Column) -> DataFrame:
     """The key beside the hashes of the text's tokens. The generator keeps later filters from tokenising again."""
-    tokens = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    tokens = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TOKEN), 0)
     return df.select(key, F.explode(F.array(F.transform(tokens, lambda token: F.xxhash64(token)))).alias("tokens"))
 
 
-def _seeds(tokenised: DataFrame, rule: OverlapRule) -> DataFrame:
-    """A row per position and mask, with the ``seed``, null past the end, and the tokens ``around`` it."""
+def _seeds(tokenised: DataFrame, rule: OverlapRule, short_sizes: Iterable[int] = ()) -> DataFrame:
+    """A row per position and mask that fits there, with the ``seed`` and the tokens ``around`` it.
 
-    def tokens_at(offsets) -> str:
-        return ", ".join(f"get(tokens, position + {offset})" for offset in offsets)
-
-    seeds = (
-        f"if(position + {len(mask)} <= size(tokens), xxhash64({number}, {tokens_at(_offsets(mask))}), NULL)"
-        for number, mask in enumerate(rule.masks)
-    )
+    An item that no mask fits is its own seed, so every run of tokens of one of the ``short_sizes`` is one too.
+    """
+    hashed = [(len(mask), f"{number}, {_tokens_at(_offsets(mask))}") for number, mask in enumerate(rule.masks)]
+    hashed += [(size, _tokens_at(range(size))) for size in short_sizes]
+    seeds = (f"if(position + {span} <= size(tokens), xxhash64({parts}), NULL)" for span, parts in hashed)
     placed = tokenised.selectExpr("*", "posexplode(tokens) AS (position, token)").drop("token")
     seeded = placed.withColumn("seed", F.expr(f"explode(array({', '.join(seeds)}))")).where("seed IS NOT NULL")
-    return seeded.withColumn("around", F.expr(f"array({tokens_at(range(-rule.reach, rule.window))})"))
+    return seeded.withColumn("around", _around(rule))
+
+
+def _tokens_at(offsets: Iterable[int]) -> str:
+    return ", ".join(f"get(tokens, position + {offset})" for offset in offsets)
+
+
+def _around(rule: OverlapRule) -> Column:
+    return F.expr(f"array({_tokens_at(range(-rule.reach, rule.window))})")
 
 
 def _best_window(rule: OverlapRule) -> Column:
