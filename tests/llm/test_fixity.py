@@ -86,6 +86,27 @@ def test_the_majority_locates_flipped_bytes_and_lost_records(spark, tmp_path):
         ("second", "b.warc", "intact", None, None),
         ("third", "a.warc", "missing", offsets[-2], "https://example.org/long"),
         ("third", "b.warc", "missing", 0, "https://example.org/0"),
+        ("third", "b.warc", "unreadable", 0, None),
+    ]
+
+
+def test_a_broken_gzip_stream_is_reported_and_has_no_vote_on_the_rest(spark, tmp_path):
+    records = split_records(archive(spark, tmp_path / "source").read_bytes())
+    offsets = list(accumulate(map(len, records), initial=0))[:-1]
+    sound = b"".join(map(gzip.compress, records))
+    # The damage is made up for the test: a stream that ends within its 21st member.
+    cut = b"".join(map(gzip.compress, records[:21]))[:-30]
+    folders = {
+        "first": copy_with(tmp_path / "first copy", {"both.warc.gz": cut, "one.warc.gz": cut}),
+        "second": copy_with(tmp_path / "second", {"both.warc.gz": cut, "one.warc.gz": sound}),
+    }
+    report = audit_replicas({name: record_digests(spark, folder) for name, folder in folders.items()})
+    assert rows_of(report.select("replica", "file", "status", "offset", "n_records")) == [
+        ("first", "both.warc", "unreadable", offsets[20], 20),
+        *(("first", "one.warc", "missing", offset, 20) for offset in offsets[20:]),
+        ("first", "one.warc", "unreadable", offsets[20], 20),
+        ("second", "both.warc", "unreadable", offsets[20], 20),
+        ("second", "one.warc", "intact", None, len(records)),
     ]
 
 

@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 
 from toolscape.operators.columns import union_all
 from toolscape.operators.joins import lookup_join
-from toolscape.sources.scratch import materialize, store
+from toolscape.sources.scratch import Stored, materialize, store
 
 _NODE = ["file", "offset"]
 _RECORD = [*_NODE, "length", "sha256", "target_uri"]
 _CONTENT = ["replica", "file", "sha256"]
+# The leaf that marks where a file could be read no further.
+_IS_BREAK = "(length IS NULL)"
 
 
 @dataclass(frozen=True)
@@ -37,7 +39,7 @@ def build_trees(replicas: Mapping[str, DataFrame], range_bytes: int = 2**18, fan
         raise ValueError("Trees need a replica, a positive range and a fan-out of at least 2")
     leaf = F.sha2(F.concat_ws(" ", F.lit("record"), "offset", "length", "sha256"), 256).alias("hash")
     leaves = (
-        records.select(F.lit(name).alias("replica"), *_RECORD, leaf, F.expr("1L AS n_records"))
+        records.select(F.lit(name).alias("replica"), *_RECORD, leaf, F.expr(f"IF({_IS_BREAK}, 0L, 1L) AS n_records"))
         for name, records in replicas.items()
     )
     nodes = materialize(union_all(leaves))
@@ -68,12 +70,17 @@ def locate_damage(trees: MerkleTrees) -> DataFrame:
     an offset is the one that most replicas hold; on a tie, the replica named first is trusted. A record is
     ``altered``, ``missing`` or ``unexpected``, or merely ``displaced`` if the file holds it unharmed at another
     offset, as after added or lost bytes.
+
+    A file that breaks off also gets a row ``unreadable`` at that offset. It has no vote from there on, and before
+    that it loses a tie to a file that was read to its end, since damage can precede the place where it shows.
     """
     opened = trees.levels[-1]
     for level in reversed(trees.levels[:-1]):
         disputed = _disputed(opened, trees.replicas).toDF("file", "parent")
         opened = lookup_join(level, disputed, ["file", "parent"], "semi")
-    differing = _beside_expected(opened, trees.replicas).where("own.hash IS DISTINCT FROM expected.hash")
+    breaks = store(trees.levels[0].where(_IS_BREAK).select("replica", *_NODE))
+    judged = _beside_expected(opened.where(f"NOT {_IS_BREAK}"), trees.replicas, breaks)
+    differing = judged.where("own.hash IS DISTINCT FROM expected.hash")
     status = (
         F.when(F.col("own_unmatched") & F.col("expected_unmatched"), "altered")
         .when(F.col("own_unmatched"), "unexpected")
@@ -87,6 +94,7 @@ def locate_damage(trees: MerkleTrees) -> DataFrame:
         .withColumn("record", record)
         .where("status IS NOT NULL")
         .select("replica", "file", "status", "offset", "record.length", "record.target_uri")
+        .unionByName(breaks.rows.withColumn("status", F.lit("unreadable")), allowMissingColumns=True)
     )
 
 
@@ -119,16 +127,26 @@ def _with_unmatched(differing: DataFrame) -> DataFrame:
     return differing
 
 
-def _beside_expected(nodes: DataFrame, replicas: list[str]) -> DataFrame:
-    """A row per node and replica, with its ``own`` version and the ``expected`` one. Lacking a node is a vote too."""
+def _beside_expected(nodes: DataFrame, replicas: list[str], breaks: Stored | None = None) -> DataFrame:
+    """A row per node and replica, with its ``own`` version and the ``expected`` one.
+
+    Lacking a node is a vote too, unless the replica's file is among the ``breaks`` and was not read that far.
+    """
     held = F.map_from_entries(F.collect_list(F.struct("replica", F.struct(*nodes.drop("replica", *_NODE).columns))))
     versions = [F.try_element_at("held", F.lit(name)) for name in replicas]
+    judged, stops = nodes.groupBy(*_NODE).agg(held.alias("held")), [F.lit(None)] * len(replicas)
+    if breaks and breaks.row_count:
+        by_file = breaks.rows.groupBy("file").agg(F.expr("map_from_entries(collect_list((replica, offset))) AS stops"))
+        judged = lookup_join(judged, by_file, ["file"])
+        stops = [F.try_element_at("stops", F.lit(name)) for name in replicas]
+    votes = [F.when(F.col("offset") >= stop, 0).otherwise(1) for stop in stops]
 
     def ballot(place: int, version: Column) -> Column:
-        support = sum(version["hash"].eqNullSafe(other["hash"]).cast("int") for other in versions)
-        return F.struct(support.alias("support"), F.lit(-place).alias("trust"), version.alias("version"))
+        support = sum(version["hash"].eqNullSafe(other["hash"]).cast("int") * n for other, n in zip(versions, votes))
+        whole, trust = stops[place].isNull().alias("whole"), F.lit(-place).alias("trust")
+        return F.struct(support.alias("support"), whole, trust, version.alias("version"))
 
     expected = F.array_max(F.array(*(ballot(place, version) for place, version in enumerate(versions))))["version"]
-    judged = nodes.groupBy(*_NODE).agg(held.alias("held")).withColumn("expected", expected)
+    judged = judged.withColumn("expected", expected).drop("stops")
     each = judged.withColumn("replica", F.explode(F.lit(replicas)))
     return each.withColumn("own", F.try_element_at("held", F.col("replica")))

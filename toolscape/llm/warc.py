@@ -3,6 +3,8 @@
 import re
 from datetime import UTC, datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from toolscape.operators.joins import lookup_join
 from toolscape.operators.ranking import max_before, with_running
 from toolscape.sources.files import Folder
 from toolscape.sources.scratch import materialize, store
+from toolscape.sources.tables import small_table
 
 VERSION_LINE = "WARC/1.1\r\n"
 RECORD_END = "\r\n\r\n"
@@ -62,9 +65,53 @@ def record_digests(spark: SparkSession, path: str) -> DataFrame:
     files are read in splits. A record whose block holds that mark is put together again by its stated
     length, and its digest is that of its pieces' digests. A stated length that ends at no cut is taken for
     damage and ignored. A record whose mark is damaged joins the one before. Names lose ``.gz``, and offsets
-    count uncompressed bytes. A broken gzip stream yields the records before the break. A missing folder raises.
+    count uncompressed bytes. A missing folder raises.
+
+    A file that cannot be read to its end, such as a broken gzip stream, yields the records before the break,
+    and then one row without a length or digest, whose offset is that of the first byte not accounted for.
     """
-    pieces = materialize(_pieces(spark, Folder(spark, path)))
+    folder = Folder(spark, path)
+    try:
+        return _records(_pieces(_chunks(folder), folder))
+    except (Py4JJavaError, PySparkException) as error:
+        if not _is_read_error(error):
+            raise
+    listed = spark.read.format("binaryFile").load(folder.path, recursiveFileLookup=True).select("_metadata.file_path")
+    broken = _unreadable(folder, sorted(file for (file,) in listed.collect()))
+    is_broken = F.col("path").isin(broken)
+    chunks = _chunks(folder).where(~is_broken).union(_chunks(folder, salvage=True).where(is_broken))
+    records = materialize(_records(_pieces(chunks, folder)))
+    names = small_table(spark, [(file,) for file in broken], "path string").select(_relative_name(folder).alias("file"))
+    ends = records.groupBy("file").agg(F.expr("max(offset + length) AS end"))
+    breaks = lookup_join(names, ends, ["file"]).selectExpr("file", "coalesce(end, 0) AS offset")
+    return records.unionByName(breaks, allowMissingColumns=True)
+
+
+def _chunks(folder: Folder, salvage: bool = False) -> DataFrame:
+    """The ``value`` between version marks. A file that breaks off raises, unless what precedes is to be salvaged."""
+    options = {"lineSep": _VERSION_MARK, "recursiveFileLookup": True, "ignoreCorruptFiles": salvage}
+    chunks = folder.spark.read.options(**options).format("text").load(folder.path)
+    return chunks.selectExpr("value", "_metadata.file_path AS path", "_metadata.file_block_start AS block")
+
+
+def _is_read_error(error: Exception) -> bool:
+    return "FAILED_READ_FILE" in str(error)
+
+
+def _unreadable(folder: Folder, paths: list[str]) -> list[str]:
+    """The files that break off. Spark either stops at the first or hides them all, so they are found by halving."""
+    try:
+        _chunks(folder).where(F.col("path").isin(paths)).count()
+        return []
+    except (Py4JJavaError, PySparkException) as error:
+        if not _is_read_error(error):
+            raise
+    half = len(paths) // 2
+    return _unreadable(folder, paths[:half]) + _unreadable(folder, paths[half:]) if half else paths
+
+
+def _records(pieces: DataFrame) -> DataFrame:
+    pieces = materialize(pieces)
     unfinished = store(pieces.where("stated > length").selectExpr("file", "offset", "offset + stated AS end"))
     if not unfinished.row_count:
         return pieces.drop("stated")
@@ -72,16 +119,14 @@ def record_digests(spark: SparkSession, path: str) -> DataFrame:
     return _rejoined(lookup_join(pieces, confirmed, ["file", "offset"]))
 
 
-def _pieces(spark: SparkSession, folder: Folder) -> DataFrame:
+def _pieces(chunks: DataFrame, folder: Folder) -> DataFrame:
     """The bytes from one version mark to the next, digested, with the record length ``stated`` in their header."""
-    options = {"lineSep": _VERSION_MARK, "recursiveFileLookup": True, "ignoreCorruptFiles": True}
-    chunks = spark.read.options(**options).format("text").load(folder.path)
     header = F.substring_index("value", RECORD_END, 1)
     block_length = _header_field(header, "Content-Length", r"\d{1,18}").cast("bigint")
     digested = materialize(
         chunks.select(
-            F.col("_metadata.file_path").alias("path"),
-            F.col("_metadata.file_block_start").alias("block"),
+            "path",
+            "block",
             F.monotonically_increasing_id().alias("place"),
             (F.octet_length("value").cast("bigint") + len(_VERSION_MARK)).alias("length"),
             F.sha2(F.concat(F.lit(_VERSION_MARK), "value").cast("binary"), 256).alias("sha256"),
