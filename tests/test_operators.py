@@ -145,6 +145,13 @@ def test_components_of_chains_stars_and_loops(either, dice):
     assert rows_of(found) == sorted(brute_force.lowest_connected(nodes, edges).items())
 
 
+def test_components_are_found_without_gathering_the_graph_in_one_task(spark, monkeypatch):
+    edges = spark.range(12).selectExpr("id", "id + 3 AS next")
+    monkeypatch.setattr(type(edges), "coalesce", lambda *_: pytest.fail("The graph was gathered"))
+    assert rows_of(connected_components(edges)) == [(node, node % 3) for node in range(15)]
+    assert connected_components(edges.limit(0)).select("node", "label").collect() == []
+
+
 def test_all_one_edit_pairs_are_found_once(spark):
     texts = ["".join(letters) for size in range(1, 5) for letters in product("ab🚀", repeat=size)]
     rows = small_table(spark, [*(("g", text) for text in texts * 2), ("other", "aa")], "g string, t string")

@@ -1,13 +1,10 @@
 """Connected components of graphs of any size and diameter."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from toolscape.limits import max_task_rows
 from toolscape.operators.grouping import repeated_values
 from toolscape.operators.joins import lookup_join
 from toolscape.sources.scratch import Stored, materialize, store
@@ -38,28 +35,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Randomised contraction (Bögeholz, Brand and Todor, 2020) merges every node into the neighbour
     with the lowest hash. Each pass removes a constant share of the nodes whatever the graph's shape,
-    so a long chain needs only logarithmically many. Once the remaining edges are counted to be few
-    enough for one task, that task finishes them. Nodes without an edge to another get no row.
+    so a long chain needs only logarithmically many. The passes go on until no edge remains, so no task
+    ever holds the graph. Nodes without an edge to another get no row.
     """
     remaining = _simple_edges(edges.toDF("one", "other"))
     merges = []
-    while remaining.count() > max_task_rows(edges.sparkSession):
-        merge = store(_lowest_neighbour(remaining, seed=len(merges)))
-        remaining = _simple_edges(_relabel(_relabel(remaining, "one", merge), "other", merge))
+    while remaining.row_count:
+        merge = store(_lowest_neighbour(remaining.rows, seed=len(merges)))
+        remaining = _simple_edges(_relabel(_relabel(remaining.rows, "one", merge), "other", merge))
         merges.append(merge)
-    labels = _label_remainder(remaining)
     if not merges:
-        return labels
+        return remaining.rows.toDF("node", "label")
+    labels = merges.pop()
     for merge in reversed(merges):
-        labels = _relabel(merge.rows, "label", store(labels))
-    labels = materialize(labels)
-    lowest = labels.groupBy("label").agg(F.min("node")).toDF("node", "label")
-    return _relabel(labels, "label", store(lowest))
+        labels = store(_relabel(merge.rows, "label", labels))
+    lowest = labels.rows.groupBy("label").agg(F.min("node")).toDF("node", "label")
+    return _relabel(labels.rows, "label", store(lowest))
 
 
-def _simple_edges(edges: DataFrame) -> DataFrame:
+def _simple_edges(edges: DataFrame) -> Stored:
     ordered = edges.where("one != other").selectExpr("least(one, other) AS one", "greatest(one, other) AS other")
-    return materialize(ordered.distinct())
+    return store(ordered.distinct())
 
 
 def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
@@ -74,20 +70,3 @@ def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 def _relabel(df: DataFrame, column: str, labels: Stored) -> DataFrame:
     lookup = labels.narrowed(labels.rows.toDF(column, "_new"))
     return lookup_join(df, lookup, [column]).withColumn(column, F.coalesce("_new", column)).drop("_new")
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not pairs:
-            return
-        nodes, places = np.unique(np.hstack(pairs), return_inverse=True)
-        ends = places.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[ends[0]] != root[ends[1]]).any():
-            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes, "label": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, label bigint")
