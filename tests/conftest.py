@@ -36,6 +36,15 @@ def distributed(spark) -> SparkSession:
     return session
 
 
+@pytest.fixture(scope="session")
+def cramped(spark) -> SparkSession:
+    """A session that can broadcast a few dozen rows and no more."""
+    session = spark.newSession()
+    session.conf.set(SMALL_TABLE_BYTES, 4000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return session
+
+
 @pytest.fixture(params=["spark", "distributed"])
 def either(request) -> SparkSession:
     """Each of the two sessions in turn, for operators that have a direct and a distributed plan."""

@@ -5,15 +5,17 @@ Two rows that share a value held by one row in 2^b have b bits of evidence for b
 weights come from the data instead of being set by hand.
 """
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from toolscape.limits import max_task_rows, sorting_tasks
 from toolscape.operators.components import shared_values
 from toolscape.operators.grouping import repeated_values
-from toolscape.operators.joins import lookup_join
-from toolscape.sources.scratch import materialize
+from toolscape.operators.joins import crowded_keys, lookup_join
+from toolscape.sources.scratch import materialize, store
 
 # Among a handful of rows every value looks common, so shares are taken as if there were this many more.
 _UNSEEN_ROWS = 32
@@ -25,12 +27,24 @@ def agreeing_links(candidates: DataFrame, population: DataFrame, columns: Sequen
     ``candidates`` has those three columns and ``columns``, with any number of rows per node.
     ``population`` tells how common each value is. The rows that agree on one sufficient set of
     values all match, so each is linked to the first of them. That connects the same nodes as
-    scoring all pairs would, at a cost that is linear in a block's size.
+    scoring all pairs would, at a cost that is linear in a block's size. A row has many such sets, so they
+    are made and compared in the task that holds its block, unless the block is too large for one.
     """
+    spark, proof = candidates.sparkSession, ["proof", "block"]
     rows = candidates.select("node", "block", "needed_bits", _fingerprints(columns).alias("values"))
-    weighed = _with_clues(materialize(rows.distinct()), population, columns)
-    claims, proof = materialize(_claims(weighed, len(columns))), ["block", "proof"]
-    return lookup_join(claims, shared_values(claims, proof, "node"), proof, "inner").select("node", "hub")
+    numbered = materialize(rows.distinct().withColumn("row", F.monotonically_increasing_id()))
+    weighed = store(_with_clues(numbered, population, columns).drop("row"))
+    most_claims = math.comb(len(columns), len(columns) // 2)
+    crowded = crowded_keys(weighed.rows, ["block"], max_task_rows(spark) // most_claims)
+
+    gathered = weighed.rows.where(~crowded & F.isnotnull("block"))
+    gathered = gathered.repartition(sorting_tasks(spark, weighed.row_count * most_claims), "block")
+    alike = Window.partitionBy(*proof)
+    agreement = {"hub": F.min("node").over(alike), "claimants": F.count("*").over(alike)}
+    in_tasks = _claims(gathered, len(columns)).withColumns(agreement).where("claimants > 1")
+    claims = materialize(_claims(weighed.rows.where(crowded), len(columns)))
+    spread = lookup_join(claims, shared_values(claims, proof, "node"), proof, "inner")
+    return in_tasks.select("node", "hub").union(spread.select("node", "hub"))
 
 
 def _fingerprints(columns: Sequence[str]) -> Column:
@@ -39,13 +53,13 @@ def _fingerprints(columns: Sequence[str]) -> Column:
 
 
 def _with_clues(rows: DataFrame, population: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add ``clues``: the row's ``values``, at most one per column, in order and each with its ``bits``."""
+    """Turn each row's ``values``, at most one per column, into ``clues``: in order and each with its ``bits``."""
     common = repeated_values(population.select(F.explode(_fingerprints(columns)).alias("value")), ["value"])
     # A value matters only if two rows agree on it, so it is taken to have at least two holders.
     bits = F.log2((population.count() + _UNSEEN_ROWS) / F.coalesce("occurrences", F.lit(2)))
     return (
-        lookup_join(rows.withColumn("value", F.explode("values")), common, ["value"])
-        .groupBy(*rows.columns)
+        lookup_join(rows.withColumn("value", F.explode("values")), common.where("occurrences > 2"), ["value"])
+        .groupBy(*rows.drop("values").columns)
         .agg(F.sort_array(F.collect_list(F.struct("value", bits.alias("bits")))).alias("clues"))
     )
 

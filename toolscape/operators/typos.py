@@ -2,13 +2,29 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from toolscape.operators.grouping import repeated_values
-from toolscape.operators.joins import lookup_join
+from toolscape.limits import max_task_rows, sorting_tasks
+from toolscape.operators.columns import where_known
+from toolscape.operators.joins import crowded_keys
 from toolscape.sources.scratch import materialize
 
+_CELLS_PER_TASK = 16
+_SIZE = "length(text)"
+_MIDDLE = f"int({_SIZE} DIV 2)"
+_EVEN = f"{_SIZE} % 2 = 0"
+# A text is filed under three parts: its left half, its right half, and the one half of a text with
+# one more code point that is neither of these. Each entry is the part's side and its text.
+_PART = f"""CASE
+    WHEN part = 0 THEN '<' || left(text, {_MIDDLE})
+    WHEN part = 1 THEN '>' || right(text, {_SIZE} - {_MIDDLE})
+    WHEN {_EVEN} THEN '>' || right(text, {_MIDDLE} + 1)
+    ELSE '<' || left(text, {_MIDDLE} + 1) END"""
+# The places outside each part. One that lies just beyond an end of the text deletes nothing.
+_FIRST_PLACE = f"CASE part WHEN 0 THEN {_MIDDLE} + 1 WHEN 1 THEN int({_EVEN}) ELSE 0 END"
+_LAST_PLACE = f"CASE part WHEN 0 THEN {_SIZE} + int({_EVEN}) WHEN 1 THEN {_MIDDLE} ELSE 0 END"
+
 
 def one_edit_pairs(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     """Each group's pairs ``text_a``, ``text_b`` that differ by one inserted, deleted or replaced code point.
@@ -16,49 +32,55 @@ def one_edit_pairs(df: DataFrame, by: Sequence[str], column: str) -> DataFrame:
     Strings are hashed whole and with single code points deleted. A replacement leaves two strings
     equal after a deletion at the same place; an insertion makes a deletion equal to a whole string.
     So every match is a true pair, and the work is linear in text and result, whatever the size of a
-    group. Each pair appears once, in no particular order.
+    group. Each pair appears once, in no particular order. ``df`` is read several times.
     """
-    texts = df.select(*by, F.col(column).alias("text")).distinct()
-    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()))
-    shortened = F.expr("IF(place = 0, text, left(text, place - 1) || substr(text, place + 1))")
-    variants = _possible_edits(texts, by).select("id", "place", F.xxhash64(*by, shortened).alias("variant"))
-    # The texts are distinct, so a variant has at most one copy per place and letter of the alphabet.
-    copies = F.count("*").over(Window.partitionBy("variant"))
-    shared = materialize(variants.withColumn("copies", copies).where(F.col("copies") > 1))
-
-    deletions = shared.where("place > 0").selectExpr("variant", "place", "id AS id_a")
-    wholes = shared.where("place = 0").selectExpr("variant", "id AS id_b")
-    replaced = deletions.join(deletions.withColumnRenamed("id_a", "id_b"), ["variant", "place"]).where("id_a < id_b")
-    pairs = replaced.drop("place").unionByName(deletions.drop("place").join(wholes, "variant"))
-    # Matching the groups and measuring the distance once more rules out hash collisions.
-    return (
-        pairs.select("id_a", "id_b")
-        .distinct()
-        .join(texts.withColumnsRenamed({"id": "id_a", "text": "text_a"}), "id_a")
-        .join(texts.withColumnsRenamed({"id": "id_b", "text": "text_b"}), ["id_b", *by])
-        .where(F.levenshtein("text_a", "text_b", 1) == 1)
-        .select(*by, "text_a", "text_b")
-    )
-
-
-def _possible_edits(texts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """One row per text and ``place`` at which it may differ from another; 0 if it may be the shorter one.
-
-    One edit leaves the other half of a string intact. So a place matters only if the half that it
-    is not in recurs in another text of fitting length, which rules out most.
+    texts = where_known(df.select(*by, F.col(column).alias("text")), *by, "text")
+    shared = materialize(_shared_variants(texts, by))
+    key = [*by, "variant"]
+    deletions = shared.where("place > 0").withColumnRenamed("text", "text_a")
+    wholes = shared.where("place = 0").select(*key, F.col("text").alias("text_b"))
+    replaced = deletions.join(deletions.withColumnRenamed("text_a", "text_b"), [*key, "place"]).where("text_a < text_b")
+    pairs = replaced.unionByName(deletions.join(wholes, key))
+    # Measuring the distance once more rules out hash collisions.
+    return pairs.where(F.levenshtein("text_a", "text_b", 1) == 1).select(*by, "text_a", "text_b").distinct()
+
+
+def _shared_variants(texts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Each ``variant`` by which a text matches another, with the ``place`` deleted; 0 for the whole text.
+
+    One edit leaves the other half of a string intact. So the texts are shuffled by their halves, and their
+    many variants are made and compared within a task. Only if a half is too common for one task are its
+    variants shuffled instead.
     """
+    spark = texts.sparkSession
+    text_count, places = texts.agg(F.count("*"), F.zeroifnull(F.sum(F.length("text") + 1))).first()
+    tasks = sorting_tasks(spark, places)
+    half = F.xxhash64(*by, F.expr(_PART))
+    parts = texts.withColumn("part", F.explode(F.lit([0, 1, 2]))).withColumn("half", half)
+    crowded = crowded_keys(parts, ["half"], max_task_rows(spark) * text_count // max(places, 1))
+
+    filed = parts.where(~crowded).withColumn("cell", F.pmod("half", F.lit(tasks * _CELLS_PER_TASK))).drop("half")
+    gathered = filed.repartition(tasks, "cell").distinct().withColumn("half", half)
+    in_tasks = _matching(_variants(_repeated(gathered, "half", "cell"), by), "variant", "cell")
+    spread = _matching(_variants(parts.where(crowded).distinct(), by).repartition(tasks, "variant"), "variant")
+    columns = [*by, "variant", "place", "text"]
+    return in_tasks.select(columns).union(spread.select(columns))
+
+
+def _variants(parts: DataFrame, by: Sequence[str]) -> DataFrame:
+    spans = parts.withColumns({"first": F.expr(_FIRST_PLACE), "last": F.expr(_LAST_PLACE), "size": F.expr(_SIZE)})
+    placed = spans.where("first <= last").withColumn("place", F.explode(F.sequence("first", "last")))
+    shortened = F.expr("IF(place = 0, text, left(text, place - 1) || substr(text, place + 1))")
+    return placed.withColumn("place", F.expr("place % (size + 1)")).withColumn("variant", F.xxhash64(*by, shortened))
+
+
+def _repeated(rows: DataFrame, *key: str) -> DataFrame:
+    return rows.withColumn("copies", F.count("*").over(Window.partitionBy(*key))).where("copies > 1").drop("copies")
+
 
-    def half(side: str, length: str, first: str, last: str) -> Column:
-        size = f"{length} DIV 2" if side == "left" else f"{length} - {length} DIV 2"
-        intact = F.xxhash64(*by, F.lit(side), F.expr(length), F.expr(f"{side}(text, int({size}))"))
-        return F.struct(intact.alias("half"), F.expr(f"int({first}) AS first"), F.expr(f"int({last}) AS last"))
-
-    halves = F.array(
-        half("left", "size", "size DIV 2 + 1", "size"),
-        half("right", "size", "1", "size DIV 2"),
-        half("left", "(size + 1)", "0", "0"),
-        half("right", "(size + 1)", "0", "0"),
-    )
-    halved = texts.withColumn("size", F.length("text")).select(*texts.columns, F.inline(halves))
-    recurring = lookup_join(halved, repeated_values(halved, ["half"]).select("half"), ["half"], "semi")
-    return recurring.where("first <= last").withColumn("place", F.explode(F.sequence("first", "last")))
+def _matching(variants: DataFrame, *key: str) -> DataFrame:
+    """Deletions at different places that merely give the same string are two edits apart, and are left out."""
+    alike, at_place = Window.partitionBy(*key), Window.partitionBy(*key, "place")
+    inserted = (F.min("place").over(alike) == 0) & (F.max("place").over(alike) > 0)
+    replaced = (F.col("place") > 0) & (F.count("*").over(at_place) > 1)
+    return _repeated(variants, *key).withColumn("matches", inserted | replaced).where("matches")

@@ -5,7 +5,8 @@ they share an *anchor* (the same name, the same page, or names one typo apart) a
 agree more than chance explains. So namesakes, and products that only link to the same store front,
 stay apart even if both are free and have three plans.
 
-Most records match no other. Those are never shuffled with their figures.
+Most records match no other. Those are never shuffled with their figures. Most others belong to a profile
+that is a product by itself and agrees on its texts, and one aggregation settles them.
 """
 
 from collections.abc import Callable
@@ -19,23 +20,27 @@ from toolscape.functions.binning import map_labels
 from toolscape.functions.text import name_key, website_key
 from toolscape.operators.columns import nan_as_null, union_all, where_known
 from toolscape.operators.components import connected_components, shared_values
-from toolscape.operators.joins import lookup_join
+from toolscape.operators.joins import crowded_keys, lookup_join, sparse_join
 from toolscape.operators.linkage import agreeing_links
+from toolscape.operators.sieve import KeySieve
 from toolscape.operators.typos import one_edit_pairs
 from toolscape.plans.matching import MIN_TYPO_LENGTH
 from toolscape.session import run_together
 from toolscape.sources.parquet import publish
-from toolscape.sources.scratch import materialize, scratch_path, scratch_scope
+from toolscape.sources.scratch import materialize, scratch_path, scratch_scope, store
 from toolscape.sources.tables import load_unchanged
 
 # The evidence that each anchor needs besides. Seven bits is a coincidence of one in 128.
 NEEDED_BITS = {"name": 7, "page": 7, "typo": 9}
 COMPARED_COLUMNS = ("category", *NUMERIC_COLUMNS)
 
+IDENTITY = ("name", "page")
 VOTED_COLUMNS = ("tool_name", "category", "vertical", "website")
 MEASURED_COLUMNS = tuple(name for name in COLUMNS if name not in VOTED_COLUMNS)
 GOLDEN_COLUMNS = ("product_id", *COLUMNS, "listing_count", "update_count", "last_observed_at")
 
+_FEW_RECORDS = 100
+
 
 def resolve_products(listings: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The golden records, and a table of the ``product_id`` of every ``source`` and ``source_id``.
@@ -43,19 +48,24 @@ def resolve_products(listings: DataFrame, updates: DataFrame) -> tuple[DataFrame
     A product's id names its earliest record, as in ``catalog:17``. Each figure is the newest plausible
     one, or else the newest that is stated at all.
     """
-    records = _with_product(materialize(_records(listings, updates)))
-    matched = materialize(where_known(records, "product"))
+    records = _numbered(_records(listings, updates))
+    grouped, singles = records.where("grouped").drop("node"), records.where("NOT grouped")
+    groups = materialize(_group_profiles(records.where("grouped")), dense=True)
+    labels = store(_linked_products(union_all([groups, _single_profiles(singles)])))
+
+    groups = sparse_join(groups, labels, ["node"])
+    groups = groups.withColumn("product", F.coalesce("product", F.when(F.col("disputed"), F.col("node"))))
+    settled, unsettled = groups.where(F.isnull("product")), where_known(groups, "product")
+    from_groups = sparse_join(grouped, unsettled.select(*IDENTITY, "product"), IDENTITY, "inner")
+    matched = materialize(union_all([from_groups, sparse_join(singles, labels, ["node"], "inner")]), dense=True)
     merged = materialize(_merge(matched))
-    alone = records.where(F.isnull("product")).selectExpr(
-        "*",
-        "source || ':' || source_id AS product_id",
-        "bigint(source = 'catalog') AS listing_count",
-        "bigint(source = 'update') AS update_count",
-        "observed_at AS last_observed_at",
-    )
-    members = union_all([lookup_join(matched, merged.select("product", "product_id"), ["product"]), alone])
+    alone = _single_profiles(sparse_join(singles, labels, ["node"], "anti"))
+
+    of_merged = lookup_join(matched, merged.select("product", "product_id"), ["product"])
+    of_settled = lookup_join(grouped, settled.select(*IDENTITY, "product_id"), IDENTITY, "inner")
+    members = union_all([of_merged, of_settled, alone])
     figures = {name: F.coalesce(name, f"doubtful_{name}") for name in NUMERIC_COLUMNS}
-    golden = union_all([merged, alone]).withColumns(figures)
+    golden = union_all([merged, settled, alone]).withColumns(figures)
     return golden.select(*GOLDEN_COLUMNS), members.select("source", "source_id", "product_id")
 
 
@@ -70,7 +80,7 @@ def golden_product_records(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def _records(listings: DataFrame, updates: DataFrame) -> DataFrame:
-    """Both sources in one shape, numbered, with comparison keys, and with implausible figures set apart."""
+    """Both sources in one shape, with comparison keys, and with implausible figures set apart."""
     from_catalog = listings.selectExpr("'catalog' AS source", "listing_id AS source_id", *COLUMNS)
     from_feed = updates.selectExpr("'update' AS source", "update_id AS source_id", "observed_at", *COLUMNS)
     plausible = {
@@ -83,41 +93,65 @@ def _records(listings: DataFrame, updates: DataFrame) -> DataFrame:
         "website": F.isnotnull("page"),
     }
     verticals = {vertical.lower(): vertical for vertical in VERTICALS}
+    sent_again, sent_once = KeySieve.of_repeats(from_feed, ["source_id"]).split(from_feed)
     return (
-        nan_as_null(union_all([from_catalog, from_feed.distinct()]))
+        nan_as_null(union_all([from_catalog, sent_once, materialize(sent_again.distinct())]))
         .withColumns({"name": name_key(F.col("tool_name")), "page": website_key(F.col("website"))})
-        .withColumn("record", F.monotonically_increasing_id())
         .withColumns({f"doubtful_{name}": F.when(~plausible[name], F.col(name)) for name in NUMERIC_COLUMNS})
         .withColumns({name: F.when(condition, F.col(name)) for name, condition in plausible.items()})
         .withColumn("vertical", map_labels(F.lower(F.trim("vertical")), verticals))
     )
 
 
-def _with_product(records: DataFrame) -> DataFrame:
-    """Add ``product``, a number that the records of one product share; null for a record on its own."""
-    identity = ["name", "page"]
-    grouped = lookup_join(records, shared_values(records, identity, "record"), identity)
-    grouped = grouped.withColumn("node", F.coalesce("hub", "record"))
-    profiles = materialize(_profiles(grouped)).withColumn("host", F.substring_index("page", "/", 1))
-    searches = {anchor: partial(_candidates, profiles, anchor) for anchor in NEEDED_BITS}
-    candidates = union_all(run_together(records.sparkSession, searches).values())
-    links = agreeing_links(candidates, profiles.select("host", "newest.*"), ["host", *COMPARED_COLUMNS])
-    return lookup_join(grouped, connected_components(links), ["node"]).withColumn("product", F.coalesce("label", "hub"))
+def _numbered(records: DataFrame) -> DataFrame:
+    """The records, stored with a ``node`` each. One that is not ``grouped`` is surely a profile on its own."""
+    repeats = KeySieve.of_repeats(records, IDENTITY)
+    grouped = F.expr("grouped AND name IS NOT NULL AND page IS NOT NULL")
+    marked = repeats.mark(records, "grouped").withColumns({"grouped": grouped, "node": F.monotonically_increasing_id()})
+    # Most keys can be read off their texts, and only the others are stored.
+    marked = marked.withColumns({"page_start": F.expr("instr(lower(website), page)"), "page_size": F.length("page")})
+    usual = {"name": F.lower("tool_name"), "page": F.expr("substr(lower(website), page_start, page_size)")}
+    unusual = {key: F.when(~F.col(key).eqNullSafe(text), F.col(key)) for key, text in usual.items()}
+    stored = materialize(marked.withColumns(unusual), dense=True)
+    return stored.withColumns({key: F.coalesce(key, text) for key, text in usual.items()})
 
 
-def _profiles(grouped: DataFrame) -> DataFrame:
-    """Each profile with its ``newest`` figures and, if it has several records, its ``oldest``.
+def _group_profiles(grouped: DataFrame) -> DataFrame:
+    """Each profile with its ``newest`` and ``oldest`` figures and, unless a text is ``disputed``, its best record.
 
     After a renaming, it is the new name's oldest figures that resemble the old name's newest.
     """
-    keys = ["node", "name", "page"]
     ends = (
         F.struct(*(_known_value(name, pick) for name in COMPARED_COLUMNS)).alias(end)
         for end, pick in (("newest", F.max_by), ("oldest", F.min_by))
     )
-    of_several = where_known(grouped, "hub").groupBy(*keys).agg(*ends)
-    of_one = grouped.where(F.isnull("hub")).select(*keys, F.struct(*COMPARED_COLUMNS).alias("newest"))
-    return union_all([of_several, of_one])
+    disputed = F.expr(" OR ".join(f"min({name}) < max({name})" for name in VOTED_COLUMNS)).alias("disputed")
+    texts = (F.min(name).alias(name) for name in VOTED_COLUMNS)
+    aggregates = [F.min("node").alias("node"), *ends, disputed, *texts, *_measures()]
+    # These aggregates are larger than a few records, so only the hot profiles are combined before the shuffle.
+    hot = crowded_keys(grouped, IDENTITY, _FEW_RECORDS)
+    parts = (grouped.where(hot), grouped.where(~hot).repartition(*IDENTITY))
+    return union_all(part.groupBy(*IDENTITY).agg(*aggregates) for part in parts)
+
+
+def _single_profiles(singles: DataFrame) -> DataFrame:
+    """The same for records that are profiles on their own."""
+    return singles.withColumn("newest", F.struct(*COMPARED_COLUMNS)).selectExpr(
+        "*",
+        "source || ':' || source_id AS product_id",
+        "bigint(source = 'catalog') AS listing_count",
+        "bigint(source = 'update') AS update_count",
+        "observed_at AS last_observed_at",
+    )
+
+
+def _linked_products(profiles: DataFrame) -> DataFrame:
+    """``node`` and ``product``, a number that the profiles of one product share, for those that match another."""
+    compared = profiles.select("node", *IDENTITY, "newest", "oldest", F.substring_index("page", "/", 1).alias("host"))
+    searches = {anchor: partial(_candidates, compared, anchor) for anchor in NEEDED_BITS}
+    candidates = union_all(run_together(profiles.sparkSession, searches).values())
+    links = agreeing_links(candidates, compared.select("host", "newest.*"), ["host", *COMPARED_COLUMNS])
+    return connected_components(links).withColumnRenamed("label", "product")
 
 
 def _known_value(column: str, pick: Callable) -> Column:
@@ -129,12 +163,14 @@ def _known_value(column: str, pick: Callable) -> Column:
 def _blocks(profiles: DataFrame, anchor: str) -> DataFrame:
     """The profiles that share an anchor with another, under a common ``block``."""
     if anchor != "typo":
-        shared = shared_values(profiles, [anchor], "node").withColumnRenamed("hub", "block")
-        return lookup_join(profiles, shared, [anchor], "inner")
+        known = where_known(profiles, anchor).select("node", anchor, "newest", "oldest", "host")
+        repeats = materialize(KeySieve.of_repeats(known, [anchor]).caught(known))
+        shared = shared_values(repeats, [anchor], "node").withColumnRenamed("hub", "block")
+        return lookup_join(repeats, shared, [anchor], "inner")
     typos = one_edit_pairs(profiles.where(F.length("name") >= MIN_TYPO_LENGTH), [], "name")
     numbered = typos.withColumn("block", F.monotonically_increasing_id())
     names = numbered.selectExpr("block", "explode(array(text_a, text_b)) AS name")
-    return lookup_join(profiles, names, ["name"], "inner")
+    return sparse_join(profiles, names, ["name"], "inner")
 
 
 def _candidates(profiles: DataFrame, anchor: str) -> DataFrame:
@@ -151,16 +187,21 @@ def _candidates(profiles: DataFrame, anchor: str) -> DataFrame:
 
 def _merge(matched: DataFrame) -> DataFrame:
     """One row per product. Figures change, so each is the newest; texts get misspelt, so each is voted on."""
+    return matched.groupBy("product").agg(*_measures()).join(_elected_texts(matched), "product", "left")
+
+
+def _measures() -> list[Column]:
+    """The aggregates that give a product's id, counts and figures."""
     earliest = F.min(F.struct("source", "source_id"))
-    products = matched.groupBy("product").agg(
-        F.concat_ws(":", earliest["source"], earliest["source_id"]).alias("product_id"),
+    identified = (F.count("*") > 1) | earliest["source_id"].isNotNull()
+    return [
+        F.when(identified, F.concat_ws(":", earliest["source"], earliest["source_id"])).alias("product_id"),
         F.count_if(F.col("source") == "catalog").alias("listing_count"),
         F.count_if(F.col("source") == "update").alias("update_count"),
         F.max("observed_at").alias("last_observed_at"),
         *(_known_value(name, F.max_by) for name in MEASURED_COLUMNS),
         *(_known_value(f"doubtful_{name}", F.max_by) for name in NUMERIC_COLUMNS),
-    )
-    return products.join(_elected_texts(matched), "product", "left")
+    ]
 
 
 def _elected_texts(matched: DataFrame) -> DataFrame:
