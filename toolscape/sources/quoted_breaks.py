@@ -2,17 +2,23 @@
 
 Spark's ``multiLine`` option would give a whole file to one task, because a line's meaning depends on
 whether it starts inside quotes. Here each slice of a file is followed under both assumptions, and one
-row per slice then settles which of them holds.
+row per slice then settles which of them holds. The two mostly agree after a slice's first quoted field, and
+from there on records are put together where they are read. Only the lines of the others are shuffled.
 """
 
-from collections.abc import Collection, Sequence
+import sys
+from collections.abc import Collection, Iterator, Sequence
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from toolscape.functions.csv_fields import ends_inside_quotes
 from toolscape.functions.numeric import among
-from toolscape.limits import max_task_rows
 from toolscape.operators.columns import union_all
 from toolscape.operators.joins import lookup_join
 from toolscape.operators.ranking import max_before, with_running
@@ -22,12 +28,15 @@ from toolscape.sources.scratch import materialize
 _FILE_ID = "xxhash64(_file)"
 _STATES = {"_from_outside": False, "_from_inside": True}
 
+# The helpers that run inside tasks travel with them, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def scan_records(path: str, broken_files: DataFrame) -> DataFrame:
     """Like ``scan_input``, but with each record whole on its first line, and its further lines empty.
 
     Only the ``broken_files``, given by ``_file`` and ``line_count``, are followed. A quote that is still open at
-    the end of its file is stray: its record is cut off after one line, and so fails as badly quoted.
+    the end of its file is stray: its record is cut off within its first slice, and so fails as badly quoted.
     """
     spark = broken_files.sparkSession
     line_counts = dict(broken_files.selectExpr(_FILE_ID, "line_count").collect())
@@ -53,14 +62,15 @@ def _scan_with_ends(spark: SparkSession, path: str, line_counts: dict[int, int])
 
 def _join_lines(lines: DataFrame) -> DataFrame:
     text, slice_key = F.col("line_text"), ["_file", "_slice"]
-    stepped = lines.withColumns(
-        {
-            "_slice": F.expr(f"struct(_block, _serial DIV {max_task_rows(lines.sparkSession)} AS _part)"),
-            "_from_outside": ends_inside_quotes(text),
-            "_from_inside": ends_inside_quotes(F.concat(F.lit('"'), text)),
-        }
+    stepped = lines.select(
+        *PLACE,
+        text,
+        ends_inside_quotes(text).alias("_from_outside"),
+        ends_inside_quotes(F.concat(F.lit('"'), text)).alias("_from_inside"),
     )
-    followed = materialize(_follow_quotes(stepped, slice_key, "_serial"))
+    fields = [*stepped.dtypes, *((f"_was{state}", "boolean") for state in _STATES), ("_first", "bigint")]
+    followed = stepped.mapInArrow(_follow_slices, ", ".join(map(" ".join, fields)))
+    followed = materialize(followed, dense=True).withColumn("_slice", F.struct("_block", "_first"))
     slice_ends = followed.groupBy(*slice_key).agg(*(F.max_by(state, "_serial").alias(state) for state in _STATES))
     slice_starts = _follow_quotes(slice_ends, ["_file"], "_slice").selectExpr(
         *slice_key,
@@ -76,10 +86,43 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     )
     emptied = F.expr("IF(_continues, '', line_text)")
     unjoined = resolved.where("_continues OR NOT _runs_on").withColumn("line_text", emptied)
-    records = union_all([unjoined, _join_pieces(resolved.where("_continues OR _runs_on"))])
+    pieces = materialize(resolved.where("(_continues OR _runs_on) AND line_text != ''"))
+    records = union_all([unjoined, _join_pieces(pieces)])
     return records.select(*PLACE, F.rtrim(text, F.lit("\r\n")).alias("line_text"))
 
 
+def _follow_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A slice is what one batch holds of one block."""
+    for batch in filter(len, batches):
+        changes = pc.or_(*(pc.not_equal(batch[name][1:], batch[name][:-1]) for name in ("_file", "_block")))
+        cuts = np.flatnonzero(changes.to_numpy(zero_copy_only=False)) + 1
+        for start, end in pairwise([0, *cuts, len(batch)]):
+            yield _follow_slice(batch[start:end])
+
+
+def _follow_slice(lines: pa.RecordBatch) -> pa.RecordBatch:
+    """``_follow_quotes`` for one slice. A line that continues a record either way hands its text to the line before."""
+    outside, inside = (lines[state].to_numpy(zero_copy_only=False) for state in _STATES)
+    places = np.arange(len(lines) + 1)
+    flipped = np.logical_xor.accumulate(outside & ~inside)
+    last_set = np.maximum.accumulate(np.where(outside == inside, places[:-1], -1))
+    set_to = (outside ^ flipped)[last_set]
+    after = {state: np.where(last_set < 0, start, set_to) ^ flipped for state, start in _STATES.items()}
+    before = {f"_was{state}": np.append(start, after[state][:-1]) for state, start in _STATES.items()}
+
+    heads = np.append(np.flatnonzero(~np.logical_and(*before.values())), len(lines))
+    bounds, text = heads[np.searchsorted(heads, places)], lines["line_text"]
+    return pa.record_batch(
+        {
+            **{name: lines[name] for name in PLACE},
+            "line_text": pc.binary_join(pa.LargeListArray.from_arrays(bounds, text), pa.scalar("", text.type)),
+            **{state: ends_inside[bounds[1:] - 1] for state, ends_inside in after.items()},
+            **before,
+            "_first": pa.repeat(lines["_serial"][0], len(lines)),
+        }
+    )
+
+
 def _follow_quotes(steps: DataFrame, partition: Sequence[str], order: str) -> DataFrame:
     """Chain steps, each of which says whether it ends inside quotes if it starts outside or inside.
 
