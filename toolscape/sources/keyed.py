@@ -2,13 +2,13 @@
 
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from toolscape.functions.numeric import among
 from toolscape.operators.columns import union_all
 from toolscape.operators.dedup import last_per_key
-from toolscape.operators.joins import find_rows, join_one_to_one, lookup_join
+from toolscape.operators.joins import find_rows, sparse_join
 from toolscape.sources.batches import SEED_BATCH, BatchTable, numbers_in
 from toolscape.sources.files import Folder
 from toolscape.sources.scratch import Stored, store
@@ -55,14 +55,13 @@ class KeyedTable:
         if self.has(batch_id):
             return
         offered = store(last_per_key(rows, self._keys, version))
-        held = self.lookup(offered) if self.exists() else offered.rows.limit(0)
-
-        def side(table: DataFrame, name: str, sign: int) -> DataFrame:
-            row = F.struct(*rows.columns, F.lit(sign).alias("sign"))
-            return table.select(*self._keys, row.alias(name), F.struct(*version).alias(f"{name}_version"))
-
-        contest = join_one_to_one(side(offered.rows, "_new", 1), side(held, "_old", -1), self._keys)
-        won = contest.where("_old IS NULL OR _new_version > _old_version")
+        held = [self._versions_of(offered, exact=False)] if self.exists() else []
+        # A key has at most one row per batch, so none can be hot.
+        history = union_all([offered.rows.withColumn("batch", F.lit(batch_id)), *held])
+        new, old = (F.struct(*rows.columns, F.lit(sign).alias("sign")) for sign in (1, -1))
+        contest = history.withColumn("_old", F.lag(old).over(Window.partitionBy(*self._keys).orderBy("batch")))
+        newer = F.struct(*version) > F.struct(*(F.col("_old")[name].alias(name) for name in version))
+        won = contest.where((F.col("batch") == batch_id) & (F.isnull("_old") | newer)).withColumn("_new", new)
         self._commit(batch_id, won.select(F.inline(F.array("_new", "_old"))).where(F.isnotnull("sign")))
 
     def changes(self, batch_id: int) -> DataFrame:
@@ -71,13 +70,7 @@ class KeyedTable:
 
     def lookup(self, wanted: Stored) -> DataFrame:
         """The current rows of the keys in ``wanted``."""
-        hashed = self._hashed(wanted.rows)
-        if wanted.row_count <= _MAX_PUSHED_KEYS:
-            buckets = dict(hashed.select("_hash", self._snapshot.bucket).collect())
-            nearby = self._versions(set(buckets.values())).where(among("_hash", buckets))
-        else:
-            nearby = self._versions(self._snapshot.buckets_of(hashed))
-        return last_per_key(find_rows(nearby.drop("_hash"), wanted, self._keys), self._keys, ["batch"]).drop("batch")
+        return last_per_key(self._versions_of(wanted), self._keys, ["batch"]).drop("batch")
 
     def read(self) -> DataFrame:
         """The current row of every key."""
@@ -108,8 +101,18 @@ class KeyedTable:
             return self._changed()
         return union_all([self._snapshot.read(buckets), *([self._changed()] if self._unfolded() else [])])
 
+    def _versions_of(self, wanted: Stored, exact: bool = True) -> DataFrame:
+        """The versions of the keys in ``wanted`` and, unless ``exact``, of a few others."""
+        hashed = self._hashed(wanted.rows)
+        if wanted.row_count <= _MAX_PUSHED_KEYS:
+            buckets = dict(hashed.select("_hash", self._snapshot.bucket).collect())
+            nearby = self._versions(set(buckets.values())).where(among("_hash", buckets))
+        else:
+            nearby = self._versions(self._snapshot.buckets_of(hashed))
+        return find_rows(nearby.drop("_hash"), wanted, self._keys, exact)
+
     def _current(self, buckets: Collection[int] | None = None) -> DataFrame:
-        """The newest of those versions, without a shuffle of the snapshot while the changes are small."""
+        """The newest of those versions, without a shuffle of the snapshot's rows that no change concerns."""
         if not self._unfolded():
             return self._snapshot.read(buckets).drop("batch")
         changed = self._changed()
@@ -117,7 +120,7 @@ class KeyedTable:
         if not self._snapshot.batch_ids():
             return newest.drop("batch")
         replaced = changed.select(*self._keys).distinct()
-        untouched = lookup_join(self._snapshot.read(buckets), replaced, self._keys, "anti", match_nulls=True)
+        untouched = sparse_join(self._snapshot.read(buckets), replaced, self._keys, "anti", match_nulls=True)
         return untouched.unionByName(newest).drop("batch")
 
 
