@@ -2,6 +2,7 @@ from tests.support import write_tables
 from tests.traffic import ADDRESS_BYTES, LISTING_COUNT, price_rises, traffic, wide_listings
 from toolscape.plans.merging import CurrentCatalog
 from toolscape.sources.tables import load
+from toolscape.streaming.pricing import stream_pricing_mart
 
 
 def test_a_batch_too_large_to_broadcast_leaves_the_other_stored_rows_in_place(cramped, tmp_path):
@@ -13,3 +14,11 @@ def test_a_batch_too_large_to_broadcast_leaves_the_other_stored_rows_in_place(cr
         prices = {row.source_id: row.starting_price_usd for row in catalog.read().collect()}
     assert prices == {n: 30.0 if n < 210 else 10.0 for n in range(LISTING_COUNT)}
     assert 0 < moved["shuffled"] < ADDRESS_BYTES / 2
+
+
+def test_the_live_pricing_mart_shuffles_the_catalogue_once(cramped, tmp_path):
+    tables = write_tables(tmp_path / "in", listings=wide_listings(), listing_updates=price_rises())
+    with traffic(cramped, tmp_path) as moved:
+        mart = stream_pricing_mart(cramped, tables, tmp_path / "out").collect()
+    assert {row.pricing_tier: row.tool_count for row in mart} == {"Budget": LISTING_COUNT - 210, "Mid-Market": 210}
+    assert 0 < moved["shuffled"] < 1.75 * ADDRESS_BYTES

@@ -8,12 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from toolscape.catalog import COLUMNS
 from toolscape.operators.columns import nan_as_null
-from toolscape.operators.dedup import first_per_key
+from toolscape.operators.dedup import first_per_key, without_repeats
 from toolscape.operators.joins import join_one_to_one
-from toolscape.plans.cleaning import deduplicate
 from toolscape.plans.updates import ARRIVAL, usable_updates
 from toolscape.sources.keyed import KeyedTable
-from toolscape.sources.scratch import store
+from toolscape.sources.scratch import scratch_scope, store
 
 _FROM_CATALOG = ("'catalog' AS source", "listing_id AS source_id")
 _FROM_FEED = ("'update' AS source", "update_id AS source_id")
@@ -27,7 +26,7 @@ class FirstSeenCatalog:
 
     def seed(self, listings: DataFrame) -> None:
         """Start from the tools of these listings, unless that was done before."""
-        self._table.seed(deduplicate(nan_as_null(listings)).selectExpr(*_FROM_CATALOG, *COLUMNS))
+        _seed(self._table, listings)
 
     def merge(self, batch_id: int, updates: DataFrame) -> None:
         """Add each unknown name's first update. Only the stored names near the batch's are read to find out."""
@@ -48,8 +47,7 @@ class CurrentCatalog:
 
     def seed(self, listings: DataFrame) -> None:
         """Start from the tools of these listings, unless that was done before."""
-        tools = deduplicate(nan_as_null(listings))
-        self._table.seed(tools.selectExpr(*_FROM_CATALOG, "CAST(NULL AS TIMESTAMP) AS observed_at", *COLUMNS))
+        _seed(self._table, listings, "CAST(NULL AS TIMESTAMP) AS observed_at")
 
     def merge(self, batch_id: int, updates: DataFrame) -> None:
         """Store each name's latest update if it is newer than the stored row. Null sorts as oldest."""
@@ -62,3 +60,10 @@ class CurrentCatalog:
 
     def read(self) -> DataFrame:
         return self._table.read()
+
+
+def _seed(table: KeyedTable, listings: DataFrame, *more: str) -> None:
+    if not table.exists():
+        with scratch_scope(listings.sparkSession):
+            tools = without_repeats(nan_as_null(listings), ["tool_name"], ["listing_id"])
+            table.seed(tools.selectExpr(*_FROM_CATALOG, *more, *COLUMNS))
