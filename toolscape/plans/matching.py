@@ -7,7 +7,7 @@ from toolscape.functions.text import name_key, website_key
 from toolscape.operators.columns import where_known
 from toolscape.operators.components import link_by_keys
 from toolscape.operators.grouping import repeated_values, summarise
-from toolscape.operators.joins import lookup_join
+from toolscape.operators.joins import lookup_join, sparse_join
 from toolscape.operators.typos import one_edit_pairs
 from toolscape.plans.cleaning import load_tools
 from toolscape.sources.scratch import materialize
@@ -41,10 +41,12 @@ def near_duplicate_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pair of tools in one category whose normalised names are a single typo apart."""
     tools = where_known(load_tools(spark, data_dir, ["listing_id", "tool_name", "category"]), "category")
     tool = F.struct("listing_id", "tool_name").alias("tool")
-    keyed = materialize(tools.select("category", name_key(F.col("tool_name")).alias("key"), tool))
-    pairs = one_edit_pairs(keyed.where(F.length("key") >= MIN_TYPO_LENGTH), ["category"], "key")
+    keyed = materialize(tools.select("category", name_key(F.col("tool_name")).alias("key"), tool), dense=True)
+    pairs = materialize(one_edit_pairs(keyed.where(F.length("key") >= MIN_TYPO_LENGTH), ["category"], "key"))
+    paired_keys = pairs.selectExpr("category", "explode(array(text_a, text_b)) AS key").distinct()
+    paired = materialize(sparse_join(keyed, paired_keys, ["category", "key"], "semi"))
     for side in ("a", "b"):
-        pairs = pairs.join(keyed.toDF("category", f"text_{side}", f"tool_{side}"), ["category", f"text_{side}"])
+        pairs = pairs.join(paired.toDF("category", f"text_{side}", f"tool_{side}"), ["category", f"text_{side}"])
     first, second = F.least("tool_a", "tool_b"), F.greatest("tool_a", "tool_b")
     return pairs.select(
         first["listing_id"].alias("first_listing_id"),
