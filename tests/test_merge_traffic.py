@@ -1,5 +1,6 @@
 from tests.support import write_tables
 from tests.traffic import ADDRESS_BYTES, LISTING_COUNT, price_rises, traffic, wide_listings
+from toolscape.plans.incremental import incremental_mart_refresh
 from toolscape.plans.merging import CurrentCatalog
 from toolscape.sources.tables import load
 from toolscape.streaming.pricing import stream_pricing_mart
@@ -22,3 +23,11 @@ def test_the_live_pricing_mart_shuffles_the_catalogue_once(cramped, tmp_path):
         mart = stream_pricing_mart(cramped, tables, tmp_path / "out").collect()
     assert {row.pricing_tier: row.tool_count for row in mart} == {"Budget": LISTING_COUNT - 210, "Mid-Market": 210}
     assert 0 < moved["shuffled"] < 1.75 * ADDRESS_BYTES
+
+
+def test_the_category_mart_does_not_shuffle_the_catalogue_again_for_each_batch(cramped, tmp_path):
+    tables = write_tables(tmp_path / "in", listings=wide_listings(), listing_updates=price_rises())
+    with traffic(cramped, tmp_path) as moved:
+        mart = incremental_mart_refresh(cramped, tables, tmp_path / "out").collect()
+    assert [(row.category, row.tool_count, row.median_starting_price) for row in mart] == [("crm", LISTING_COUNT, 10.0)]
+    assert 0 < moved["shuffled"] < 1.75 * ADDRESS_BYTES

@@ -156,9 +156,10 @@ class _Snapshot:
     def replace_buckets(self, batch_id: int, rows: DataFrame) -> None:
         """Replace, all at once, the buckets in which ``rows`` fall. Old versions go if this object wrote them."""
         older, version = self._newest(), self._folder / f"batch={batch_id}"
-        arranged = rows.withColumn("_bucket", self.bucket).repartition("_bucket")
+        arranged = rows.withColumn("_bucket", self.bucket).repartitionById(self._count, F.col("_bucket").cast("int"))
         with version.staged() as staged:
-            arranged.sortWithinPartitions("_bucket", "_hash").write.partitionBy("_bucket").parquet(staged.path)
+            in_order = arranged.sortWithinPartitions("_bucket", "_hash")
+            in_order.write.partitionBy("_bucket").parquet(staged.path, compression="zstd")
             rows.limit(0).write.parquet(f"{staged.path}/_bucket={_SCHEMA_BUCKET}")
         for bucket in numbers_in(version, "_bucket"):
             if older.get(bucket) in self._written_here:
