@@ -15,7 +15,7 @@ from toolscape.catalog import COLUMN_TYPES, COLUMNS, HIGHEST, NUMERIC_COLUMNS, S
 from toolscape.functions.binning import map_labels
 from toolscape.functions.numeric import clipped_spread, finite_or_null, freemium_flag, guarded_ratio, log_price
 from toolscape.operators.columns import cast_types, fill_constants, nan_as_null, where_known
-from toolscape.operators.dedup import first_per_key
+from toolscape.operators.dedup import first_per_key, without_repeats
 from toolscape.operators.grouping import summarise
 from toolscape.operators.imputation import MedianFill, Medians, fill_medians, fit_medians, impute, median_table
 from toolscape.operators.tiers import Edges, Tiering
@@ -32,6 +32,7 @@ MEDIAN_FILLS = (PRICE_FILL, RATING_FILL)
 
 TIERING = Tiering(TIER_EDGES, TIERS)
 TIER_COLUMNS = {"rating_tier": "rating", "features_tier": "features_count"}
+_FITTED_COLUMNS = ("category", HIGHEST, *TIER_COLUMNS.values())
 
 # The derived columns of the clean table, in order.
 FEATURES = (
@@ -89,7 +90,7 @@ def clean_listings(listings: DataFrame) -> DataFrame:
 
 
 def clean_and_count(listings: DataFrame) -> tuple[DataFrame, CleaningCounts]:
-    """The clean table, and counts that are taken while the tools are written."""
+    """The clean table, and counts that are taken on the way. ``listings`` is read several times."""
     plain = (name if name in ("listing_id", *COLUMNS) else f"_extra_{n}" for n, name in enumerate(listings.columns))
     typed = cast_types(nan_as_null(listings.toDF(*plain)), COLUMN_TYPES)
     totals = {
@@ -100,11 +101,13 @@ def clean_and_count(listings: DataFrame) -> tuple[DataFrame, CleaningCounts]:
         "null_rating": F.count_if(F.isnull("rating")),
     }
     seen = Observation()
-    firsts = first_per_key(typed, ["tool_name"], ["listing_id"], _listings=F.count("*"))
-    tools = materialize(firsts.observe(seen, *(total.alias(name) for name, total in totals.items())).drop("_listings"))
+    tools = without_repeats(typed, ["tool_name"], ["listing_id"], count_as="_listings")
+    counted = tools.select("_listings", STARTING, *_FITTED_COLUMNS)
+    counted = counted.observe(seen, *(total.alias(name) for name, total in totals.items()))
+    figures = materialize(counted.select(*_FITTED_COLUMNS))
     counts = CleaningCounts(**{name: total or 0 for name, total in seen.get.items()})
     counts.log()
-    return FrozenCleaning.fit(tools).clean(tools).toDF(*listings.columns, *FEATURES), counts
+    return FrozenCleaning.fit(figures).clean(tools.drop("_listings")).toDF(*listings.columns, *FEATURES), counts
 
 
 def load_tools(spark: SparkSession, data_dir: str, columns: Sequence[str]) -> DataFrame:
@@ -141,7 +144,7 @@ class FrozenCleaning:
     def save(tools: DataFrame, path: str) -> None:
         """Take the figures from unfilled tools and publish them together, as one table."""
         with scratch_scope(tools.sparkSession):
-            tools = materialize(tools.select("category", HIGHEST, *TIER_COLUMNS.values()))
+            tools = materialize(tools.select(*_FITTED_COLUMNS))
             medians = store(median_table(tools, MEDIAN_FILLS))
             edges = _edge_table(tools, Medians.from_table(medians))
             publish(medians.rows.unionByName(edges, allowMissingColumns=True), path)

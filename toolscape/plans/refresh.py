@@ -25,7 +25,7 @@ from toolscape.session import run_together
 from toolscape.sources.csv import Screened, read_csv
 from toolscape.sources.files import Folder
 from toolscape.sources.parquet import Published, publish, read_measured, read_table
-from toolscape.sources.scratch import Stored, scratch_path, scratch_scope
+from toolscape.sources.scratch import Stored, materialize, scratch_path, scratch_scope
 from toolscape.sources.tables import small_table
 
 log = logging.getLogger(__name__)
@@ -135,7 +135,9 @@ def refresh_from_deliveries(
 def refresh_from_screened(deliveries: Screened, output_dir: str) -> Refresh:
     """Publish the ledger of all delivered files, and run the job on the records of the loaded ones."""
     publish(deliveries.ledger, beside_marts(deliveries.ledger.sparkSession, output_dir, "delivery_ledger"))
-    return refresh_listings(deliveries.records.selectExpr("line_id AS listing_id", *COLUMNS), output_dir)
+    with scratch_scope(deliveries.ledger.sparkSession):
+        listings = materialize(deliveries.records.selectExpr("line_id AS listing_id", *COLUMNS), dense=True)
+        return refresh_listings(listings, output_dir)
 
 
 def withdrawn_files(spark: SparkSession, output_dir: str) -> Stored:
@@ -149,7 +151,10 @@ def withdrawn_files(spark: SparkSession, output_dir: str) -> Stored:
 def refresh_listings(
     listings: DataFrame, output_dir: str, skip_validation: bool = False, write: Writer = publish
 ) -> Refresh:
-    """Run the job on typed listings, whose ``listing_id`` decides which repeat of a name is first."""
+    """Run the job on typed listings, whose ``listing_id`` decides which repeat of a name is first.
+
+    They are read several times, so they should be cheap to scan.
+    """
     started = time.monotonic()
     spark = listings.sparkSession
     if not skip_validation:
