@@ -115,3 +115,9 @@ def test_csv_parsing_generates_no_method_too_long_for_the_jvm_to_compile(spark,
     lines = load(session, tables, "feed_lines")
     code = plan(parse_records(lines, store(read_headers(lines)), COLUMN_TYPES), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_csv_parsing_converts_each_number_once(spark):
+    lines = spark.range(3).selectExpr("id AS line_id", "'a.csv' AS file_name", "IF(id = 0, 'n,x', '1,2') AS line_text")
+    records = parse_records(lines, store(read_headers(lines)), {"n": "bigint", "x": "double"})
+    assert sorted(re.findall(r"cast\(_text_(\w)#\d+ as double\)", plan(records))) == ["n", "x"]
